@@ -1,0 +1,55 @@
+"""Clean employee records as they arrive, by the same chain as the batch job."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tallywash.plans.employees.cleaning import (
+    DEFAULT_POLICY,
+    CleaningPolicy,
+    clean_records,
+    distinct_records,
+    fixed_fills,
+    mean_fills,
+    rejected_records,
+    with_finite_salary,
+)
+from tallywash.sources.scratch import fresh_folder
+from tallywash.sources.store import Store
+from tallywash.sources.tables import EMPLOYEE_CHANGES, EMPLOYEE_FIELDS, EMPLOYEES
+from tallywash.streaming.runner import CATCH_UP, Pace, append_to_files, read_appended, wait_for
+
+
+def start(
+    spark: SparkSession,
+    employees: str,
+    source: str,
+    output: str,
+    pace: Pace = CATCH_UP,
+    policy: CleaningPolicy = DEFAULT_POLICY,
+) -> list[StreamingQuery]:
+    """Append cleaned upserts to `employees` and rejected ones to `quarantine`.
+
+    Gaps are filled with the means of the stored employee table. They are taken at the first start
+    and kept with the output, so a restart fills with the same values.
+    """
+    store = Store(spark, output)
+    if "fills" not in store.notes:
+        means = mean_fills(distinct_records(EMPLOYEES.read(spark, employees)), policy)
+        store.commit({}, notes={"fills": means.first().asDict()})
+    fills = fixed_fills(store.notes["fills"])
+
+    changes = EMPLOYEE_CHANGES.stream(spark, source, pace.files_per_batch)
+    upserts = with_finite_salary(changes.where("kind = 'upsert'")).select(
+        "change_id", *EMPLOYEE_FIELDS
+    )
+    return [
+        append_to_files(clean_records(upserts, fills, policy), output, "employees", pace),
+        append_to_files(rejected_records(upserts, fills, policy), output, "quarantine", pace),
+    ]
+
+
+def stream_employee_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the whole change log and return its cleaned upserts."""
+    output = fresh_folder(spark, "clean-changes")
+    wait_for(start(spark, EMPLOYEES.path(data_dir), EMPLOYEE_CHANGES.path(data_dir), output))
+    return read_appended(spark, output, "employees")
