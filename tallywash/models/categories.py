@@ -6,32 +6,17 @@ of counts, so leaving a product's own label out is a subtraction, and every pred
 an unseen product.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywash.functions.text import folded
-from tallywash.jobs.publishing import Report, publish
 from tallywash.operators.joins import attach
 from tallywash.plans.sales.products import named_products
-from tallywash.sources.scratch import checkpoint, fresh_folder
-from tallywash.sources.store import Replace, Store
-from tallywash.sources.tables import SALES_ORDERS
+from tallywash.sources.scratch import checkpoint
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
-def run(spark: SparkSession, source: str, output: str) -> Report:
-    """Publish `products` with suggested categories, and report the accuracy on unseen products."""
-    products = checkpoint(suggest_categories(known_categories(SALES_ORDERS.read(spark, source))))
-    right = F.count_if(F.col("predicted_category") == F.col("known_category"))
-    report = products.agg(
-        F.count("*").alias("products"),
-        F.count("known_category").alias("labelled"),
-        F.try_divide(right, F.count("known_category")).alias("accuracy"),
-    )
-    return publish(Store(spark, output), {"products": Replace(products)}, report.first().asDict())
-
-
 def known_categories(orders: DataFrame) -> DataFrame:
     """Each product with `known_category`, the one it was most often sold under, if any."""
     category = F.col("category")
@@ -74,6 +59,16 @@ def suggest_categories(products: DataFrame) -> DataFrame:
     )
 
 
+def accuracy(suggested: DataFrame) -> DataFrame:
+    """One row: the products, those with a known category, and the share of these predicted right."""
+    right = F.count_if(F.col("predicted_category") == F.col("known_category"))
+    return suggested.agg(
+        F.count("*").alias("products"),
+        F.count("known_category").alias("labelled"),
+        F.try_divide(right, F.count("known_category")).alias("accuracy"),
+    )
+
+
 def _with_commonest_category(products: DataFrame) -> DataFrame:
     """Add `commonest`: the category of most other products, for titles whose words are all new.
 
@@ -92,10 +87,3 @@ def _with_commonest_category(products: DataFrame) -> DataFrame:
         .withColumn("commonest", F.array_min(F.transform("leaders", without_own))["category"])
         .drop("leaders")
     )
-
-
-def learned_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product with its known, its predicted and its filled category."""
-    output = fresh_folder(spark, "suggest-categories")
-    run(spark, SALES_ORDERS.path(data_dir), output)
-    return Store(spark, output).read("products")

@@ -65,12 +65,11 @@ def product_segments(orders: DataFrame, segments: int = SEGMENTS, restarts: int
         return products.withColumn("segment", F.lit(0))
 
     point = _standardised_logs(products)
+    # The default block solver fails if there are fewer distinct points than segments.
+    kmeans = KMeans(k=segments, initSteps=segments, maxIter=50, tol=0.005, solver="row")
     with cached(products.select(array_to_vector(F.array(*point)).alias("features"))) as points:
-        fits = (
-            KMeans(k=segments, seed=seed, initSteps=segments, maxIter=50, tol=0.005).fit(points)
-            for seed in range(restarts)
-        )
-        best = min(fits, key=lambda model: model.summary.trainingCost)
+        fits = [kmeans.fit(points, {kmeans.seed: seed}) for seed in range(restarts)]
+    best = min(fits, key=lambda model: model.summary.trainingCost)
     centres = sorted(centre.tolist() for centre in best.clusterCenters())
     choices = (
         F.struct(

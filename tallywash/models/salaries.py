@@ -1,17 +1,14 @@
 """Fill missing salaries with what department, age and years of service predict."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywash.functions.dates import lenient_date
 from tallywash.functions.numbers import or_zero
 from tallywash.functions.text import letters_only
-from tallywash.jobs.publishing import Report, publish
 from tallywash.models.regression import cross_fitted
-from tallywash.plans.employees.cleaning import DEFAULT_POLICY, distinct_records
-from tallywash.sources.scratch import checkpoint, fresh_folder
-from tallywash.sources.store import Replace, Store
-from tallywash.sources.tables import EMPLOYEES
+from tallywash.plans.employees.cleaning import DEFAULT_POLICY
+from tallywash.sources.scratch import checkpoint
 
 # Join dates outside these years are placeholders or slips, and are treated as unknown.
 PLAUSIBLE_YEARS = (1950, 2050)
@@ -19,13 +16,6 @@ PLAUSIBLE_YEARS = (1950, 2050)
 _LOG_LIMIT = 700.0
 
 
-def run(spark: SparkSession, source: str, output: str) -> Report:
-    """Publish `employees` with predicted salaries, and report how far off the predictions are."""
-    predicted = predict_salaries(distinct_records(EMPLOYEES.read(spark, source)))
-    report = prediction_errors(predicted).first().asDict()
-    return publish(Store(spark, output), {"employees": Replace(predicted)}, report)
-
-
 def predict_salaries(records: DataFrame) -> DataFrame:
     """Add `predicted_salary` to every record, and `filled_salary`: its own salary or else that.
 
@@ -72,10 +62,3 @@ def _curve(name: str, decades: Column) -> dict[str, Column]:
         f"{name}_squared": or_zero(decades * decades),
         f"{name}_unknown": decades.isNull().cast("double"),
     }
-
-
-def learned_salary_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct employee records with a predicted and a filled salary."""
-    output = fresh_folder(spark, "predict-salaries")
-    run(spark, EMPLOYEES.path(data_dir), output)
-    return Store(spark, output).read("employees")

@@ -112,6 +112,12 @@ def clean_records(
     return cast_columns(valid, TYPED_EMPLOYEE_FIELDS)
 
 
+def clean(employees: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The whole chain as one lazy plan, from raw rows to clean records."""
+    records = distinct_records(employees)
+    return clean_records(records, scalars(mean_fills(records, policy)), policy)
+
+
 def rejected_records(
     records: DataFrame, fills: Fills, policy: CleaningPolicy = DEFAULT_POLICY
 ) -> DataFrame:

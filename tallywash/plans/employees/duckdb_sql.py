@@ -50,7 +50,7 @@ FROM employees
 
 
 def _column_profile(table: str, name: str, kind: str) -> str:
-    value = f"nullif({name}, 'NaN')" if kind == "double" else name
+    value = f"if(isnan({name}), NULL, {name})" if kind == "double" else name
     top = f"FROM {table} WHERE {name} IS NOT NULL GROUP BY {name} ORDER BY count(*) DESC, {name}"
     text_figures = f"""
         count(*) FILTER (trim({name}, ' ') = '') AS blank,

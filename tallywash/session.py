@@ -18,4 +18,5 @@ SETTINGS = {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master, memory and parallelism come from spark-submit."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {}))
+    return builder.getOrCreate()

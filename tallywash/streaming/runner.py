@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallywash.operators.joins import join_on
+from tallywash.sources import files
 from tallywash.sources.scratch import checkpoint
 from tallywash.sources.store import Replace, Store, Write
 
@@ -50,19 +51,19 @@ def commit_batches(
 
     After a stop Spark offers the last batch again; the number tells whether it was committed.
     """
+    progress = f"{store.root}/_progress/batches"
+    if "last_batch" in store.notes and not files.matching(store.spark, progress, "offsets"):
+        raise RuntimeError(f"{store.root} holds batches, but the stream's progress is gone")
 
     def commit_once(batch: DataFrame, number: int) -> None:
-        last = store.notes.get("last_batch", -1)
-        if number > last:
+        if number > store.notes.get("last_batch", -1):
             store.commit(step(batch), notes={"last_batch": number})
-        elif number == last:
+        else:
             # Stateful operators save their state only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
-        else:
-            raise RuntimeError(f"{store.root} holds batch {last}, but its progress was lost")
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(commit_once)
-    return _start(rows.sparkSession, writer, f"{store.root}/_progress/batches", pace)
+    return _start(rows.sparkSession, writer, progress, pace)
 
 
 def upsert_batches(
