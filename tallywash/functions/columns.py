@@ -30,6 +30,11 @@ def row_hash(columns: Iterable[str]) -> Column:
     return F.xxhash64(*(part for name in columns for part in (F.isnull(name), F.col(name))))
 
 
+def stored_position() -> Column:
+    """For rows read from Parquet: the name of their file and their number within it."""
+    return F.struct("_metadata.file_name", "_metadata.row_index")
+
+
 def scalars(one_row: DataFrame) -> dict[str, Column]:
     """The values of a one-row DataFrame, by name, for use in the expressions of another.
 

@@ -35,7 +35,7 @@ def lenient_date(text: ColumnOrName) -> Column:
         for layout, rewrite in KNOWN_LAYOUTS.items()
     )
     date = F.coalesce(*rewrites).try_cast("date")
-    return F.when(F.year(date) >= 1, date)
+    return F.coalesce(iso_date(text), F.when(F.year(date) >= 1, date))
 
 
 def month_number(year: ColumnOrName, month: ColumnOrName) -> Column:

@@ -2,23 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywash.functions.columns import scalars
+from tallywash.actions import side_by_side
 from tallywash.jobs.publishing import Report, publish
 from tallywash.operators.duplicates import drop_empty
 from tallywash.operators.profile import null_counts
 from tallywash.plans.employees.cleaning import (
     DEFAULT_POLICY,
-    MEAN_PLACES,
     CleaningPolicy,
     clean_records,
     cleaning_report,
     distinct_records,
     distinct_rows,
+    fill_means,
     fixed_fills,
     mean_fills,
     rejected_records,
 )
-from tallywash.sources.scratch import cached, fresh_folder
+from tallywash.sources.scratch import checkpoint_observed, fresh_folder
 from tallywash.sources.store import Replace, Store
 from tallywash.sources.tables import EMPLOYEES
 
@@ -31,18 +31,18 @@ def run(
     The report has the raw null counts, both fill values, what each step removed and the schema.
     """
     employees = EMPLOYEES.read(spark, source)
-    with cached(distinct_rows(employees)) as distinct:
-        report = cleaning_report(employees, distinct, policy).first().asDict()
-        fills = fixed_fills({name: report[f"{name}_fill"] for name in MEAN_PLACES})
-        records = drop_empty(distinct)
-        cleaned = clean_records(records, fills, policy)
-        report["null_counts"] = null_counts(employees).first().asDict()
-        report["schema"] = dict(cleaned.dtypes)
-        writes = {
-            "employees": Replace(cleaned, file_format="csv"),
-            "quarantine": Replace(rejected_records(records, fills, policy)),
-        }
-        return publish(Store(spark, output), writes, report)
+    distinct, means = checkpoint_observed(distinct_rows(employees), *fill_means(employees, policy))
+    records, fills = drop_empty(distinct), fixed_fills(means)
+    cleaned = clean_records(records, fills, policy)
+
+    summaries = [cleaning_report(employees, distinct, fills, policy), null_counts(employees)]
+    counts, nulls = side_by_side(spark, (summary.first for summary in summaries))
+    report = counts.asDict() | {"null_counts": nulls.asDict(), "schema": dict(cleaned.dtypes)}
+    writes = {
+        "employees": Replace(cleaned, file_format="csv"),
+        "quarantine": Replace(rejected_records(records, fills, policy)),
+    }
+    return publish(Store(spark, output), writes, report)
 
 
 def quarantine_only(
@@ -50,7 +50,7 @@ def quarantine_only(
 ) -> None:
     """Write just the `quarantine` table, so that records can be corrected before a full run."""
     records = distinct_records(EMPLOYEES.read(spark, source))
-    rejected = rejected_records(records, scalars(mean_fills(records, policy)), policy)
+    rejected = rejected_records(records, mean_fills(records, policy), policy)
     Store(spark, output).commit({"quarantine": Replace(rejected)})
 
 

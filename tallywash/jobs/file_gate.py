@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallywash.jobs.publishing import Report, publish
 from tallywash.operators.joins import measure
-from tallywash.sources.lines import RECORD, has_json_value, split_json
-from tallywash.sources.scratch import cached, fresh_folder
+from tallywash.operators.partitions import spread
+from tallywash.sources.lines import RECORD, split_json
+from tallywash.sources.scratch import checkpoint, fresh_folder
 from tallywash.sources.store import Append, Store
 from tallywash.sources.tables import LINE_FIELDS, ORDER_JSON_LINES
 
@@ -26,24 +27,23 @@ def run(
     of refused files go to `held_back`.
     """
     store = Store(spark, output)
-    lines = ORDER_JSON_LINES.read(spark, source)
+    lines = spread(ORDER_JSON_LINES.read(spark, source))
     if "verdicts" in store:
         lines = lines.join(store.read("verdicts"), "file_name", "left_anti")
-    with cached(with_faults(lines)) as checked:
-        decided = measure(verdicts(checked, max_bad_share))
-        routed = checked.join(decided.lookup.select("file_name", "accepted"), "file_name")
-        accepted, sound = F.col("accepted"), F.isnull("fault")
-        writes = {
-            "verdicts": Append(decided.rows),
-            "published": Append(routed.where(accepted & sound).select(*LINE_FIELDS)),
-            "quarantine": Append(routed.where(accepted & ~sound).select(*LINE_FIELDS, "fault")),
-            "held_back": Append(routed.where(~accepted).select(*LINE_FIELDS, "fault")),
-        }
-        report = decided.rows.agg(
-            F.count_if(accepted).alias("accepted_files"),
-            F.count_if(~accepted).alias("refused_files"),
-        )
-        return publish(store, writes, report.first().asDict())
+    checked = checkpoint(with_faults(lines))
+    decided = measure(verdicts(checked, max_bad_share))
+
+    routed = checked.join(decided.select("file_name", "accepted").lookup, "file_name")
+    accepted, sound = F.col("accepted"), F.isnull("fault")
+    writes = {
+        "verdicts": Append(decided.rows),
+        "published": Append(routed.where(accepted & sound).select(*LINE_FIELDS)),
+        "quarantine": Append(routed.where(accepted & ~sound).select(*LINE_FIELDS, "fault")),
+        "held_back": Append(routed.where(~accepted).select(*LINE_FIELDS, "fault")),
+    }
+    passed = decided.rows.where(accepted).count()
+    report = {"accepted_files": passed, "refused_files": decided.count - passed}
+    return publish(store, writes, report)
 
 
 def with_faults(lines: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def with_faults(lines: DataFrame) -> DataFrame:
     fault = (
         F.when(F.col("line_text") == "", "empty")
         .when(F.isnull(RECORD), "malformed")
-        .when(~has_json_value("order_id"), "missing_id")
+        .when(F.col(RECORD)["order_id"].isNull(), "missing_id")
     )
     return split_json(lines, ["order_id"]).select(*lines.columns, fault.alias("fault"))
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywash.jobs.publishing import Report, publish
+from tallywash.operators.partitions import spread
 from tallywash.sources.lines import BAD_VALUE, MALFORMED, OK, parse_csv, parse_json
-from tallywash.sources.scratch import cached, fresh_folder
+from tallywash.sources.scratch import checkpoint_observed, fresh_folder
 from tallywash.sources.store import Append, Store
 from tallywash.sources.tables import (
     EMPLOYEE_CSV_LINES,
@@ -38,18 +39,19 @@ def load(
     lines: DataFrame, parse: Callable[[DataFrame, Fields], DataFrame], fields: Fields, store: Store
 ) -> Report:
     """Parse the lines that the store does not have yet, once, and add them to its two tables."""
+    lines = spread(lines)
     if "records" in store:
         lines = lines.join(loaded_lines(store), "line_id", "left_anti")
-    is_ok = F.col("status") == OK
-    text_if_needed = F.when(~is_ok, F.col("line_text"))
-    with cached(parse(lines, fields).withColumn("line_text", text_if_needed)) as parsed:
-        counts = (F.count_if(F.col("status") == s).alias(s) for s in (OK, BAD_VALUE, MALFORMED))
-        report = parsed.agg(*counts).first().asDict()
-        writes = {
-            "records": Append(parsed.where(is_ok).drop("status", "line_text")),
-            "quarantine": Append(parsed.where(~is_ok)),
-        }
-        return publish(store, writes, report)
+    status = F.col("status")
+    parsed, report = checkpoint_observed(
+        parse(lines, fields).withColumn("line_text", F.when(status != OK, F.col("line_text"))),
+        *(F.count_if(status == name).alias(name) for name in (OK, BAD_VALUE, MALFORMED)),
+    )
+    writes = {
+        "records": Append(parsed.where(status == OK).drop("status", "line_text")),
+        "quarantine": Append(parsed.where(status != OK)),
+    }
+    return publish(store, writes, report)
 
 
 def loaded_lines(store: Store) -> DataFrame:

@@ -13,7 +13,7 @@ from tallywash.sources.tables import EMPLOYEES, SALES_ORDERS
 
 def run_salaries(spark: SparkSession, source: str, output: str) -> Report:
     """Publish `employees` with predicted salaries; report the error beside a constant guess's."""
-    predicted = predict_salaries(distinct_records(EMPLOYEES.read(spark, source)))
+    predicted = checkpoint(predict_salaries(distinct_records(EMPLOYEES.read(spark, source))))
     report = prediction_errors(predicted).first().asDict()
     return publish(Store(spark, output), {"employees": Replace(predicted)}, report)
 

@@ -1,36 +1,21 @@
 """Raw orders in; a clean table for analysis and a quarantine with reasons out."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallywash.jobs.publishing import Report, publish
-from tallywash.plans.sales.cleaning import checked_orders
-from tallywash.sources.scratch import cached, fresh_folder
+from tallywash.plans.sales.cleaning import DEFAULT_LABEL, clean_orders
+from tallywash.sources.scratch import fresh_folder
 from tallywash.sources.store import Replace, Store
-from tallywash.sources.tables import ORDER_FIELDS, SALES_ORDERS
+from tallywash.sources.tables import SALES_ORDERS
 
 
-def run(spark: SparkSession, source: str, output: str) -> Report:
+def run(
+    spark: SparkSession, source: str, output: str, default_label: str = DEFAULT_LABEL
+) -> Report:
     """Clean orders into `orders` and `quarantine`; the report accounts for every input row."""
-    orders = SALES_ORDERS.read(spark, source)
-    with cached(orders.distinct()) as distinct:
-        checked = checked_orders(distinct)
-        valid = F.col("reasons") == ""
-        invalid = ~valid & ~F.col("empty")
-        original = F.lit(orders.count())
-        report = checked.agg(
-            original.alias("original_rows"),
-            (original - F.count("*")).alias("duplicates_removed"),
-            F.count_if("empty").alias("all_null_removed"),
-            F.count_if(invalid).alias("invalid_removed"),
-            F.count_if(valid).alias("final_rows"),
-        )
-        clean = checked.where(valid).select(*ORDER_FIELDS, "revenue", "price_filled")
-        writes = {
-            "orders": Replace(clean),
-            "quarantine": Replace(checked.where(invalid).select("delivered.*", "reasons")),
-        }
-        return publish(Store(spark, output), writes, report.first().asDict())
+    cleaned = clean_orders(SALES_ORDERS.read(spark, source), default_label)
+    writes = {"orders": Replace(cleaned.valid), "quarantine": Replace(cleaned.rejected)}
+    return publish(Store(spark, output), writes, cleaned.counts)
 
 
 def sales_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywash.jobs.publishing import Report, publish
+from tallywash.operators.partitions import gathered
 from tallywash.plans.sales.orders import MONTH_FOLDERS, dated, typed_orders
 from tallywash.sources.scratch import fresh_folder
 from tallywash.sources.store import Replace, Store
@@ -13,7 +14,7 @@ from tallywash.sources.tables import SALES_ORDERS
 def run(spark: SparkSession, source: str, output: str) -> Report:
     """Replace the table `orders` by all orders, typed. Undated ones get a folder of their own."""
     orders = typed_orders(SALES_ORDERS.read(spark, source))
-    writes = {"orders": Replace(orders, MONTH_FOLDERS)}
+    writes = {"orders": Replace(gathered(orders, MONTH_FOLDERS), MONTH_FOLDERS)}
     return publish(Store(spark, output), writes, {"loaded": "all"})
 
 
@@ -24,7 +25,7 @@ def reload_month(spark: SparkSession, source: str, output: str, year: int, month
     name = f"{year:04d}-{month:02d}"
     # On the raw text, the condition reaches the Parquet scan.
     candidates = SALES_ORDERS.read(spark, source).where(F.col("order_date").startswith(name))
-    orders = dated(typed_orders(candidates))
+    orders = gathered(dated(typed_orders(candidates)), MONTH_FOLDERS)
     writes = {"orders": Replace(orders, MONTH_FOLDERS, only=[(year, month)])}
     return publish(Store(spark, output), writes, {"loaded": name})
 

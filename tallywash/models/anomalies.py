@@ -5,14 +5,14 @@ much less likely the value is than an ordinary one. A missing value surprises no
 cleaning rules deal with those. Products with few orders lean on what is usual for all products.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywash.functions.columns import scalars
 from tallywash.functions.numbers import or_zero
 from tallywash.functions.text import fold
-from tallywash.operators.joins import attach, join_on
-from tallywash.sources.scratch import checkpoint
+from tallywash.operators.grouping import at_grains
+from tallywash.operators.joins import attach, attach_weighted, join_on
+from tallywash.sources.scratch import checkpoint_observed
 from tallywash.sources.tables import SALES_ORDERS
 
 AMOUNTS = ("price", "quantity")
@@ -28,13 +28,22 @@ _LEAST_SPREAD = 0.05
 _TAIL_FREEDOM = 4
 # The distance from the 10th to the 90th percentile of a normal distribution, in deviations.
 _DECILE_RANGE = 2.563
+# Logarithms are counted in steps of this size, so a product has at most 2,200 different ones.
+_LOG_STEP = 0.01
 
 
 def score_orders(orders: DataFrame, limit: float = SURPRISE_LIMIT) -> DataFrame:
-    """Add `<field>_surprise`, their sum `score`, `is_anomaly` and the field to look at, `reason`."""
-    keyed = orders.withColumns({f"_{name}": fold(name) for name in ("product", *LABELS)})
-    keys = ["_product", *(f"_{name}" for name in LABELS)]
-    norms = join_on(_label_surprises(keyed, keys), _amount_norms(keyed), ["_product"])
+    """Add `<field>_surprise`, their sum `score`, `is_anomaly` and `reason`: the field to check.
+
+    Reads `orders` twice: once to count what is usual, once to score.
+    """
+    keys = {f"_{name}": _label_key(name) for name in ("product", *LABELS)}
+    sizes = {f"_{name}": F.rint(_log_size(name) / _LOG_STEP) * _LOG_STEP for name in AMOUNTS}
+    keyed = orders.withColumns(keys)
+    label_counts, amount_counts = at_grains(
+        keyed.withColumns(sizes), [list(keys), ["_product", *sizes]], {"_orders": F.count("*")}
+    )
+    norms = join_on(_label_surprises(label_counts), _amount_norms(amount_counts), ["_product"])
 
     amounts = {}
     for name in AMOUNTS:
@@ -46,7 +55,7 @@ def score_orders(orders: DataFrame, limit: float = SURPRISE_LIMIT) -> DataFrame:
     worst = F.greatest(*surprises.values())
     reason = F.coalesce(*(F.when(value == worst, name) for name, value in surprises.items()))
     return (
-        attach(keyed, norms, keys)
+        attach_weighted(keyed, norms, list(keys), weight="_orders")
         .withColumns(amounts)
         .select(
             *orders.columns,
@@ -58,57 +67,62 @@ def score_orders(orders: DataFrame, limit: float = SURPRISE_LIMIT) -> DataFrame:
     )
 
 
+def _label_key(label: str) -> Column:
+    """A stand-in of fixed size for the label, whatever its case and padding; null if blank."""
+    return F.when(F.trim(label) != "", F.xxhash64(fold(label)))
+
+
 def _log_size(amount: str) -> Column:
     """The logarithm of an amount's size. A return of two is as ordinary as a purchase of two."""
     return F.log1p(F.abs(F.col(amount).cast("double")))
 
 
-def _amount_norms(keyed: DataFrame) -> DataFrame:
+def _amount_norms(counts: DataFrame) -> DataFrame:
     """Each product's middle and spread per amount, from percentiles that outliers do not move."""
-    figures = []
+    # Up to ten orders, the outer deciles are the extremes, so the product's own spread is ignored.
+    figures = [F.greatest(F.sum("_orders") - 10, F.lit(0)).alias("_trust")]
     for name in AMOUNTS:
-        deciles = F.percentile_approx(_log_size(name), [0.1, 0.5, 0.9], 1000)
+        deciles = F.percentile(f"_{name}", [0.1, 0.5, 0.9], F.col("_orders"))
         figures.append(deciles[1].alias(f"_{name}_middle"))
         figures.append(((deciles[2] - deciles[0]) / _DECILE_RANGE).alias(f"_{name}_spread"))
-    products = checkpoint(keyed.groupBy("_product").agg(F.count("*").alias("_orders"), *figures))
 
-    spreads = [f"_{name}_spread" for name in AMOUNTS]
-    # Up to ten orders, the outer deciles are the extremes, so the product's own spread is ignored.
-    trust = F.greatest(F.col("_orders") - 10, F.lit(0))
-    usual = scalars(
-        products.agg(
-            *(F.try_divide(F.sum(trust * F.col(s)), F.sum(trust)).alias(s) for s in spreads)
-        )
+    trust = F.col("_trust")
+    products, usual_spreads = checkpoint_observed(
+        counts.groupBy("_product").agg(*figures),
+        *(
+            F.try_divide(F.sum(trust * F.col(spread)), F.sum(trust)).alias(spread)
+            for spread in (f"_{name}_spread" for name in AMOUNTS)
+        ),
     )
-    blended = {
-        name: F.greatest(
-            (trust * F.col(name) + _PRIOR_ORDERS * F.coalesce(usual[name], name))
-            / (trust + _PRIOR_ORDERS),
-            F.lit(_LEAST_SPREAD),
-        )
-        for name in spreads
-    }
-    return products.withColumns(blended).drop("_orders")
 
+    def blended(spread: str, usual: float | None) -> Column:
+        own, prior = F.col(spread), F.coalesce(F.lit(usual), spread)
+        mean = (trust * own + _PRIOR_ORDERS * prior) / (trust + _PRIOR_ORDERS)
+        return F.greatest(mean, F.lit(_LEAST_SPREAD))
+
+    spreads = {name: blended(name, usual) for name, usual in usual_spreads.items()}
+    return products.withColumns(spreads).drop("_trust")
 
-def _label_surprises(keyed: DataFrame, keys: list[str]) -> DataFrame:
-    """For each product, region and channel seen together: how rare each label is for the product."""
-    cells = checkpoint(keyed.groupBy(*keys).count())
-    all_orders = cells.agg(F.sum("count")).scalar()
 
-    def with_count(rows: DataFrame, name: str, *by: str) -> DataFrame:
-        return join_on(rows, cells.groupBy(*by).agg(F.sum("count").alias(name)), by)
+def _label_surprises(counts: DataFrame) -> DataFrame:
+    """For each product, region and channel seen together: how rare each label is for the product.
 
-    scored = with_count(cells, "of_product", "_product")
+    The windows hold a product's combinations of labels, not its orders.
+    """
+    all_orders = counts.agg(F.sum("_orders")).scalar()
+    of_product = F.sum("_orders").over(Window.partitionBy("_product"))
+    scored, surprises = counts, []
     for name in LABELS:
-        label = f"_{name}"
-        scored = with_count(with_count(scored, "together", "_product", label), "of_label", label)
-        expected = _PRIOR_ORDERS * F.col("of_label") / all_orders
+        label, overall = f"_{name}", f"_orders_of_{name}"
+        per_label = counts.groupBy(label).agg(F.sum("_orders").alias(overall))
+        scored = attach(scored, per_label, [label])
+        together = F.sum("_orders").over(Window.partitionBy("_product", label))
+        expected = _PRIOR_ORDERS * F.col(overall) / all_orders
         # The order itself is left out of the counts, or it would vouch for itself.
-        share = (F.col("together") - 1 + expected) / (F.col("of_product") - 1 + _PRIOR_ORDERS)
+        share = (together - 1 + expected) / (of_product - 1 + _PRIOR_ORDERS)
         surprise = F.when(F.col(label).isNotNull(), F.log(1 / share)).otherwise(0.0)
-        scored = scored.withColumn(f"{name}_surprise", surprise).drop("together", "of_label")
-    return scored.drop("count", "of_product")
+        surprises.append(surprise.alias(f"{name}_surprise"))
+    return scored.select(*counts.columns, *surprises)
 
 
 def learned_order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallywash.functions.text import folded
 from tallywash.operators.joins import attach
-from tallywash.plans.sales.products import named_products
+from tallywash.plans.sales.orders import with_labels
 from tallywash.sources.scratch import checkpoint
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -22,7 +22,7 @@ def known_categories(orders: DataFrame) -> DataFrame:
     category = F.col("category")
     candidate = F.when(category.isNotNull(), F.struct(-F.col("count"), category))
     return (
-        named_products(orders)
+        with_labels(orders, "product")
         .withColumns(folded("category"))
         .groupBy("product", "category")
         .count()

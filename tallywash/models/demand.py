@@ -1,22 +1,27 @@
 """How products sell: their response to price, and segments of products that sell alike."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywash.functions.text import folded
-from tallywash.plans.sales.products import named_products
-from tallywash.sources.scratch import cached, checkpoint
+from tallywash.actions import side_by_side
+from tallywash.plans.sales.orders import with_labels
+from tallywash.sources.scratch import cached, checkpoint_observed
 from tallywash.sources.tables import SALES_ORDERS
 
 SEGMENTS = 5
 SEGMENT_FEATURES = ("avg_price", "orders", "avg_quantity")
 
+# A deviation this small is rounding error: the feature is the same for all products.
+_CONSTANT_BELOW = 1e-12
+
 
 def purchases(orders: DataFrame) -> DataFrame:
     """The orders of a named product with a positive price and quantity."""
-    return named_products(orders).where((F.col("price") > 0) & (F.col("quantity") > 0))
+    return with_labels(orders, "product").where((F.col("price") > 0) & (F.col("quantity") > 0))
 
 
 def price_elasticity(orders: DataFrame) -> DataFrame:
@@ -28,9 +33,7 @@ def price_elasticity(orders: DataFrame) -> DataFrame:
     x, y = F.log("price"), F.log("quantity")
     varies = F.min("price") < F.max("price")
     return (
-        purchases(orders)
-        .withColumns(folded("category"))
-        .where(F.col("category").isNotNull())
+        with_labels(purchases(orders), "category")
         .groupBy("category", "product")
         .agg(
             F.count("*").alias("orders"),
@@ -52,7 +55,25 @@ def product_segments(orders: DataFrame, segments: int = SEGMENTS, restarts: int
     The three figures are compared as standardised logarithms. Segments are numbered from 0 by
     rising price. K-means can settle on a poor split, so the best of several starts is kept.
     """
-    products = checkpoint(
+    logs = {name: F.log(name) for name in SEGMENT_FEATURES}
+    products, moments = checkpoint_observed(
+        _product_figures(orders),
+        F.count("*").alias("products"),
+        *(F.avg(log).alias(f"{name}_mean") for name, log in logs.items()),
+        *(F.stddev_pop(log).alias(f"{name}_deviation") for name, log in logs.items()),
+    )
+    if moments["products"] == 0:
+        return products.withColumn("segment", F.lit(0))
+    point = [
+        _standardised(log, moments[f"{name}_mean"], moments[f"{name}_deviation"])
+        for name, log in logs.items()
+    ]
+    points = products.select(array_to_vector(F.array(*point)).alias("features"))
+    return products.withColumn("segment", _nearest(point, _centres(points, segments, restarts)))
+
+
+def _product_figures(orders: DataFrame) -> DataFrame:
+    return (
         purchases(orders)
         .groupBy("product")
         .agg(
@@ -61,34 +82,33 @@ def product_segments(orders: DataFrame, segments: int = SEGMENTS, restarts: int
             F.avg("quantity").alias("avg_quantity"),
         )
     )
-    if products.isEmpty():
-        return products.withColumn("segment", F.lit(0))
 
-    point = _standardised_logs(products)
-    # The default block solver fails if there are fewer distinct points than segments.
-    kmeans = KMeans(k=segments, initSteps=segments, maxIter=50, tol=0.005, solver="row")
-    with cached(products.select(array_to_vector(F.array(*point)).alias("features"))) as points:
-        fits = [kmeans.fit(points, {kmeans.seed: seed}) for seed in range(restarts)]
+
+def _standardised(value: Column, mean: float, deviation: float) -> Column:
+    return (value - mean) / deviation if deviation > _CONSTANT_BELOW else F.lit(0.0)
+
+
+def _centres(points: DataFrame, count: int, restarts: int) -> list[list[float]]:
+    """The centres of the tightest of several k-means fits, in ascending order."""
+    # The default block solver fails if there are fewer distinct points than centres.
+    kmeans = partial(KMeans, k=count, initSteps=count, maxIter=50, tol=0.005, solver="row")
+    with cached(points):
+        starts = (partial(kmeans(seed=seed).fit, points) for seed in range(restarts))
+        fits = side_by_side(points.sparkSession, starts)
     best = min(fits, key=lambda model: model.summary.trainingCost)
-    centres = sorted(centre.tolist() for centre in best.clusterCenters())
+    return sorted(centre.tolist() for centre in best.clusterCenters())
+
+
+def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
+    """The number of the centre nearest to the point."""
     choices = (
         F.struct(
             sum((value - middle) ** 2 for value, middle in zip(point, centre, strict=True)),
-            F.lit(number).alias("segment"),
+            F.lit(number).alias("number"),
         )
         for number, centre in enumerate(centres)
     )
-    return products.withColumn("segment", F.array_min(F.array(*choices))["segment"])
-
-
-def _standardised_logs(products: DataFrame) -> list[Column]:
-    """Each feature's logarithm with mean 0 and deviation 1 over the products; 0 if constant."""
-    logs = [F.log(name) for name in SEGMENT_FEATURES]
-    moments = products.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    return [
-        (log - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
-        for log, (mean, deviation) in zip(logs, moments, strict=True)
-    ]
+    return F.array_min(F.array(*choices))["number"]
 
 
 def learned_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,26 +5,30 @@ person agree with how often strangers do. The second is counted on random pairs;
 by expectation maximisation. A field missing on either side is no evidence either way.
 """
 
+from collections.abc import Sequence
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywash.functions.columns import all_of, row_hash
+from tallywash.functions.columns import row_hash
 from tallywash.functions.dates import lenient_date
 from tallywash.functions.numbers import or_zero
 from tallywash.functions.text import fold_spacing, letters_only
+from tallywash.operators.blocking import sharing_a_block, spanning_pairs
 from tallywash.operators.duplicates import drop_empty
-from tallywash.operators.joins import attach
 from tallywash.plans.employees.cleaning import DEFAULT_POLICY, with_finite_salary
-from tallywash.sources.scratch import checkpoint
+from tallywash.sources.scratch import checkpoint, checkpoint_observed
 from tallywash.sources.tables import EMPLOYEE_FIELDS, EMPLOYEES
 
 FIELDS = list(EMPLOYEE_FIELDS)
 DIFFERENT, CLOSE, EQUAL = range(3)
 CLOSE_NAME_EDITS = 2
 
+# What can single a person out. Gender and department only add to the evidence.
+IDENTIFYING_PARTS = ("emp_id", "name", "first_word", "last_word", "join_date", "age", "salary")
 # Records are compared if they agree on all parts of one of these keys. No field is in every key,
 # and a slip in a name leaves its first or its last word intact.
 BLOCKING_KEYS = [
@@ -46,8 +50,8 @@ def link_records(employees: DataFrame) -> DataFrame:
     `match_weight` is the evidence in bits. `match_probability` also takes into account how rarely
     two records of a table of this size are one person.
     """
-    records = checkpoint(_tidy(employees))
-    size = records.count()
+    records, observed = checkpoint_observed(_tidy(employees), F.count("*").alias("size"))
+    size = observed["size"]
     candidates = checkpoint(_compare(_candidate_pairs(records)))
     strangers = _compare(_random_pairs(records, size))
     weights, prior = _fit(_patterns(candidates), _patterns(strangers), size * (size - 1) / 2)
@@ -76,28 +80,37 @@ def _tidy(employees: DataFrame) -> DataFrame:
 
 
 def _candidate_pairs(records: DataFrame) -> DataFrame:
-    """Each record as `b`, paired with the first record `a` of each block that it is in.
+    """Pairs `a` and `b` among which every record finds the one it has most in common with.
 
-    That connects a block with one pair per record, however crowded it is.
+    Comparing all pairs of a block would be quadratic. Instead, the records that share a key are
+    blocked again by every combination of parts that contains one, and each of these blocks is
+    spanned. Whatever parts a record shares with a candidate, it meets one that shares them all.
     """
-    parts = {name: F.col(name) for name in FIELDS} | {
-        "first_word": F.substring_index("name", " ", 1),
-        "last_word": F.substring_index("name", " ", -1),
-    }
-    blocks = (
-        F.when(
-            all_of(parts[part].isNotNull() for part in key),
-            F.xxhash64(F.lit(number), *(parts[part] for part in key)),
-        )
-        for number, key in enumerate(BLOCKING_KEYS)
+    suspects = sharing_a_block(records, partial(_in_blocks, keys=BLOCKING_KEYS))
+    finer_keys = [
+        parts
+        for size in range(1, len(IDENTIFYING_PARTS) + 1)
+        for parts in combinations(IDENTIFYING_PARTS, size)
+        if any(set(key) <= set(parts) for key in BLOCKING_KEYS)
+        # Equal names have equal words, so adding these would only repeat a block.
+        and not ("name" in parts and {"first_word", "last_word"} & set(parts))
+    ]
+    return spanning_pairs(suspects, partial(_in_blocks, keys=finer_keys))
+
+
+def _in_blocks(records: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+    """Each record once for every key of which it has all parts. A key is a bit mask of parts."""
+    bits = {part: 1 << place for place, part in enumerate(IDENTIFYING_PARTS)}
+    missing = sum(F.when(F.isnull(part), bit).otherwise(0) for part, bit in bits.items())
+    key = F.col("key")
+    chosen = (F.when(key.bitwiseAND(bit) != 0, F.col(part)) for part, bit in bits.items())
+    return (
+        records.withColumn("first_word", F.substring_index("name", " ", 1))
+        .withColumn("last_word", F.substring_index("name", " ", -1))
+        .withColumn("key", F.explode(F.lit([sum(map(bits.get, parts)) for parts in keys])))
+        .where(key.bitwiseAND(missing) == 0)
+        .withColumn("block", F.xxhash64(key, *chosen))
     )
-    members = records.select(
-        F.explode(F.array(*blocks)).alias("block"), F.struct(*FIELDS).alias("b")
-    ).dropna(subset=["block"])
-    shared = members.groupBy("block").count().where(F.col("count") > 1).select("block")
-    members = checkpoint(attach(members, shared, ["block"], "left_semi"))
-    firsts = checkpoint(members.groupBy("block").agg(F.min("b").alias("a")))
-    return members.join(firsts, "block").where(F.col("a") != F.col("b")).select("a", "b").distinct()
 
 
 def _random_pairs(records: DataFrame, size: int) -> DataFrame:

@@ -45,8 +45,10 @@ class ChangeLog:
         latest = measure(self.latest(changes))
         if applied is None:
             return latest
-        known = applied.join(latest.lookup, self.key, "left_semi").select(
-            F.col(self.key).alias("_key"), self._version.alias("_version")
+        known = (
+            applied.join(latest.select(self.key).lookup, self.key, "left_semi")
+            .groupBy(F.col(self.key).alias("_key"))
+            .agg(F.max(self._version).alias("_version"))
         )
         outdated = (F.col(self.key) == F.col("_key")) & (self._version <= F.col("_version"))
         return measure(latest.rows.join(known, outdated, "left_anti"))

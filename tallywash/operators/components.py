@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     graph = measure(_simple(edges.toDF("a", "b")))
     passes: list[Measured] = []
-    while not passes or not graph.is_empty:
+    while not passes or graph.count > 0:
         step = measure(_representatives(graph.rows, seed=len(passes)))
         graph = measure(_simple(_relabel(_relabel(graph.rows, "a", step), "b", step)))
         passes.append(step)

@@ -11,11 +11,18 @@ from tallywash.operators.joins import join_on, measure
 from tallywash.operators.quantiles import medians
 
 
-def column_means(rows: DataFrame, places: Mapping[str, int]) -> DataFrame:
-    """One row: the mean of each named column, rounded half-even to its number of places."""
-    return rows.agg(
-        *(_typed_like(rows, name, F.bround(F.avg(name), digits)) for name, digits in places.items())
-    )
+def column_means(
+    rows: DataFrame, places: Mapping[str, int], usable: Mapping[str, Column] | None = None
+) -> list[Column]:
+    """Aggregates: the mean of each named column, rounded half-even to its number of places.
+
+    A column that has a condition in `usable` is averaged over the values that meet it.
+    """
+    values = {name: F.when(ok, F.col(name)) for name, ok in (usable or {}).items()}
+    return [
+        _typed_like(rows, name, F.bround(F.avg(values.get(name, name)), digits))
+        for name, digits in places.items()
+    ]
 
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

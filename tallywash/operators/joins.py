@@ -1,44 +1,50 @@
 """Joins that broadcast a side only after its size has been measured."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from tallywash.functions.columns import all_of
 from tallywash.functions.numbers import or_zero
-from tallywash.sources.scratch import checkpoint
+from tallywash.sources.scratch import checkpoint_observed
 
 BROADCAST_SETTING = "spark.tallywash.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# A field's 8-byte slot in a row, and as much again for padding and the hash table around the rows.
 _BYTES_PER_FIELD = 16
 
 
 @dataclass(frozen=True)
 class Measured:
-    """Checkpointed rows and their size, which retried tasks can overstate but not understate."""
+    """Checkpointed rows, their number and the bytes that each column takes."""
 
     rows: DataFrame
-    size_in_bytes: int
+    count: int
+    column_bytes: Mapping[str, int]
+
+    def select(self, *columns: str) -> Self:
+        """Some of the columns, which may be small enough to broadcast where all are not."""
+        return replace(self, rows=self.rows.select(*columns))
 
     @property
-    def is_empty(self) -> bool:
-        """Whether there are no rows."""
-        return self.size_in_bytes == 0
+    def is_small(self) -> bool:
+        """Whether the rows take at most `spark.tallywash.broadcastBytes`."""
+        limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return sum(self.column_bytes[name] for name in self.rows.columns) <= int(limit)
 
     @property
     def lookup(self) -> DataFrame:
         """The rows as the right side of a join.
 
-        Up to `spark.tallywash.broadcastBytes` they are broadcast, and the left side stays where it
-        is. Beyond that both sides are shuffled, and adaptive execution splits hot keys.
+        If they are small they are broadcast, and the left side stays where it is. Otherwise both
+        sides are shuffled, and adaptive execution splits hot keys.
         """
-        conf = self.rows.sparkSession.conf
-        limit = int(conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        return self.rows.hint("broadcast" if self.size_in_bytes <= limit else "merge")
+        return self.rows.hint("broadcast" if self.is_small else "merge")
 
 
 def measure(rows: DataFrame) -> Measured:
@@ -47,15 +53,8 @@ def measure(rows: DataFrame) -> Measured:
     Spark cannot tell beforehand how small an aggregate will be. By the time adaptive execution
     finds out, it has already begun to shuffle the other side of the join.
     """
-    width = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            width += or_zero(F.octet_length(field.name))
-        elif isinstance(field.dataType, ArrayType | MapType | StructType):
-            raise TypeError(f"cannot measure the nested column {field.name}")
-    size = Observation()
-    saved = checkpoint(rows.observe(size, F.sum(width).alias("bytes")))
-    return Measured(saved, size.get["bytes"] or 0)
+    saved, sizes = checkpoint_observed(rows, F.count("*").alias("_rows"), *map(_size, rows.schema))
+    return Measured(saved, sizes.pop("_rows"), sizes)
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -65,6 +64,35 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join a table of figures per key onto many rows, without shuffling these if it is small."""
     return join_on(rows, measure(per_key).lookup, keys, how)
+
+
+def attach_weighted(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], weight: str, heavy_keys: int = 100_000
+) -> DataFrame:
+    """A left `attach` for a table whose column `weight` counts each key's rows.
+
+    If the table is too large to broadcast, its heaviest keys still are: those with at least one in
+    `heavy_keys` of all rows. Only the long tail is shuffled, at the price of reading `rows` twice.
+    """
+    table = measure(per_key)
+    if table.is_small:
+        return join_on(rows, table.lookup, keys)
+    is_heavy = F.col(weight) >= table.rows.agg(F.sum(weight) / heavy_keys).scalar()
+    heavy = measure(table.rows.where(is_heavy))
+    tail = join_on(rows, heavy.select(*keys).lookup, keys, "left_anti")
+    return join_on(rows, heavy.lookup, keys, "inner").union(join_on(tail, table.lookup, keys))
+
+
+def _size(field: StructField) -> Column:
+    """An aggregate, under the column's name, of the bytes it takes."""
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        raise TypeError(f"cannot measure the nested column {field.name}")
+    size = F.count("*") * _BYTES_PER_FIELD
+    if isinstance(field.dataType, StringType | BinaryType):
+        size += or_zero(F.sum(F.octet_length(field.name)))
+    return size.alias(field.name)

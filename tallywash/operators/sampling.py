@@ -1,22 +1,31 @@
-"""Stratified samples of an exact size that do not depend on how the input is laid out."""
+"""Stratified samples of an exact size that do not depend on how the input is partitioned."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywash.functions.columns import row_hash
 from tallywash.operators.duplicates import number_copies
 from tallywash.operators.joins import join_on, measure
 from tallywash.operators.ordering import running_totals
+from tallywash.sources.scratch import checkpoint
 
 
 def stratified_sample(
-    rows: DataFrame, key: str, one_in: int, seed: int, margin: float = 6.0
+    rows: DataFrame,
+    key: str,
+    one_in: int,
+    seed: int,
+    position: Column | None = None,
+    margin: float = 6.0,
 ) -> DataFrame:
     """Draw ceil(n / `one_in`) of each key's n rows; `weight` is how many rows each stands for.
 
     Every row, and every copy of it, gets a ticket hashed from its content and the seed, and the
     lowest tickets win. Only tickets that could win, give or take `margin` standard deviations, are
     sorted. Should a key come up short, the margin is widened, so it never affects the result.
+
+    `position` is a stable value that tells equal rows apart. Without one they are numbered, which
+    takes a shuffle of all rows.
     """
     if one_in < 1 or margin <= 0:
         raise ValueError("one_in must be at least 1 and margin above 0")
@@ -26,13 +35,14 @@ def stratified_sample(
         .withColumn("_quota", F.ceil(F.col("_size") / one_in))
     )
     wanted = strata.rows.agg(F.sum("_quota")).first()[0] or 0
+    copies = number_copies(rows) if position is None else rows.withColumn("copy", position)
     ticket = F.xxhash64(F.lit(seed), row_hash(rows.columns), "copy")
-    tickets = join_on(number_copies(rows), strata.lookup, [key]).withColumn("_ticket", ticket)
+    tickets = join_on(copies, strata.lookup, [key]).withColumn("_ticket", ticket)
     chance, quota = F.col("_ticket") / 2.0**64 + 0.5, F.col("_quota")
 
     while True:
         likely = tickets.where(chance * F.col("_size") <= quota + margin * (F.sqrt(quota) + margin))
-        ranked = running_totals(likely, [key], ["_ticket"], {"_tickets": F.lit(1)})
+        ranked = running_totals(checkpoint(likely), [key], ["_ticket"], {"_tickets": F.lit(1)})
         drawn = ranked.where(F.col("_tickets_before") < quota)
         if drawn.count() == wanted:
             return drawn.select(*rows.columns, (F.col("_size") / quota).alias("weight"))

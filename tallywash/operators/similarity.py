@@ -1,30 +1,32 @@
-"""An exact join of texts that are at most one edit apart, without comparing whole blocks."""
+"""An exact join of texts that are at most one edit apart, without comparing whole groups."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywash.operators.joins import attach
+from tallywash.operators.blocking import sharing_a_block
 from tallywash.sources.scratch import checkpoint
 
+# With halves, a common first or last name would be enough to pass the first sieve.
+_PARTS = 3
 
-def pairs_within_one_edit(rows: DataFrame, key: str, block: str, text: str) -> DataFrame:
-    """Pairs of keys that have texts at most one edit apart in the same block.
+
+def pairs_within_one_edit(rows: DataFrame, key: str, group: str, text: str) -> DataFrame:
+    """Pairs of keys that have texts at most one edit apart in the same group.
 
     Returns `<key>_a` < `<key>_b` and their least `distance`. Rows with a null are left out.
 
-    Two sieves that lose no match come before any comparison. One edit leaves half of a text
-    intact, so a row that shares neither half with another is out, at four hashes a row. Of the
+    Two sieves that lose no match come before any comparison. One edit leaves two thirds of a text
+    intact, so a row that shares no two thirds with another is out, at six hashes a row. Of the
     rest, two texts meet only if deleting at most one character from each makes them equal. The
-    work therefore follows the number of near matches, not the size of a block.
+    work therefore follows the number of near matches, not the size of a group.
     """
     records = checkpoint(
-        rows.select(F.col(key).alias("id"), F.col(block).alias("block"), F.col(text).alias("text"))
+        rows.select(F.col(key).alias("id"), F.col(group).alias("group"), F.col(text).alias("text"))
         .dropna()
         .distinct()
     )
-    suspects = checkpoint(
-        _sharing_a_half(records).withColumn("spelling", F.xxhash64("block", "text"))
-    )
+    suspects = sharing_a_block(records, _all_but_a_part)
+    suspects = checkpoint(suspects.withColumn("spelling", F.xxhash64("group", "text")))
     left, right = (
         suspects.toDF(*(f"{name}_{side}" for name in suspects.columns)) for side in ("a", "b")
     )
@@ -32,7 +34,7 @@ def pairs_within_one_edit(rows: DataFrame, key: str, block: str, text: str) -> D
         _close_spellings(suspects)
         .join(left, "spelling_a")
         .join(right, "spelling_b")
-        .where((F.col("id_a") < F.col("id_b")) & (F.col("block_a") == F.col("block_b")))
+        .where((F.col("id_a") < F.col("id_b")) & (F.col("group_a") == F.col("group_b")))
         .withColumn("distance", F.levenshtein("text_a", "text_b", 1))
         .where(F.col("distance") >= 0)
         .groupBy(F.col("id_a").alias(f"{key}_a"), F.col("id_b").alias(f"{key}_b"))
@@ -40,29 +42,28 @@ def pairs_within_one_edit(rows: DataFrame, key: str, block: str, text: str) -> D
     )
 
 
-def _sharing_a_half(records: DataFrame) -> DataFrame:
-    """The records whose first or second half also occurs in another record of their block."""
-    halves = []
-    # Halves are measured on the shorter text of a pair: this one, or one a character shorter.
-    for shorter in (F.length("text"), F.length("text") - 1):
-        head = F.floor(shorter / 2).cast("int")
-        halves += [
-            F.xxhash64("block", shorter, F.lit("head"), F.left("text", head)),
-            F.xxhash64("block", shorter, F.lit("tail"), F.right("text", shorter - head)),
-        ]
-    keyed = records.withColumn("half", F.explode(F.array(*halves)))
-    shared = keyed.groupBy("half").count().where(F.col("count") > 1).select("half")
-    return attach(keyed, shared, ["half"], "left_semi").drop("half").distinct()
+def _all_but_a_part(records: DataFrame) -> DataFrame:
+    """Blocks of the texts in a group that are equal before and after one of their parts."""
+    # Parts are measured on the shorter text of a pair: this one, or one a character shorter.
+    lengths = F.array(F.length("text"), F.length("text") - 1)
+    shorter, part = F.col("shorter"), F.col("part")
+    start, end = ((shorter * edge / _PARTS).cast("int") for edge in (part, part + 1))
+    before, after = F.left("text", start), F.right("text", shorter - end)
+    return (
+        records.withColumn("shorter", F.explode(lengths))
+        .withColumn("part", F.explode(F.lit(list(range(_PARTS)))))
+        .withColumn("block", F.xxhash64("group", shorter, part, before, after))
+    )
 
 
 def _close_spellings(suspects: DataFrame) -> DataFrame:
     """Ordered pairs of spellings that share a variant; each spelling pairs with itself too."""
+    # The place past the end deletes nothing, which gives the text itself.
+    places = F.sequence(F.lit(1), F.length("text") + 1)
+    variant = F.xxhash64("group", F.overlay("text", F.lit(""), "place", F.lit(1)))
     variants = (
-        suspects.select("spelling", "block", "text")
-        .distinct()
-        # The place past the end deletes nothing, which gives the text itself.
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
-        .select("spelling", F.xxhash64("block", _without(F.col("place"))).alias("variant"))
+        suspects.withColumn("place", F.explode(places))
+        .select("spelling", variant.alias("variant"))
         .distinct()
     )
     return (
@@ -71,7 +72,3 @@ def _close_spellings(suspects: DataFrame) -> DataFrame:
         .select("spelling_a", "spelling_b")
         .distinct()
     )
-
-
-def _without(place: Column) -> Column:
-    return F.overlay("text", F.lit(""), place, F.lit(1))

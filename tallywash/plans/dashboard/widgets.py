@@ -108,19 +108,29 @@ def product_share(sales: DataFrame, count: int = TABLE_PRODUCTS) -> DataFrame:
 def filter_cube(sales: DataFrame) -> DataFrame:
     """Rows, revenue and distinct products for every combination of the dashboard's filters.
 
-    `level` adds 8, 4, 2 and 1 for year, category, region and channel being summed over. The cube
-    multiplies its input by sixteen, so it is taken over totals per product, not over orders.
+    `level` adds 8, 4, 2 and 1 for year, category, region and channel being summed over.
+
+    A distinct count under `cube` would shuffle every product once per level. Here each product's
+    totals are brought together first, so the sixteen levels are formed where they already lie.
     """
-    return (
+    bits = {name: 1 << place for place, name in enumerate(reversed(FILTERS))}
+    kept = {
+        name: F.when(F.col("level").bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()
+    }
+    levels = (
         totals(sales, *FILTERS, "product")
-        .cube(*FILTERS)
+        .repartition("product")
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
+        .withColumns(kept)
+    )
+    return (
+        totals(levels, "level", *FILTERS, "product")
+        .groupBy("level", *FILTERS)
         .agg(
-            F.grouping_id().cast("int").alias("level"),
             F.sum("rows").alias("orders"),
             or_zero(F.sum("revenue")).alias("revenue"),
-            F.count_distinct("product").alias("products"),
+            F.count("product").alias("products"),
         )
-        .select("level", *FILTERS, "orders", "revenue", "products")
     )
 
 

@@ -73,13 +73,15 @@ def distinct_records(employees: DataFrame) -> DataFrame:
     return drop_empty(distinct_rows(employees))
 
 
-def mean_fills(records: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> DataFrame:
-    """One row with the `salary` and `age` that stand in for missing ones."""
-    if policy.means_of_valid_values:
-        records = records.withColumns(
-            {name: F.when(valid, F.col(name)) for name, valid in policy.in_range.items()}
-        )
-    return column_means(records, MEAN_PLACES)
+def fill_means(records: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> list[Column]:
+    """Aggregates: the `salary` and `age` that stand in for missing ones."""
+    usable = policy.in_range if policy.means_of_valid_values else None
+    return column_means(records, MEAN_PLACES, usable)
+
+
+def mean_fills(records: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> Fills:
+    """Fill values that are worked out from `records` as part of the plan that uses them."""
+    return scalars(records.agg(*fill_means(records, policy)))
 
 
 def fixed_fills(values: Mapping[str, float | None]) -> Fills:
@@ -115,7 +117,7 @@ def clean_records(
 def clean(employees: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> DataFrame:
     """The whole chain as one lazy plan, from raw rows to clean records."""
     records = distinct_records(employees)
-    return clean_records(records, scalars(mean_fills(records, policy)), policy)
+    return clean_records(records, mean_fills(records, policy), policy)
 
 
 def rejected_records(
@@ -127,13 +129,12 @@ def rejected_records(
 
 
 def cleaning_report(
-    employees: DataFrame, distinct: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY
+    employees: DataFrame, distinct: DataFrame, fills: Fills, policy: CleaningPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """One row that accounts for every input row. `distinct` is `distinct_rows(employees)`.
 
     original_rows = duplicates_removed + all_null_removed + invalid_removed + final_rows.
     """
-    fills = scalars(mean_fills(distinct, policy))
     original = employees.agg(F.count("*")).scalar()
     lost_date = F.col("join_date").isNotNull() & iso_date("join_date").isNull()
     counts = fill(distinct.withColumn("empty", all_null(EMPLOYEE_FIELDS)), fills).agg(
@@ -183,7 +184,8 @@ def change_audit(records: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) ->
 def clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each cleaning step and each rule removes, and which values fill the gaps."""
     employees = EMPLOYEES.load(spark, data_dir)
-    return cleaning_report(employees, distinct_rows(employees))
+    distinct = distinct_rows(employees)
+    return cleaning_report(employees, distinct, mean_fills(distinct))
 
 
 def clean_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from tallywash.sources.tables import EMPLOYEES
 
 def impute_mean(records: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> DataFrame:
     """Fill salary and age with their means and labels with the default, marking the numbers."""
-    return fill_labels(fill(records, scalars(mean_fills(records, policy))), policy)
+    return fill_labels(fill(records, mean_fills(records, policy)), policy)
 
 
 def impute_median(records: DataFrame) -> DataFrame:

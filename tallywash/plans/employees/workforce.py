@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywash.functions.columns import scalars
 from tallywash.functions.dates import iso_date
 from tallywash.functions.text import fold
 from tallywash.operators.joins import join_on
@@ -12,17 +11,20 @@ from tallywash.plans.employees.cleaning import (
     DEFAULT_POLICY,
     CleaningPolicy,
     distinct_records,
-    mean_fills,
+    fill_means,
+    fixed_fills,
     valid_records,
 )
-from tallywash.sources.scratch import checkpoint
+from tallywash.sources.scratch import checkpoint, checkpoint_observed
 from tallywash.sources.tables import EMPLOYEES
 
 
 def by_department(employees: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> DataFrame:
     """Headcount, pay and age per department over the cleaned records, filled values included."""
-    records = checkpoint(distinct_records(employees))
-    staff = valid_records(records, scalars(mean_fills(records, policy)), policy)
+    distinct = distinct_records(employees)
+    records, means = checkpoint_observed(distinct, *fill_means(distinct, policy))
+    cleaned = valid_records(records, fixed_fills(means), policy)
+    staff = checkpoint(cleaned.select("department", "emp_id", "age", "salary", "salary_filled"))
     figures = staff.groupBy("department").agg(
         F.count("*").alias("records"),
         F.count_distinct("emp_id").alias("headcount"),

@@ -1,5 +1,7 @@
 """The cleaning chain applied to orders, and what it does to revenue."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,13 +12,23 @@ from tallywash.functions.text import fold, folded
 from tallywash.operators.duplicates import count_copies
 from tallywash.operators.impute import fill
 from tallywash.operators.joins import attach
-from tallywash.operators.rules import Rules, breaks, reasons
+from tallywash.operators.rules import Rules, breaks, keep_valid, rejected
 from tallywash.plans.sales.orders import load_sales, order_revenue
+from tallywash.sources.scratch import checkpoint_observed
 from tallywash.sources.tables import ORDER_FIELDS, SALES_ORDERS
 
 DEFAULT_LABEL = "Unknown"
 
 
+@dataclass(frozen=True)
+class CleanedOrders:
+    """The valid orders, the rejected ones as delivered, and counts that account for every row."""
+
+    valid: DataFrame
+    rejected: DataFrame
+    counts: dict[str, int]
+
+
 def booking_rules() -> Rules:
     """What an order with a parsed date needs to count. A negative quantity is a return."""
     return {
@@ -27,29 +39,58 @@ def booking_rules() -> Rules:
     }
 
 
-def checked_orders(distinct: DataFrame, default_label: str = DEFAULT_LABEL) -> DataFrame:
-    """Distinct raw orders tidied, filled and checked. Reads `distinct` twice.
-
-    A missing price becomes the mean of the product's positive prices. `reasons` is empty for a
-    valid order, `empty` marks the all-null row and `delivered` keeps the raw values.
-    """
-    tidy = (
-        distinct.withColumns(
-            {"delivered": F.struct(*ORDER_FIELDS), "empty": all_null(ORDER_FIELDS)}
-        )
-        .withColumns(folded("category", "product", "region", "channel"))
+def tidy_orders(orders: DataFrame, default_label: str = DEFAULT_LABEL) -> DataFrame:
+    """Give each label one spelling, fill the missing ones except products, and parse the date."""
+    return (
+        orders.withColumns(folded("category", "product", "region", "channel"))
         .fillna(default_label, ["category", "region", "channel"])
         .withColumn("order_date", iso_date("order_date"))
     )
-    usual_prices = (
+
+
+def usual_prices(tidy: DataFrame) -> DataFrame:
+    """Each product's `usual_price`: the mean of its positive prices, rounded half-even."""
+    return (
         tidy.where((F.col("price") > 0) & F.col("product").isNotNull())
         .groupBy("product")
         .agg(F.bround(F.sum("price") / F.count("*")).cast("int").alias("usual_price"))
     )
-    filled = fill(attach(tidy, usual_prices, ["product"]), {"price": F.col("usual_price")})
+
+
+def clean_orders(orders: DataFrame, default_label: str = DEFAULT_LABEL) -> CleanedOrders:
+    """Deduplicate, tidy, fill missing prices with the product's usual one, and validate.
+
+    Most orders are valid as they are. Only the others are joined with the usual prices, so the
+    table as a whole is shuffled just once, to remove copies.
+    """
     rules = {"missing_product": F.col("product").isNotNull(), **booking_rules()}
-    return filled.drop("usual_price").withColumns(
-        {"revenue": order_revenue(), "reasons": reasons(rules)}
+    is_invalid = breaks(all_of(rules.values()))
+    counted = count_copies(orders).withColumns(
+        {"delivered": F.struct(*ORDER_FIELDS), "is_empty": all_null(ORDER_FIELDS)}
+    )
+    raw_if_needed = F.when(is_invalid, F.col("delivered"))
+    tidy, counts = checkpoint_observed(
+        tidy_orders(counted, default_label).withColumn("delivered", raw_if_needed),
+        or_zero(F.sum("copies")).alias("original_rows"),
+        or_zero(F.sum(F.col("copies") - 1)).alias("duplicates_removed"),
+        F.count_if("is_empty").alias("all_null_removed"),
+    )
+
+    doubtful = attach(tidy.where(is_invalid & ~F.col("is_empty")), usual_prices(tidy), ["product"])
+    refilled, still_invalid = checkpoint_observed(
+        fill(doubtful, {"price": F.col("usual_price")}).drop("usual_price"),
+        F.count_if(is_invalid).alias("invalid_removed"),
+    )
+    counts |= still_invalid
+    removed = counts["duplicates_removed"] + counts["all_null_removed"] + counts["invalid_removed"]
+    counts["final_rows"] = counts["original_rows"] - removed
+
+    as_delivered = keep_valid(tidy, rules).withColumn("price_filled", F.lit(False))
+    valid = as_delivered.unionByName(keep_valid(refilled, rules))
+    return CleanedOrders(
+        valid=valid.select(*ORDER_FIELDS, order_revenue().alias("revenue"), "price_filled"),
+        rejected=rejected(refilled, rules).select("delivered.*", "reasons"),
+        counts=counts,
     )
 
 

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywash.functions.columns import stored_position
 from tallywash.operators.quantiles import percentiles
 from tallywash.operators.sampling import stratified_sample
 from tallywash.plans.sales.orders import dated, load_sales
@@ -88,4 +89,4 @@ def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_preview_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted 1% sample of the raw orders that covers every category."""
     orders = SALES_ORDERS.load(spark, data_dir)
-    return stratified_sample(orders, "category", PREVIEW_ONE_IN, PREVIEW_SEED)
+    return stratified_sample(orders, "category", PREVIEW_ONE_IN, PREVIEW_SEED, stored_position())

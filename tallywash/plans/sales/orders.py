@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywash.functions.columns import ColumnOrName
+from tallywash.functions.columns import ColumnOrName, all_of
 from tallywash.functions.dates import iso_date
 from tallywash.functions.numbers import or_zero, rounded_ratio
-from tallywash.sources.scratch import checkpoint
+from tallywash.functions.text import folded
+from tallywash.operators.grouping import at_grains
 from tallywash.sources.tables import SALES_ORDERS
 
 # The measures of sales, each with the aggregate that combines it.
@@ -63,9 +64,15 @@ def dated(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("year").isNotNull())
 
 
+def with_labels(sales: DataFrame, *labels: str) -> DataFrame:
+    """The sales that have all the labels, with spellings in other case or padding made one."""
+    return sales.where(all_of(F.trim(name) != "" for name in labels)).withColumns(folded(*labels))
+
+
 def totals(sales: DataFrame, *dimensions: ColumnOrName) -> DataFrame:
     """Sales added up by the dimensions. Spark drops the measures that are not used afterwards."""
-    return sales.groupBy(*dimensions).agg(*_combined_measures())
+    combined = (combine(name).alias(name) for name, combine in MEASURES.items())
+    return sales.groupBy(*dimensions).agg(*combined)
 
 
 def revenue_by(sales: DataFrame, *dimensions: ColumnOrName) -> DataFrame:
@@ -75,20 +82,7 @@ def revenue_by(sales: DataFrame, *dimensions: ColumnOrName) -> DataFrame:
 
 def totals_at_grains(sales: DataFrame, *grains: Sequence[str]) -> list[DataFrame]:
     """`totals` for each list of dimensions, from one scan and checkpointed for repeated use."""
-    dimensions = list(dict.fromkeys(name for grain in grains for name in grain))
-    cells = checkpoint(
-        sales.groupingSets([list(grain) for grain in grains], *dimensions).agg(
-            F.grouping_id().alias("grain"), *_combined_measures()
-        )
-    )
-
-    def grouping_id(grain: Sequence[str]) -> int:
-        return sum(1 << bit for bit, name in enumerate(reversed(dimensions)) if name not in grain)
-
-    return [
-        cells.where(F.col("grain") == grouping_id(grain)).select(*grain, *MEASURES)
-        for grain in grains
-    ]
+    return at_grains(sales, grains, {name: combine(name) for name, combine in MEASURES.items()})
 
 
 def average_order_value() -> Column:
@@ -99,7 +93,3 @@ def average_order_value() -> Column:
 def by_revenue(*names: str) -> list[Column]:
     """A total order for rankings: highest revenue first, ties by the names, nulls last."""
     return [F.desc_nulls_last("revenue"), *(F.asc_nulls_last(name) for name in names)]
-
-
-def _combined_measures() -> list[Column]:
-    return [combine(name).alias(name) for name, combine in MEASURES.items()]

@@ -6,15 +6,10 @@ from pyspark.sql import functions as F
 from tallywash.functions.text import folded
 from tallywash.operators.joins import attach
 from tallywash.operators.ordering import running_totals, with_rank
-from tallywash.plans.sales.orders import by_revenue, load_sales, revenue_by
+from tallywash.plans.sales.orders import by_revenue, load_sales, revenue_by, with_labels
 from tallywash.sources.scratch import checkpoint
 
 
-def named_products(sales: DataFrame) -> DataFrame:
-    """The sales that name a product, with its spellings in other case or padding made one."""
-    return sales.withColumns(folded("product")).where(F.col("product").isNotNull())
-
-
 def rank_in_category(sales: DataFrame) -> DataFrame:
     """Every product's revenue, its rank within the category and its gap to the leader."""
     products = checkpoint(revenue_by(sales, "category", "product"))
@@ -25,7 +20,7 @@ def rank_in_category(sales: DataFrame) -> DataFrame:
 
 def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Products with positive revenue, classed by the share that better-selling ones hold."""
-    products = revenue_by(named_products(sales), "product").where(F.col("revenue") > 0)
+    products = revenue_by(with_labels(sales, "product"), "product").where(F.col("revenue") > 0)
     amounts = {"products": F.lit(1), "revenue": F.col("revenue")}
     # Percentages of a 64-bit sum need more than 64 bits.
     before, total = (F.col(f"revenue_{part}").cast("decimal(19,0)") for part in ("before", "total"))
@@ -50,7 +45,7 @@ def product_sheets(sales: DataFrame) -> DataFrame:
     Distinct orders are counted apart. In one aggregate, every order id would drag the other
     figures and a set of regions through the shuffle.
     """
-    named = named_products(sales).withColumns(folded("region"))
+    named = with_labels(sales, "product").withColumns(folded("region"))
     price = F.when(F.col("price") > 0, F.col("price"))
     extremes = {
         "min_price": (F.min, price),

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from tallywash.functions.dates import month_number, quarter_number, quarter_of_month
 from tallywash.functions.text import folded
 from tallywash.operators.ordering import with_rank
-from tallywash.plans.sales.orders import dated, load_sales, revenue_by
-from tallywash.plans.sales.products import named_products
+from tallywash.plans.sales.orders import dated, load_sales, revenue_by, with_labels
 from tallywash.sources.scratch import checkpoint
 
 
@@ -35,7 +34,7 @@ def year_over_year(sales: DataFrame) -> DataFrame:
 
 def rolling_revenue(sales: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFrame:
     """Daily revenue per product, with `revenue_<n>d` over each span of calendar days."""
-    daily = revenue_by(dated(named_products(sales)), "product", "order_date")
+    daily = revenue_by(dated(with_labels(sales, "product")), "product", "order_date")
     days = Window.partitionBy("product").orderBy(F.unix_date("order_date"))
     return daily.withColumns(
         {f"revenue_{n}d": F.sum("revenue").over(days.rangeBetween(1 - n, 0)) for n in spans}
@@ -44,9 +43,8 @@ def rolling_revenue(sales: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFra
 
 def rank_movers(sales: DataFrame, top: int = 5) -> DataFrame:
     """Each category's top products per quarter, with their rank in the quarter just before."""
-    labelled = dated(named_products(sales)).withColumns(folded("category"))
     quarterly = revenue_by(
-        labelled.where(F.col("category").isNotNull()),
+        dated(with_labels(sales, "category", "product")),
         "year",
         quarter_of_month("month").alias("quarter"),
         "category",

@@ -10,12 +10,13 @@ numbers as text. They do the splitting here, and checks around them give each li
 Both parsers take rows with a `line_text` column and add `status` and the declared fields.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywash.functions.columns import all_of
+from tallywash.functions.columns import ColumnOrName, all_of
 from tallywash.functions.dates import iso_date
 from tallywash.functions.numbers import finite
 from tallywash.sources.tables import Fields, ddl
@@ -24,66 +25,63 @@ OK, BAD_VALUE, MALFORMED = "ok", "bad_value", "malformed"
 # The column that holds a line's fields before they are typed.
 RECORD = "_record"
 
-# An RFC 4180 field. The quantifiers are possessive, so matching is linear for any line.
+# The quantifiers are possessive, so that long lines cause no backtracking.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _WHOLE_NUMBER = r"\A-?\d++\z"
 _DECIMAL_NUMBER = r"\A-?\d++(?:\.\d++)?\z"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+_STRING_MARK = "~"
+_CORRUPT = "_corrupt"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _CORRUPT,
+}
 
 
 def parse_csv(lines: DataFrame, fields: Fields) -> DataFrame:
-    """Parse one CSV record per line. Empty lines and headers are skipped; empty fields are null."""
+    """Parse one RFC 4180 record per line. Skips empty lines and headers; empty fields are null."""
     text = F.col("line_text")
     whole = text.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(fields) - 1}}}\z")
     # An extra first field keeps the parser from swallowing a byte order mark in the real one.
-    as_text = ddl(dict.fromkeys(["_lead", *fields], "string"))
-    record = F.from_csv(F.concat(F.lit(","), text), as_text, {"escape": '"'})
-    split = lines.where(~text.isin("", ",".join(fields))).withColumn(
-        RECORD, F.when(whole, record)
-    )
-    raw = {name: F.col(RECORD)[name] for name in fields}
-    return _with_status(
-        split,
-        values={name: _from_text(raw[name], kind) for name, kind in fields.items()},
-        given={name: raw[name].isNotNull() for name in fields},
-    )
+    record = F.from_csv(F.concat(F.lit(","), text), _as_text(["_lead", *fields]), {"escape": '"'})
+    data = lines.where(~text.isin("", ",".join(fields)))
+    return _typed(data.withColumn(RECORD, F.when(whole, record)), fields, _from_text)
 
 
 def parse_json(lines: DataFrame, fields: Fields) -> DataFrame:
-    """Parse one JSON object per line. Empty lines are skipped and unknown keys are ignored."""
-    return _with_status(
-        split_json(lines.where(F.col("line_text") != ""), fields),
-        values={name: _from_json(F.col(RECORD)[name], kind) for name, kind in fields.items()},
-        given={name: has_json_value(name) for name in fields},
-    )
+    """Parse one JSON object per line. Empty lines are skipped and unknown keys are ignored.
+
+    Read as text, "5" and 5 look the same. Every string, keys included, therefore gets a mark after
+    its opening quote before the line is split.
+    """
+    marked = F.regexp_replace("line_text", _JSON_STRING, f'"{_STRING_MARK}$1')
+    keys = [_STRING_MARK + name for name in fields]
+    records = split_json(lines.where(F.col("line_text") != ""), keys, marked)
+    return _typed(records, fields, _from_json, key_prefix=_STRING_MARK)
 
 
-def split_json(lines: DataFrame, fields: Iterable[str]) -> DataFrame:
-    """Add `RECORD`: the fields as untyped JSON values, null unless the line is exactly one object.
+def split_json(
+    lines: DataFrame, keys: Iterable[str], text: ColumnOrName = "line_text"
+) -> DataFrame:
+    """Add `RECORD`: the values of the keys as text, null unless the line is exactly one object.
 
-    The line is parsed as the first element of an array whose second element holds the line's own
-    hash. That element is reached in second place only if nothing follows the object.
+    Spark ignores what follows an object. The line is therefore parsed as the first element of an
+    array whose second one has a key that no line can know, and which is found in second place only
+    if nothing came between.
     """
-    seal = F.xxhash64("line_text")
-    wrapped = F.concat(F.lit("["), "line_text", F.lit(',{"_seal":'), seal, F.lit("}]"))
-    element = ddl(dict.fromkeys([*fields, "_seal"], "variant"))
-    elements = F.col("_elements")
-    sealed = F.get(elements, 1)["_seal"].try_cast("bigint") == seal
-    return (
-        lines.withColumn(
-            "_elements", F.from_json(wrapped, f"array<struct<{element}>>", _STANDARD_JSON)
-        )
-        .withColumn(RECORD, F.when(sealed, F.get(elements, 0)))
-        .drop("_elements")
-    )
-
-
-def has_json_value(name: str) -> Column:
-    """For rows of `split_json`: whether the object has the key with a value other than null."""
-    value = F.col(RECORD)[name]
-    # A nested object that repeats a key yields no value, although its key is there.
-    listed = F.array_contains(F.json_object_keys("line_text"), name)
-    return F.when(value.isNull(), listed).otherwise(~F.is_variant_null(value))
+    seal = uuid4().hex
+    wrapped = F.concat(F.lit(f'{{"{seal}":['), text, F.lit(f',{{"{seal}":""}}]}}'))
+    schema = ddl({seal: f"array<struct<{_as_text([*keys, seal])}>>", _CORRUPT: "string"})
+    elements = F.col(RECORD)[seal]
+    is_whole = F.col(RECORD)[_CORRUPT].isNull() & F.get(elements, 1)[seal].isNotNull()
+    parsed = lines.withColumn(RECORD, F.from_json(wrapped, schema, _STRICT_JSON))
+    return parsed.withColumn(RECORD, F.when(is_whole, F.get(elements, 0)))
+
+
+def _as_text(names: Iterable[str]) -> str:
+    return ddl(dict.fromkeys(names, "string"))
 
 
 def _from_text(text: Column, kind: str) -> Column:
@@ -101,21 +99,20 @@ def _from_text(text: Column, kind: str) -> Column:
 
 
 def _from_json(value: Column, kind: str) -> Column:
-    """The JSON value as a value of the type, or null if JSON gives it another type."""
-    found = F.schema_of_variant(value)
-    match kind:
-        case "string" | "date":
-            return F.when(found == "STRING", _from_text(value.cast("string"), kind))
-        case "int" | "bigint":
-            return F.when(found == "BIGINT", value.try_cast(kind))
-    raise ValueError(f"cannot read {kind} from JSON lines")
+    """A marked JSON value as a value of the type. Texts and dates need quotes, numbers none."""
+    if kind in ("string", "date"):
+        unmarked = F.substr(value, F.lit(len(_STRING_MARK) + 1))
+        return F.when(value.startswith(_STRING_MARK), _from_text(unmarked, kind))
+    return _from_text(value, kind)
 
 
-def _with_status(
-    split: DataFrame, values: Mapping[str, Column], given: Mapping[str, Column]
+def _typed(
+    records: DataFrame, fields: Fields, read: Callable[[Column, str], Column], key_prefix: str = ""
 ) -> DataFrame:
     """Replace `RECORD` by the status and the values. A value given but now null is a bad one."""
-    fits = all_of(F.col(name).isNotNull() | ~given[name] for name in values)
+    given = {name: F.col(RECORD)[key_prefix + name] for name in fields}
+    values = {name: read(given[name], kind) for name, kind in fields.items()}
+    fits = all_of(F.col(name).isNotNull() | given[name].isNull() for name in fields)
     status = F.when(F.isnull(RECORD), MALFORMED).when(fits, OK).otherwise(BAD_VALUE)
-    carried = [name for name in split.columns if name != RECORD]
-    return split.withColumns(dict(values)).select(*carried, status.alias("status"), *values)
+    carried = [name for name in records.columns if name != RECORD]
+    return records.withColumns(values).select(*carried, status.alias("status"), *fields)

@@ -3,9 +3,10 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -29,6 +30,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`checkpoint`, and the named aggregates over the rows without a further pass.
+
+    They are gathered in the job's last stage, where Spark counts each partition once however often
+    its task is run. Observed any earlier, rows would count twice after the loss of an executor.
+    """
+    observation = Observation()
+    saved = checkpoint(rows.observe(observation, *aggregates))
+    return saved, observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are computed again."""

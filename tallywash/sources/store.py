@@ -12,15 +12,15 @@ A job that stops before that file appears has changed nothing. Nothing is ever d
 
 import json
 from collections.abc import Callable, Collection, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallywash.actions import side_by_side
 from tallywash.sources import csv_files, files
 
 # The values of a table's partition columns, which are whole numbers or null.
@@ -78,6 +78,11 @@ class Store:
         """Small facts committed together with the tables, such as a job's report."""
         return self._manifest["notes"]
 
+    def layout(self, table: str) -> tuple[list[str], str]:
+        """The table's partition columns and file format."""
+        entry = self._manifest["tables"][table]
+        return entry["partition_by"], entry["format"]
+
     def folders(self, table: str, only: Collection[Partition] | None = None) -> list[str]:
         """The folders that hold the table's current rows, or those of some partitions."""
         entry = self._manifest["tables"][table]
@@ -96,14 +101,8 @@ class Store:
         """Write the tables side by side, then make all of them and the notes current at once."""
         version = self.version + 1
         release = f"release=v{version}-{uuid4().hex[:12]}"
-        with ThreadPoolExecutor() as pool:
-            pending = {
-                table: pool.submit(
-                    inheritable_thread_target(self.spark)(self._write), table, write, release
-                )
-                for table, write in writes.items()
-            }
-        written = {table: future.result() for table, future in pending.items()}
+        writers = (partial(self._write, table, write, release) for table, write in writes.items())
+        written = dict(zip(writes, side_by_side(self.spark, writers), strict=True))
         manifest = {
             "tables": self._manifest["tables"] | written,
             "notes": self._manifest["notes"] | dict(notes or {}),
@@ -142,14 +141,11 @@ class Store:
         kept = self._kept_folders(table, write, layout)
         target = f"{self.root}/{table}/{release}"
         options = csv_files.write_options() if write.file_format == "csv" else {}
+        write.rows.write.save(target, write.file_format, "error", layout["partition_by"], **options)
         if write.partition_by:
-            # Rebalancing gives each partition few files and still splits a large one across tasks.
-            writer = write.rows.hint("rebalance", *write.partition_by).write
-            writer.partitionBy(*write.partition_by).save(target, write.file_format, **options)
             pattern = "/".join(f"{name}=*" for name in write.partition_by)
             added = [f"{release}/{name}" for name in files.matching(self.spark, target, pattern)]
         else:
-            write.rows.write.save(target, write.file_format, **options)
             added = [release]
         if write.check:
             write.check(self._load(table, layout, [target]))

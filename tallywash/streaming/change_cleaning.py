@@ -8,8 +8,8 @@ from tallywash.plans.employees.cleaning import (
     CleaningPolicy,
     clean_records,
     distinct_records,
+    fill_means,
     fixed_fills,
-    mean_fills,
     rejected_records,
     with_finite_salary,
 )
@@ -34,8 +34,9 @@ def start(
     """
     store = Store(spark, output)
     if "fills" not in store.notes:
-        means = mean_fills(distinct_records(EMPLOYEES.read(spark, employees)), policy)
-        store.commit({}, notes={"fills": means.first().asDict()})
+        records = distinct_records(EMPLOYEES.read(spark, employees))
+        means = records.agg(*fill_means(records, policy)).first()
+        store.commit({}, notes={"fills": means.asDict()})
     fills = fixed_fills(store.notes["fills"])
 
     changes = EMPLOYEE_CHANGES.stream(spark, source, pace.files_per_batch)

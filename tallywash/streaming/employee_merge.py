@@ -1,7 +1,5 @@
 """Keep the employee table current with upserts and deletes that arrive late and out of order."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywash.sources.scratch import fresh_folder
 from tallywash.sources.store import Store
 from tallywash.sources.tables import EMPLOYEE_CHANGES, EMPLOYEE_FIELDS, EMPLOYEES
-from tallywash.streaming.merging import EMPLOYEE_LOG, REWRITE_SHARE, MergedTable
+from tallywash.streaming.merging import EMPLOYEE_LOG, REWRITE_SHARE, MergedTable, Merger
 from tallywash.streaming.runner import CATCH_UP, Pace, commit_batches, wait_for
 
 BUCKETS = 8
@@ -35,8 +33,7 @@ def start(
     store = Store(spark, output)
     TABLE.create(store, EMPLOYEES.read(spark, employees))
     changes = EMPLOYEE_CHANGES.stream(spark, source, pace.files_per_batch)
-    merge = partial(TABLE.merge, store, rewrite_share=rewrite_share)
-    return [commit_batches(changes, store, merge, pace)]
+    return [commit_batches(changes, store, Merger(TABLE, store, rewrite_share), pace)]
 
 
 def current_employees(spark: SparkSession, output: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallywash.functions.numbers import finite
 from tallywash.operators.joins import measure
+from tallywash.operators.partitions import gathered
 from tallywash.operators.periods import periods
 from tallywash.sources.scratch import checkpoint, fresh_folder
 from tallywash.sources.store import Append, Replace, Store, Write
@@ -58,7 +59,8 @@ def history_of(changes: DataFrame) -> DataFrame:
 
 def _update(store: Store, batch: DataFrame) -> dict[str, Write]:
     if "history" not in store:
-        return {"changes": Append(batch), "history": Replace(_stored_form(batch), _FOLDERS)}
+        history = gathered(_stored_form(batch), _FOLDERS)
+        return {"changes": Append(batch), "history": Replace(history, _FOLDERS)}
 
     employees = measure(batch.select("emp_id").distinct()).lookup
     earlier = store.read("changes").join(employees, "emp_id", "left_semi")
@@ -71,13 +73,14 @@ def _update(store: Store, batch: DataFrame) -> dict[str, Write]:
         .agg(F.sum("sign").alias("sign"))
         .where("sign != 0")
     )
-    stale = measure(differing.where("sign < 0").select("emp_id", "valid_from")).lookup
+    stale = measure(differing.where("sign < 0").select("emp_id", "valid_from"))
     fresh = differing.where("sign > 0").drop("sign")
     return {"changes": Append(batch), "history": patch(store, "history", _FOLDERS, stale, fresh)}
 
 
 def _stored_form(changes: DataFrame) -> DataFrame:
-    return history_of(changes).withColumn("ended_in", F.year("valid_to") * 100 + F.month("valid_to"))
+    ended_in = F.year("valid_to") * 100 + F.month("valid_to")
+    return history_of(changes).withColumn("ended_in", ended_in)
 
 
 def employee_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ def book(
     winners = ORDER_LOG.winners(messages, store.get("applied"))
     booked = entries(winners.rows.where(~ORDER_LOG.removes), dimensions)
     if "ledger" in store:
-        earlier = store.read("ledger").join(winners.lookup, "order_id", "left_semi")
+        changed = winners.select("order_id").lookup
+        earlier = store.read("ledger").join(changed, "order_id", "left_semi")
         reversal = earlier.withColumns({name: -F.col(name) for name in ("orders", "revenue")})
         net = add_up(reversal.unionByName(booked), "order_id", *dimensions)
         booked = checkpoint(net.where("orders != 0 OR revenue != 0"))

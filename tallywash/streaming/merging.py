@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywash.operators.changes import ChangeLog
-from tallywash.operators.joins import join_on
+from tallywash.operators.joins import Measured, join_on
+from tallywash.operators.partitions import gathered
 from tallywash.sources.store import Append, Replace, Store, Write
 
 EMPLOYEE_LOG = ChangeLog(key="emp_id", time="changed_at", sequence="change_id", removal="delete")
@@ -17,15 +18,21 @@ REWRITE_SHARE = 0.05
 
 
 def patch(
-    store: Store, table: str, partition_by: Sequence[str], remove: DataFrame, add: DataFrame
+    store: Store, table: str, partition_by: Sequence[str], remove: Measured, add: DataFrame
 ) -> Replace:
     """Rewrite only the partitions that lose a row matching `remove` or gain one from `add`."""
-    keys = remove.columns
-    leaving = join_on(store.read(table), remove, keys, "left_semi")
+    keys = remove.rows.columns
+    leaving = join_on(store.read(table), remove.lookup, keys, "left_semi")
     affected = leaving.select(*partition_by).union(add.select(*partition_by)).distinct()
     partitions = [tuple(row) for row in affected.collect()]
-    staying = join_on(store.read(table, partitions), remove, keys, "left_anti")
-    return Replace(staying.unionByName(add), partition_by, only=partitions)
+
+    staying = join_on(store.read(table, partitions), remove.lookup, keys, "left_anti")
+    if remove.is_small:
+        # The rows that stay were not shuffled, so they still come folder by folder.
+        rows = staying.unionByName(gathered(add, partition_by))
+    else:
+        rows = gathered(staying.unionByName(add), partition_by)
+    return Replace(rows, partition_by, only=partitions)
 
 
 @dataclass(frozen=True)
@@ -48,21 +55,15 @@ class MergedTable:
         if self.name not in store:
             keyed = records.dropna(subset=[self.log.key]).distinct()
             rows = self.shape(keyed.withColumn(self.log.sequence, F.lit(None).cast("bigint")))
-            store.commit({self.name: Replace(rows, self.partition_by)})
+            store.commit({self.name: Replace(gathered(rows, self.partition_by), self.partition_by)})
 
-    def merge(self, store: Store, batch: DataFrame, rewrite_share: float) -> dict[str, Write]:
-        """The writes that take in one batch. Changes without key or time go to `set_aside`."""
-        writes: dict[str, Write] = {"set_aside": Append(batch.where(~self.log.usable))}
-        waiting = store.read("pending").unionByName(batch) if "pending" in store else batch
-        if waiting.count() < rewrite_share * store.read(self.name).count():
-            return writes | {"pending": Append(self.log.latest(batch))}
-
-        winners = self.log.winners(waiting, store.get("applied"))
-        keys, rows = winners.lookup.select(self.log.key), self._rows_of(winners.rows)
-        return writes | {
+    def rewrite(self, store: Store, changes: DataFrame) -> dict[str, Write]:
+        """The writes that put the changes into the stored rows and remember their versions."""
+        winners = self.log.winners(changes, store.get("applied"))
+        keys, rows = winners.select(self.log.key), self._rows_of(winners.rows)
+        return {
             self.name: patch(store, self.name, self.partition_by, keys, rows),
             "applied": Append(self.log.versions(winners.rows)),
-            "pending": Replace(batch.limit(0)),
         }
 
     def read(self, store: Store) -> DataFrame:
@@ -71,8 +72,34 @@ class MergedTable:
         if "pending" not in store or store.read("pending").isEmpty():
             return stored
         winners = self.log.winners(store.read("pending"), store.get("applied"))
-        untouched = join_on(stored, winners.lookup, [self.log.key], "left_anti")
+        untouched = stored.join(winners.select(self.log.key).lookup, self.log.key, "left_anti")
         return untouched.unionByName(self._rows_of(winners.rows))
 
     def _rows_of(self, winners: DataFrame) -> DataFrame:
         return self.shape(winners.where(~self.log.removes))
+
+
+class Merger:
+    """Takes a stream's batches into a `MergedTable`, and decides when to rewrite it."""
+
+    def __init__(self, table: MergedTable, store: Store, rewrite_share: float):
+        self.table, self.store, self.rewrite_share = table, store, rewrite_share
+        # Counting the table opens all its files, so that is done only once after each rewrite.
+        self._room: float | None = None
+
+    def __call__(self, batch: DataFrame) -> dict[str, Write]:
+        """The writes that take in one batch. Changes without key or time go to `set_aside`."""
+        log, pending = self.table.log, self.store.get("pending")
+        if self._room is None:
+            self._room = self.rewrite_share * self.store.read(self.table.name).count()
+            self._room -= 0 if pending is None else pending.count()
+        self._room -= batch.count()
+
+        writes: dict[str, Write] = {"set_aside": Append(batch.where(~log.usable))}
+        if self._room > 0:
+            return writes | {"pending": Append(log.latest(batch))}
+        self._room = None
+        if pending is None:
+            return writes | self.table.rewrite(self.store, batch)
+        writes["pending"] = Replace(pending.limit(0))
+        return writes | self.table.rewrite(self.store, pending.unionByName(batch))

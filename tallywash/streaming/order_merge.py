@@ -1,7 +1,5 @@
 """Keep the stored order table current with new, amended and cancelled orders."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,7 +7,7 @@ from tallywash.plans.sales.orders import MONTH_FOLDERS, typed_orders
 from tallywash.sources.scratch import fresh_folder
 from tallywash.sources.store import Store
 from tallywash.sources.tables import ORDER_FEED, ORDER_FIELDS, SALES_ORDERS
-from tallywash.streaming.merging import ORDER_LOG, REWRITE_SHARE, MergedTable
+from tallywash.streaming.merging import ORDER_LOG, REWRITE_SHARE, MergedTable, Merger
 from tallywash.streaming.runner import CATCH_UP, Pace, commit_batches, wait_for
 
 
@@ -35,8 +33,7 @@ def start(
     store = Store(spark, output)
     TABLE.create(store, SALES_ORDERS.read(spark, orders))
     feed = ORDER_FEED.stream(spark, source, pace.files_per_batch)
-    merge = partial(TABLE.merge, store, rewrite_share=rewrite_share)
-    return [commit_batches(feed, store, merge, pace)]
+    return [commit_batches(feed, store, Merger(TABLE, store, rewrite_share), pace)]
 
 
 def current_orders(spark: SparkSession, output: str) -> DataFrame:

@@ -57,6 +57,13 @@ def message(message_id, minute, kind="create", **values):
     return {"message_id": message_id, "kind": kind} | times | order() | values
 
 
+def numbered_lines(texts, file_name="a", first_id=0):
+    return [
+        {"line_id": number, "file_name": file_name, "line_text": text}
+        for number, text in enumerate(texts, first_id)
+    ]
+
+
 def frame(spark, table, rows):
     """The rows as a DataFrame with the table's schema; absent fields are null."""
     return spark.createDataFrame(_arrow(table, rows), table.schema)

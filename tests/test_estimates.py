@@ -15,6 +15,8 @@ from tallywash.plans.sales.distributions import (
     sales_preview_sample,
 )
 from tallywash.plans.sales.duckdb_sql import SALES
+from tallywash.sources.tables import SALES_ORDERS
+from tests.building import deliver, order, values
 from tests.comparing import run_sql
 
 
@@ -92,3 +94,13 @@ def test_preview_sample_is_a_fair_subset_of_exact_size(spark, data_dir):
     for region, count in Counter(row[5] for row in orders).items():
         weighted = sum(row.weight for row in sample if row.region == region)
         assert abs(weighted - count) / len(orders) <= 2.5 / math.sqrt(len(sample))
+
+
+def test_preview_sample_does_not_depend_on_how_files_are_split(spark, configure, tmp_path):
+    for region in ("Coast", "Hills", "Plain"):
+        copies = [order(region=region)] * 1000 + [order(number) for number in range(1000)]
+        deliver(SALES_ORDERS.path(str(tmp_path)), SALES_ORDERS, copies)
+    sample = values(sales_preview_sample(spark, str(tmp_path)))
+    assert 20 <= [row[0] for row in sample].count(1) <= 40
+    configure({"spark.sql.files.maxPartitionNum": "1", "spark.sql.shuffle.partitions": "3"})
+    assert values(sales_preview_sample(spark, str(tmp_path))) == sample

@@ -30,7 +30,7 @@ from tallywash.sources.tables import (
     SALES_ORDERS,
     TYPED_EMPLOYEE_FIELDS,
 )
-from tests.building import deliver, employee, message, order, values
+from tests.building import deliver, employee, message, numbered_lines, order, values
 from tests.stopping import Stopped, stop_at_commit
 
 
@@ -47,13 +47,6 @@ def staff(tmp_path):
     return deliver(tmp_path / "staff", EMPLOYEES, rows)
 
 
-def lines(texts, file_name="a", first_id=0):
-    return [
-        {"line_id": number, "file_name": file_name, "line_text": text}
-        for number, text in enumerate(texts, first_id)
-    ]
-
-
 def test_cleaning_accounts_for_every_row(spark, staff, output):
     report = employee_cleaning.run(spark, staff, output)
     store = Store(spark, output)
@@ -110,11 +103,11 @@ def test_a_lossy_export_fails_and_keeps_the_earlier_one(spark, staff, output, mo
 def test_ingest_loads_each_line_once(spark, tmp_path, output):
     # The damaged lines are made up for the test.
     texts = [",".join(EMPLOYEE_FIELDS), "1,a,30,,5,,", "2,b,old,,5,,", '3,"c', ""]
-    source = deliver(tmp_path / "lines", EMPLOYEE_CSV_LINES, lines(texts))
+    source = deliver(tmp_path / "lines", EMPLOYEE_CSV_LINES, numbered_lines(texts))
     with pytest.raises(Stopped), stop_at_commit():
         ingest.run_employees(spark, source, output)
     assert ingest.run_employees(spark, source, output) == {"ok": 1, "bad_value": 1, "malformed": 1}
-    deliver(source, EMPLOYEE_CSV_LINES, lines(["1,a,30,,5,,"], "b", first_id=10))
+    deliver(source, EMPLOYEE_CSV_LINES, numbered_lines(["1,a,30,,5,,"], "b", first_id=10))
     assert ingest.run_employees(spark, source, output) == {"ok": 1, "bad_value": 0, "malformed": 0}
     store = Store(spark, output)
     assert values(store.read("records"), "line_id") == [1, 10]
@@ -126,7 +119,8 @@ def test_ingest_loads_each_line_once(spark, tmp_path, output):
 
 def test_gate_routes_whole_files_once(spark, tmp_path, output):
     good = ['{"order_id": 1}']
-    rows = lines(good * 19 + ["{}"], "at limit") + lines(good * 18 + ["{", ""], "over", first_id=50)
+    rows = numbered_lines(good * 19 + ["{}"], "at limit")
+    rows += numbered_lines(good * 18 + ["{", ""], "over", first_id=50)
     source = deliver(tmp_path / "lines", ORDER_JSON_LINES, rows)
     with pytest.raises(Stopped), stop_at_commit():
         file_gate.run(spark, source, output)

@@ -1,5 +1,6 @@
 """Learned results: accuracy on rows the model did not see, planted truths, and odd input."""
 
+import itertools
 import math
 import random
 from datetime import date
@@ -12,7 +13,12 @@ from tallywash.models.anomalies import learned_order_anomalies, score_orders
 from tallywash.models.categories import suggest_categories
 from tallywash.models.demand import learned_product_segments, price_elasticity, product_segments
 from tallywash.models.forecast import forecast_orders, learned_order_forecast
-from tallywash.models.linkage import learned_record_linkage, link_records
+from tallywash.models.linkage import (
+    BLOCKING_KEYS,
+    IDENTIFYING_PARTS,
+    learned_record_linkage,
+    link_records,
+)
 from tallywash.models.salaries import predict_salaries
 from tallywash.plans.sales.orders import as_sales
 from tallywash.sources.store import Store
@@ -198,6 +204,37 @@ def test_linkage_stays_linear_in_a_crowded_block(spark):
     assert link_records(frame(spark, EMPLOYEES, crowd)).count() == len(crowd) - 1
 
 
+def test_no_candidate_is_lost_in_a_crowd_except_to_a_closer_one(spark, as_if_large):
+    draw = random.Random(3)
+    choices = {
+        "emp_id": [1, 2, 3, None],
+        "name": ["ana roe", "ana lind", "ida roe", "ana b roe", None],
+        "age": [30, 31, 32, None],
+        "salary": [1.0, 2.0, 3.0, None],
+        "join_date": ["2020-01-01", "2021-01-01", None],
+    }
+    # The gender serves as a row number here.
+    people = [
+        {name: draw.choice(pool) for name, pool in choices.items()} | {"gender": str(number)}
+        for number in range(150)
+    ]
+    pairs = link_records(frame(spark, EMPLOYEES, people))
+    met = {frozenset(map(int, pair)) for pair in values(pairs, "gender_a", "gender_b")}
+
+    def parts(person):
+        words = (person["name"] or "").split() or [None]
+        return person | {"first_word": words[0], "last_word": words[-1]}
+
+    def shared(one, other):
+        a, b = parts(people[one]), parts(people[other])
+        return {part for part in IDENTIFYING_PARTS if a[part] is not None and a[part] == b[part]}
+
+    found = {one: [shared(*pair) for pair in met if one in pair] for one in range(len(people))}
+    for one, other in itertools.permutations(found, 2):
+        if any(set(key) <= shared(one, other) for key in BLOCKING_KEYS):
+            assert any(map(shared(one, other).issubset, found[one]))
+
+
 def test_odd_records_get_probabilities(spark, as_if_large, odd_dir):
     found = values(learned_record_linkage(spark, odd_dir), "match_probability")
     assert found and all(0 <= probability <= 1 for probability in found)

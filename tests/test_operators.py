@@ -198,7 +198,7 @@ def test_corrections_prefer_the_commoner_spelling_and_never_chain(spark):
 
 def test_whole_number_fills_go_to_the_even_neighbour(spark):
     rows = spark.createDataFrame([(2, 3, None), (3, 4, None)], "a int, b bigint, c double")
-    assert column_means(rows, {"a": 0, "b": 0, "c": 2}).first() == (2, 4, None)
+    assert rows.agg(*column_means(rows, {"a": 0, "b": 0, "c": 2})).first() == (2, 4, None)
     assert column_medians(rows, ["a", "b", "c"]).first() == (2, 4, None)
 
 

@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallywash.operators.joins import BROADCAST_SETTING, attach
+from tallywash.operators.joins import BROADCAST_SETTING, attach, attach_weighted, measure
 from tallywash.operators.ordering import RANGE, in_ranges
 from tallywash.plans.dashboard import widgets
 from tallywash.plans.employees import cleaning, salaries, steps
 from tallywash.plans.sales import analyses
+from tests.building import values
 
 
 def executed_plan(rows):
@@ -66,6 +67,26 @@ def test_a_large_lookup_has_its_hot_key_split(as_if_large, configure, hot):
     assert "skew=true" in executed_plan(attach(hot, hot.groupBy("key").count(), ["key"]))
 
 
+def test_the_keys_of_a_wide_table_are_measured_on_their_own(configure, hot):
+    configure({BROADCAST_SETTING: "500000"})
+    wide = measure(hot.withColumn("text", F.repeat(F.lit("x"), 100)))
+    assert (wide.count, wide.is_small, wide.select("key").is_small) == (30_000, False, True)
+
+
+def test_heavy_keys_bypass_the_shuffle_of_a_large_lookup(configure, hot):
+    configure({BROADCAST_SETTING: "1000"})
+    rows = hot.withColumn("key", F.nullif("key", F.lit(1)))
+    sizes = rows.where("id != 2").groupBy("key").count()
+    joined = attach_weighted(rows, sizes, ["key"], weight="count", heavy_keys=10)
+    assert "LeftAnti, BuildRight" in executed_plan(joined)
+    assert values(joined) == values(attach(rows, sizes, ["key"]))
+
+
+def test_the_cube_multiplies_products_only_after_their_last_shuffle(spark, small_dir):
+    above_levels = executed_plan(widgets.dash_filter_cube(spark, small_dir)).split("Generate")[0]
+    assert above_levels.count("Exchange") == 1
+
+
 def test_ranges_split_a_hot_key(as_if_large, hot):
     sizes = [row["count"] for row in in_ranges(hot, ["key"], ["id"]).groupBy(RANGE).count().collect()]
     assert max(sizes) < 1.5 * sum(sizes) / 8
