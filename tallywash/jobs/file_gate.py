@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywash.jobs.publishing import Report, publish
-from tallywash.operators.joins import measure
+from tallywash.operators.joins import attach, measure
 from tallywash.operators.partitions import spread
+from tallywash.sources.deliveries import read_lines
 from tallywash.sources.lines import RECORD, split_json
 from tallywash.sources.scratch import checkpoint, fresh_folder
 from tallywash.sources.store import Append, Store
@@ -19,17 +20,21 @@ MAX_BAD_SHARE = 0.05
 
 
 def run(
-    spark: SparkSession, source: str, output: str, max_bad_share: float = MAX_BAD_SHARE
+    spark: SparkSession,
+    source: str,
+    output: str,
+    max_bad_share: float = MAX_BAD_SHARE,
+    text_files: bool = False,
 ) -> Report:
     """Decide the files that have no entry in `verdicts` yet.
 
     Accepted files send their good lines to `published` and the others to `quarantine`. All lines
-    of refused files go to `held_back`.
+    of refused files go to `held_back`. With `text_files` the source is a folder of plain files.
     """
     store = Store(spark, output)
-    lines = spread(ORDER_JSON_LINES.read(spark, source))
+    lines = spread(read_lines(spark, ORDER_JSON_LINES, source, text_files))
     if "verdicts" in store:
-        lines = lines.join(store.read("verdicts"), "file_name", "left_anti")
+        lines = attach(lines, store.read("verdicts").select("file_name"), ["file_name"], "left_anti")
     checked = checkpoint(with_faults(lines))
     decided = measure(verdicts(checked, max_bad_share))
 

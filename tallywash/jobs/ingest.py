@@ -1,16 +1,17 @@
 """Load the lines of delivered files into typed tables, quarantining those that do not fit.
 
-Lines are known by their `line_id`. A run loads only the ones that no earlier run has, so it can be
-repeated after a stop or pointed at a growing table of deliveries.
+A run loads only what no earlier run has, so it can be repeated after a stop or pointed at growing
+deliveries. Lines in a table are known by their `line_id`; with `text_files` the source is a folder
+of plain files, which are known by their names.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywash.jobs.publishing import Report, publish
+from tallywash.operators.joins import attach
 from tallywash.operators.partitions import spread
+from tallywash.sources.deliveries import read_lines
 from tallywash.sources.lines import BAD_VALUE, MALFORMED, OK, parse_csv, parse_json
 from tallywash.sources.scratch import checkpoint_observed, fresh_folder
 from tallywash.sources.store import Append, Store
@@ -19,32 +20,47 @@ from tallywash.sources.tables import (
     ORDER_JSON_LINES,
     TYPED_EMPLOYEE_FIELDS,
     TYPED_ORDER_FIELDS,
-    Fields,
+    Table,
 )
 
 
-def run_employees(spark: SparkSession, source: str, output: str) -> Report:
+def run_employees(
+    spark: SparkSession, source: str, output: str, text_files: bool = False
+) -> Report:
     """Load employee CSV lines into `records` and `quarantine`; report the new lines by status."""
-    lines = EMPLOYEE_CSV_LINES.read(spark, source)
-    return load(lines, parse_csv, TYPED_EMPLOYEE_FIELDS, Store(spark, output))
+    store = Store(spark, output)
+    lines = _new_lines(store, EMPLOYEE_CSV_LINES, source, text_files)
+    return _load(store, parse_csv(lines, TYPED_EMPLOYEE_FIELDS))
 
 
-def run_orders(spark: SparkSession, source: str, output: str) -> Report:
+def run_orders(spark: SparkSession, source: str, output: str, text_files: bool = False) -> Report:
     """Load JSON order lines into `records` and `quarantine`; report the new lines by status."""
-    lines = ORDER_JSON_LINES.read(spark, source)
-    return load(lines, parse_json, TYPED_ORDER_FIELDS, Store(spark, output))
+    store = Store(spark, output)
+    lines = _new_lines(store, ORDER_JSON_LINES, source, text_files)
+    return _load(store, parse_json(lines, TYPED_ORDER_FIELDS))
 
 
-def load(
-    lines: DataFrame, parse: Callable[[DataFrame, Fields], DataFrame], fields: Fields, store: Store
-) -> Report:
-    """Parse the lines that the store does not have yet, once, and add them to its two tables."""
-    lines = spread(lines)
-    if "records" in store:
-        lines = lines.join(loaded_lines(store), "line_id", "left_anti")
+def loaded_lines(store: Store) -> DataFrame:
+    """Every line that was loaded or quarantined, with its status and the values that fit."""
+    records = store.read("records").withColumn("status", F.lit(OK))
+    return store.read("quarantine").drop("line_text").unionByName(records)
+
+
+def _new_lines(store: Store, table: Table, source: str, text_files: bool) -> DataFrame:
+    lines = spread(read_lines(store.spark, table, source, text_files))
+    if "records" not in store:
+        return lines
+    if text_files:
+        known = loaded_lines(store).select("file_name").distinct()
+        return attach(lines, known, ["file_name"], "left_anti")
+    return lines.join(loaded_lines(store), "line_id", "left_anti")
+
+
+def _load(store: Store, lines: DataFrame) -> Report:
+    """Add parsed lines to the store's two tables, running the parser only once."""
     status = F.col("status")
     parsed, report = checkpoint_observed(
-        parse(lines, fields).withColumn("line_text", F.when(status != OK, F.col("line_text"))),
+        lines.withColumn("line_text", F.when(status != OK, F.col("line_text"))),
         *(F.count_if(status == name).alias(name) for name in (OK, BAD_VALUE, MALFORMED)),
     )
     writes = {
@@ -54,12 +70,6 @@ def load(
     return publish(store, writes, report)
 
 
-def loaded_lines(store: Store) -> DataFrame:
-    """Every line that was loaded or quarantined, with its status and the values that fit."""
-    records = store.read("records").withColumn("status", F.lit(OK))
-    return store.read("quarantine").drop("line_text").unionByName(records)
-
-
 def employee_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered employee files and return what became of each line."""
     output = fresh_folder(spark, "ingest-employees")

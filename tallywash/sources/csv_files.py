@@ -26,4 +26,10 @@ def read_options() -> dict[str, str]:
     The reader takes any field equal to `nullValue` for null, by default also `""`. With a marker
     that no text equals, only fields with nothing in them are null.
     """
-    return _DIALECT | {"multiLine": "true", "mode": "FAILFAST", "nullValue": uuid4().hex}
+    return _DIALECT | {
+        "multiLine": "true",
+        "mode": "FAILFAST",
+        # Check the header against the schema, instead of taking the columns by position.
+        "enforceSchema": "false",
+        "nullValue": uuid4().hex,
+    }

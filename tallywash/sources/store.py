@@ -12,12 +12,13 @@ A job that stops before that file appears has changed nothing. Nothing is ever d
 
 import json
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
-from typing import Any
+from typing import Any, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallywash.actions import side_by_side
@@ -53,45 +54,73 @@ class Replace(Write):
     only: Collection[Partition] | None = None
 
 
+class _Compact(Write):
+    """The rows of a table's appended folders, to take the place of these."""
+
+
+@dataclass(frozen=True)
+class _Entry:
+    """What a commit says of one table. `appended` are those of its folders not yet compacted."""
+
+    schema: dict
+    file_format: str
+    partition_by: list[str]
+    folders: list[str] = field(default_factory=list)
+    appended: list[str] = field(default_factory=list)
+
+    def folders_of(self, partitions: Collection[Partition]) -> list[str]:
+        names = {
+            "/".join(
+                f"{column}={_NULL_FOLDER if value is None else value}"
+                for column, value in zip(self.partition_by, partition, strict=True)
+            )
+            for partition in partitions
+        }
+        return [folder for folder in self.folders if folder.partition("/")[2] in names]
+
+    def without(self, folders: Collection[str]) -> Self:
+        dropped = set(folders)
+        return replace(
+            self,
+            folders=[folder for folder in self.folders if folder not in dropped],
+            appended=[folder for folder in self.appended if folder not in dropped],
+        )
+
+
 class Store:
-    """The tables under `root`, as of the last commit before opening plus this object's own."""
+    """The tables under `root`, as of the last commit before opening plus this object's own.
+
+    `notes` are small facts committed together with the tables, such as a job's report.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.version = 0
-        self._manifest: dict[str, dict] = {"tables": {}, "notes": {}}
+        self.notes: dict[str, Any] = {}
+        self._entries: dict[str, _Entry] = {}
         if commits := files.matching(spark, f"{self.root}/_commits", "*.json"):
             self.version = int(commits[-1].removesuffix(".json"))
-            self._manifest = json.loads(files.read_text(spark, self._commit_path(self.version)))
+            last = json.loads(files.read_text(spark, self._commit_path(self.version)))
+            self.notes = last["notes"]
+            self._entries = {table: _Entry(**entry) for table, entry in last["tables"].items()}
 
     def __contains__(self, table: str) -> bool:
-        return table in self._manifest["tables"]
+        return table in self._entries
 
     @property
     def tables(self) -> list[str]:
         """The names of the tables."""
-        return list(self._manifest["tables"])
-
-    @property
-    def notes(self) -> Mapping[str, Any]:
-        """Small facts committed together with the tables, such as a job's report."""
-        return self._manifest["notes"]
-
-    def layout(self, table: str) -> tuple[list[str], str]:
-        """The table's partition columns and file format."""
-        entry = self._manifest["tables"][table]
-        return entry["partition_by"], entry["format"]
+        return list(self._entries)
 
     def folders(self, table: str, only: Collection[Partition] | None = None) -> list[str]:
         """The folders that hold the table's current rows, or those of some partitions."""
-        entry = self._manifest["tables"][table]
-        chosen = entry["folders"] if only is None else _folders_of(entry, only)
-        return [f"{self.root}/{table}/{folder}" for folder in chosen]
+        return self._paths(table, self._current(table, only))
 
     def read(self, table: str, only: Collection[Partition] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions, under the schema they were written in."""
-        return self._load(table, self._manifest["tables"][table], self.folders(table, only))
+        folders = self._current(table, only)
+        return self._load(table, self._entries[table], folders)
 
     def get(self, table: str) -> DataFrame | None:
         """The table's rows, or None before its first commit."""
@@ -102,74 +131,83 @@ class Store:
         version = self.version + 1
         release = f"release=v{version}-{uuid4().hex[:12]}"
         writers = (partial(self._write, table, write, release) for table, write in writes.items())
-        written = dict(zip(writes, side_by_side(self.spark, writers), strict=True))
-        manifest = {
-            "tables": self._manifest["tables"] | written,
-            "notes": self._manifest["notes"] | dict(notes or {}),
-        }
-        files.create_text(self.spark, self._commit_path(version), json.dumps(manifest))
-        self.version, self._manifest = version, manifest
+        entries = self._entries | dict(zip(writes, side_by_side(self.spark, writers), strict=True))
+        notes = self.notes | dict(notes or {})
+
+        tables = {table: asdict(entry) for table, entry in entries.items()}
+        content = json.dumps({"tables": tables, "notes": notes})
+        files.create_text(self.spark, self._commit_path(version), content)
+        self.version, self._entries, self.notes = version, entries, notes
+
+    def compact(self, min_folders: int) -> None:
+        """Merge what was appended to a table into well-sized files, once it is that many folders.
+
+        A row is merged only once, so over time this costs no more than the appends did.
+        """
+        writes = {}
+        for table, entry in self._entries.items():
+            if len(entry.appended) >= min_folders:
+                rows = self._load(table, entry, entry.appended)
+                merged = rows.hint("rebalance", *entry.partition_by)
+                writes[table] = _Compact(merged, entry.partition_by, entry.file_format)
+        if writes:
+            self.commit(writes)
 
     def superseded(self) -> list[str]:
         """Folders left by earlier commits and stopped runs. Ask only while no job is writing."""
         unused = []
-        for table, entry in self._manifest["tables"].items():
-            pattern = "/".join(f"{name}=*" for name in ["release", *entry["partition_by"]])
-            found = set(files.matching(self.spark, f"{self.root}/{table}", pattern))
-            unused += [f"{self.root}/{table}/{name}" for name in found - set(entry["folders"])]
+        for table, entry in self._entries.items():
+            found = self._written(table, entry, "release=*")
+            unused += self._paths(table, set(found) - set(entry.folders))
         return sorted(unused)
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:08d}.json"
 
-    def _load(self, table: str, layout: dict, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(layout["schema"])
+    def _paths(self, table: str, folders: Collection[str]) -> list[str]:
+        return [f"{self.root}/{table}/{folder}" for folder in folders]
+
+    def _current(self, table: str, only: Collection[Partition] | None) -> list[str]:
+        if table not in self:
+            raise LookupError(f"{self.root} has no table {table!r}, only {self.tables}")
+        entry = self._entries[table]
+        return entry.folders if only is None else entry.folders_of(only)
+
+    def _written(self, table: str, entry: _Entry, release: str) -> list[str]:
+        """The table's folders on storage whose release matches the pattern."""
+        pattern = "/".join([release, *(f"{name}=*" for name in entry.partition_by)])
+        return files.matching(self.spark, f"{self.root}/{table}", pattern)
+
+    def _load(self, table: str, entry: _Entry, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(entry.schema)
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        options = csv_files.read_options() if layout["format"] == "csv" else {}
-        base = f"{self.root}/{table}"
-        rows = self.spark.read.load(folders, layout["format"], schema, basePath=base, **options)
-        return rows.select(*schema.names)
-
-    def _write(self, table: str, write: Write, release: str) -> dict:
-        """Write one table's rows into a new folder and return its next manifest entry."""
-        layout = {
-            "schema": write.rows.schema.toNullable().jsonValue(),
-            "format": write.file_format,
-            "partition_by": list(write.partition_by),
-        }
-        kept = self._kept_folders(table, write, layout)
-        target = f"{self.root}/{table}/{release}"
-        options = csv_files.write_options() if write.file_format == "csv" else {}
-        write.rows.write.save(target, write.file_format, "error", layout["partition_by"], **options)
-        if write.partition_by:
-            pattern = "/".join(f"{name}=*" for name in write.partition_by)
-            added = [f"{release}/{name}" for name in files.matching(self.spark, target, pattern)]
-        else:
-            added = [release]
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            return self.spark.range(0).select(*nulls).limit(0)
+        options = csv_files.read_options() if entry.file_format == "csv" else {}
+        reader = self.spark.read.schema(schema).options(basePath=f"{self.root}/{table}", **options)
+        return reader.load(self._paths(table, folders), entry.file_format).select(*schema.names)
+
+    def _write(self, table: str, write: Write, release: str) -> _Entry:
+        """Write one table's rows into a new folder and return its next entry."""
+        kept = self._kept(table, write)
+        options = csv_files.write_options() if kept.file_format == "csv" else {}
+        writer = write.rows.write.partitionBy(*kept.partition_by).options(**options)
+        writer.save(f"{self.root}/{table}/{release}", kept.file_format)
+        added = self._written(table, kept, release)
         if write.check:
-            write.check(self._load(table, layout, [target]))
-        return layout | {"folders": kept + added}
-
-    def _kept_folders(self, table: str, write: Write, layout: dict) -> list[str]:
-        """The table's folders that stay current beside the newly written ones."""
-        entry = self._manifest["tables"].get(table)
-        replaced = write.only if isinstance(write, Replace) else []
-        if entry is None or replaced is None:
-            return []
-        if any(entry[part] != layout[part] for part in layout):
+            write.check(self._load(table, kept, added))
+        appended = kept.appended + added if isinstance(write, Append) else kept.appended
+        return replace(kept, folders=kept.folders + added, appended=appended)
+
+    def _kept(self, table: str, write: Write) -> _Entry:
+        """The table's entry with only the folders that stay current beside the new ones."""
+        schema = write.rows.schema.toNullable().jsonValue()
+        blank = _Entry(schema, write.file_format, list(write.partition_by))
+        entry = self._entries.get(table, blank)
+        if isinstance(write, Replace) and write.only is None:
+            return blank
+        if entry.without(entry.folders) != blank:
             raise ValueError(f"the new rows of {table} differ in schema, format or partitioning")
-        dropped = set(_folders_of(entry, replaced))
-        return [folder for folder in entry["folders"] if folder not in dropped]
-
-
-def _folders_of(entry: dict, partitions: Collection[Partition]) -> list[str]:
-    """The folders of a manifest entry that belong to the partitions."""
-    names = {
-        "/".join(
-            f"{column}={_NULL_FOLDER if value is None else value}"
-            for column, value in zip(entry["partition_by"], partition, strict=True)
-        )
-        for partition in partitions
-    }
-    return [folder for folder in entry["folders"] if folder.partition("/")[2] in names]
+        if isinstance(write, Replace):
+            return entry.without(entry.folders_of(write.only))
+        return entry.without(entry.appended) if isinstance(write, _Compact) else entry

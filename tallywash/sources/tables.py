@@ -3,8 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallywash.sources import files
+from tallywash.sources import csv_files, files
+from tallywash.sources.store import Store
 
 # Field names with their Spark SQL types, in column order.
 Fields = dict[str, str]
@@ -42,7 +44,7 @@ def ddl(fields: Fields) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet input, which may be one file or a folder of files."""
+    """An input, which may be one file or a folder of files."""
 
     name: str
     fields: Fields
@@ -57,8 +59,17 @@ class Table:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The rows at `path`."""
-        return spark.read.schema(self.schema).parquet(path)
+        """The rows at `path`, in the declared types.
+
+        The path holds Parquet unless it ends in the name of another format, such as `.csv`. It may
+        also be `<output>/<table>` for a table that a job has published, so jobs can be chained.
+        """
+        folder, _, name = path.rstrip("/").rpartition("/")
+        if "." not in name and name in (store := Store(spark, folder or ".")):
+            declared = (F.col(column).cast(kind) for column, kind in self.fields.items())
+            return store.read(name).select(*declared)
+        file_format, options = _format_of(name)
+        return spark.read.load(path, file_format, self.schema, **options).select(*self.fields)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The rows of this table in a folder of inputs."""
@@ -66,12 +77,25 @@ class Table:
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
         """The rows at `path` as a stream that takes up files as they arrive, oldest first."""
+        folder, slash, name = path.rstrip("/").rpartition("/")
         if files.is_file(spark, path):
             # File streams take folders and patterns only, so name the file by a pattern.
-            folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path)
+        file_format, options = _format_of(name)
+        reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **options)
+        return reader.load(path, file_format, self.schema).select(*self.fields)
+
+
+def _format_of(name: str) -> tuple[str, dict[str, str]]:
+    """The format and reader options for a file or folder name. A damaged record stops the read."""
+    match name.removesuffix(".gz").rpartition(".")[2]:
+        case "csv":
+            return "csv", csv_files.read_options()
+        case "json" | "jsonl":
+            return "json", {"mode": "FAILFAST"}
+        case "orc":
+            return "orc", {}
+    return "parquet", {}
 
 
 EMPLOYEES = Table("employees", EMPLOYEE_FIELDS)

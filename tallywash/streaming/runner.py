@@ -1,5 +1,6 @@
 """Start streams so that every batch takes effect exactly once, and wait for them."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -19,8 +20,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Tables that grow with every batch are compacted each time they have gained this many folders.
+COMPACT_AFTER = 64
+
 Step = Callable[[DataFrame], Mapping[str, Write]]
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -58,6 +64,8 @@ def commit_batches(
     def commit_once(batch: DataFrame, number: int) -> None:
         if number > store.notes.get("last_batch", -1):
             store.commit(step(batch), notes={"last_batch": number})
+            logger.info("committed batch %d to %s", number, store.root)
+            store.compact(COMPACT_AFTER)
         else:
             # Stateful operators save their state only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
