@@ -1,8 +1,8 @@
 """Connected components by repeated contraction.
 
-In each pass every node joins the neighbour with the lowest hash, itself included, and the graph is
-rewritten over those representatives. The graph shrinks by a constant factor on average, so chains
-of any length take a logarithmic number of passes, and a finished component leaves the loop. See
+In each pass every node takes the label of a nearby node with a low hash, and the graph is rewritten
+over the labels. On average that leaves less than half of a chain, so chains of any length take a
+logarithmic number of passes. A star takes one, and a finished component leaves the loop. See
 Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywash.operators.joins import Measured, attach, measure
-from tallywash.sources.scratch import checkpoint
+from tallywash.sources.scratch import checkpoint, written_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,11 +18,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes that are linked to nothing but themselves have no row.
     """
-    graph = measure(_simple(edges.toDF("a", "b")))
+    graph = written_table(_simple(edges.toDF("a", "b")))
     passes: list[Measured] = []
-    while not passes or graph.count > 0:
-        step = measure(_representatives(graph.rows, seed=len(passes)))
-        graph = measure(_simple(_relabel(_relabel(graph.rows, "a", step), "b", step)))
+    while not passes or not graph.isEmpty():
+        step = measure(_representatives(graph, seed=len(passes)))
+        graph = written_table(_simple(_relabel(_relabel(graph, "a", step), "b", step)))
         passes.append(step)
 
     # Going back from the last pass, each join is only as large as the graph was at that pass.
@@ -46,14 +46,17 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    """Each `node` with the `label` it takes in this pass."""
+    """Each `node` with its `label`: its neighbour of lowest hash, or that one's if it is lower."""
 
     def draw(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    lower_end = F.when(draw("a") <= draw("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", draw("offer")).alias("label"))
+    links = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
+    lowest = F.min_by("neighbour", draw("neighbour")).alias("label")
+    pointers = measure(links.groupBy("node").agg(lowest))
+    reached = _relabel(pointers.rows.withColumn("next", F.col("label")), "next", pointers)
+    lower = F.when(draw("next") < draw("label"), F.col("next")).otherwise(F.col("label"))
+    return reached.select("node", lower.alias("label"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: Measured) -> DataFrame:

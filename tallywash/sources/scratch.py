@@ -41,6 +41,17 @@ def checkpoint_observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame
     return saved, observation.get
 
 
+def written_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but through Parquet, for loops that join a result with itself.
+
+    A checkpoint inherits its plan's size estimate, and a join multiplies those of its sides. After
+    a dozen such passes the estimate has millions of digits, and planning never ends.
+    """
+    folder = fresh_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are computed again."""
@@ -51,5 +62,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for a job that was given no output location."""
+    """An unused path in the shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
