@@ -5,8 +5,6 @@ person agree with how often strangers do. The second is counted on random pairs;
 by expectation maximisation. A field missing on either side is no evidence either way.
 """
 
-from collections.abc import Sequence
-from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -17,28 +15,26 @@ from tallywash.functions.columns import row_hash
 from tallywash.functions.dates import lenient_date
 from tallywash.functions.numbers import or_zero
 from tallywash.functions.text import fold_spacing, letters_only
-from tallywash.operators.blocking import sharing_a_block, spanning_pairs
+from tallywash.operators.blocking import Key, candidate_pairs
 from tallywash.operators.duplicates import drop_empty
+from tallywash.operators.joins import Measured, measure
 from tallywash.plans.employees.cleaning import DEFAULT_POLICY, with_finite_salary
-from tallywash.sources.scratch import checkpoint, checkpoint_observed
+from tallywash.sources.scratch import checkpoint
 from tallywash.sources.tables import EMPLOYEE_FIELDS, EMPLOYEES
 
 FIELDS = list(EMPLOYEE_FIELDS)
 DIFFERENT, CLOSE, EQUAL = range(3)
 CLOSE_NAME_EDITS = 2
 
-# What can single a person out. Gender and department only add to the evidence.
-IDENTIFYING_PARTS = ("emp_id", "name", "first_word", "last_word", "join_date", "age", "salary")
 # Records are compared if they agree on all parts of one of these keys. No field is in every key,
-# and a slip in a name leaves its first or its last word intact.
+# and a slip in a name leaves its first or its last word intact. Gender and department single
+# nobody out and only add to the evidence.
+_FACTS = ("join_date", "age", "salary")
+_WORDS = ("first_word", "last_word")
 BLOCKING_KEYS = [
-    ("emp_id",),
-    *(("name", other) for other in ("join_date", "age", "salary")),
-    *(
-        (word, *others)
-        for word in ("first_word", "last_word")
-        for others in combinations(("join_date", "age", "salary"), 2)
-    ),
+    Key({"emp_id"}),
+    *(Key({"name", fact}) for fact in _FACTS),
+    *(Key({word, *facts}) for word in _WORDS for facts in combinations(_FACTS, 2)),
 ]
 
 _MAX_ITERATIONS = 200
@@ -50,11 +46,11 @@ def link_records(employees: DataFrame) -> DataFrame:
     `match_weight` is the evidence in bits. `match_probability` also takes into account how rarely
     two records of a table of this size are one person.
     """
-    records, observed = checkpoint_observed(_tidy(employees), F.count("*").alias("size"))
-    size = observed["size"]
+    records = measure(_tidy(employees))
     candidates = checkpoint(_compare(_candidate_pairs(records)))
-    strangers = _compare(_random_pairs(records, size))
-    weights, prior = _fit(_patterns(candidates), _patterns(strangers), size * (size - 1) / 2)
+    strangers = _compare(_random_pairs(records))
+    all_pairs = records.count * (records.count - 1) / 2
+    weights, prior = _fit(_patterns(candidates), _patterns(strangers), all_pairs)
 
     weight = sum(
         or_zero(F.get(F.lit(by_level.tolist()), name))
@@ -79,45 +75,28 @@ def _tidy(employees: DataFrame) -> DataFrame:
     return drop_empty(with_finite_salary(employees)).withColumns(possible | spelled).distinct()
 
 
-def _candidate_pairs(records: DataFrame) -> DataFrame:
-    """Pairs `a` and `b` among which every record finds the one it has most in common with.
-
-    Comparing all pairs of a block would be quadratic. Instead, the records that share a key are
-    blocked again by every combination of parts that contains one, and each of these blocks is
-    spanned. Whatever parts a record shares with a candidate, it meets one that shares them all.
-    """
-    suspects = sharing_a_block(records, partial(_in_blocks, keys=BLOCKING_KEYS))
+def _candidate_pairs(records: Measured) -> DataFrame:
+    """Pairs `a` and `b` among which every record finds the one it has most in common with."""
+    parts = {name: F.col(name) for name in ("emp_id", "name", *_FACTS)} | {
+        "first_word": F.substring_index("name", " ", 1),
+        "last_word": F.substring_index("name", " ", -1),
+    }
     finer_keys = [
-        parts
-        for size in range(1, len(IDENTIFYING_PARTS) + 1)
-        for parts in combinations(IDENTIFYING_PARTS, size)
-        if any(set(key) <= set(parts) for key in BLOCKING_KEYS)
+        finer
+        for size in range(2, len(parts) + 1)
+        for finer in map(Key, combinations(parts, size))
+        if any(key < finer for key in BLOCKING_KEYS)
         # Equal names have equal words, so adding these would only repeat a block.
-        and not ("name" in parts and {"first_word", "last_word"} & set(parts))
+        and not ("name" in finer and finer.intersection(_WORDS))
     ]
-    return spanning_pairs(suspects, partial(_in_blocks, keys=finer_keys))
-
-
-def _in_blocks(records: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
-    """Each record once for every key of which it has all parts. A key is a bit mask of parts."""
-    bits = {part: 1 << place for place, part in enumerate(IDENTIFYING_PARTS)}
-    missing = sum(F.when(F.isnull(part), bit).otherwise(0) for part, bit in bits.items())
-    key = F.col("key")
-    chosen = (F.when(key.bitwiseAND(bit) != 0, F.col(part)) for part, bit in bits.items())
-    return (
-        records.withColumn("first_word", F.substring_index("name", " ", 1))
-        .withColumn("last_word", F.substring_index("name", " ", -1))
-        .withColumn("key", F.explode(F.lit([sum(map(bits.get, parts)) for parts in keys])))
-        .where(key.bitwiseAND(missing) == 0)
-        .withColumn("block", F.xxhash64(key, *chosen))
-    )
+    return candidate_pairs(records, parts, BLOCKING_KEYS, finer_keys)
 
 
-def _random_pairs(records: DataFrame, size: int) -> DataFrame:
-    """Pairs of records that have nothing to do with each other, about one for every four records."""
+def _random_pairs(records: Measured) -> DataFrame:
+    """Pairs of records that have nothing to do with each other, about one per four records."""
     record, draw = F.struct(*FIELDS), row_hash(FIELDS)
     return (
-        records.groupBy(F.pmod(draw, F.lit(size // 3 + 1)))
+        records.rows.groupBy(F.pmod(draw, F.lit(records.count // 3 + 1)))
         .agg(F.min_by(record, draw).alias("a"), F.max_by(record, draw).alias("b"))
         .where(F.col("a") != F.col("b"))
     )

@@ -1,56 +1,67 @@
-"""Find the rows that are worth comparing, in work that is linear however crowded a block is.
+"""Find the pairs of rows that are worth comparing, in linear work however crowded a block is.
 
-A block is a set of rows that agree on some key, and a row can be in many. Only hashes of rows and
-keys are multiplied by that number and shuffled.
+A block is a set of rows that agree on all parts of a key. One row is its hub, and the others are
+paired with that. In a crowded block this could miss a row's best partner, so its rows are blocked
+again by every key with more parts. Whatever parts a row shares with another of its block, it is
+thus paired with one that shares them all. Only hashes are multiplied by the number of keys.
 """
 
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywash.functions.columns import row_hash
-from tallywash.operators.joins import measure
+from tallywash.operators.joins import Measured, measure
+from tallywash.sources.scratch import checkpoint
 
-# Repeats each row for every block that it is in, with the hash of the block's key as `block`.
-Blocking = Callable[[DataFrame], DataFrame]
+# The names of the parts on which the rows of a block agree.
+Key = frozenset[str]
 
 
-def sharing_a_block(rows: DataFrame, blocking: Blocking) -> DataFrame:
-    """Those of the distinct `rows` that are in a block with another. Reads `rows` three times."""
-    members = _members(rows, blocking)
-    shared = measure(_shared_blocks(members).select("block"))
-    suspects = measure(members.join(shared.lookup, "block", "left_semi").select("_row").distinct())
-    return _identified(rows).join(suspects.lookup, "_row", "left_semi").drop("_row")
-
-
-def spanning_pairs(rows: DataFrame, blocking: Blocking) -> DataFrame:
-    """Pairs of the distinct `rows`, as structs `a` and `b`, that connect every block.
-
-    Each block has one row as its hub, and the others are paired with that.
-    """
-    identified = measure(_identified(rows))
-    members = _members(identified.rows.drop("_row"), blocking)
-    pairs = (
-        members.join(measure(_shared_blocks(members)).lookup, "block")
-        .where(F.col("_hub") != F.col("_row"))
-        .select("_hub", "_row")
-        .distinct()
+def candidate_pairs(
+    records: Measured, parts: Mapping[str, Column], keys: Sequence[Key], finer_keys: Sequence[Key]
+) -> DataFrame:
+    """Pairs of the distinct `records`, as structs `a` and `b`, that connect every block."""
+    identity = row_hash(records.rows.columns).alias("_row")
+    hashed = records.rows.select(
+        identity,
+        *(F.when(part.isNotNull(), F.xxhash64(part)).alias(name) for name, part in parts.items()),
     )
-    records = identified.lookup.select("_row", F.struct(*rows.columns))
-    with_hubs = pairs.join(records.toDF("_hub", "a"), "_hub")
-    return with_hubs.join(records.toDF("_row", "b"), "_row").select("a", "b")
-
-
-def _identified(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_row", row_hash(rows.columns))
-
-
-def _members(rows: DataFrame, blocking: Blocking) -> DataFrame:
-    return blocking(_identified(rows)).select("block", "_row")
-
-
-def _shared_blocks(members: DataFrame) -> DataFrame:
-    """The blocks of more than one row, each with its `_hub`."""
-    blocks = members.groupBy("block").agg(F.min("_row").alias("_hub"), F.count("*").alias("_size"))
-    return blocks.where(F.col("_size") > 1).drop("_size")
+    every_key = F.explode(F.lit(list(range(len(keys)))))
+    coarse = checkpoint(_with_hubs(hashed.withColumn("_key", every_key), list(parts), keys))
+
+    # A row in a block of two has met the only row with which it could share a finer block.
+    crowded = (
+        coarse.where(F.col("_size") > 2)
+        .groupBy("_row")
+        .agg(F.bit_or(F.expr("shiftleft(1L, _key)")).alias("_crowded"))
+    )
+    refines = [sum(1 << n for n, key in enumerate(keys) if key < finer) for finer in finer_keys]
+    refined = (
+        checkpoint(hashed.join(measure(crowded).lookup, "_row"))
+        .select("*", F.posexplode(F.lit(refines).cast("array<bigint>")).alias("_key", "_refines"))
+        .where(F.col("_refines").bitwiseAND(F.col("_crowded")) == F.col("_refines"))
+    )
+    fine = _with_hubs(refined, list(parts), finer_keys)
+
+    pairs = coarse.union(fine).select("_hub", "_row").where("_hub != _row").distinct()
+    whole = records.lookup.select(identity, F.struct(*records.rows.columns))
+    with_hubs = pairs.join(whole.toDF("_hub", "a"), "_hub")
+    return with_hubs.join(whole.toDF("_row", "b"), "_row").select("a", "b")
+
+
+def _with_hubs(rows: DataFrame, parts: Sequence[str], keys: Sequence[Key]) -> DataFrame:
+    """`_hub` and `_size` for each `_row` that has company under the key numbered `_key`."""
+    masks = [sum(1 << n for n, part in enumerate(parts) if part in key) for key in keys]
+    mask = F.lit(masks).cast("array<int>")[F.col("_key")]
+    missing = sum(F.isnull(part).cast("int") * (1 << n) for n, part in enumerate(parts))
+    chosen = (F.when(F.getbit("_mask", F.lit(n)) == 1, F.col(part)) for n, part in enumerate(parts))
+    members = (
+        rows.withColumn("_mask", mask)
+        .where(F.col("_mask").bitwiseAND(missing) == 0)
+        .select(F.xxhash64("_mask", *chosen).alias("_block"), "_row", "_key")
+    )
+    blocks = members.groupBy("_block").agg(F.min("_row").alias("_hub"), F.count("*").alias("_size"))
+    shared = measure(blocks.where(F.col("_size") > 1))
+    return members.join(shared.lookup, "_block").drop("_block")

@@ -1,38 +1,41 @@
-"""An exact join of texts that are at most one edit apart, without comparing whole groups."""
+"""An exact join of texts that are at most one edit apart, without comparing whole groups.
 
-from pyspark.sql import DataFrame
+Cut into parts, two such texts are equal before and after the part that holds the edit. A text that
+shares no such surroundings with another is out, at the price of a few hashes. For the others only
+the part in question is searched, by hashing it with each of its characters left out in turn. The
+work therefore follows the number of near matches, not the size of a group.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywash.operators.blocking import sharing_a_block
+from tallywash.operators.joins import measure
 from tallywash.sources.scratch import checkpoint
 
-# With halves, a common first or last name would be enough to pass the first sieve.
-_PARTS = 3
+# With halves, a common first or last name would be enough to make a text a suspect.
+_LEAST_PARTS = 3
 
 
 def pairs_within_one_edit(rows: DataFrame, key: str, group: str, text: str) -> DataFrame:
     """Pairs of keys that have texts at most one edit apart in the same group.
 
-    Returns `<key>_a` < `<key>_b` and their least `distance`. Rows with a null are left out.
-
-    Two sieves that lose no match come before any comparison. One edit leaves two thirds of a text
-    intact, so a row that shares no two thirds with another is out, at six hashes a row. Of the
-    rest, two texts meet only if deleting at most one character from each makes them equal. The
-    work therefore follows the number of near matches, not the size of a group.
+    Returns `<key>_a` < `<key>_b` and their least `distance`. Rows with a null are left out. Hashes
+    only propose pairs; every one is checked on the whole texts.
     """
-    records = checkpoint(
-        rows.select(F.col(key).alias("id"), F.col(group).alias("group"), F.col(text).alias("text"))
-        .dropna()
-        .distinct()
-    )
-    suspects = sharing_a_block(records, _all_but_a_part)
-    suspects = checkpoint(suspects.withColumn("spelling", F.xxhash64("group", "text")))
-    left, right = (
-        suspects.toDF(*(f"{name}_{side}" for name in suspects.columns)) for side in ("a", "b")
-    )
+    records = rows.select(
+        F.col(key).alias("id"),
+        F.col(group).alias("group"),
+        F.col(text).alias("text"),
+        F.xxhash64(group, text).alias("spelling"),
+    ).dropna()
+    records = checkpoint(records)
+    close = measure(_close_spellings(_suspect_parts(records)))
+
+    involved = measure(close.rows.select(F.col("spelling_a").alias("spelling")).distinct())
+    matched = checkpoint(records.join(involved.lookup, "spelling", "left_semi").distinct())
+    left, right = (matched.toDF(*(f"{name}_{side}" for name in matched.columns)) for side in "ab")
     return (
-        _close_spellings(suspects)
-        .join(left, "spelling_a")
+        left.join(close.lookup, "spelling_a")
         .join(right, "spelling_b")
         .where((F.col("id_a") < F.col("id_b")) & (F.col("group_a") == F.col("group_b")))
         .withColumn("distance", F.levenshtein("text_a", "text_b", 1))
@@ -42,33 +45,72 @@ def pairs_within_one_edit(rows: DataFrame, key: str, group: str, text: str) -> D
     )
 
 
-def _all_but_a_part(records: DataFrame) -> DataFrame:
-    """Blocks of the texts in a group that are equal before and after one of their parts."""
-    # Parts are measured on the shorter text of a pair: this one, or one a character shorter.
-    lengths = F.array(F.length("text"), F.length("text") - 1)
-    shorter, part = F.col("shorter"), F.col("part")
-    start, end = ((shorter * edge / _PARTS).cast("int") for edge in (part, part + 1))
-    before, after = F.left("text", start), F.right("text", shorter - end)
+def _suspect_parts(records: DataFrame) -> DataFrame:
+    """The parts whose surroundings, hashed as `block`, also occur under another id.
+
+    `owner` is the id that has the spelling, or null if several do.
+    """
+    parts = _parts(records)
+    shared = (
+        parts.groupBy("block")
+        .agg(((F.min("id") < F.max("id")) & ~F.bool_and("is_longer")).alias("is_shared"))
+        .where("is_shared")
+    )
+    suspects = parts.join(measure(shared.select("block")).lookup, "block", "left_semi")
+    owner = F.when(F.min("id") == F.max("id"), F.min("id")).alias("owner")
+    return suspects.groupBy("spelling", "block", "part", "is_longer").agg(owner)
+
+
+def _parts(records: DataFrame) -> DataFrame:
+    """Each text cut up twice: by its own length, and as the longer one of a pair.
+
+    Longer texts get more parts, which keeps the cost from growing with the square of the length.
+    """
+    length = F.length("text") - F.col("is_longer").cast("int")
+    count = F.greatest(F.lit(_LEAST_PARTS), F.floor(F.sqrt(F.col("length") / 2)))
+    start, end = (
+        F.floor(F.col("length") * (F.col("number") + edge) / F.col("count")).cast("int")
+        for edge in (0, 1)
+    )
+    before, after = F.left("text", start), F.right("text", F.col("length") - end)
     return (
-        records.withColumn("shorter", F.explode(lengths))
-        .withColumn("part", F.explode(F.lit(list(range(_PARTS)))))
-        .withColumn("block", F.xxhash64("group", shorter, part, before, after))
+        records.withColumn("is_longer", F.explode(F.lit([False, True])))
+        .withColumn("length", length)
+        .withColumn("count", count)
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+        .select(
+            "id",
+            "spelling",
+            "is_longer",
+            F.xxhash64("group", "length", "number", before, after).alias("block"),
+            F.substr("text", start + 1, end - start + F.col("is_longer").cast("int")).alias("part"),
+        )
     )
 
 
-def _close_spellings(suspects: DataFrame) -> DataFrame:
-    """Ordered pairs of spellings that share a variant; each spelling pairs with itself too."""
-    # The place past the end deletes nothing, which gives the text itself.
-    places = F.sequence(F.lit(1), F.length("text") + 1)
-    variant = F.xxhash64("group", F.overlay("text", F.lit(""), "place", F.lit(1)))
-    variants = (
-        suspects.withColumn("place", F.explode(places))
-        .select("spelling", variant.alias("variant"))
-        .distinct()
+def _close_spellings(parts: DataFrame) -> DataFrame:
+    """Pairs of spellings, in both orders, that are at most one edit apart and not of one id."""
+    # Place 0 leaves nothing out. A longer part has to lose a character to equal such a whole one,
+    # while two parts of one length have to lose theirs at the same place.
+    places = F.sequence(F.col("is_longer").cast("int"), F.length("part"))
+    gap = F.when(F.col("is_longer"), 0).otherwise(F.col("place"))
+    variant = F.xxhash64("block", gap, _without("part", "place"))
+    variants = parts.withColumn("place", F.explode(places)).select(
+        variant, "spelling", "owner", "is_longer"
+    )
+    left, right = (
+        variants.toDF("variant", f"spelling_{side}", f"owner_{side}", f"is_longer_{side}")
+        for side in "ab"
     )
     return (
-        variants.toDF("spelling_a", "variant")
-        .join(variants.toDF("spelling_b", "variant"), "variant")
+        left.join(right, "variant")
+        .where(~(F.col("is_longer_a") & F.col("is_longer_b")))
+        .where(F.coalesce(F.col("owner_a") != F.col("owner_b"), F.lit(True)))
         .select("spelling_a", "spelling_b")
         .distinct()
     )
+
+
+def _without(text: str, place: str) -> Column:
+    """The text without the character at a place counted from 1."""
+    return F.concat(F.left(text, F.col(place) - 1), F.substr(text, F.col(place) + 1))

@@ -9,11 +9,13 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from tallywash.operators.blocking import Key, candidate_pairs
 from tallywash.operators.casting import cast_columns
 from tallywash.operators.clipping import clipped_means
 from tallywash.operators.components import connected_components
 from tallywash.operators.duplicates import number_copies
 from tallywash.operators.impute import column_means, column_medians, fill_by_group
+from tallywash.operators.joins import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES, measure
 from tallywash.operators.ordering import highest_per_key, running_totals, with_rank
 from tallywash.operators.periods import periods
 from tallywash.operators.profile import partition_profile
@@ -117,6 +119,14 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert values(found) == sorted((n, min(nodes), len(nodes)) for nodes in expected for n in nodes)
 
 
+def test_a_chain_that_takes_many_passes_is_still_planned_quickly(spark, configure):
+    configure({BROADCAST_SETTING: str(DEFAULT_BROADCAST_BYTES)})
+    chain = spark.range(200_000).select("id", F.col("id") + 1)
+    assert values(connected_components(chain).groupBy("component", "size").count()) == [
+        (0, 200_001, 200_001)
+    ]
+
+
 def edits(a, b):
     row = range(len(b) + 1)
     for i, x in enumerate(a, 1):
@@ -148,6 +158,38 @@ def test_long_texts_are_compared_to_their_end(spark):
     assert values(pairs_within_one_edit(table, "id", "block", "text")) == [(1, 2, 1), (1, 4, 1)]
 
 
+def test_an_edit_is_found_at_every_place_and_for_every_number_of_parts(spark):
+    rows, expected = [], []
+    for length in (1, 2, 31, 32, 49, 50, 72):
+        text = "".join(random.Random(length).choices("abc", k=length))
+        for place, (new, skipped) in itertools.product(range(length), [("é", 0), ("é", 1), ("", 1)]):
+            key = len(rows)
+            rows += [(key, key, text), (key + 1, key, text[:place] + new + text[place + skipped :])]
+            expected.append((key, key + 1, 1))
+    table = spark.createDataFrame(rows, ["id", "block", "text"])
+    assert values(pairs_within_one_edit(table, "id", "block", "text")) == expected
+
+
+def test_a_row_meets_a_partner_as_good_as_any_in_its_blocks(spark):
+    draw = random.Random(8)
+    choices = [[0, 0, 0, 1, None], [*range(6), None], range(40), range(40)]
+    rows = sorted({tuple(map(draw.choice, choices)) for _ in range(200)}, key=repr)
+    keys = [Key("w"), Key("xy")]
+    subsets = [Key(parts) for size in (2, 3, 4) for parts in itertools.combinations("wxyz", size)]
+    finer = [parts for parts in subsets if any(key < parts for key in keys)]
+    table = measure(spark.createDataFrame(rows, "w int, x int, y int, z int"))
+    pairs = candidate_pairs(table, {name: F.col(name) for name in "wxyz"}, keys, finer).collect()
+
+    def common(a, b):
+        return {name for name, x, y in zip("wxyz", a, b, strict=True) if x is not None and x == y}
+
+    partners = grouped([*pairs, *((b, a) for a, b in pairs)])
+    for a, b in itertools.permutations(rows, 2):
+        if any(key <= common(a, b) for key in keys):
+            assert any(common(a, b) <= common(a, partner) for partner in partners[a])
+    assert len(pairs) < 5 * len(rows)
+
+
 def test_periods_run_on_across_ranges(spark):
     draw = random.Random(6)
     logs = {
