@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from tallywash.functions.columns import ColumnOrName, as_column
 
-ISO_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
-
 # Layouts that `lenient_date` accepts, each with its rewrite as year-month-day.
 KNOWN_LAYOUTS = {
     r"\A(\d{4})-(\d\d?)-(\d\d?)\z": "$1-$2-$3",
@@ -20,11 +18,19 @@ KNOWN_LAYOUTS = {
 def iso_date(text: ColumnOrName) -> Column:
     """The date, if the text is a real date written exactly yyyy-MM-dd.
 
-    A shape check and a cast are cheaper than a date formatter, and do not depend on the
-    session's time zone or parser policy.
+    A cast checks digits and calendar, but also takes padding, short fields, a time and the year 0.
+    Looking at a few bytes rules those out at a fraction of the cost of a pattern or a formatter.
     """
     text = as_column(text)
-    return F.when(text.rlike(ISO_LAYOUT), text.try_cast("date"))
+    fifth, eighth, last = (F.substring(text.cast("binary"), place, 1) for place in (5, 8, 10))
+    is_shaped = (
+        (F.octet_length(text) == len("yyyy-MM-dd"))
+        & (text >= "0001")
+        & (fifth == b"-")
+        & (eighth == b"-")
+        & last.between(b"0", b"9")
+    )
+    return F.when(is_shaped, text.try_cast("date"))
 
 
 def lenient_date(text: ColumnOrName) -> Column:

@@ -13,8 +13,7 @@ SPACING = r"[\s\xA0]+"
 
 def fold(text: ColumnOrName) -> Column:
     """Lower case without outer spaces, null if nothing is left: the form labels are grouped by."""
-    trimmed = F.trim(text)
-    return F.when(trimmed != "", F.lower(trimmed))
+    return F.lower(F.nullif(F.trim(text), F.lit("")))
 
 
 def fold_spacing(text: ColumnOrName) -> Column:

@@ -140,21 +140,23 @@ def breakdowns(sales: DataFrame) -> DataFrame:
     It is a single aggregate, so it takes one scan and works on a stream as well.
     """
     labels = {name: F.col(name) for name in BREAKDOWNS} | {
-        "month": F.substring(F.col("order_date").cast("string"), 1, len("yyyy-MM")),
-        "total": F.lit("all"),
+        "month": F.left(F.col("month").cast("string"), F.lit(len("yyyy-MM")))
     }
-    entries = (
-        F.struct(F.lit(dimension).alias("dimension"), label.alias("label"))
-        for dimension, label in labels.items()
-    )
+    dimension, label = F.lit("total"), F.lit("all")
+    for name, value in labels.items():
+        dimension = F.when(F.grouping(name) == 0, name).otherwise(dimension)
+        label = F.when(F.grouping(name) == 0, value).otherwise(label)
     return (
-        sales.select("rows", "revenue", "rows_with_revenue", F.inline(F.array(*entries)))
-        .groupBy("dimension", "label")
+        sales.withColumn("month", F.trunc("order_date", "month"))
+        .groupingSets([*([name] for name in labels), []], *labels)
         .agg(
+            dimension.alias("dimension"),
+            label.alias("label"),
             F.sum("rows").alias("orders"),
             or_zero(F.sum("revenue")).alias("revenue"),
             F.try_divide(F.sum("revenue"), F.sum("rows_with_revenue")).alias("avg_order_value"),
         )
+        .drop(*labels)
     )
 
 

@@ -1,6 +1,8 @@
 """Column expressions on hand-picked values."""
 
 import math
+import re
+from contextlib import suppress
 from datetime import date
 
 import pytest
@@ -44,6 +46,19 @@ def test_text_functions(spark, configure, function, ansi):
     assert dict(texts.select("text", function("text")).collect()) == cases
 
 
+def test_no_slip_of_one_or_two_characters_passes_for_a_date(spark):
+    def slipped(text):
+        return {text[:n] + char + text[n + 1 :] for n in range(10) for char in ["", *"09-+ T\té"]}
+
+    def read(text):
+        with suppress(ValueError):
+            return date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d", text) else None
+
+    texts = {twice for once in slipped("2004-02-19") for twice in slipped(once)}
+    table = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert dict(table.select("text", iso_date("text")).collect()) == {t: read(t) for t in texts}
+
+
 def test_finite_drops_nan_and_infinities(spark):
     numbers = [1.5, -1e308, math.nan, math.inf, -math.inf, None]
     rows = spark.createDataFrame([(number,) for number in numbers], "x double").select(finite("x"))

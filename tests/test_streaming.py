@@ -204,7 +204,8 @@ def test_hours_are_utc_and_unusable_creates_are_set_aside(spark, configure, tmp_
 
 
 @pytest.mark.parametrize("job", ["hourly revenue", "quality", "alerts", "cancellations"])
-def test_a_horizon_frees_state_without_changing_the_result(spark, tmp_path, output, job):
+def test_a_horizon_frees_state_without_changing_the_result(spark, configure, tmp_path, output, job):
+    configure({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
     start, _, result, expected = JOBS[job]
     feed = ORDER_FEED.path(str(tmp_path))
     for day, orders in [(0, range(50)), (10, range(50, 51))]:
@@ -216,5 +217,5 @@ def test_a_horizon_frees_state_without_changing_the_result(spark, tmp_path, outp
         deliver(feed, ORDER_FEED, rows * 2)
     queries = start(spark, feed, output, FILE_BY_FILE, horizon="2 days")
     wait_for(queries)
-    assert sum(state.numRowsTotal for state in queries[0].lastProgress.stateOperators) < 10
+    assert 0 < sum(state.numRowsTotal for state in queries[0].lastProgress.stateOperators) < 10
     assert_matches_sql(result(spark, output), expected, str(tmp_path))
