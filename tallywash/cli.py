@@ -17,10 +17,12 @@ from tallywash.jobs import (
     distinct_counts,
     employee_cleaning,
     employee_export,
+    employee_reports,
     file_gate,
     ingest,
     learned_fills,
     order_cleaning,
+    order_reports,
     order_table,
     sales_analysis,
 )
@@ -66,19 +68,31 @@ def describe(spark: SparkSession, output: str) -> dict:
 
 
 COMMANDS: dict[str, Callable] = {
-    "clean-employees": employee_cleaning.run,
-    "export-employees": employee_export.run,
     "ingest-employees": ingest.run_employees,
+    "audit-employees": employee_reports.audit,
+    "clean-employees": employee_cleaning.run,
+    "resolve-identities": employee_reports.resolve_identities,
     "predict-salaries": learned_fills.run_salaries,
+    "report-workforce": employee_reports.report_workforce,
+    "export-employees": employee_export.run,
     "gate-orders": file_gate.run,
     "ingest-orders": ingest.run_orders,
+    "audit-orders": order_reports.audit,
+    "find-orphans": order_reports.find_orphans,
     "clean-orders": order_cleaning.run,
     "store-orders": order_table.run,
     "reload-month": order_table.reload_month,
     "suggest-categories": learned_fills.run_categories,
+    "sample-orders": order_reports.sample,
     "sketch-orders": distinct_counts.run,
     "analyse-sales": sales_analysis.run,
+    "analyse-products": order_reports.analyse_products,
+    "analyse-trends": order_reports.analyse_trends,
+    "forecast-orders": order_reports.forecast,
     "refresh-dashboard": dashboard_refresh.run,
+    "build-cube": order_reports.build_cube,
+    "settle-employees": employee_merge.settle,
+    "settle-orders": order_merge.settle,
     "sql": ask,
     "show": show,
     "describe": describe,
@@ -115,7 +129,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in (COMMANDS | STREAMS).items():
         description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.partition("\n")[0]
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in _parameters(function):
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name, type=parameter.annotation)

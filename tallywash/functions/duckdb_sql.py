@@ -22,6 +22,20 @@ def iso_date(text: str) -> str:
     return f"(CASE WHEN {shape} THEN try_cast({text} AS DATE) END)"
 
 
+def lenient_date(text: str) -> str:
+    """The date, if written in any of the known layouts."""
+    bare = f"trim({text}, ' ')"
+    found = rf"""(CASE
+        WHEN {bare} SIMILAR TO '\d{{4}}-\d\d?-\d\d?' THEN try_strptime({bare}, '%Y-%m-%d')
+        WHEN {bare} SIMILAR TO '\d{{4}}/\d\d/\d\d' THEN try_strptime({bare}, '%Y/%m/%d')
+        WHEN {bare} SIMILAR TO '\d{{8}}' THEN try_strptime({bare}, '%Y%m%d')
+        WHEN {bare} SIMILAR TO '\d\d/\d\d/\d{{4}}' THEN try_strptime({bare}, '%d/%m/%Y')
+        WHEN {bare} SIMILAR TO '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d'
+            THEN try_strptime({bare}[:10], '%Y-%m-%d')
+        END)::DATE"""
+    return f"(CASE WHEN year({found}) >= 1 THEN {found} END)"
+
+
 def finite(number: str) -> str:
     """The number, or null for NaN and the infinities."""
     return f"(CASE WHEN isfinite({number}) THEN {number} END)"

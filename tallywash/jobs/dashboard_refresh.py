@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallywash.functions.dates import quarter_of_month
 from tallywash.functions.numbers import or_zero, percent, rounded_ratio
-from tallywash.jobs.publishing import Report, publish
+from tallywash.jobs.publishing import Report, publish_tables
 from tallywash.operators.casting import conform
 from tallywash.plans.dashboard.widgets import (
     category_share,
@@ -17,10 +17,9 @@ from tallywash.plans.dashboard.widgets import (
 )
 from tallywash.plans.sales.orders import as_sales, dated, revenue_by, totals_at_grains
 from tallywash.sources.scratch import fresh_folder
-from tallywash.sources.store import Replace, Store
+from tallywash.sources.store import Store
 from tallywash.sources.tables import SALES_ORDERS
 
-DEFAULT_YEAR = 2024
 STACKED_FIELDS = {
     "widget": "string",
     "label": "string",
@@ -31,16 +30,14 @@ STACKED_FIELDS = {
 }
 
 
-def run(spark: SparkSession, source: str, output: str, year: int = DEFAULT_YEAR) -> Report:
+def run(spark: SparkSession, source: str, output: str, year: int) -> Report:
     """Replace all widget tables at once, so that a reader never sees old and new ones mixed."""
-    writes = {
-        name: Replace(rows) for name, rows in widgets(SALES_ORDERS.read(spark, source), year).items()
-    }
-    return publish(Store(spark, output), writes, {"year": year, "widgets": list(writes)})
+    tables = widgets(SALES_ORDERS.read(spark, source), year)
+    return publish_tables(spark, output, tables, year=year)
 
 
 def widgets(orders: DataFrame, year: int) -> dict[str, DataFrame]:
-    """One dataset of `label` and `value` per widget, all from a single scan of the year's orders."""
+    """One dataset of `label` and `value` per widget, all from one scan of the year's orders."""
     # On the raw text, the condition reaches the Parquet scan.
     sales = dated(as_sales(orders.where(F.col("order_date").startswith(f"{year:04d}-"))))
     cells, products = totals_at_grains(
@@ -96,5 +93,5 @@ def _chart(rows: DataFrame, label: str, value: str) -> DataFrame:
 def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the dashboard for 2024 and return the data of all its widgets, stacked."""
     output = fresh_folder(spark, "refresh-dashboard")
-    run(spark, SALES_ORDERS.path(data_dir), output)
+    run(spark, SALES_ORDERS.path(data_dir), output, year=2024)
     return stacked(Store(spark, output))

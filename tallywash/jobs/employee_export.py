@@ -1,10 +1,12 @@
 """Hand employee records over as CSV files that are known to read back without loss."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallywash.functions.columns import row_hash
-from tallywash.jobs.publishing import Report, publish
+from tallywash.jobs.publishing import Report
 from tallywash.sources.scratch import fresh_folder
 from tallywash.sources.store import Replace, Store
 from tallywash.sources.tables import EMPLOYEES
@@ -15,22 +17,26 @@ class LossyExport(RuntimeError):
 
 
 def run(spark: SparkSession, source: str, output: str) -> Report:
-    """Export all rows as `employees` (CSV). If they read back changed, the earlier export stays."""
-    employees = EMPLOYEES.read(spark, source)
-    expected = fingerprint(employees)
+    """Export all rows as CSV, and report their number and the folder to hand over.
+
+    If the files read back changed, the job fails and the earlier export stays current.
+    """
+    employees, given = EMPLOYEES.read(spark, source), Observation()
+    figures = fingerprint(employees.columns)
 
     def verify(written: DataFrame) -> None:
-        if (found := fingerprint(written)) != expected:
-            raise LossyExport(f"exported {expected} but read back {found}")
+        if (found := written.agg(*figures).first().asDict()) != given.get:
+            raise LossyExport(f"exported {given.get} but read back {found}")
 
-    writes = {"employees": Replace(employees, file_format="csv", check=verify)}
-    return publish(Store(spark, output), writes, {"rows": expected["rows"]})
+    store, observed = Store(spark, output), employees.observe(given, *figures)
+    store.commit({"employees": Replace(observed, file_format="csv", check=verify)})
+    return {"rows": given.get["rows"], "folder": store.folders("employees")[0]}
 
 
-def fingerprint(rows: DataFrame) -> Row:
-    """The number of rows and the sum of their hashes: tables compared without shuffling them."""
-    checksum = F.sum(row_hash(rows.columns).cast("decimal(28,0)"))
-    return rows.agg(F.count("*").alias("rows"), checksum.alias("checksum")).first()
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Aggregates: the number of rows and the sum of their hashes, to compare without a shuffle."""
+    checksum = F.sum(row_hash(columns).cast("decimal(28,0)"))
+    return [F.count("*").alias("rows"), checksum.alias("checksum")]
 
 
 def employee_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ def run(
     store = Store(spark, output)
     lines = spread(read_lines(spark, ORDER_JSON_LINES, source, text_files))
     if "verdicts" in store:
-        lines = attach(lines, store.read("verdicts").select("file_name"), ["file_name"], "left_anti")
+        known = store.read("verdicts").select("file_name")
+        lines = attach(lines, known, ["file_name"], "left_anti")
     checked = checkpoint(with_faults(lines))
     decided = measure(verdicts(checked, max_bad_share))
 

@@ -1,8 +1,8 @@
 """Load the lines of delivered files into typed tables, quarantining those that do not fit.
 
 A run loads only what no earlier run has, so it can be repeated after a stop or pointed at growing
-deliveries. Lines in a table are known by their `line_id`; with `text_files` the source is a folder
-of plain files, which are known by their names.
+deliveries. Lines in a table are known by their file's name and `line_id`; with `text_files` the
+source is a folder of plain files, which are known by their names alone.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +53,7 @@ def _new_lines(store: Store, table: Table, source: str, text_files: bool) -> Dat
     if text_files:
         known = loaded_lines(store).select("file_name").distinct()
         return attach(lines, known, ["file_name"], "left_anti")
-    return lines.join(loaded_lines(store), "line_id", "left_anti")
+    return lines.join(loaded_lines(store), ["line_id", "file_name"], "left_anti")
 
 
 def _load(store: Store, lines: DataFrame) -> Report:

@@ -5,7 +5,9 @@ import logging
 from collections.abc import Mapping
 from typing import Any
 
-from tallywash.sources.store import Store, Write
+from pyspark.sql import DataFrame, SparkSession
+
+from tallywash.sources.store import Replace, Store, Write
 
 Report = dict[str, Any]
 
@@ -17,3 +19,11 @@ def publish(store: Store, writes: Mapping[str, Write], report: Report) -> Report
     store.commit(writes, notes={"report": report})
     logger.info("published %s to %s: %s", ", ".join(writes), store.root, json.dumps(report))
     return report
+
+
+def publish_tables(
+    spark: SparkSession, output: str, tables: Mapping[str, DataFrame], **facts: Any
+) -> Report:
+    """Replace the tables as one set. The report names them, after any further facts."""
+    writes = {name: Replace(rows) for name, rows in tables.items()}
+    return publish(Store(spark, output), writes, facts | {"tables": list(tables)})

@@ -11,7 +11,7 @@ from tallywash.operators.casting import conform
 from tallywash.operators.joins import attach
 from tallywash.plans.sales.analyses import HIGH_VALUE, best_sellers, offer_to_sql
 from tallywash.plans.sales.orders import as_sales, average_order_value, totals, totals_at_grains
-from tallywash.sources.scratch import fresh_folder
+from tallywash.sources.scratch import checkpoint, fresh_folder
 from tallywash.sources.store import Replace, Store
 from tallywash.sources.tables import SALES_ORDERS
 
@@ -42,8 +42,7 @@ STACKED_FIELDS = {
 def run(spark: SparkSession, source: str, output: str, high_value: int = HIGH_VALUE) -> Report:
     """Publish each sales analysis as a table of its own, and offer the orders to SQL as `sales`.
 
-    One scan yields all totals and the report. The two analyses that list single orders filter the
-    input once each.
+    One scan yields all totals and the report, and a second one the orders that are listed singly.
     """
     orders = SALES_ORDERS.read(spark, source)
     offer_to_sql(orders)
@@ -51,13 +50,11 @@ def run(spark: SparkSession, source: str, output: str, high_value: int = HIGH_VA
     cells, products = totals_at_grains(
         sales, ["category", "region", "channel", "month", "is_high_value"], ["product", "category"]
     )
-    largest = totals(cells, "category").select("category", F.col("max_revenue").alias("revenue"))
-
-    analyses = {name: _figures(totals(cells, *by), by) for name, by in GROUPED.items()} | {
+    analyses = {
+        **{name: _figures(totals(cells, *by), by) for name, by in GROUPED.items()},
         "top_products": _figures(best_sellers(products), ["product", "category"]),
         "summary": _figures(totals(cells).withColumn("orders", or_zero("rows")), []),
-        "high_value": _listing(sales.where("is_high_value")),
-        "category_best": _listing(attach(sales, largest, largest.columns, "left_semi")),
+        **_listings(sales, cells),
     }
     counts = cells.agg(
         or_zero(F.sum("rows")).alias("input_rows"),
@@ -82,8 +79,18 @@ def _figures(grouped: DataFrame, dimensions: list[str]) -> DataFrame:
     return grouped.select(*dimensions, "orders", "units", "revenue", average, "max_revenue")
 
 
-def _listing(sales: DataFrame) -> DataFrame:
-    return sales.select("order_id", "category", "product", "price", "units", "revenue")
+def _listings(sales: DataFrame, cells: DataFrame) -> dict[str, DataFrame]:
+    """The high-value orders, and those that reach the highest revenue of their category."""
+    columns = ["order_id", "category", "product", "price", "units", "revenue"]
+    largest = totals(cells, "category").select(
+        "category", F.col("max_revenue").alias("revenue"), F.lit(True).alias("is_best")
+    )
+    flagged = attach(sales.select(*columns, "is_high_value"), largest, ["category", "revenue"])
+    listed = checkpoint(flagged.where("is_high_value OR is_best"))
+    return {
+        "high_value": listed.where("is_high_value").select(*columns),
+        "category_best": listed.where("is_best").select(*columns),
+    }
 
 
 def sales_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallywash.functions.text import folded
 from tallywash.operators.joins import attach
+from tallywash.operators.voting import commonest
 from tallywash.plans.sales.orders import with_labels
 from tallywash.sources.scratch import checkpoint
 
@@ -19,15 +20,13 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 
 def known_categories(orders: DataFrame) -> DataFrame:
     """Each product with `known_category`, the one it was most often sold under, if any."""
-    category = F.col("category")
-    candidate = F.when(category.isNotNull(), F.struct(-F.col("count"), category))
     return (
         with_labels(orders, "product")
         .withColumns(folded("category"))
         .groupBy("product", "category")
         .count()
         .groupBy("product")
-        .agg(F.min(candidate)["category"].alias("known_category"))
+        .agg(commonest("category", "count").alias("known_category"))
     )
 
 
@@ -49,7 +48,7 @@ def suggest_categories(products: DataFrame) -> DataFrame:
         .groupBy("product", "category")
         .agg(F.sum(vote).alias("votes"))
         .groupBy("product")
-        .agg(F.min(F.struct(-F.col("votes"), "category"))["category"].alias("elected"))
+        .agg(commonest("category", "votes").alias("elected"))
     )
     return (
         _with_commonest_category(products)
@@ -60,7 +59,7 @@ def suggest_categories(products: DataFrame) -> DataFrame:
 
 
 def accuracy(suggested: DataFrame) -> DataFrame:
-    """One row: the products, those with a known category, and the share of these predicted right."""
+    """One row: the products, those with a known category, and the share predicted right."""
     right = F.count_if(F.col("predicted_category") == F.col("known_category"))
     return suggested.agg(
         F.count("*").alias("products"),

@@ -11,14 +11,11 @@ from tallywash.functions.text import fold
 from tallywash.plans.sales.orders import dated, load_sales, totals
 from tallywash.sources.scratch import checkpoint
 
-DEFAULT_CUTOFF = datetime.date(2024, 10, 1)
 # A category's growth is estimated as if it had this many more orders growing like all categories.
 GROWTH_SHRINKAGE = 500
 
 
-def forecast_orders(
-    sales: DataFrame, cutoff: datetime.date = DEFAULT_CUTOFF, months: int = 3
-) -> DataFrame:
+def forecast_orders(sales: DataFrame, cutoff: datetime.date, months: int = 3) -> DataFrame:
     """`forecast_orders` beside `actual_orders` for the months from that of `cutoff` on.
 
     Only earlier months are learned from. Yearly growth is the ratio of months to the same months
@@ -84,4 +81,4 @@ def _with_growth(history: DataFrame) -> DataFrame:
 
 def learned_order_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last quarter of 2024 as forecast from the time before, beside what happened."""
-    return forecast_orders(load_sales(spark, data_dir))
+    return forecast_orders(load_sales(spark, data_dir), cutoff=datetime.date(2024, 10, 1))

@@ -9,6 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywash.operators.joins import attach
+
 COPIES_PER_TASK = 100_000
 
 
@@ -35,6 +37,31 @@ def merge_spellings(rows: DataFrame, normal_forms: Mapping[str, Column]) -> Data
     )
 
 
+def conflicting_keys(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """The non-null keys that have several distinct rows, with the aggregates over those rows.
+
+    `versions` counts them and `differing` lists the columns in which they disagree. Repeated keys
+    are found from the key column alone, and only their rows are compared.
+    """
+    keyed = rows.dropna(subset=[key])
+    repeated = keyed.groupBy(key).count().where(F.col("count") > 1).select(key)
+    # Inside a struct, null is a value that can be the least.
+    differing = (
+        F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in rows.columns
+    )
+    return (
+        attach(keyed, repeated, [key], "left_semi")
+        .distinct()
+        .groupBy(key)
+        .agg(
+            F.count("*").alias("versions"),
+            F.concat_ws(",", *differing).alias("differing"),
+            *aggregates,
+        )
+        .where(F.col("versions") > 1)
+    )
+
+
 def number_copies(rows: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
     """Add `copy`, which numbers equal rows from 1, whatever the order and layout of the input.
 

@@ -5,20 +5,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywash.sources.scratch import checkpoint
+from tallywash.sources.scratch import written_table
 
 
 def at_grains(
     rows: DataFrame, grains: Sequence[Sequence[str]], aggregates: Mapping[str, Column]
 ) -> list[DataFrame]:
-    """The named aggregates for each list of grouping columns, checkpointed for repeated use."""
+    """The named aggregates for each list of grouping columns, stored apart for repeated use."""
     columns = list(dict.fromkeys(name for grain in grains for name in grain))
-    cells = checkpoint(
-        rows.groupingSets([list(grain) for grain in grains], *columns).agg(
-            F.grouping_id().alias("_grain"),
-            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-        )
+    all_grains = rows.groupingSets([list(grain) for grain in grains], *columns).agg(
+        F.grouping_id().alias("_grain"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
+    cells = written_table(all_grains, partition_by=["_grain"])
 
     def grouping_id(grain: Sequence[str]) -> int:
         return sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in grain)

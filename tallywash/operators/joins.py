@@ -58,7 +58,11 @@ def measure(rows: DataFrame) -> Measured:
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on columns of the same name, with null equal to null, and keep the left keys."""
+    """Join on columns of the same name, with null equal to null, and keep the left keys.
+
+    No later step can rely on the partitioning of such a join, so adaptive execution is always free
+    to split its hot keys.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     equal = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallywash.functions.columns import ColumnOrName
 from tallywash.functions.numbers import or_zero
-from tallywash.operators.joins import attach, join_on
+from tallywash.operators.joins import attach
 from tallywash.sources.scratch import checkpoint
 
 RANGE = "_range"
@@ -37,26 +37,26 @@ def running_totals(
 
     They are its sums over the rows of the key that come earlier in `order`, and over all of them.
     """
-    ranged = in_ranges(rows, keys, order)
+    addends = {f"_{name}_addend": amount for name, amount in amounts.items()}
+    ranged = in_ranges(rows, keys, order).withColumns(addends | {"_is_row": F.lit(True)})
     ranges = Window.partitionBy(*keys).orderBy(RANGE)
     earlier_ranges = ranges.rowsBetween(Window.unboundedPreceding, -1)
     all_ranges = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier_rows = (
-        Window.partitionBy(*keys, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    )
-
-    offsets, within, before = [], {}, {}
-    for name, amount in amounts.items():
-        subtotal = F.sum(amount)
-        offsets.append(or_zero(F.sum(subtotal).over(earlier_ranges)).alias(f"_{name}_offset"))
-        offsets.append(F.sum(subtotal).over(all_ranges).alias(f"{name}_total"))
-        within[f"{name}_before"] = or_zero(F.sum(amount).over(earlier_rows))
-        before[f"{name}_before"] = F.col(f"{name}_before") + F.col(f"_{name}_offset")
-    per_range = ranged.groupBy(*keys, RANGE).agg(*offsets)
+    in_range = Window.partitionBy(*keys, RANGE).orderBy("_is_row", *order)
+    earlier_rows = in_range.rowsBetween(Window.unboundedPreceding, -1)
+
+    # Each range opens with an extra row that brings forward the sum of the ranges before it.
+    forward, results = [F.lit(False).alias("_is_row")], []
+    for name, addend in zip(amounts, addends, strict=True):
+        forward.append(or_zero(F.sum(F.sum(addend)).over(earlier_ranges)).alias(addend))
+        forward.append(F.sum(F.sum(addend)).over(all_ranges).alias(f"_{name}_total"))
+        results.append(F.sum(addend).over(earlier_rows).alias(f"{name}_before"))
+        results.append(F.first(f"_{name}_total").over(earlier_rows).alias(f"{name}_total"))
     return (
-        join_on(ranged.withColumns(within), per_range, [*keys, RANGE])
-        .withColumns(before)
-        .drop(RANGE, *(f"_{name}_offset" for name in amounts))
+        ranged.unionByName(ranged.groupBy(*keys, RANGE).agg(*forward), allowMissingColumns=True)
+        .select(*rows.columns, *results, "_is_row")
+        .where("_is_row")
+        .drop("_is_row")
     )
 
 

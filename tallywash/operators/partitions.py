@@ -17,6 +17,7 @@ def spread(rows: DataFrame) -> DataFrame:
 def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring together the rows of each output folder, so that it gets few and well-sized files.
 
-    Unlike `repartition`, this splits a large folder across tasks.
+    Unlike `repartition`, this splits a large folder across tasks. A table without folders is left
+    as it is.
     """
-    return rows.hint("rebalance", *partition_by)
+    return rows.hint("rebalance", *partition_by) if partition_by else rows

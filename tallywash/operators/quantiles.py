@@ -16,7 +16,7 @@ from tallywash.operators.ordering import running_totals
 def percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Per key: `count`, and for each named percent p the value at position ceil(p * count / 100)."""
+    """Per key: `count`, and for each named percent p the value at place ceil(p * count / 100)."""
     reached = (
         F.min(F.when(F.col("through") * 100 >= F.col("total") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()

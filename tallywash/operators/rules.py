@@ -33,7 +33,7 @@ def rejected(rows: DataFrame, rules: Rules) -> DataFrame:
 
 
 def rule_counts(rules: Rules, among: Column | None = None) -> list[Column]:
-    """Aggregates: the rows that break each rule, any (`invalid_removed`) and none (`final_rows`)."""
+    """Aggregates: rows that break each rule, any (`invalid_removed`) and none (`final_rows`)."""
     judged = F.lit(True) if among is None else among
     valid = all_of(rules.values())
     return [

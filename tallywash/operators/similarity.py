@@ -9,7 +9,7 @@ work therefore follows the number of near matches, not the size of a group.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywash.operators.joins import measure
+from tallywash.operators.joins import attach, measure
 from tallywash.sources.scratch import checkpoint
 
 # With halves, a common first or last name would be enough to make a text a suspect.
@@ -22,17 +22,12 @@ def pairs_within_one_edit(rows: DataFrame, key: str, group: str, text: str) -> D
     Returns `<key>_a` < `<key>_b` and their least `distance`. Rows with a null are left out. Hashes
     only propose pairs; every one is checked on the whole texts.
     """
-    records = rows.select(
-        F.col(key).alias("id"),
-        F.col(group).alias("group"),
-        F.col(text).alias("text"),
-        F.xxhash64(group, text).alias("spelling"),
-    ).dropna()
-    records = checkpoint(records)
+    complete = rows.select(key, group, text).toDF("id", "group", "text").dropna()
+    records = checkpoint(complete.withColumn("spelling", F.xxhash64("group", "text")))
     close = measure(_close_spellings(_suspect_parts(records)))
 
-    involved = measure(close.rows.select(F.col("spelling_a").alias("spelling")).distinct())
-    matched = checkpoint(records.join(involved.lookup, "spelling", "left_semi").distinct())
+    involved = close.rows.select(F.col("spelling_a").alias("spelling")).distinct()
+    matched = checkpoint(attach(records, involved, ["spelling"], "left_semi").distinct())
     left, right = (matched.toDF(*(f"{name}_{side}" for name in matched.columns)) for side in "ab")
     return (
         left.join(close.lookup, "spelling_a")
@@ -102,8 +97,9 @@ def _close_spellings(parts: DataFrame) -> DataFrame:
         variants.toDF("variant", f"spelling_{side}", f"owner_{side}", f"is_longer_{side}")
         for side in "ab"
     )
+    # Spark's size estimate ignores that rows were multiplied, so it might broadcast them.
     return (
-        left.join(right, "variant")
+        left.join(right.hint("merge"), "variant")
         .where(~(F.col("is_longer_a") & F.col("is_longer_b")))
         .where(F.coalesce(F.col("owner_a") != F.col("owner_b"), F.lit(True)))
         .select("spelling_a", "spelling_b")

@@ -1,11 +1,16 @@
 """Reduce conflicting versions of a record to one, column by column."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywash.operators.joins import join_on, measure
 
 
+def commonest(value: str, votes: str) -> Column:
+    """An aggregate over counted values: the non-null one with most votes, the least among ties."""
+    return F.min(F.when(F.col(value).isNotNull(), F.struct(-F.col(votes), value)))[value]
+
+
 def majority_record(versions: DataFrame, key: str) -> DataFrame:
     """One row per key in which each other column has its most frequent non-null value.
 

@@ -65,10 +65,11 @@ def quarter_growth(sales: DataFrame) -> DataFrame:
 def month_series(sales: DataFrame) -> DataFrame:
     """Rows and revenue for all twelve months of each year that has orders, 0 in empty months."""
     own_month = F.col("month") == F.col("sold_in")
+    label = F.monthname(F.make_date("year", "month", F.lit(1)))
     return (
         totals(dated(sales), "year", F.col("month").alias("sold_in"))
         .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
-        .groupBy("year", "month", F.monthname(F.make_date("year", "month", F.lit(1))).alias("label"))
+        .groupBy("year", "month", label.alias("label"))
         .agg(
             or_zero(F.sum(F.when(own_month, F.col("rows")))).alias("orders"),
             or_zero(F.sum(F.when(own_month, F.col("revenue")))).alias("revenue"),

@@ -1,6 +1,6 @@
 """The results of the employee queries, stated in DuckDB's SQL."""
 
-from tallywash.functions.duckdb_sql import finite, fold, iso_date, tidy_label
+from tallywash.functions.duckdb_sql import finite, fold, iso_date, lenient_date, tidy_label
 from tallywash.sources.tables import EMPLOYEE_FIELDS, EMPLOYEES, SALES_ORDERS
 
 COLUMNS = ", ".join(EMPLOYEE_FIELDS)
@@ -95,7 +95,9 @@ cells(column_name, old_value, new_value, action) AS (
 SELECT *, count(*) AS records FROM cells WHERE old_value IS DISTINCT FROM new_value GROUP BY ALL
 """
 
-CLEAN_DEDUP_ROWS = f"{STAGES} SELECT *, count(*) AS copies FROM staff WHERE {NOT_EMPTY} GROUP BY ALL"
+CLEAN_DEDUP_ROWS = f"""{STAGES}
+SELECT *, count(*) AS copies FROM staff WHERE {NOT_EMPTY} GROUP BY ALL
+"""
 
 _EVENED = ", ".join(
     fold(rf"regexp_replace({name}, '[\s\v\xA0]+', ' ', 'g')") + f" AS {name}"
@@ -165,21 +167,13 @@ CLEAN_PARSE_DATES = f"""
 SELECT emp_id, e.join_date AS raw_date, {iso_date("e.join_date")} AS join_date FROM employees e
 """
 
-CLEAN_REPAIR_DATES = rf"""
+CLEAN_REPAIR_DATES = f"""
 WITH parsed AS (
-    SELECT emp_id, join_date AS raw_date, trim(join_date, ' ') AS t, CASE
-        WHEN regexp_full_match(t, '\d{{4}}-\d\d?-\d\d?') THEN try_strptime(t, '%Y-%m-%d')
-        WHEN regexp_full_match(t, '\d{{4}}/\d\d/\d\d') THEN try_strptime(t, '%Y/%m/%d')
-        WHEN regexp_full_match(t, '\d{{8}}') THEN try_strptime(t, '%Y%m%d')
-        WHEN regexp_full_match(t, '\d\d/\d\d/\d{{4}}') THEN try_strptime(t, '%d/%m/%Y')
-        WHEN regexp_full_match(t, '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
-            THEN try_strptime(t[:10], '%Y-%m-%d')
-        END::DATE AS found
-    FROM employees)
-SELECT emp_id, raw_date, CASE WHEN year(found) >= 1 THEN found END AS join_date, CASE
-    WHEN coalesce(t, '') = '' THEN 'missing'
+    SELECT emp_id, join_date AS raw_date, {lenient_date("join_date")} AS found FROM employees)
+SELECT emp_id, raw_date, found AS join_date, CASE
+    WHEN coalesce(trim(raw_date, ' '), '') = '' THEN 'missing'
     WHEN {iso_date("raw_date")} IS NOT NULL THEN 'ok'
-    WHEN year(found) >= 1 THEN 'repaired'
+    WHEN found IS NOT NULL THEN 'repaired'
     ELSE 'invalid' END AS status
 FROM parsed
 """
@@ -287,6 +281,16 @@ SELECT department, count(*) AS records, count(DISTINCT emp_id) AS headcount,
 FROM kept GROUP BY department
 """
 
+WORKFORCE_PAY_GAP = f"""{STAGES},
+paid AS (
+    SELECT {fold("department")} AS department, {fold("gender")} AS gender, salary
+    FROM records WHERE salary >= 0)
+SELECT department, median(salary) FILTER (gender = 'female') AS median_female,
+       median(salary) FILTER (gender = 'male') AS median_male,
+       100 * (median_male - median_female) / nullif(median_male, 0) AS gap_pct
+FROM paid WHERE gender IN ('female', 'male') GROUP BY department
+"""
+
 WORKFORCE_HIRING_TREND = f"""
 WITH firsts AS (
     SELECT {fold("department")} AS team, {iso_date("join_date")} AS joined

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywash.functions.dates import iso_date
-from tallywash.functions.text import fold
+from tallywash.functions.text import fold, folded
 from tallywash.operators.joins import join_on
 from tallywash.operators.quantiles import medians
 from tallywash.plans.employees.cleaning import (
@@ -45,6 +45,26 @@ def by_department(employees: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY)
     )
 
 
+def pay_gap(employees: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per department: the median salary of women and of men, and the gap in percent of men's.
+
+    Only salaries that were given count, since filled ones would pull both medians together.
+    """
+    genders = ["female", "male"]
+    usable = employees.where(policy.in_range["salary"] & fold("gender").isin(genders))
+    records = distinct_records(usable).withColumns(folded("department", "gender"))
+    female, male = (F.max(F.when(F.col("gender") == name, F.col("median"))) for name in genders)
+    return (
+        medians(records, ["department", "gender"], "salary")
+        .groupBy("department")
+        .agg(
+            female.alias("median_female"),
+            male.alias("median_male"),
+            F.try_divide(100 * (male - female), male).alias("gap_pct"),
+        )
+    )
+
+
 def hiring_trend(employees: DataFrame) -> DataFrame:
     """Hires per department and year with a running total; an id counts by its earliest record."""
     department = fold("department")
@@ -70,6 +90,11 @@ def workforce_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_department(EMPLOYEES.load(spark, data_dir))
 
 
+def workforce_pay_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How women's pay compares with men's in each department."""
+    return pay_gap(EMPLOYEES.load(spark, data_dir))
+
+
 def workforce_hiring_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each department grew, year by year."""
     return hiring_trend(EMPLOYEES.load(spark, data_dir))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywash.functions.numbers import or_zero
+from tallywash.functions.numbers import or_zero, percent
+from tallywash.functions.text import fold
 from tallywash.operators.ordering import highest_per_key
 from tallywash.operators.profile import partition_profile
 from tallywash.plans.sales.orders import (
@@ -104,6 +105,24 @@ def summary(sales: DataFrame) -> DataFrame:
     )
 
 
+def returns_by_category(sales: DataFrame) -> DataFrame:
+    """What the totals net out: revenue sold and returned per category, spellings made one.
+
+    A return is a negative quantity. Orders without a positive price are left out.
+    """
+    revenue = F.col("revenue")
+    return (
+        sales.where(F.col("price") > 0)
+        .groupBy(fold("category").alias("category"))
+        .agg(
+            F.count_if(revenue < 0).alias("returns"),
+            or_zero(F.sum(F.when(revenue > 0, revenue))).alias("gross_revenue"),
+            or_zero(F.sum(F.when(revenue < 0, -revenue))).alias("returned_revenue"),
+        )
+        .withColumn("returned_pct", percent("returned_revenue", "gross_revenue"))
+    )
+
+
 def offer_to_sql(orders: DataFrame, view: str = SALES_VIEW) -> None:
     """Make raw orders, typed and with revenue, year and month, a view of this session."""
     typed_orders(orders).createOrReplaceTempView(view)
@@ -170,6 +189,11 @@ def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary(load_sales(spark, data_dir))
 
 
+def sales_returns_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's revenue comes back as returns."""
+    return returns_by_category(load_sales(spark, data_dir))
+
+
 def sales_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Into how many partitions the orders are read, and how evenly."""
     return partition_profile(SALES_ORDERS.load(spark, data_dir))

@@ -1,6 +1,13 @@
 """The results of the sales queries, stated in DuckDB's SQL."""
 
-from tallywash.functions.duckdb_sql import fold, iso_date, rounded_ratio, total
+from tallywash.functions.duckdb_sql import (
+    fold,
+    iso_date,
+    lenient_date,
+    percent,
+    rounded_ratio,
+    total,
+)
 from tallywash.sources.tables import ORDER_FIELDS
 
 COLUMNS = ", ".join(ORDER_FIELDS)
@@ -140,7 +147,9 @@ FROM ranked r LEFT JOIN ranked p ON r.category = p.category AND r.product = p.pr
 WHERE r.rank <= 5
 """
 
-_PERCENTILES = ", ".join(f"sorted[({p} * orders + 99) // 100] AS p{p}" for p in (25, 50, 75, 90, 99))
+_PERCENTILES = ", ".join(
+    f"sorted[({p} * orders + 99) // 100] AS p{p}" for p in (25, 50, 75, 90, 99)
+)
 SALES_ORDER_VALUE_PERCENTILES = f"""{SALES}
 SELECT category, orders, {_PERCENTILES} FROM (
     SELECT category, count(*) AS orders, list(amount ORDER BY amount) AS sorted
@@ -174,3 +183,51 @@ SELECT g.order_id, g.product, g.day AS order_date, g.quantity, d.day AS price_da
 FROM (SELECT * FROM folded WHERE price IS NULL) g
 ASOF LEFT JOIN donors d ON g.product = d.product AND g.day >= d.day
 """
+
+SALES_RETURNS_BY_CATEGORY = f"""{SALES},
+split AS (
+    SELECT category, count(*) FILTER (quantity < 0) AS "returns",
+           {total("greatest(amount, 0)")} AS gross_revenue,
+           {total("greatest(-amount, 0)")} AS returned_revenue
+    FROM folded WHERE price > 0 GROUP BY category)
+SELECT *, {percent("returned_revenue", "gross_revenue")} AS returned_pct FROM split
+"""
+
+_DIFFERING = ", ".join(f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in ORDER_FIELDS)
+
+SALES_CONFLICTING_ORDERS = f"""{SALES}
+SELECT order_id, count(*) AS versions, concat_ws(',', {_DIFFERING}) AS differing,
+       min(amount) AS min_revenue, max(amount) AS max_revenue
+FROM (SELECT DISTINCT * FROM sales) WHERE order_id IS NOT NULL
+GROUP BY order_id HAVING versions > 1
+"""
+
+SALES_CATEGORY_MISMATCHES = f"""{SALES}
+SELECT product, category, count(*) AS orders, {REVENUE} AS revenue,
+       first(category) OVER (
+           PARTITION BY product ORDER BY category IS NULL, count(*) DESC, category
+       ) AS usual_category
+FROM folded WHERE product IS NOT NULL GROUP BY product, category
+QUALIFY category IS DISTINCT FROM usual_category
+"""
+
+SALES_REPAIR_DATES = f"""{SALES},
+parsed AS (
+    SELECT amount, {lenient_date("order_date")} AS found, day IS NOT NULL AS dated,
+           found IS NULL AS lost, NOT dated AND NOT lost AS repaired
+    FROM sales)
+SELECT date_trunc('month', found)::DATE AS month_start,
+       count(*) FILTER (dated) AS dated_orders, {total("if(dated, amount, 0)")} AS dated_revenue,
+       count(*) FILTER (repaired) AS repaired_orders,
+       {total("if(repaired, amount, 0)")} AS repaired_revenue,
+       count(*) FILTER (lost) AS lost_orders, {total("if(lost, amount, 0)")} AS lost_revenue
+FROM parsed GROUP BY month_start
+"""
+
+ORDER_FEED_ORPHANS = """
+SELECT order_id, count(DISTINCT message_id) FILTER (kind = 'amend') AS amendments,
+       count(DISTINCT message_id) FILTER (kind = 'cancel') AS cancellations,
+       min(received_at) AS first_received_at
+FROM order_feed ANTI JOIN sales_orders USING (order_id) WHERE order_id IS NOT NULL
+GROUP BY order_id HAVING bool_and(kind <> 'create') AND amendments + cancellations > 0
+"""

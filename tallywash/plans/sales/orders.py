@@ -81,7 +81,7 @@ def revenue_by(sales: DataFrame, *dimensions: ColumnOrName) -> DataFrame:
 
 
 def totals_at_grains(sales: DataFrame, *grains: Sequence[str]) -> list[DataFrame]:
-    """`totals` for each list of dimensions, from one scan and checkpointed for repeated use."""
+    """`totals` for each list of dimensions, from one scan and stored for repeated use."""
     return at_grains(sales, grains, {name: combine(name) for name, combine in MEASURES.items()})
 
 

@@ -8,12 +8,13 @@ from uuid import uuid4
 # Spark cannot split a CSV file whose values may hold line breaks, so files are kept moderate.
 ROWS_PER_FILE = 2_000_000
 
-_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
+_DIALECT = {"header": "true", "escape": '"'}
 
 
 def write_options() -> dict[str, str]:
     """Options for Spark's CSV writer, which by default strips outer white space."""
     return _DIALECT | {
+        "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "maxRecordsPerFile": str(ROWS_PER_FILE),

@@ -1,7 +1,7 @@
 """Intermediate results, kept in ways that survive the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
@@ -41,15 +41,15 @@ def checkpoint_observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame
     return saved, observation.get
 
 
-def written_table(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but through Parquet, for loops that join a result with itself.
+def written_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like `checkpoint`, but through Parquet, so that readers skip what they do not need.
 
-    A checkpoint inherits its plan's size estimate, and a join multiplies those of its sides. After
-    a dozen such passes the estimate has millions of digits, and planning never ends.
+    Loops that join a result with itself need this. A checkpoint inherits its plan's size estimate
+    and a join multiplies those of its sides, so after a dozen passes planning never ends.
     """
     folder = fresh_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
 @contextmanager

@@ -36,6 +36,14 @@ LINE_FIELDS: Fields = {"line_id": "bigint", "file_name": "string", "line_text":
 TYPED_EMPLOYEE_FIELDS = EMPLOYEE_FIELDS | {"age": "int", "salary": "float", "join_date": "date"}
 TYPED_ORDER_FIELDS = ORDER_FIELDS | {"order_date": "date"}
 
+# The table in which a merge keeps the changes that it has not yet written into the stored rows.
+PENDING = "pending"
+
+
+def has_pending_changes(store: Store) -> bool:
+    """Whether the output is a merge's, and its stored rows are behind."""
+    return PENDING in store and not store.read(PENDING).isEmpty()
+
 
 def ddl(fields: Fields) -> str:
     """The fields as a schema string."""
@@ -66,6 +74,8 @@ class Table:
         """
         folder, _, name = path.rstrip("/").rpartition("/")
         if "." not in name and name in (store := Store(spark, folder or ".")):
+            if has_pending_changes(store):
+                raise RuntimeError(f"{folder} has changes pending; settle them before reading it")
             declared = (F.col(column).cast(kind) for column, kind in self.fields.items())
             return store.read(name).select(*declared)
         file_format, options = _format_of(name)

@@ -50,7 +50,9 @@ def quick_cancellations(
     def slot(time: str) -> Column:
         return F.floor(F.unix_seconds(time) / within_seconds)
 
-    creates = once_per_message(creates, "created_at", horizon).withColumn("slot", slot("created_at"))
+    creates = once_per_message(creates, "created_at", horizon).withColumn(
+        "slot", slot("created_at")
+    )
     cancels = once_per_message(cancels, "cancelled_at", horizon).withColumn(
         "slot", F.explode(F.array(slot("cancelled_at") - 1, slot("cancelled_at")))
     )

@@ -1,7 +1,6 @@
 """Keep the employee table current with upserts and deletes that arrive late and out of order."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywash.sources.scratch import fresh_folder
@@ -10,15 +9,13 @@ from tallywash.sources.tables import EMPLOYEE_CHANGES, EMPLOYEE_FIELDS, EMPLOYEE
 from tallywash.streaming.merging import EMPLOYEE_LOG, REWRITE_SHARE, MergedTable, Merger
 from tallywash.streaming.runner import CATCH_UP, Pace, commit_batches, wait_for
 
-BUCKETS = 8
 
+def _stored_form(records: DataFrame) -> DataFrame:
+    return records.select(*EMPLOYEE_FIELDS, "change_id")
 
-def _bucketed(records: DataFrame) -> DataFrame:
-    bucket = F.pmod(F.hash("emp_id"), F.lit(BUCKETS)).alias("bucket")
-    return records.select(*EMPLOYEE_FIELDS, "change_id", bucket)
 
-
-TABLE = MergedTable("employees", EMPLOYEE_LOG, ["bucket"], _bucketed)
+# Changes fall evenly on all employees, so folders would not spare a rewrite anything.
+TABLE = MergedTable("employees", EMPLOYEE_LOG, partition_by=(), shape=_stored_form)
 
 
 def start(
@@ -36,9 +33,14 @@ def start(
     return [commit_batches(changes, store, Merger(TABLE, store, rewrite_share), pace)]
 
 
+def settle(spark: SparkSession, output: str) -> None:
+    """Write the pending changes into the stored employees. The merge must not be running."""
+    TABLE.settle(Store(spark, output))
+
+
 def current_employees(spark: SparkSession, output: str) -> DataFrame:
     """The merged records, each with the `change_id` that wrote it, or null if none did."""
-    return TABLE.read(Store(spark, output)).drop("bucket")
+    return TABLE.read(Store(spark, output))
 
 
 def employee_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:

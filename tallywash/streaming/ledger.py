@@ -18,7 +18,7 @@ from tallywash.streaming.merging import ORDER_LOG
 
 
 def entries(orders: DataFrame, dimensions: Mapping[str, Column]) -> DataFrame:
-    """What each raw order adds to the totals: `order_id`, the dimensions, `orders` and `revenue`."""
+    """What each raw order adds to the totals: `order_id`, dimensions, `orders` and `revenue`."""
     return orders.select(
         "order_id",
         *(value.alias(name) for name, value in dimensions.items()),

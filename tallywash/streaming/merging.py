@@ -1,4 +1,4 @@
-"""Keep a stored, partitioned table current with a log of upserts and removals."""
+"""Keep a stored table current with a log of upserts and removals."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -10,6 +10,7 @@ from tallywash.operators.changes import ChangeLog
 from tallywash.operators.joins import Measured, join_on
 from tallywash.operators.partitions import gathered
 from tallywash.sources.store import Append, Replace, Store, Write
+from tallywash.sources.tables import PENDING, has_pending_changes
 
 EMPLOYEE_LOG = ChangeLog(key="emp_id", time="changed_at", sequence="change_id", removal="delete")
 ORDER_LOG = ChangeLog(key="order_id", time="event_time", sequence="message_id", removal="cancel")
@@ -21,10 +22,11 @@ def patch(
     store: Store, table: str, partition_by: Sequence[str], remove: Measured, add: DataFrame
 ) -> Replace:
     """Rewrite only the partitions that lose a row matching `remove` or gain one from `add`."""
-    keys = remove.rows.columns
-    leaving = join_on(store.read(table), remove.lookup, keys, "left_semi")
-    affected = leaving.select(*partition_by).union(add.select(*partition_by)).distinct()
-    partitions = [tuple(row) for row in affected.collect()]
+    keys, partitions = remove.rows.columns, None
+    if partition_by:
+        leaving = join_on(store.read(table), remove.lookup, keys, "left_semi")
+        affected = leaving.select(*partition_by).union(add.select(*partition_by)).distinct()
+        partitions = [tuple(row) for row in affected.collect()]
 
     staying = join_on(store.read(table, partitions), remove.lookup, keys, "left_anti")
     if remove.is_small:
@@ -58,21 +60,30 @@ class MergedTable:
             store.commit({self.name: Replace(gathered(rows, self.partition_by), self.partition_by)})
 
     def rewrite(self, store: Store, changes: DataFrame) -> dict[str, Write]:
-        """The writes that put the changes into the stored rows and remember their versions."""
+        """The writes that put the changes into the stored rows and leave none pending."""
         winners = self.log.winners(changes, store.get("applied"))
         keys, rows = winners.select(self.log.key), self._rows_of(winners.rows)
-        return {
+        writes: dict[str, Write] = {
             self.name: patch(store, self.name, self.partition_by, keys, rows),
             "applied": Append(self.log.versions(winners.rows)),
         }
+        if PENDING in store:
+            writes[PENDING] = Replace(store.read(PENDING).limit(0))
+        return writes
+
+    def settle(self, store: Store) -> None:
+        """Merge the pending changes now, however few they are."""
+        if has_pending_changes(store):
+            store.commit(self.rewrite(store, store.read(PENDING)))
 
     def read(self, store: Store) -> DataFrame:
         """The current rows, pending changes included."""
         stored = store.read(self.name)
-        if "pending" not in store or store.read("pending").isEmpty():
+        if not has_pending_changes(store):
             return stored
-        winners = self.log.winners(store.read("pending"), store.get("applied"))
-        untouched = stored.join(winners.select(self.log.key).lookup, self.log.key, "left_anti")
+        winners = self.log.winners(store.read(PENDING), store.get("applied"))
+        changed = winners.select(self.log.key).lookup
+        untouched = join_on(stored, changed, [self.log.key], "left_anti")
         return untouched.unionByName(self._rows_of(winners.rows))
 
     def _rows_of(self, winners: DataFrame) -> DataFrame:
@@ -89,7 +100,7 @@ class Merger:
 
     def __call__(self, batch: DataFrame) -> dict[str, Write]:
         """The writes that take in one batch. Changes without key or time go to `set_aside`."""
-        log, pending = self.table.log, self.store.get("pending")
+        log, pending = self.table.log, self.store.get(PENDING)
         if self._room is None:
             self._room = self.rewrite_share * self.store.read(self.table.name).count()
             self._room -= 0 if pending is None else pending.count()
@@ -97,9 +108,7 @@ class Merger:
 
         writes: dict[str, Write] = {"set_aside": Append(batch.where(~log.usable))}
         if self._room > 0:
-            return writes | {"pending": Append(log.latest(batch))}
+            return writes | {PENDING: Append(log.latest(batch))}
         self._room = None
-        if pending is None:
-            return writes | self.table.rewrite(self.store, batch)
-        writes["pending"] = Replace(pending.limit(0))
-        return writes | self.table.rewrite(self.store, pending.unionByName(batch))
+        changes = batch if pending is None else pending.unionByName(batch)
+        return writes | self.table.rewrite(self.store, changes)

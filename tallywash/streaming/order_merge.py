@@ -36,6 +36,11 @@ def start(
     return [commit_batches(feed, store, Merger(TABLE, store, rewrite_share), pace)]
 
 
+def settle(spark: SparkSession, output: str) -> None:
+    """Write the pending messages into the stored orders. The merge must not be running."""
+    TABLE.settle(Store(spark, output))
+
+
 def current_orders(spark: SparkSession, output: str) -> DataFrame:
     """The merged orders, each with the `message_id` that wrote it, or null if none did."""
     return TABLE.read(Store(spark, output))

@@ -1,4 +1,4 @@
-"""A shared local session, the sample tables, and ways to make small inputs behave like large ones."""
+"""A shared local session, the sample tables, and ways to plan small inputs like large ones."""
 
 import os
 

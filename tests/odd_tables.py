@@ -109,7 +109,8 @@ def messages(draw):
     }
     rows = []
     for number, row in enumerate(_rows(draw, choices, 500)):
-        sent = at(draw.choice([0, 30, 59, 60, 90, 120, 3000])) + timedelta(seconds=draw.randrange(2))
+        minute = draw.choice([0, 30, 59, 60, 90, 120, 3000])
+        sent = at(minute) + timedelta(seconds=draw.randrange(2))
         delay = timedelta(seconds=draw.choice([-5, 0, 1, 1, 1, 7200, 86_400, 86_400.001]))
         times = {"event_time": sent if number % 25 else None, "received_at": sent + delay}
         rows.append(row | times | {"message_id": number})
@@ -130,7 +131,8 @@ def _csv_records(draw):
     lines = []
     for row in _rows(draw, EMPLOYEE_VALUES, 200):
         text = io.StringIO()
-        csv.writer(text, quoting=draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(row.values())
+        quoting = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(text, quoting=quoting).writerow(row.values())
         lines.append(text.getvalue().removesuffix("\r\n"))
     return lines
 

@@ -71,7 +71,8 @@ def test_distinct_counts_roll_up_without_counting_twice(spark, data_dir):
 
 
 def test_frequent_products(spark, data_dir):
-    counts = rows_of("SELECT product, count(*) FROM sales WHERE product NOTNULL GROUP BY 1", data_dir)
+    statement = "SELECT product, count(*) FROM sales WHERE product NOTNULL GROUP BY 1"
+    counts = rows_of(statement, data_dir)
     found = approx_frequent_products(spark, data_dir).collect()
     assert_frequent_within_bounds(found, Counter(dict(counts)))
 

@@ -13,7 +13,8 @@ from tallywash.functions.numbers import finite, percent, rounded_ratio
 from tallywash.functions.text import fold, fold_spacing, letters_only, tidy_label
 
 FIFTH = date(2024, 1, 5)
-NO_DATES = ["2023-02-29", "2024-13-01", "0000-01-01", "2024-01-05\n", "٢٠٢٤-01-05", "2024", "", None]
+IMPOSSIBLE_DATES = ["2023-02-29", "2024-13-01", "0000-01-01"]
+NO_DATES = [*IMPOSSIBLE_DATES, "2024-01-05\n", "٢٠٢٤-01-05", "2024", "", None]
 NEARLY_ISO = ["2024-01-5T", "+024-01-05", " 024-01-05", "12024-01-5", "2024-01-5\x7f"]
 OTHER_LAYOUTS = ["2024-1-5", "2024-01-5 ", "2024/01/05", "20240105", "05/01/2024"]
 

@@ -93,7 +93,8 @@ def test_a_column_without_values_rejects_everyone(spark, tmp_path, output):
 
 def test_a_lossy_export_fails_and_keeps_the_earlier_one(spark, staff, output, monkeypatch):
     for _ in range(2):
-        assert employee_export.run(spark, staff, output) == {"rows": 8}
+        report = employee_export.run(spark, staff, output)
+        assert report["rows"] == spark.read.csv(report["folder"], header=True).count() == 8
     monkeypatch.setattr(csv_files, "write_options", lambda: {"header": "true"})
     with pytest.raises(employee_export.LossyExport):
         employee_export.run(spark, staff, output)

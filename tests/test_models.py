@@ -13,12 +13,7 @@ from tallywash.models.anomalies import learned_order_anomalies, score_orders
 from tallywash.models.categories import suggest_categories
 from tallywash.models.demand import learned_product_segments, price_elasticity, product_segments
 from tallywash.models.forecast import forecast_orders, learned_order_forecast
-from tallywash.models.linkage import (
-    BLOCKING_KEYS,
-    IDENTIFYING_PARTS,
-    learned_record_linkage,
-    link_records,
-)
+from tallywash.models.linkage import BLOCKING_KEYS, learned_record_linkage, link_records
 from tallywash.models.salaries import predict_salaries
 from tallywash.plans.sales.orders import as_sales
 from tallywash.sources.store import Store
@@ -91,13 +86,14 @@ def test_forecast_continues_trend_and_season_and_ignores_the_future(spark):
         for _ in range(round(50 * 2 ** (month / 12) * (3 if month % 12 == 10 else 1)))
     ]
     rows += [order(order_date="2024-10-01")] * 7 + [order(category="New", order_date="2024-09-30")]
-    found = forecast_orders(as_sales(frame(spark, SALES_ORDERS, rows)))
+    found = forecast_orders(as_sales(frame(spark, SALES_ORDERS, rows)), date(2024, 10, 1))
     assert values(found.where("category = 'toys'").drop("category")) == [
         (date(2024, 10, 1), 7, pytest.approx(50 * 2 ** (33 / 12), rel=0.02)),
         (date(2024, 11, 1), 0, pytest.approx(150 * 2 ** (34 / 12), rel=0.02)),
         (date(2024, 12, 1), 0, pytest.approx(50 * 2 ** (35 / 12), rel=0.02)),
     ]
-    assert all(1 < number < 2 for number in values(found.where("category = 'new'"), "forecast_orders"))
+    newcomer = values(found.where("category = 'new'"), "forecast_orders")
+    assert all(1 < number < 2 for number in newcomer)
 
 
 def test_odd_dates_give_finite_forecasts(spark, odd_dir):
@@ -140,8 +136,8 @@ def test_elasticity_recovers_a_planted_slope(spark):
 def test_planted_errors_are_the_only_anomalies(spark):
     draw = random.Random(1)
     usual = [
-        order(0, product=name, price=price + draw.randrange(price // 5), quantity=draw.randint(1, 4))
-        for name, price in [("Kite", 100), ("Harp", 10_000)]
+        order(0, product=name, price=base + draw.randrange(base // 5), quantity=draw.randint(1, 4))
+        for name, base in [("Kite", 100), ("Harp", 10_000)]
         for _ in range(500)
     ]
     planted = [
@@ -227,7 +223,8 @@ def test_no_candidate_is_lost_in_a_crowd_except_to_a_closer_one(spark, as_if_lar
 
     def shared(one, other):
         a, b = parts(people[one]), parts(people[other])
-        return {part for part in IDENTIFYING_PARTS if a[part] is not None and a[part] == b[part]}
+        identifying = set().union(*BLOCKING_KEYS)
+        return {part for part in identifying if a[part] is not None and a[part] == b[part]}
 
     found = {one: [shared(*pair) for pair in met if one in pair] for one in range(len(people))}
     for one, other in itertools.permutations(found, 2):

@@ -146,7 +146,8 @@ def test_every_pair_within_one_edit_is_found(spark):
     for (a, block, text), (b, other_block, other) in itertools.permutations(rows, 2):
         if a < b and block == other_block and (distance := edits(text, other)) <= 1:
             expected[a, b] = min(distance, expected.get((a, b), 1))
-    table = spark.createDataFrame([*rows, (None, "x", "a"), (1, None, "a")], ["id", "block", "text"])
+    incomplete = [(None, "x", "a"), (1, None, "a")]
+    table = spark.createDataFrame(rows + incomplete, ["id", "block", "text"])
     found = pairs_within_one_edit(table, "id", "block", "text")
     assert values(found) == sorted((*pair, distance) for pair, distance in expected.items())
 
@@ -159,10 +160,11 @@ def test_long_texts_are_compared_to_their_end(spark):
 
 
 def test_an_edit_is_found_at_every_place_and_for_every_number_of_parts(spark):
+    kinds_of_edit = [("é", 0), ("é", 1), ("", 1)]
     rows, expected = [], []
     for length in (1, 2, 31, 32, 49, 50, 72):
         text = "".join(random.Random(length).choices("abc", k=length))
-        for place, (new, skipped) in itertools.product(range(length), [("é", 0), ("é", 1), ("", 1)]):
+        for place, (new, skipped) in itertools.product(range(length), kinds_of_edit):
             key = len(rows)
             rows += [(key, key, text), (key + 1, key, text[:place] + new + text[place + skipped :])]
             expected.append((key, key + 1, 1))
@@ -245,7 +247,8 @@ def test_whole_number_fills_go_to_the_even_neighbour(spark):
 
 
 def test_group_fills_fall_back_to_everyone_and_then_to_nothing(spark):
-    rows = [("a", 10.0, -1), ("a", -99.0, None), ("a", None, -1), (None, 30.0, -1), (None, None, -1)]
+    rows = [("a", 10.0, -1), ("a", -99.0, None), ("a", None, -1)]
+    rows += [(None, 30.0, -1), (None, None, -1)]
     table = spark.createDataFrame(rows, "team string, pay double, age int")
     filled = fill_by_group(table, "team", {"pay": F.col("pay") >= 0, "age": F.col("age") >= 0})
     assert values(filled, "pay", "pay_source", "age_source") == [

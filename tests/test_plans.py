@@ -52,7 +52,7 @@ def test_a_small_lookup_leaves_the_large_side_unshuffled(spark, hot):
 
 def test_a_lookup_of_few_but_long_texts_is_not_broadcast(spark, configure, hot):
     configure({BROADCAST_SETTING: "1000"})
-    lookup = spark.range(1, 3).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 600).alias("t"))
+    lookup = spark.range(1, 3).toDF("key").withColumn("text", F.repeat(F.lit("x"), 600))
     assert "Broadcast" not in executed_plan(attach(hot, lookup, ["key"]))
 
 
@@ -88,7 +88,7 @@ def test_the_cube_multiplies_products_only_after_their_last_shuffle(spark, small
 
 
 def test_ranges_split_a_hot_key(as_if_large, hot):
-    sizes = [row["count"] for row in in_ranges(hot, ["key"], ["id"]).groupBy(RANGE).count().collect()]
+    sizes = values(in_ranges(hot, ["key"], ["id"]).groupBy(RANGE).count(), "count")
     assert max(sizes) < 1.5 * sum(sizes) / 8
 
 
@@ -111,8 +111,9 @@ def test_rankings_come_highest_first(spark, as_if_large, small_dir, query, colum
 def test_months_and_sql_results_come_in_order(spark, as_if_large, small_dir):
     months = [row.month for row in analyses.sales_by_month(spark, small_dir).collect()]
     assert months == [None, *range(1, 13)]
+    rows = analyses.sales_category_region_sql(spark, small_dir).collect()
     keys = [
-        (row.category is not None, row.category, row.total_revenue is None, -(row.total_revenue or 0))
-        for row in analyses.sales_category_region_sql(spark, small_dir).collect()
+        (category is not None, category, revenue is None, -(revenue or 0))
+        for category, _, _, revenue, _ in rows
     ]
     assert keys == sorted(keys)

@@ -22,6 +22,7 @@ from tallywash.streaming import (
     live_dashboard,
     monthly_totals,
     order_merge,
+    runner,
     top_products,
 )
 from tallywash.streaming import duckdb_sql as sql
@@ -68,7 +69,12 @@ JOBS = {
         sql.SALES_MONTHLY_INCREMENTAL,
     ),
     "top products": (top_products.start, [ORDER_FEED], stored("ranking"), sql.STREAM_TOP_PRODUCTS),
-    "dashboard": (live_dashboard.start, [SALES_ORDERS], stored("totals"), sql.STREAM_LIVE_DASHBOARD),
+    "dashboard": (
+        live_dashboard.start,
+        [SALES_ORDERS],
+        stored("totals"),
+        sql.STREAM_LIVE_DASHBOARD,
+    ),
     "hourly revenue": (
         hourly_revenue.start,
         [ORDER_FEED],
@@ -160,6 +166,30 @@ def test_a_moved_order_leaves_its_month_and_other_months_stay(spark, tmp_path, o
     assert "release=v1-" in store.folders("orders", [(2024, 2)])[0]
 
 
+def test_other_jobs_read_a_merged_table_only_once_it_is_settled(spark, tmp_path, output):
+    orders = deliver(tmp_path / "orders", SALES_ORDERS, [order(1), order(2)])
+    feed = deliver(tmp_path / "feed", ORDER_FEED, [message(1, 10, "cancel")])
+    wait_for(order_merge.start(spark, orders, feed, output, rewrite_share=100.0))
+    with pytest.raises(RuntimeError, match="pending"):
+        SALES_ORDERS.read(spark, f"{output}/orders")
+    order_merge.settle(spark, output)
+    assert values(SALES_ORDERS.read(spark, f"{output}/orders")) == [tuple(order(2).values())]
+
+    deliver(feed, ORDER_FEED, [message(2, 5, "amend"), message(3, 5, order_id=3)])
+    wait_for(order_merge.start(spark, orders, feed, output, rewrite_share=100.0))
+    assert values(order_merge.current_orders(spark, output), "order_id") == [2, 3]
+
+
+def test_compaction_between_batches_loses_no_order(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(runner, "COMPACT_AFTER", 2)
+    for row in (message(1, 0), message(2, 0, order_id=2, price=7), message(3, 5, "cancel")):
+        feed = deliver(tmp_path / "feed", ORDER_FEED, [row])
+    wait_for(top_products.start(spark, feed, output, FILE_BY_FILE))
+    store = Store(spark, output)
+    assert len(store.folders("ledger")) == 2
+    assert values(store.read("ranking"), "orders", "revenue") == [(1, 7)]
+
+
 def test_late_changes_split_and_rejoin_periods(spark, tmp_path, output):
     def periods_after(*changes):
         wait_for(history.start(spark, deliver(tmp_path / "log", EMPLOYEE_CHANGES, changes), output))
