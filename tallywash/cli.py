@@ -8,6 +8,7 @@ import argparse
 import dataclasses
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -46,10 +47,14 @@ from tallywash.streaming import (
 from tallywash.streaming.runner import read_appended, wait_for
 
 
-def show(spark: SparkSession, output: str, table: str, rows: int = 20) -> None:
-    """Print the schema and first rows of a table that a job has published."""
+def show(
+    spark: SparkSession, output: str, table: str, rows: int = 20, order_by: str | None = None
+) -> None:
+    """Print the schema and first rows of a published table, in an order like 'revenue DESC'."""
     store = Store(spark, output)
     published = store.read(table) if table in store else read_appended(spark, output, table)
+    if order_by:
+        published = spark.sql(f"FROM {{published}} ORDER BY {order_by}", published=published)
     published.printSchema()
     published.show(rows, truncate=False)
 
@@ -115,6 +120,8 @@ STREAMS: dict[str, Callable] = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A batch job prints its report as JSON; a stream is waited for."""
     given = vars(_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallywash").setLevel(logging.INFO)
     command = given["command"]
     function = (COMMANDS | STREAMS)[command]
     result = function(build_session(f"tallywash {command}"), **_arguments(function, given))

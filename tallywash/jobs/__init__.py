@@ -1,5 +1,5 @@
 """Batch jobs that read inputs and publish outputs.
 
-Each module has a `run` function that takes input and output locations and returns the job's report,
-and a named query that runs the job on a folder of inputs and returns what it published.
+A job takes input and output locations and returns its report. The named queries here run a job on a
+folder of inputs and return what it published.
 """

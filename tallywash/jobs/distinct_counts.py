@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywash.jobs.publishing import Report, publish
+from tallywash.operators.partitions import task_group
 from tallywash.plans.sales.orders import dated, typed_orders
 from tallywash.sources.scratch import fresh_folder
 from tallywash.sources.store import Replace, Store
@@ -25,15 +26,16 @@ def run(spark: SparkSession, source: str, output: str) -> Report:
 
 def monthly_sketches(orders: DataFrame) -> DataFrame:
     """One small summary per month of dated orders."""
-    return (
+    partial = (
         dated(typed_orders(orders))
-        .groupBy("year", "month")
+        .groupBy("year", "month", task_group())
         .agg(
             F.count("*").alias("total_rows"),
             _sketch("order_id").alias("orders"),
             _sketch("product").alias("products"),
         )
     )
+    return _merged(partial, "year", "month")
 
 
 def roll_up(sketches: DataFrame) -> DataFrame:
@@ -41,14 +43,19 @@ def roll_up(sketches: DataFrame) -> DataFrame:
     periods = F.array(
         F.format_string("%04d-%02d", "year", "month"), F.format_string("%04d", "year"), F.lit("all")
     )
-    return (
-        sketches.withColumn("period", F.explode(periods))
-        .groupBy("period")
-        .agg(
-            F.sum("total_rows").alias("total_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("distinct_orders"),
-            F.hll_sketch_estimate(F.hll_union_agg("products")).alias("distinct_products"),
-        )
+    return _merged(sketches.withColumn("period", F.explode(periods)), "period").select(
+        "period",
+        "total_rows",
+        F.hll_sketch_estimate("orders").alias("distinct_orders"),
+        F.hll_sketch_estimate("products").alias("distinct_products"),
+    )
+
+
+def _merged(sketches: DataFrame, *keys: str) -> DataFrame:
+    return sketches.groupBy(*keys).agg(
+        F.sum("total_rows").alias("total_rows"),
+        F.hll_union_agg("orders").alias("orders"),
+        F.hll_union_agg("products").alias("products"),
     )
 
 

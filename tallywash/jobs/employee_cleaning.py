@@ -9,16 +9,15 @@ from tallywash.operators.profile import null_counts
 from tallywash.plans.employees.cleaning import (
     DEFAULT_POLICY,
     CleaningPolicy,
+    checkpoint_with_fills,
     clean_records,
     cleaning_report,
     distinct_records,
     distinct_rows,
-    fill_means,
-    fixed_fills,
-    mean_fills,
+    lazy_fills,
     rejected_records,
 )
-from tallywash.sources.scratch import checkpoint_observed, fresh_folder
+from tallywash.sources.scratch import fresh_folder
 from tallywash.sources.store import Replace, Store
 from tallywash.sources.tables import EMPLOYEES
 
@@ -31,8 +30,8 @@ def run(
     The report has the raw null counts, both fill values, what each step removed and the schema.
     """
     employees = EMPLOYEES.read(spark, source)
-    distinct, means = checkpoint_observed(distinct_rows(employees), *fill_means(employees, policy))
-    records, fills = drop_empty(distinct), fixed_fills(means)
+    distinct, fills = checkpoint_with_fills(distinct_rows(employees), policy)
+    records = drop_empty(distinct)
     cleaned = clean_records(records, fills, policy)
 
     summaries = [cleaning_report(employees, distinct, fills, policy), null_counts(employees)]
@@ -50,7 +49,7 @@ def quarantine_only(
 ) -> None:
     """Write just the `quarantine` table, so that records can be corrected before a full run."""
     records = distinct_records(EMPLOYEES.read(spark, source))
-    rejected = rejected_records(records, mean_fills(records, policy), policy)
+    rejected = rejected_records(records, lazy_fills(records, policy), policy)
     Store(spark, output).commit({"quarantine": Replace(rejected)})
 
 

@@ -13,6 +13,10 @@ from tallywash.sources.scratch import checkpoint
 
 # A category's growth is estimated as if it had this many more orders growing like all categories.
 GROWTH_SHRINKAGE = 500
+# A month this many times above both its season and its neighbours is an accident, not demand.
+SPIKE_FACTOR = 3
+# Below this many orders a month, chance alone makes such jumps.
+_NOISE_ORDERS = 10
 
 
 def forecast_orders(sales: DataFrame, cutoff: datetime.date, months: int = 3) -> DataFrame:
@@ -29,7 +33,8 @@ def forecast_orders(sales: DataFrame, cutoff: datetime.date, months: int = 3) ->
         .where(F.col("category").isNotNull())
         .select("category", "period", "rows")
     )
-    history = _with_growth(_with_empty_months(monthly.where(F.col("period") < first), first))
+    past = _with_empty_months(monthly.where(F.col("period") < first), first)
+    history = _with_growth(_without_spikes(past))
 
     target = F.col("target")
     trend = F.pow("growth", (F.col("period") - target) / 12)
@@ -66,6 +71,17 @@ def _with_empty_months(monthly: DataFrame, end: int) -> DataFrame:
     )
 
 
+def _without_spikes(history: DataFrame) -> DataFrame:
+    """Give a freak month, as after a storm of repeated rows, the median of its calendar month."""
+    rows = F.col("rows")
+    months = Window.partitionBy("category").orderBy("period")
+    season = Window.partitionBy("category", F.col("period") % 12)
+    usual = F.percentile_approx(rows, 0.5).over(season)
+    neighbours = (F.lag(rows).over(months), F.lead(rows).over(months))
+    is_spike = rows > SPIKE_FACTOR * F.greatest(usual, *neighbours, F.lit(_NOISE_ORDERS))
+    return history.withColumn("rows", F.when(is_spike, usual).otherwise(rows))
+
+
 def _with_growth(history: DataFrame) -> DataFrame:
     """Add `growth`: the factor by which the category's orders grow in a year."""
     category = Window.partitionBy("category")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywash.operators.joins import join_on, measure
-from tallywash.sources.scratch import checkpoint
+from tallywash.sources.scratch import written_table
 
 # Keeps a value that lies exactly on the limit from being pushed over it by floating-point error.
 _LEEWAY = 1 + 1e-11
@@ -23,7 +23,7 @@ def clipped_means(rows: DataFrame, key: str, value: str, deviations: float = 3.0
     """
     if deviations < 1:
         raise ValueError("fewer than 1 deviation could remove every value")
-    counts = checkpoint(
+    counts = written_table(
         rows.where(F.col(value).isNotNull())
         .groupBy(key, F.col(value).cast("double").alias("_value"))
         .agg(F.count("*").alias("_times"))

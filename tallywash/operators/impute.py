@@ -18,16 +18,17 @@ def column_means(
 
     A column that has a condition in `usable` is averaged over the values that meet it.
     """
-    values = {name: F.when(ok, F.col(name)) for name, ok in (usable or {}).items()}
     return [
-        _typed_like(rows, name, F.bround(F.avg(values.get(name, name)), digits))
+        _typed_like(rows, name, F.bround(F.avg(_if_usable(name, usable)), digits))
         for name, digits in places.items()
     ]
 
 
-def column_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row: the exact median of each column, found in one pass over `rows`."""
-    numbers = rows.select(*(F.col(name).cast("double") for name in columns))
+def column_medians(
+    rows: DataFrame, columns: Sequence[str], usable: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """One row: the exact median of each column's usable values, found in one pass over `rows`."""
+    numbers = rows.withColumns({name: _if_usable(name, usable).cast("double") for name in columns})
     found = medians(numbers.unpivot([], list(columns), "column", "value"), ["column"], "value")
     return found.agg(
         *(
@@ -78,6 +79,10 @@ def fill_by_group(rows: DataFrame, key: str, usable: Mapping[str, Column]) -> Da
     return joined.withColumns(sources).withColumns(filled).select(*rows.columns, *sources)
 
 
+def _if_usable(name: str, usable: Mapping[str, Column] | None) -> Column:
+    return F.when(usable[name], F.col(name)) if usable and name in usable else F.col(name)
+
+
 def _typed_like(rows: DataFrame, name: str, value: Column) -> Column:
     """The value under the column's name and type; for whole numbers it is rounded half-even."""
     kind = rows.schema[name].dataType

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -21,3 +22,8 @@ def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     as it is.
     """
     return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
+def task_group(groups: int = 256) -> Column:
+    """A key to merge sketches by in a first step, so that no task gets one from every other."""
+    return F.spark_partition_id() % groups

@@ -22,12 +22,12 @@ def pairs_within_one_edit(rows: DataFrame, key: str, group: str, text: str) -> D
     Returns `<key>_a` < `<key>_b` and their least `distance`. Rows with a null are left out. Hashes
     only propose pairs; every one is checked on the whole texts.
     """
-    complete = rows.select(key, group, text).toDF("id", "group", "text").dropna()
+    complete = rows.select(key, group, text).toDF("id", "group", "text").dropna().distinct()
     records = checkpoint(complete.withColumn("spelling", F.xxhash64("group", "text")))
     close = measure(_close_spellings(_suspect_parts(records)))
 
     involved = close.rows.select(F.col("spelling_a").alias("spelling")).distinct()
-    matched = checkpoint(attach(records, involved, ["spelling"], "left_semi").distinct())
+    matched = checkpoint(attach(records, involved, ["spelling"], "left_semi"))
     left, right = (matched.toDF(*(f"{name}_{side}" for name in matched.columns)) for side in "ab")
     return (
         left.join(close.lookup, "spelling_a")

@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywash.functions.columns import all_null, all_of, scalars
-from tallywash.functions.dates import iso_date
+from tallywash.functions.dates import iso_date, lenient_date
 from tallywash.functions.numbers import finite
 from tallywash.functions.text import tidy_label
 from tallywash.operators.casting import cast_columns
 from tallywash.operators.duplicates import drop_empty
-from tallywash.operators.impute import column_means, fill
+from tallywash.operators.impute import column_means, column_medians, fill
 from tallywash.operators.rules import Rules, keep_valid, rejected, rule_counts
+from tallywash.sources.scratch import checkpoint, checkpoint_observed
 from tallywash.sources.tables import EMPLOYEE_FIELDS, EMPLOYEES, TYPED_EMPLOYEE_FIELDS
 
 # The columns that are filled with their mean, and the places it is rounded to.
@@ -29,13 +30,19 @@ Fills = Mapping[str, Column]
 
 @dataclass(frozen=True)
 class CleaningPolicy:
-    """What makes an employee record valid, and how its gaps are filled."""
+    """What makes an employee record valid, and how its gaps are filled.
+
+    Gaps take the mean of all given values. `median_fills` makes that the median, and `valid_fills`
+    leaves out the values that break a rule. `repair_dates` rescues join dates in other layouts.
+    """
 
     min_salary: float = 0
     min_age: int = 18
     max_age: int = 80
     default_label: str = "Unknown"
-    means_of_valid_values: bool = False
+    median_fills: bool = False
+    valid_fills: bool = False
+    repair_dates: bool = False
 
     @property
     def in_range(self) -> dict[str, Column]:
@@ -54,6 +61,11 @@ class CleaningPolicy:
             "missing_id": F.col("emp_id").isNotNull(),
         }
 
+    @property
+    def join_date(self) -> Column:
+        """The join date as it is read, null if it cannot be."""
+        return lenient_date("join_date") if self.repair_dates else iso_date("join_date")
+
 
 DEFAULT_POLICY = CleaningPolicy()
 
@@ -73,15 +85,28 @@ def distinct_records(employees: DataFrame) -> DataFrame:
     return drop_empty(distinct_rows(employees))
 
 
-def fill_means(records: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> list[Column]:
-    """Aggregates: the `salary` and `age` that stand in for missing ones."""
-    usable = policy.in_range if policy.means_of_valid_values else None
-    return column_means(records, MEAN_PLACES, usable)
+def fill_values(records: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> DataFrame:
+    """One row: the `salary` and `age` that stand in for missing ones."""
+    if policy.median_fills:
+        return column_medians(records, list(MEAN_PLACES), _usable(policy))
+    return records.agg(*column_means(records, MEAN_PLACES, _usable(policy)))
 
 
-def mean_fills(records: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> Fills:
+def lazy_fills(records: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> Fills:
     """Fill values that are worked out from `records` as part of the plan that uses them."""
-    return scalars(records.agg(*fill_means(records, policy)))
+    return scalars(fill_values(records, policy))
+
+
+def checkpoint_with_fills(
+    records: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY
+) -> tuple[DataFrame, Fills]:
+    """The checkpointed records and their fill values. Means are taken in the same pass."""
+    if policy.median_fills:
+        saved = checkpoint(records)
+        return saved, fixed_fills(fill_values(saved, policy).first().asDict())
+    means = column_means(records, MEAN_PLACES, _usable(policy))
+    saved, values = checkpoint_observed(records, *means)
+    return saved, fixed_fills(values)
 
 
 def fixed_fills(values: Mapping[str, float | None]) -> Fills:
@@ -111,13 +136,13 @@ def clean_records(
 ) -> DataFrame:
     """The valid records in their final types. Works row by row, so also on a stream."""
     valid = valid_records(records, fills, policy).select(*records.columns)
-    return cast_columns(valid, TYPED_EMPLOYEE_FIELDS)
+    return cast_columns(valid.withColumn("join_date", policy.join_date), TYPED_EMPLOYEE_FIELDS)
 
 
 def clean(employees: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The whole chain as one lazy plan, from raw rows to clean records."""
+    """The whole chain, from raw rows to clean records."""
     records = distinct_records(employees)
-    return clean_records(records, mean_fills(records, policy), policy)
+    return clean_records(records, lazy_fills(records, policy), policy)
 
 
 def rejected_records(
@@ -136,7 +161,7 @@ def cleaning_report(
     original_rows = duplicates_removed + all_null_removed + invalid_removed + final_rows.
     """
     original = employees.agg(F.count("*")).scalar()
-    lost_date = F.col("join_date").isNotNull() & iso_date("join_date").isNull()
+    lost_date = F.col("join_date").isNotNull() & policy.join_date.isNull()
     counts = fill(distinct.withColumn("empty", all_null(EMPLOYEE_FIELDS)), fills).agg(
         F.count("*").alias("distinct_rows"),
         F.count_if("empty").alias("all_null_removed"),
@@ -159,7 +184,7 @@ def change_audit(records: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) ->
     """Each text value that cleaning fills, rewrites or loses, and how many records hold it."""
     audited = ["name", "gender", "department", "join_date"]
     cleaned = tidy_text(fill_labels(records.withColumn("old", F.struct(*audited)), policy))
-    cleaned = cleaned.withColumn("join_date", iso_date("join_date").cast("string"))
+    cleaned = cleaned.withColumn("join_date", policy.join_date.cast("string"))
     cells = (
         F.struct(
             F.lit(name).alias("column_name"),
@@ -181,11 +206,16 @@ def change_audit(records: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) ->
     )
 
 
+def _usable(policy: CleaningPolicy) -> dict[str, Column]:
+    """The conditions that values must meet to have a say in the fills."""
+    return policy.in_range if policy.valid_fills else {}
+
+
 def clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each cleaning step and each rule removes, and which values fill the gaps."""
     employees = EMPLOYEES.load(spark, data_dir)
     distinct = distinct_rows(employees)
-    return cleaning_report(employees, distinct, mean_fills(distinct))
+    return cleaning_report(employees, distinct, lazy_fills(distinct))
 
 
 def clean_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,15 +14,15 @@ from tallywash.plans.employees.cleaning import (
     CleaningPolicy,
     distinct_records,
     fill_labels,
-    mean_fills,
+    lazy_fills,
 )
 from tallywash.sources.scratch import checkpoint
 from tallywash.sources.tables import EMPLOYEES
 
 
-def impute_mean(records: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Fill salary and age with their means and labels with the default, marking the numbers."""
-    return fill_labels(fill(records, mean_fills(records, policy)), policy)
+def impute(records: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Fill salary, age and labels as the cleaning chain does, marking the filled numbers."""
+    return fill_labels(fill(records, lazy_fills(records, policy)), policy)
 
 
 def impute_median(records: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def salary_outliers(salaries: DataFrame, fence: float = 1.5) -> DataFrame:
 
 def clean_impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct records with gaps filled by column means and default labels."""
-    return impute_mean(_records(spark, data_dir))
+    return impute(_records(spark, data_dir))
 
 
 def clean_impute_median(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,20 +10,18 @@ from tallywash.operators.quantiles import medians
 from tallywash.plans.employees.cleaning import (
     DEFAULT_POLICY,
     CleaningPolicy,
+    checkpoint_with_fills,
     distinct_records,
-    fill_means,
-    fixed_fills,
     valid_records,
 )
-from tallywash.sources.scratch import checkpoint, checkpoint_observed
+from tallywash.sources.scratch import checkpoint
 from tallywash.sources.tables import EMPLOYEES
 
 
 def by_department(employees: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> DataFrame:
     """Headcount, pay and age per department over the cleaned records, filled values included."""
-    distinct = distinct_records(employees)
-    records, means = checkpoint_observed(distinct, *fill_means(distinct, policy))
-    cleaned = valid_records(records, fixed_fills(means), policy)
+    records, fills = checkpoint_with_fills(distinct_records(employees), policy)
+    cleaned = valid_records(records, fills, policy)
     staff = checkpoint(cleaned.select("department", "emp_id", "age", "salary", "salary_filled"))
     figures = staff.groupBy("department").agg(
         F.count("*").alias("records"),

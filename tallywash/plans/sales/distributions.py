@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywash.functions.columns import stored_position
+from tallywash.operators.partitions import task_group
 from tallywash.operators.quantiles import percentiles
 from tallywash.operators.sampling import stratified_sample
 from tallywash.plans.sales.orders import dated, load_sales
@@ -14,8 +15,6 @@ from tallywash.sources.tables import SALES_ORDERS
 PREVIEW_ONE_IN = 100
 PREVIEW_SEED = 1
 
-# Sketches are merged in this many groups first, so no task merges one from every input task.
-_SKETCH_GROUPS = 256
 # A frequent-items sketch with m slots miscounts by at most this many rows in every m.
 _SKETCH_ERROR = 3.5
 
@@ -54,7 +53,7 @@ def frequent_products(sales: DataFrame, share: float = 0.005, error: float = 0.0
     slots, most = F.lit(math.ceil(_SKETCH_ERROR / error)), math.ceil(1 / (share - 2 * error))
     sketches = (
         sales.where(F.col("product").isNotNull())
-        .groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
+        .groupBy(task_group())
         .agg(
             F.call_function("approx_top_k_accumulate", "product", slots).alias("sketch"),
             F.count("*").alias("rows"),

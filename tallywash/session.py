@@ -8,6 +8,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split hot join keys even where that costs a further shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default a task that builds sketches for more than 128 groups sorts all its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # One batch of a merge runs more pieces of generated code than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Let Spark remove its own checkpoints once the DataFrames that use them are gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression is slow for plans with many columns.

@@ -8,7 +8,7 @@ from tallywash.plans.employees.cleaning import (
     CleaningPolicy,
     clean_records,
     distinct_records,
-    fill_means,
+    fill_values,
     fixed_fills,
     rejected_records,
     with_finite_salary,
@@ -29,14 +29,13 @@ def start(
 ) -> list[StreamingQuery]:
     """Append cleaned upserts to `employees` and rejected ones to `quarantine`.
 
-    Gaps are filled with the means of the stored employee table. They are taken at the first start
-    and kept with the output, so a restart fills with the same values.
+    The fill values come from the stored employee table. They are taken at the first start and kept
+    with the output, so a restart fills with the same values.
     """
     store = Store(spark, output)
     if "fills" not in store.notes:
         records = distinct_records(EMPLOYEES.read(spark, employees))
-        means = records.agg(*fill_means(records, policy)).first()
-        store.commit({}, notes={"fills": means.asDict()})
+        store.commit({}, notes={"fills": fill_values(records, policy).first().asDict()})
     fills = fixed_fills(store.notes["fills"])
 
     changes = EMPLOYEE_CHANGES.stream(spark, source, pace.files_per_batch)

@@ -33,13 +33,15 @@ def once_per_message(feed: DataFrame, time: str, horizon: str | None = None) ->
     """The first delivery of each message. The horizon applies to the `time` column.
 
     Streaming deduplication has no map-side step, so a storm of one message would all land in one
-    task. Copies are therefore thinned out within each Arrow batch before the shuffle.
+    task. Each input task therefore first drops the copies that follow each other closely.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = np.empty(0, np.int64)
         for batch in batches:
-            _, firsts = np.unique(batch["message_id"].to_numpy(), return_index=True)
-            yield batch.take(firsts)
+            ids, firsts = np.unique(batch["message_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts[~np.isin(ids, previous, assume_unique=True)])
+            previous = ids
 
     thinned = feed.mapInArrow(thin_out, feed.schema)
     return with_horizon(thinned, time, horizon).dropDuplicates(["message_id", time])

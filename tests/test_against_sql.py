@@ -1,4 +1,7 @@
-"""Every query that SQL can state gives the same result as that SQL does in DuckDB."""
+"""Every query that SQL can state gives the same result as that SQL does in DuckDB.
+
+Each runs on the samples, on odd rows under the plans that large inputs get, and on empty tables.
+"""
 
 import importlib
 import inspect
@@ -24,9 +27,6 @@ def stated_queries():
                     yield pytest.param(query, sql, id=query.__name__)
 
 
-every_query = pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-
-
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("empty"))
@@ -36,16 +36,10 @@ def empty_dir(tmp_path_factory):
     return folder
 
 
-@every_query
-def test_sample_tables(spark, small_dir, query, sql):
-    assert_matches_sql(query(spark, small_dir), sql, small_dir)
-
-
-@every_query
-def test_odd_rows_under_the_plans_of_large_inputs(spark, as_if_large, odd_dir, query, sql):
-    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
-
-
-@every_query
-def test_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
+def test_result_equals_sql(spark, request, query, sql, folder):
+    if folder == "odd_dir":
+        request.getfixturevalue("as_if_large")
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(query(spark, data_dir), sql, data_dir)

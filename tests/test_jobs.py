@@ -18,7 +18,7 @@ from tallywash.jobs import (
     order_table,
     sales_analysis,
 )
-from tallywash.plans.employees.cleaning import clean
+from tallywash.plans.employees.cleaning import CleaningPolicy, clean
 from tallywash.sources import csv_files
 from tallywash.sources.store import Store
 from tallywash.sources.tables import (
@@ -76,6 +76,20 @@ def test_cleaning_accounts_for_every_row(spark, staff, output):
     assert {path.read_text().splitlines()[0] for path in written} == {",".join(EMPLOYEE_FIELDS)}
 
 
+@pytest.mark.parametrize(("valid_fills", "salary"), [(False, 15.0), (True, 20.0)])
+def test_a_policy_can_fill_medians_and_repair_dates(spark, tmp_path, output, valid_fills, salary):
+    rows = [employee(number, salary=pay) for number, pay in enumerate([-5.0, 10.0, 20.0, 1e6])]
+    rows.append(employee(8, salary=None, join_date="31/01/2020"))
+    rows.append(employee(9, salary=None, join_date="soon"))
+    source = deliver(tmp_path / "staff", EMPLOYEES, rows)
+    policy = CleaningPolicy(median_fills=True, valid_fills=valid_fills, repair_dates=True)
+    report = employee_cleaning.run(spark, source, output, policy)
+    cleaned = Store(spark, output).read("employees")
+    assert (report["salary_fill"], report["bad_dates"]) == (salary, 1)
+    assert (8, salary, date(2020, 1, 31)) in values(cleaned, "emp_id", "salary", "join_date")
+    assert values(clean(EMPLOYEES.read(spark, source), policy)) == values(cleaned)
+
+
 def test_cleaning_again_after_a_stop_leaves_one_output(spark, staff, output):
     employee_cleaning.run(spark, staff, output)
     with pytest.raises(Stopped), stop_at_commit():
@@ -187,11 +201,13 @@ def test_a_stopped_refresh_leaves_all_old_widgets(spark, tmp_path, output):
 
 
 def test_command_line_passes_the_policy_and_shows_the_output(spark, staff, output, capsys):
-    cli.main(["clean-employees", staff, output, "--min-age", "21", "--means-of-valid-values"])
+    cli.main(["clean-employees", staff, output, "--min-age", "21", "--valid-fills"])
     report = json.loads(capsys.readouterr().out)
     assert (report["age_fill"], report["salary_fill"], report["final_rows"]) == (40, 501.0, 1)
     cli.main(["show", output, "employees"])
     assert "salary: float" in capsys.readouterr().out
+    cli.main(["show", output, "quarantine", "--rows", "1", "--order-by", "age DESC"])
+    assert "bad_salary,bad_age" in capsys.readouterr().out
     cli.main(["describe", output])
     assert set(json.loads(capsys.readouterr().out)["tables"]) == {"employees", "quarantine"}
 

@@ -27,7 +27,7 @@ from tallywash.streaming import (
 )
 from tallywash.streaming import duckdb_sql as sql
 from tallywash.streaming.runner import STATE_SETTINGS, Pace, read_appended, wait_for
-from tests.building import at, change, deliver, employee, message, order, values
+from tests.building import at, change, deliver, employee, message, order, values, write
 from tests.comparing import assert_matches_sql
 from tests.stopping import stop_at_commit
 
@@ -135,6 +135,20 @@ def test_a_batch_counts_once_wherever_the_job_stops(spark, tmp_path, output, aft
     assert set(values(Store(spark, output).read("totals"), "orders")) == {3}
 
 
+def test_a_stream_with_an_interval_keeps_taking_up_files(spark, tmp_path, output):
+    storm = [message(1, 0, price=60_000)] * 25_000
+    feed = deliver(tmp_path / "feed", ORDER_FEED, storm)
+    later = write(tmp_path / "later.parquet", ORDER_FEED, [*storm, message(2, 0, price=70_000)])
+    (query,) = alerts.start(spark, feed, output, Pace(interval="100 milliseconds"))
+    try:
+        query.processAllAvailable()
+        Path(feed, "later.parquet").hardlink_to(later)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(read_appended(spark, output, "alerts"), "message_id") == [1, 2]
+
+
 def test_lost_progress_is_noticed(spark, tmp_path, output):
     source = deliver(tmp_path / "orders", SALES_ORDERS, [order()])
     wait_for(live_dashboard.start(spark, source, output))
