@@ -33,8 +33,8 @@ def forecast_orders(sales: DataFrame, cutoff: datetime.date, months: int = 3) ->
         .where(F.col("category").isNotNull())
         .select("category", "period", "rows")
     )
-    past = _with_empty_months(monthly.where(F.col("period") < first), first)
-    history = _with_growth(_without_spikes(past))
+    past = _since_last_pause(monthly.where(F.col("period") < first))
+    history = _with_growth(_without_spikes(_with_empty_months(past, first)))
 
     target = F.col("target")
     trend = F.pow("growth", (F.col("period") - target) / 12)
@@ -57,6 +57,18 @@ def forecast_orders(sales: DataFrame, cutoff: datetime.date, months: int = 3) ->
     )
 
 
+def _since_last_pause(monthly: DataFrame) -> DataFrame:
+    """Start each category anew after a year without orders.
+
+    Otherwise one mistyped or placeholder date would count as decades in which nothing sold.
+    """
+    category, period = Window.partitionBy("category"), F.col("period")
+    continues = period - F.lag(period).over(category.orderBy(period)) <= 12
+    starts = monthly.withColumn("start", F.when(~continues.eqNullSafe(True), period))
+    latest = starts.withColumn("start", F.max("start").over(category))
+    return latest.where(period >= F.col("start")).drop("start")
+
+
 def _with_empty_months(monthly: DataFrame, end: int) -> DataFrame:
     """Add the months without orders, from each category's first up to `end`, exclusive."""
     following = F.lead("period", default=end).over(Window.partitionBy("category").orderBy("period"))

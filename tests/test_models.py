@@ -96,9 +96,10 @@ def test_forecast_continues_trend_and_season_and_ignores_the_future(spark):
     assert all(1 < number < 2 for number in newcomer)
 
 
-def test_a_storm_of_copies_does_not_move_the_forecast(spark):
+@pytest.mark.parametrize("accident", [["2023-01-15"] * 400, ["1900-01-01"]], ids=["storm", "stray"])
+def test_an_accident_does_not_move_the_forecast(spark, accident):
     days = [f"{2021 + month // 12}-{month % 12 + 1:02d}-15" for month in range(36)]
-    rows = [order(order_date=day) for day in days] * 20 + [order(order_date="2023-01-15")] * 400
+    rows = [order(order_date=day) for day in days * 20 + accident]
     found = forecast_orders(as_sales(frame(spark, SALES_ORDERS, rows)), date(2024, 1, 1))
     assert values(found, "forecast_orders") == pytest.approx([20, 20, 20])
 
