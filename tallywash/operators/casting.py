@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywash.functions.dates import iso_date
+from tallywash.functions.dates import iso_date, lenient_date
 from tallywash.functions.numbers import finite
 
 
@@ -15,6 +15,24 @@ def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({name: _cast(name, current[name], types[name]) for name in types})
 
 
+def cast_with_losses(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """`cast_columns`, and `lost`: the columns whose value did not fit, joined by commas."""
+    typed = cast_columns(rows.withColumn("_raw", F.struct(*types)), types)
+    lost = (F.when(F.col("_raw")[name].isNotNull() & F.isnull(name), name) for name in types)
+    return typed.select(*rows.columns, F.concat_ws(",", *lost).alias("lost"))
+
+
+def repair_dates(rows: DataFrame, text: str, date: str) -> DataFrame:
+    """Add `date`, read from `text`, and `status`: 'ok', 'repaired', 'missing' or 'invalid'."""
+    status = (
+        F.when(F.coalesce(F.trim(text), F.lit("")) == "", "missing")
+        .when(iso_date(text).isNotNull(), "ok")
+        .when(F.col(date).isNotNull(), "repaired")
+        .otherwise("invalid")
+    )
+    return rows.withColumn(date, lenient_date(text)).withColumn("status", status)
+
+
 def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Exactly the named columns in their types, null where `rows` has no such column."""
     return rows.select(

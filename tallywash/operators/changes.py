@@ -31,7 +31,7 @@ class ChangeLog:
         return F.col("kind").eqNullSafe(self.removal)
 
     def versions(self, changes: DataFrame) -> DataFrame:
-        """All that must be remembered of applied changes to judge later ones."""
+        """All that must be remembered of applied changes to tell which later ones are newer."""
         return changes.select(self.key, self.time, self.sequence)
 
     def latest(self, changes: DataFrame) -> DataFrame:

@@ -51,6 +51,12 @@ def top_category(sales: DataFrame) -> DataFrame:
     )
 
 
+def cards(sales: DataFrame) -> DataFrame:
+    """Per year: the key figures and the top category, from one scan."""
+    cells = checkpoint(totals(sales, "year", "category", "region"))
+    return join_on(key_figures(cells), top_category(cells), ["year"])
+
+
 def quarter_growth(sales: DataFrame) -> DataFrame:
     """Each quarter's revenue and its growth on the calendar quarter just before."""
     quarters = revenue_by(dated(sales), "year", quarter_of_month("month").alias("quarter"))
@@ -169,8 +175,7 @@ def _with_share_of_year(shown: DataFrame, everything: DataFrame, figure: str) ->
 
 def dash_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key figure cards: revenue, orders, average order value, regions and top category."""
-    cells = checkpoint(totals(load_sales(spark, data_dir), "year", "category", "region"))
-    return join_on(key_figures(cells), top_category(cells), ["year"])
+    return cards(load_sales(spark, data_dir))
 
 
 def dash_top_category(spark: SparkSession, data_dir: str) -> DataFrame:

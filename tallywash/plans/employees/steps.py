@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywash.functions.columns import all_null
-from tallywash.functions.dates import iso_date, lenient_date
+from tallywash.functions.dates import iso_date
 from tallywash.functions.text import fold_spacing, folded
-from tallywash.operators.casting import cast_columns
+from tallywash.operators.casting import cast_with_losses, repair_dates
 from tallywash.operators.duplicates import count_copies, drop_empty, merge_spellings
 from tallywash.operators.rules import keep_valid, rule_counts
 from tallywash.operators.spelling import correct_spellings
@@ -71,35 +71,21 @@ def clean_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_cast_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows in their final types; `lost` lists the columns whose value did not fit."""
-    employees = _employees(spark, data_dir).withColumn("raw", F.struct(*EMPLOYEE_FIELDS))
-    lost = (
-        F.when(F.col("raw")[name].isNotNull() & F.isnull(name), name) for name in EMPLOYEE_FIELDS
-    )
-    typed = cast_columns(employees, TYPED_EMPLOYEE_FIELDS)
-    return typed.select(*EMPLOYEE_FIELDS, F.concat_ws(",", *lost).alias("lost"))
+    return cast_with_losses(_employees(spark, data_dir), TYPED_EMPLOYEE_FIELDS)
 
 
 def clean_parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's join date as the cleaning chain reads it, beside the raw text."""
-    return EMPLOYEES.load(spark, data_dir).select(
-        "emp_id", F.col("join_date").alias("raw_date"), iso_date("join_date").alias("join_date")
-    )
+    return _raw_dates(spark, data_dir).withColumn("join_date", iso_date("raw_date"))
 
 
 def clean_repair_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join dates with those in other layouts rescued: 'ok', 'repaired', 'missing' or 'invalid'."""
-    status = (
-        F.when(F.coalesce(F.trim("raw_date"), F.lit("")) == "", "missing")
-        .when(F.col("strict").isNotNull(), "ok")
-        .when(F.col("join_date").isNotNull(), "repaired")
-        .otherwise("invalid")
-    )
-    return (
-        clean_parse_dates(spark, data_dir)
-        .withColumnRenamed("join_date", "strict")
-        .withColumn("join_date", F.coalesce("strict", lenient_date("raw_date")))
-        .select("emp_id", "raw_date", "join_date", status.alias("status"))
-    )
+    return repair_dates(_raw_dates(spark, data_dir), "raw_date", "join_date")
+
+
+def _raw_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EMPLOYEES.load(spark, data_dir).select("emp_id", F.col("join_date").alias("raw_date"))
 
 
 def _employees(spark: SparkSession, data_dir: str) -> DataFrame:

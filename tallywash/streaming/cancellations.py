@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywash.plans.sales.orders import order_revenue
 from tallywash.sources.scratch import fresh_folder
 from tallywash.sources.tables import ORDER_FEED
-from tallywash.streaming.messages import is_late, once_per_message
+from tallywash.streaming.messages import is_late, once_per_message, thin_out, with_horizon
 from tallywash.streaming.runner import CATCH_UP, Pace, append_to_files, read_appended, wait_for
 
 WITHIN_SECONDS = 3600
@@ -34,6 +34,8 @@ def quick_cancellations(
 
     Time is cut into slots of that length, and the slot is part of the join key. An order with very
     many messages is thus spread over tasks, and a message meets only those near it in time.
+    Redelivered creates are removed from the few pairs rather than from the many creates, which
+    would otherwise be kept as state twice.
     """
     usable = feed.where(F.col("order_id").isNotNull() & ~is_late())
     creates = usable.where("kind = 'create'").select(
@@ -50,26 +52,31 @@ def quick_cancellations(
     def slot(time: str) -> Column:
         return F.floor(F.unix_seconds(time) / within_seconds)
 
-    creates = once_per_message(creates, "created_at", horizon).withColumn(
-        "slot", slot("created_at")
+    creates = (
+        with_horizon(thin_out(creates), "created_at", horizon)
+        .withColumnRenamed("message_id", "create_message_id")
+        .withColumn("slot", slot("created_at"))
     )
-    cancels = once_per_message(cancels, "cancelled_at", horizon).withColumn(
-        "slot", F.explode(F.array(slot("cancelled_at") - 1, slot("cancelled_at")))
+    cancels = (
+        once_per_message(cancels, "cancelled_at", horizon)
+        .withColumnRenamed("message_id", "cancel_message_id")
+        .withColumn("slot", F.explode(F.array(slot("cancelled_at") - 1, slot("cancelled_at"))))
     )
     deadline = F.col("created_at") + F.expr(f"INTERVAL {within_seconds:d} SECONDS")
     return (
-        creates.withColumnRenamed("message_id", "create_message_id")
-        .join(cancels.withColumnRenamed("message_id", "cancel_message_id"), ["order_id", "slot"])
+        creates.join(cancels, ["order_id", "slot"])
         .where((F.col("cancelled_at") >= F.col("created_at")) & (F.col("cancelled_at") <= deadline))
         .select(
             "create_message_id",
             "cancel_message_id",
             "order_id",
             "created_at",
-            "cancelled_at",
+            # Only one column may go on carrying a watermark.
+            F.timestamp_micros(F.unix_micros("cancelled_at")).alias("cancelled_at"),
             "product",
             "lost_revenue",
         )
+        .dropDuplicates(["create_message_id", "cancel_message_id", "created_at"])
     )
 
 

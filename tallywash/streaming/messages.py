@@ -29,19 +29,22 @@ def with_horizon(feed: DataFrame, time: str, horizon: str | None) -> DataFrame:
     return feed.withWatermark(time, horizon) if horizon else feed
 
 
-def once_per_message(feed: DataFrame, time: str, horizon: str | None = None) -> DataFrame:
-    """The first delivery of each message. The horizon applies to the `time` column.
+def thin_out(feed: DataFrame) -> DataFrame:
+    """Drop the copies of a message that follow each other closely within an input task.
 
-    Streaming deduplication has no map-side step, so a storm of one message would all land in one
-    task. Each input task therefore first drops the copies that follow each other closely.
+    Streaming state has no map-side step, so a storm of one message would all land in one task.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         previous = np.empty(0, np.int64)
         for batch in batches:
             ids, firsts = np.unique(batch["message_id"].to_numpy(), return_index=True)
             yield batch.take(firsts[~np.isin(ids, previous, assume_unique=True)])
             previous = ids
 
-    thinned = feed.mapInArrow(thin_out, feed.schema)
-    return with_horizon(thinned, time, horizon).dropDuplicates(["message_id", time])
+    return feed.mapInArrow(first_copies, feed.schema)
+
+
+def once_per_message(feed: DataFrame, time: str, horizon: str | None = None) -> DataFrame:
+    """The first delivery of each message. The horizon applies to the `time` column."""
+    return with_horizon(thin_out(feed), time, horizon).dropDuplicates(["message_id", time])
