@@ -7,7 +7,6 @@ from tallywash.functions.dates import iso_date, lenient_date
 from tallywash.functions.numbers import or_zero
 from tallywash.functions.text import fold
 from tallywash.operators.duplicates import conflicting_keys
-from tallywash.operators.joins import join_on, measure
 from tallywash.operators.voting import commonest
 from tallywash.plans.sales.orders import load_sales, order_revenue, with_labels
 from tallywash.sources.scratch import checkpoint
@@ -64,12 +63,9 @@ def repaired_months(orders: DataFrame) -> DataFrame:
 
 
 def orphan_messages(orders: DataFrame, feed: DataFrame) -> DataFrame:
-    """Ids that the feed amends or cancels, although it never creates them and none is stored.
-
-    Only ids that the feed leaves open are looked up, so the order table is seldom shuffled.
-    """
+    """Ids that the feed amends or cancels, although it never creates them and none is stored."""
     kind = F.col("kind")
-    uncreated = measure(
+    uncreated = (
         feed.select("order_id", "message_id", "kind", "received_at")
         .dropna(subset=["order_id"])
         .distinct()
@@ -83,8 +79,7 @@ def orphan_messages(orders: DataFrame, feed: DataFrame) -> DataFrame:
         .where(~F.col("is_created") & (F.col("amendments") + F.col("cancellations") > 0))
         .drop("is_created")
     )
-    stored = join_on(orders, uncreated.select("order_id").lookup, ["order_id"], "left_semi")
-    return uncreated.rows.join(stored.select("order_id").distinct(), "order_id", "left_anti")
+    return uncreated.join(orders.select("order_id").distinct(), "order_id", "left_anti")
 
 
 def sales_conflicting_orders(spark: SparkSession, data_dir: str) -> DataFrame:

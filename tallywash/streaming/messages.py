@@ -3,7 +3,8 @@
 Whether a message is late is read from its own two timestamps, never from a watermark, so results
 do not depend on the order in which files are read. For the same reason state is kept for good by
 default. A job's `horizon`, such as '7 days', adds a watermark that bounds it; messages that reach
-the job later than that are then ignored.
+the job later than that are then ignored. Set one only if the feed is read roughly in order and no
+sender's clock runs ahead by as much, since a single such message would move the watermark.
 """
 
 from collections.abc import Iterator
