@@ -41,7 +41,9 @@ def widgets(orders: DataFrame, year: int) -> dict[str, DataFrame]:
     # On the raw text, the condition reaches the Parquet scan.
     sales = dated(as_sales(orders.where(F.col("order_date").startswith(f"{year:04d}-"))))
     cells, products = totals_at_grains(
-        sales, ["year", "month", "category", "region", "channel"], ["year", "product", "category"]
+        sales.drop("orders", "max_revenue"),
+        ["year", "month", "category", "region", "channel"],
+        ["year", "product", "category"],
     )
     months = {f"{month:02d}": _revenue_where(F.col("month") == month) for month in range(1, 13)}
     table = product_share(products).withColumnRenamed("units_sold", "units")

@@ -12,7 +12,8 @@ from tallywash.operators.profile import column_profile, partition_profile
 from tallywash.operators.sampling import stratified_sample
 from tallywash.plans.dashboard.widgets import filter_cube
 from tallywash.plans.sales import analyses, audits, cleaning, distributions, products, trends
-from tallywash.plans.sales.orders import as_sales, totals_at_grains
+from tallywash.plans.sales.orders import as_sales, revenue_by
+from tallywash.sources.scratch import checkpoint
 from tallywash.sources.tables import ORDER_FEED, SALES_ORDERS
 
 
@@ -47,7 +48,7 @@ def analyse_products(
     """Rank, class and segment all products; report order values and returns per category."""
     orders = SALES_ORDERS.read(spark, source)
     sales = as_sales(orders)
-    (per_product,) = totals_at_grains(sales, ["category", "product"])
+    per_product = checkpoint(revenue_by(sales, "category", "product"))
     tables = {
         "ranks": products.rank_in_category(per_product),
         "abc_classes": products.abc_classes(per_product),
@@ -63,7 +64,7 @@ def analyse_products(
 def analyse_trends(spark: SparkSession, source: str, output: str) -> Report:
     """Follow categories and products through days, quarters and years."""
     sales = as_sales(SALES_ORDERS.read(spark, source))
-    (monthly,) = totals_at_grains(sales, ["year", "month", "category", "product"])
+    monthly = checkpoint(revenue_by(sales, "year", "month", "category", "product"))
     tables = {
         "year_over_year": trends.year_over_year(monthly),
         "rank_movers": trends.rank_movers(monthly),

@@ -53,7 +53,8 @@ def top_category(sales: DataFrame) -> DataFrame:
 
 def cards(sales: DataFrame) -> DataFrame:
     """Per year: the key figures and the top category, from one scan."""
-    cells = checkpoint(totals(sales, "year", "category", "region"))
+    needed = sales.drop("orders", "units", "max_revenue")
+    cells = checkpoint(totals(needed, "year", "category", "region"))
     return join_on(key_figures(cells), top_category(cells), ["year"])
 
 

@@ -70,8 +70,12 @@ def with_labels(sales: DataFrame, *labels: str) -> DataFrame:
 
 
 def totals(sales: DataFrame, *dimensions: ColumnOrName) -> DataFrame:
-    """Sales added up by the dimensions. Spark drops the measures that are not used afterwards."""
-    combined = (combine(name).alias(name) for name, combine in MEASURES.items())
+    """Sales added up by the dimensions.
+
+    Spark drops the measures that are not used afterwards. It cannot see past a checkpoint, so drop
+    them from `sales` yourself before storing totals.
+    """
+    combined = (aggregate.alias(name) for name, aggregate in _aggregates(sales).items())
     return sales.groupBy(*dimensions).agg(*combined)
 
 
@@ -82,7 +86,7 @@ def revenue_by(sales: DataFrame, *dimensions: ColumnOrName) -> DataFrame:
 
 def totals_at_grains(sales: DataFrame, *grains: Sequence[str]) -> list[DataFrame]:
     """`totals` for each list of dimensions, from one scan and stored for repeated use."""
-    return at_grains(sales, grains, {name: combine(name) for name, combine in MEASURES.items()})
+    return at_grains(sales, grains, _aggregates(sales))
 
 
 def average_order_value() -> Column:
@@ -93,3 +97,7 @@ def average_order_value() -> Column:
 def by_revenue(*names: str) -> list[Column]:
     """A total order for rankings: highest revenue first, ties by the names, nulls last."""
     return [F.desc_nulls_last("revenue"), *(F.asc_nulls_last(name) for name in names)]
+
+
+def _aggregates(sales: DataFrame) -> dict[str, Column]:
+    return {name: combine(name) for name, combine in MEASURES.items() if name in sales.columns}
