@@ -44,6 +44,11 @@ def lenient_date(text: ColumnOrName) -> Column:
     return F.coalesce(iso_date(text), F.when(F.year(date) >= 1, date))
 
 
+def utc_date(time: ColumnOrName) -> Column:
+    """The day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / (24 * 60 * 60)).cast("int"))
+
+
 def month_number(year: ColumnOrName, month: ColumnOrName) -> Column:
     """Months since January of year 0, so that consecutive months differ by one across years."""
     return as_column(year) * 12 + as_column(month) - 1

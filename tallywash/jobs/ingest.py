@@ -47,13 +47,16 @@ def loaded_lines(store: Store) -> DataFrame:
 
 
 def _new_lines(store: Store, table: Table, source: str, text_files: bool) -> DataFrame:
-    lines = spread(read_lines(store.spark, table, source, text_files))
+    lines = read_lines(store.spark, table, source, text_files)
     if "records" not in store:
-        return lines
+        return spread(lines)
     if text_files:
         known = loaded_lines(store).select("file_name").distinct()
-        return attach(lines, known, ["file_name"], "left_anti")
-    return lines.join(loaded_lines(store), ["line_id", "file_name"], "left_anti")
+        return attach(spread(lines), known, ["file_name"], "left_anti")
+    # Comparing the keys alone keeps the text of all earlier deliveries out of the shuffle.
+    keys = ["line_id", "file_name"]
+    unseen = lines.select(*keys).join(loaded_lines(store), keys, "left_anti")
+    return attach(spread(lines), unseen, keys, "left_semi")
 
 
 def _load(store: Store, lines: DataFrame) -> Report:

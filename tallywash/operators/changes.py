@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from tallywash.operators.joins import Measured, measure
 
+# A stored change's time as a number. The timestamps that Spark writes by default have no Parquet
+# statistics, so a condition on them could not skip old files.
+MICROS = "micros"
+
 
 @dataclass(frozen=True)
 class ChangeLog:
@@ -30,29 +34,39 @@ class ChangeLog:
         """Whether a change removes its key."""
         return F.col("kind").eqNullSafe(self.removal)
 
+    @property
+    def micros(self) -> Column:
+        """A change's time in microseconds since 1970."""
+        return F.unix_micros(self.time)
+
+    @property
+    def version(self) -> Column:
+        """What is greater for the newer of two changes."""
+        return F.struct(self.micros.alias(MICROS), self.sequence)
+
     def versions(self, changes: DataFrame) -> DataFrame:
         """All that must be remembered of applied changes to tell which later ones are newer."""
-        return changes.select(self.key, self.time, self.sequence)
+        return changes.select(self.key, self.micros.alias(MICROS), self.sequence)
 
     def latest(self, changes: DataFrame) -> DataFrame:
         """Each key's winning change. As an aggregate, it thins out a hot key before the shuffle."""
-        winner = F.max_by(F.struct(*changes.columns), self._version)
+        winner = F.max_by(F.struct(*changes.columns), self.version)
         usable = changes.where(self.usable)
         return usable.groupBy(self.key).agg(winner.alias("winner")).select("winner.*")
 
     def winners(self, changes: DataFrame, applied: DataFrame | None) -> Measured:
-        """Each key's winning change, unless `applied` holds that version or a newer one."""
-        latest = measure(self.latest(changes))
-        if applied is None:
+        """Each key's winning change, unless `applied` holds that version or a newer one.
+
+        `applied` is read only as far back as the changes reach.
+        """
+        latest = measure(self.latest(changes), oldest=F.min(self.micros))
+        if applied is None or latest.count == 0:
             return latest
         known = (
-            applied.join(latest.select(self.key).lookup, self.key, "left_semi")
+            applied.where(F.col(MICROS) >= latest.facts["oldest"])
+            .join(latest.select(self.key).lookup, self.key, "left_semi")
             .groupBy(F.col(self.key).alias("_key"))
-            .agg(F.max(self._version).alias("_version"))
+            .agg(F.max(F.struct(MICROS, self.sequence)).alias("_version"))
         )
-        outdated = (F.col(self.key) == F.col("_key")) & (self._version <= F.col("_version"))
+        outdated = (F.col(self.key) == F.col("_key")) & (self.version <= F.col("_version"))
         return measure(latest.rows.join(known, outdated, "left_anti"))
-
-    @property
-    def _version(self) -> Column:
-        return F.struct(self.time, self.sequence)

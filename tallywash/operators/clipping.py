@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywash.operators.joins import join_on, measure
+from tallywash.operators.joins import Measured, join_on, measure
 from tallywash.sources.scratch import written_table
 
 # Keeps a value that lies exactly on the limit from being pushed over it by floating-point error.
@@ -29,13 +29,13 @@ def clipped_means(rows: DataFrame, key: str, value: str, deviations: float = 3.0
         .agg(F.count("*").alias("_times"))
     )
     start = {"size": F.lit(0), "kept": F.lit(0), "rounds": F.lit(0), "mean": F.lit(0.0)}
-    state = measure(_step(counts.withColumns(start), key, deviations))
+    state = _step(counts.withColumns(start), key, deviations)
     steps = [state.rows]
-    while not state.rows.where(~F.col("settled")).isEmpty():
+    while state.facts["open_keys"]:
         remaining = join_on(counts, state.lookup.where(~F.col("settled")), [key], "inner").where(
             F.col("_value").between(F.col("low"), F.col("high"))
         )
-        state = measure(_step(remaining, key, deviations))
+        state = _step(remaining, key, deviations)
         steps.append(state.rows)
 
     settled = reduce(DataFrame.unionByName, steps).where("settled")
@@ -43,7 +43,7 @@ def clipped_means(rows: DataFrame, key: str, value: str, deviations: float = 3.0
     return settled.select(key, "kept", removed, "rounds", F.col("mean").alias("clipped_mean"))
 
 
-def _step(remaining: DataFrame, key: str, deviations: float) -> DataFrame:
+def _step(remaining: DataFrame, key: str, deviations: float) -> Measured:
     """The next state of each key, from its remaining value counts joined with its last state.
 
     Squares are taken about the last mean. If that lies far off, as after a huge outlier, the
@@ -70,7 +70,7 @@ def _step(remaining: DataFrame, key: str, deviations: float) -> DataFrame:
     )
     low = F.greatest(least, F.col("new_mean") - reach)
     high = F.least(greatest, F.col("new_mean") + reach)
-    return moments.select(
+    state = moments.select(
         key,
         F.greatest("size", kept).alias("size"),
         kept,
@@ -80,3 +80,4 @@ def _step(remaining: DataFrame, key: str, deviations: float) -> DataFrame:
         high.alias("high"),
         ((least == greatest) | (precise & (low == least) & (high == greatest))).alias("settled"),
     )
+    return measure(state, open_keys=F.count_if(~F.col("settled")))

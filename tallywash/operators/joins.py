@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +21,12 @@ _BYTES_PER_FIELD = 16
 
 @dataclass(frozen=True)
 class Measured:
-    """Checkpointed rows, their number and the bytes that each column takes."""
+    """Checkpointed rows, their number, the bytes that each column takes and any further facts."""
 
     rows: DataFrame
     count: int
     column_bytes: Mapping[str, int]
+    facts: Mapping[str, Any]
 
     def select(self, *columns: str) -> Self:
         """Some of the columns, which may be small enough to broadcast where all are not."""
@@ -47,14 +48,20 @@ class Measured:
         return self.rows.hint("broadcast" if self.is_small else "merge")
 
 
-def measure(rows: DataFrame) -> Measured:
-    """Checkpoint `rows` and measure them in the same pass.
+def measure(rows: DataFrame, **facts: Column) -> Measured:
+    """Checkpoint `rows`, and in the same pass measure them and take the named aggregates.
 
     Spark cannot tell beforehand how small an aggregate will be. By the time adaptive execution
     finds out, it has already begun to shuffle the other side of the join.
     """
-    saved, sizes = checkpoint_observed(rows, F.count("*").alias("_rows"), *map(_size, rows.schema))
-    return Measured(saved, sizes.pop("_rows"), sizes)
+    saved, found = checkpoint_observed(
+        rows,
+        F.count("*").alias("_rows"),
+        *(_size(field).alias(f"_bytes_{field.name}") for field in rows.schema),
+        *(aggregate.alias(name) for name, aggregate in facts.items()),
+    )
+    sizes = {name: found[f"_bytes_{name}"] for name in rows.columns}
+    return Measured(saved, found["_rows"], sizes, {name: found[name] for name in facts})
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -93,10 +100,10 @@ def attach_weighted(
 
 
 def _size(field: StructField) -> Column:
-    """An aggregate, under the column's name, of the bytes it takes."""
+    """An aggregate of the bytes that a column takes."""
     if isinstance(field.dataType, ArrayType | MapType | StructType):
         raise TypeError(f"cannot measure the nested column {field.name}")
     size = F.count("*") * _BYTES_PER_FIELD
     if isinstance(field.dataType, StringType | BinaryType):
         size += or_zero(F.sum(F.octet_length(field.name)))
-    return size.alias(field.name)
+    return size

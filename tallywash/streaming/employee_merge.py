@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallywash.plans.logs import EMPLOYEE_LOG
 from tallywash.sources.scratch import fresh_folder
 from tallywash.sources.store import Store
 from tallywash.sources.tables import EMPLOYEE_CHANGES, EMPLOYEE_FIELDS, EMPLOYEES
-from tallywash.streaming.merging import EMPLOYEE_LOG, REWRITE_SHARE, MergedTable, Merger
+from tallywash.streaming.merging import REWRITE_SHARE, MergedTable, Merger
 from tallywash.streaming.runner import CATCH_UP, Pace, commit_batches, wait_for
 
 

@@ -1,27 +1,33 @@
 """Keep a history of each employee's salary and department, with the period for which each held.
 
 A late change can split a period or make two into one, and a change that altered nothing may matter
-once an earlier one arrives. All changes are therefore kept, and the periods of the employees in a
-batch are worked out again. Periods are stored by the month in which they ended, so a batch rewrites
-the open ones and those it corrects, and settled months stay as they are.
+once an earlier one arrives. All changes are therefore kept, and each employee in a batch has their
+periods worked out again from their earliest new change on. Periods are stored by the month in which
+they ended. A batch reads only as far back as its changes reach, and rewrites the open periods and
+the months it corrects.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallywash.functions.columns import ColumnOrName
+from tallywash.functions.dates import utc_date
 from tallywash.functions.numbers import finite
-from tallywash.operators.joins import measure
+from tallywash.operators.changes import MICROS
+from tallywash.operators.joins import Measured, join_on, measure
 from tallywash.operators.partitions import gathered
 from tallywash.operators.periods import periods
+from tallywash.plans.logs import EMPLOYEE_LOG
 from tallywash.sources.scratch import checkpoint, fresh_folder
 from tallywash.sources.store import Append, Replace, Store, Write
 from tallywash.sources.tables import EMPLOYEE_CHANGES
-from tallywash.streaming.merging import EMPLOYEE_LOG, patch
+from tallywash.streaming.merging import patch
 from tallywash.streaming.runner import CATCH_UP, Pace, commit_batches, wait_for
 
+_TRACKED = ["emp_id", "changed_at", "change_id", "kind", "salary", "department"]
 _FOLDERS = ["ended_in"]
 
 
@@ -31,9 +37,7 @@ def start(
     """Update the table `history` after each batch of changes."""
     store = Store(spark, output)
     changes = EMPLOYEE_CHANGES.stream(spark, source, pace.files_per_batch)
-    tracked = changes.where(EMPLOYEE_LOG.usable).select(
-        "emp_id", "changed_at", "change_id", "kind", "salary", "department"
-    )
+    tracked = changes.where(EMPLOYEE_LOG.usable).select(*_TRACKED)
     return [commit_batches(tracked, store, partial(_update, store), pace)]
 
 
@@ -58,14 +62,18 @@ def history_of(changes: DataFrame) -> DataFrame:
 
 
 def _update(store: Store, batch: DataFrame) -> dict[str, Write]:
+    logged = Append(batch.withColumn(MICROS, EMPLOYEE_LOG.micros))
     if "history" not in store:
         history = gathered(_stored_form(batch), _FOLDERS)
-        return {"changes": Append(batch), "history": Replace(history, _FOLDERS)}
-
-    employees = measure(batch.select("emp_id").distinct()).lookup
-    earlier = store.read("changes").join(employees, "emp_id", "left_semi")
-    old = store.read("history").join(employees, "emp_id", "left_semi")
-    new = _stored_form(earlier.unionByName(batch))
+        return {"changes": logged, "history": Replace(history, _FOLDERS)}
+
+    earliest = batch.groupBy("emp_id").agg(F.min("changed_at").alias("since"))
+    touched = measure(earliest, oldest=F.min(F.unix_micros("since")))
+    if touched.count == 0:
+        return {}
+    reopened = checkpoint(_periods_since(store, touched))
+    old = reopened.drop("since")
+    new = _stored_form(_changes_since(store, touched, reopened).unionByName(batch))
     differing = checkpoint(
         old.withColumn("sign", F.lit(-1))
         .unionByName(new.withColumn("sign", F.lit(1)))
@@ -73,14 +81,37 @@ def _update(store: Store, batch: DataFrame) -> dict[str, Write]:
         .agg(F.sum("sign").alias("sign"))
         .where("sign != 0")
     )
-    stale = measure(differing.where("sign < 0").select("emp_id", "valid_from"))
+    stale = measure(differing.where("sign < 0").select("emp_id", "valid_from", *_FOLDERS))
     fresh = differing.where("sign > 0").drop("sign")
-    return {"changes": Append(batch), "history": patch(store, "history", _FOLDERS, stale, fresh)}
+    return {"changes": logged, "history": patch(store, "history", _FOLDERS, stale, fresh)}
+
+
+def _periods_since(store: Store, touched: Measured) -> DataFrame:
+    """The periods of the touched employees that had not ended before their `since`."""
+    first_month = _month(F.timestamp_micros(F.lit(touched.facts["oldest"])))
+    recent = store.read("history").where(F.isnull("ended_in") | (F.col("ended_in") >= first_month))
+    paired = join_on(recent, touched.lookup, ["emp_id"], "inner")
+    return paired.where("valid_to IS NULL OR valid_to >= since")
+
+
+def _changes_since(store: Store, touched: Measured, reopened: DataFrame) -> DataFrame:
+    """Their stored changes from `since` on. The period that held until then stands for the rest."""
+    recent = store.read("changes").where(F.col(MICROS) >= touched.facts["oldest"])
+    later = join_on(recent, touched.lookup, ["emp_id"], "inner").where("changed_at >= since")
+    opening = reopened.where("valid_from < since").withColumns(
+        {"changed_at": F.col("valid_from"), "change_id": F.lit(0), "kind": F.lit("upsert")}
+    )
+    return later.select(*_TRACKED).union(opening.select(*_TRACKED))
 
 
 def _stored_form(changes: DataFrame) -> DataFrame:
-    ended_in = F.year("valid_to") * 100 + F.month("valid_to")
-    return history_of(changes).withColumn("ended_in", ended_in)
+    return history_of(changes).withColumn("ended_in", _month("valid_to"))
+
+
+def _month(time: ColumnOrName) -> Column:
+    """The UTC month as a number like 202503."""
+    day = utc_date(time)
+    return F.year(day) * 100 + F.month(day)
 
 
 def employee_history(spark: SparkSession, data_dir: str) -> DataFrame:

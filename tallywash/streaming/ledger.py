@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywash.functions.numbers import or_zero
+from tallywash.plans.logs import ORDER_LOG
 from tallywash.plans.sales.orders import order_revenue
 from tallywash.sources.scratch import checkpoint
 from tallywash.sources.store import Append, Store, Write
-from tallywash.streaming.merging import ORDER_LOG
 
 
 def entries(orders: DataFrame, dimensions: Mapping[str, Column]) -> DataFrame:

@@ -12,19 +12,21 @@ from tallywash.operators.partitions import gathered
 from tallywash.sources.store import Append, Replace, Store, Write
 from tallywash.sources.tables import PENDING, has_pending_changes
 
-EMPLOYEE_LOG = ChangeLog(key="emp_id", time="changed_at", sequence="change_id", removal="delete")
-ORDER_LOG = ChangeLog(key="order_id", time="event_time", sequence="message_id", removal="cancel")
-
 REWRITE_SHARE = 0.05
 
 
 def patch(
     store: Store, table: str, partition_by: Sequence[str], remove: Measured, add: DataFrame
 ) -> Replace:
-    """Rewrite only the partitions that lose a row matching `remove` or gain one from `add`."""
+    """Rewrite only the partitions that lose a row matching `remove` or gain one from `add`.
+
+    If `remove` has the partition columns, the table need not be searched for its rows.
+    """
     keys, partitions = remove.rows.columns, None
     if partition_by:
-        leaving = join_on(store.read(table), remove.lookup, keys, "left_semi")
+        leaving = remove.rows
+        if not set(partition_by) <= set(keys):
+            leaving = join_on(store.read(table), remove.lookup, keys, "left_semi")
         affected = leaving.select(*partition_by).union(add.select(*partition_by)).distinct()
         partitions = [tuple(row) for row in affected.collect()]
 

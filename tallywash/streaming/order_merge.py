@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallywash.plans.logs import ORDER_LOG
 from tallywash.plans.sales.orders import MONTH_FOLDERS, typed_orders
 from tallywash.sources.scratch import fresh_folder
 from tallywash.sources.store import Store
 from tallywash.sources.tables import ORDER_FEED, ORDER_FIELDS, SALES_ORDERS
-from tallywash.streaming.merging import ORDER_LOG, REWRITE_SHARE, MergedTable, Merger
+from tallywash.streaming.merging import REWRITE_SHARE, MergedTable, Merger
 from tallywash.streaming.runner import CATCH_UP, Pace, commit_batches, wait_for
 
 

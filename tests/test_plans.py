@@ -1,14 +1,19 @@
 """The properties of physical plans that decide whether a query survives large inputs."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
+from tallywash.operators import changes
 from tallywash.operators.joins import BROADCAST_SETTING, attach, attach_weighted, measure
 from tallywash.operators.ordering import RANGE, in_ranges
 from tallywash.plans.dashboard import widgets
 from tallywash.plans.employees import cleaning, salaries, steps
+from tallywash.plans.logs import ORDER_LOG
 from tallywash.plans.sales import analyses
-from tests.building import values
+from tallywash.sources.tables import ORDER_FEED
+from tests.building import at, frame, message, values
 
 
 def executed_plan(rows):
@@ -87,6 +92,17 @@ def test_the_cube_multiplies_products_only_after_their_last_shuffle(spark, small
     assert above_levels.count("Exchange") == 1
 
 
+def test_only_versions_as_new_as_a_batch_are_read(spark, output):
+    log = frame(spark, ORDER_FEED, [message(1, 0), message(2, 10, order_id=2)])
+    ORDER_LOG.versions(log).write.parquet(output)
+    batch = frame(spark, ORDER_FEED, [message(3, 5), message(4, 6, order_id=2)])
+    with mock.patch.object(changes, "measure", wraps=measure) as measuring:
+        winners = ORDER_LOG.winners(batch, spark.read.parquet(output))
+    assert values(winners.rows, "message_id") == [3]
+    pushed = f"GreaterThanOrEqual(micros,{at(5).timestamp() * 1e6:.0f})"
+    assert pushed in executed_plan(*measuring.call_args.args)
+
+
 def test_ranges_split_a_hot_key(as_if_large, hot):
     sizes = values(in_ranges(hot, ["key"], ["id"]).groupBy(RANGE).count(), "count")
     assert max(sizes) < 1.5 * sum(sizes) / 8

@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -220,6 +221,36 @@ def test_late_changes_split_and_rejoin_periods(spark, tmp_path, output):
     assert periods_after(change(4, 10), change(3, 10, salary=5.0)) == one_period
 
 
+def test_a_batch_reads_the_history_only_as_far_back_as_it_reaches(spark, tmp_path, output):
+    log = EMPLOYEE_CHANGES.path(str(tmp_path))
+    raises = [change(month, month * 31 * DAY, salary=float(month)) for month in range(5)]
+    wait_for(history.start(spark, deliver(log, EMPLOYEE_CHANGES, raises), output))
+    (settled,) = Store(spark, output).folders("history", [(202502,)])
+    (old_file,) = Path(settled).glob("*.parquet")
+    content = old_file.read_bytes()
+
+    # The damage is made up for the test: reading this file would fail the batch.
+    old_file.write_bytes(bytes(len(content)))
+    deliver(log, EMPLOYEE_CHANGES, [change(5, 100 * DAY, "delete"), change(6, 110 * DAY)])
+    deliver(log, EMPLOYEE_CHANGES, [change(7, 0, emp_id=None)])
+    wait_for(history.start(spark, log, output, FILE_BY_FILE))
+    old_file.write_bytes(content)
+    assert_matches_sql(history.read_history(spark, output), sql.EMPLOYEE_HISTORY, str(tmp_path))
+
+
+def test_a_log_in_rough_order_of_time_gives_the_same_history(
+    spark, as_if_large, configure, odd_dir, tmp_path, output
+):
+    draw, rows = random.Random(2), pq.read_table(EMPLOYEE_CHANGES.path(odd_dir)).to_pylist()
+    rows.sort(key=lambda row: row["changed_at"] + timedelta(days=draw.choice([0, 0, 0, 9, 30])))
+    zones = ["UTC", "America/Lima", "Asia/Tokyo", "America/Lima"]
+    for start, zone in zip(range(0, len(rows), 100), zones, strict=True):
+        configure({"spark.sql.session.timeZone": zone})
+        log = deliver(tmp_path / "log", EMPLOYEE_CHANGES, rows[start : start + 100])
+        wait_for(history.start(spark, log, output))
+    assert_matches_sql(history.read_history(spark, output), sql.EMPLOYEE_HISTORY, odd_dir)
+
+
 def test_fill_values_outlast_a_change_of_the_stored_table(spark, tmp_path, output):
     staff = deliver(tmp_path / "staff", EMPLOYEES, [employee(salary=10.0)])
     log = deliver(tmp_path / "log", EMPLOYEE_CHANGES, [change(1, 0, salary=None)])
