@@ -79,11 +79,12 @@ COMMANDS: dict[str, Callable] = {
     "resolve-identities": employee_reports.resolve_identities,
     "predict-salaries": learned_fills.run_salaries,
     "report-workforce": employee_reports.report_workforce,
+    "report-turnover": employee_reports.report_turnover,
     "export-employees": employee_export.run,
     "gate-orders": file_gate.run,
     "ingest-orders": ingest.run_orders,
     "audit-orders": order_reports.audit,
-    "find-orphans": order_reports.find_orphans,
+    "audit-feed": order_reports.audit_feed,
     "clean-orders": order_cleaning.run,
     "store-orders": order_table.run,
     "reload-month": order_table.reload_month,

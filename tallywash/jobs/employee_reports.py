@@ -16,7 +16,7 @@ from tallywash.plans.employees.cleaning import (
     distinct_records,
 )
 from tallywash.sources.scratch import checkpoint
-from tallywash.sources.tables import EMPLOYEES
+from tallywash.sources.tables import EMPLOYEE_CHANGES, EMPLOYEES
 
 
 def audit(
@@ -31,6 +31,7 @@ def audit(
         "changes": change_audit(records, policy),
         "departments": correct_spellings(employees.withColumns(folded("department")), "department"),
         "salary_outliers": salaries.salary_outliers(pay),
+        "salary_slips": salaries.salary_slips(pay),
         "clipped_means": clipped_means(pay, "department", "salary"),
     }
     return publish_tables(spark, output, tables)
@@ -61,3 +62,9 @@ def report_workforce(
         "hiring": workforce.hiring_trend(employees),
     }
     return publish_tables(spark, output, tables)
+
+
+def report_turnover(spark: SparkSession, employees: str, changes: str, output: str) -> Report:
+    """Report each department's arrivals, departures and headcount through the change log."""
+    stored, log = EMPLOYEES.read(spark, employees), EMPLOYEE_CHANGES.read(spark, changes)
+    return publish_tables(spark, output, {"turnover": workforce.turnover(stored, log)})

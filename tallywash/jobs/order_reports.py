@@ -28,6 +28,7 @@ def audit(
         "partitions": partition_profile(orders),
         "cleaning_impact": cleaning.cleaning_impact(orders),
         "missing_prices": cleaning.fill_last_price(sales),
+        "price_slips": audits.price_slips(orders),
         "repaired_dates": audits.repaired_months(orders),
         "conflicting_ids": audits.conflicting_orders(orders),
         "category_mismatches": audits.category_mismatches(sales),
@@ -36,10 +37,14 @@ def audit(
     return publish_tables(spark, output, tables)
 
 
-def find_orphans(spark: SparkSession, orders: str, feed: str, output: str) -> Report:
-    """List the orders that a feed amends or cancels although they were never placed."""
-    orphans = audits.orphan_messages(SALES_ORDERS.read(spark, orders), ORDER_FEED.read(spark, feed))
-    return publish_tables(spark, output, {"orphans": orphans})
+def audit_feed(spark: SparkSession, orders: str, feed: str, output: str) -> Report:
+    """Show how late a feed's messages arrive, and which concern orders that were never placed."""
+    messages = ORDER_FEED.read(spark, feed)
+    tables = {
+        "delays": audits.message_delays(messages),
+        "orphans": audits.orphan_messages(SALES_ORDERS.read(spark, orders), messages),
+    }
+    return publish_tables(spark, output, tables)
 
 
 def analyse_products(
@@ -68,6 +73,7 @@ def analyse_trends(spark: SparkSession, source: str, output: str) -> Report:
     tables = {
         "year_over_year": trends.year_over_year(monthly),
         "rank_movers": trends.rank_movers(monthly),
+        "revenue_bridge": trends.revenue_bridge(sales),
         "rolling_revenue": trends.rolling_revenue(sales),
     }
     return publish_tables(spark, output, tables)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywash.actions import side_by_side
-from tallywash.plans.sales.orders import with_labels
+from tallywash.plans.sales.orders import purchases, with_labels
 from tallywash.sources.scratch import cached, checkpoint_observed
 from tallywash.sources.tables import SALES_ORDERS
 
@@ -19,11 +19,6 @@ SEGMENT_FEATURES = ("avg_price", "orders", "avg_quantity")
 _CONSTANT_BELOW = 1e-12
 
 
-def purchases(orders: DataFrame) -> DataFrame:
-    """The orders of a named product with a positive price and quantity."""
-    return with_labels(orders, "product").where((F.col("price") > 0) & (F.col("quantity") > 0))
-
-
 def price_elasticity(orders: DataFrame) -> DataFrame:
     """Per category: the slope of log quantity on log price within its products.
 

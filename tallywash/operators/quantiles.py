@@ -14,14 +14,22 @@ from tallywash.operators.ordering import running_totals
 
 
 def percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    weight: str | None = None,
 ) -> DataFrame:
-    """Per key: `count`, and for each named percent p the value at place ceil(p * count / 100)."""
+    """Per key: `count`, and for each named percent p the value at place ceil(p * count / 100).
+
+    Percent 0 gives the least value. `weight` is a column that says how many rows each stands for.
+    """
     reached = (
         F.min(F.when(F.col("through") * 100 >= F.col("total") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     )
-    return _positions(rows, keys, value).groupBy(*keys).agg(F.max("total").alias("count"), *reached)
+    positions = _positions(rows, keys, value, weight)
+    return positions.groupBy(*keys).agg(F.max("total").alias("count"), *reached)
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -31,11 +39,12 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return _positions(rows, keys, value).groupBy(*keys).agg((lower / 2 + upper / 2).alias("median"))
 
 
-def _positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _positions(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
     """Each key's distinct values, with the number of values up to (`through`) them and in all."""
-    counted = (
-        rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_times"))
-    )
+    times = F.count("*") if weight is None else F.sum(weight)
+    counted = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(times.alias("_times"))
     return running_totals(counted, keys, [value], {"_times": F.col("_times")}).select(
         *keys,
         value,

@@ -300,3 +300,40 @@ SELECT team AS department, year(joined)::INT AS join_year, count(*) AS hires,
        (sum(count(*)) OVER (PARTITION BY team ORDER BY join_year))::BIGINT AS hires_to_date
 FROM firsts GROUP BY team, join_year
 """
+
+WORKFORCE_TURNOVER = f"""
+WITH log AS (
+    SELECT emp_id, changed_at AT TIME ZONE 'UTC' AS changed_at, change_id, kind,
+           {fold("department")} AS department
+    FROM employee_changes WHERE emp_id IS NOT NULL
+    UNION ALL
+    SELECT emp_id, TIMESTAMP '-infinity', 0, 'upsert', min({fold("department")})
+    FROM employees WHERE emp_id IS NOT NULL GROUP BY emp_id),
+months AS (
+    SELECT DISTINCT date_trunc('month', changed_at)::DATE AS month_start, unnest([0, 1]) AS edge
+    FROM log WHERE isfinite(changed_at)),
+rosters AS (
+    SELECT month_start, edge, emp_id, department
+    FROM months JOIN log ON changed_at < month_start + to_months(edge)
+    QUALIFY kind <> 'delete' AND 1 = row_number() OVER (
+        PARTITION BY month_start, edge, emp_id ORDER BY changed_at DESC, change_id DESC)),
+compared AS (
+    SELECT *, count(*) OVER (PARTITION BY month_start, emp_id) = 2 AS stays,
+           count(*) OVER (PARTITION BY month_start, emp_id, department) = 1 AND stays AS moves
+    FROM rosters)
+SELECT department, month_start, count(*) FILTER (edge = 1 AND NOT stays) AS joined,
+       count(*) FILTER (edge = 1 AND moves) AS moved_in,
+       count(*) FILTER (edge = 0 AND moves) AS moved_out,
+       count(*) FILTER (edge = 0 AND NOT stays) AS departed, count(*) FILTER (edge = 1) AS headcount
+FROM compared GROUP BY ALL HAVING joined + moved_in + moved_out + departed > 0
+"""
+
+CLEAN_SALARY_SLIPS = f"""{STAGES},
+usual AS (
+    SELECT department, list(salary ORDER BY salary)[(count(*) + 1) // 2] AS usual_salary
+    FROM salaries WHERE salary > 0 GROUP BY department HAVING count(*) >= 5),
+slips(slip, factor) AS (VALUES ('monthly', 1 / 12), ('tenfold', 10), ('hundredfold', 100))
+SELECT emp_id, department, salary, usual_salary, slip, salary / factor AS repaired_salary
+FROM salaries JOIN usual USING (department)
+JOIN slips ON salary / factor BETWEEN usual_salary / 2 AND usual_salary * 2
+"""

@@ -9,6 +9,7 @@ from tallywash.operators.clipping import clipped_means
 from tallywash.operators.impute import column_medians, fill, fill_by_group
 from tallywash.operators.joins import attach
 from tallywash.operators.quantiles import percentiles
+from tallywash.operators.slips import unit_slips
 from tallywash.plans.employees.cleaning import (
     DEFAULT_POLICY,
     CleaningPolicy,
@@ -19,6 +20,9 @@ from tallywash.plans.employees.cleaning import (
 from tallywash.sources.scratch import checkpoint
 from tallywash.sources.tables import EMPLOYEES
 
+# Common slips in a yearly salary, each with what it multiplies the true value by.
+SALARY_SLIPS = {"monthly": 1 / 12, "tenfold": 10.0, "hundredfold": 100.0}
+
 
 def impute(records: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> DataFrame:
     """Fill salary, age and labels as the cleaning chain does, marking the filled numbers."""
@@ -58,6 +62,11 @@ def salary_outliers(salaries: DataFrame, fence: float = 1.5) -> DataFrame:
     )
 
 
+def salary_slips(salaries: DataFrame) -> DataFrame:
+    """Salaries that fit their department once a slip of unit or decimal point is undone."""
+    return unit_slips(checkpoint(salaries), "department", "salary", SALARY_SLIPS)
+
+
 def clean_impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct records with gaps filled by column means and default labels."""
     return impute(_records(spark, data_dir))
@@ -78,6 +87,11 @@ def clean_salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return salary_outliers(valid_salaries(_records(spark, data_dir)))
 
 
+def clean_salary_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salaries given per month or with a slipped decimal point, and what was probably meant."""
+    return salary_slips(valid_salaries(_records(spark, data_dir)))
+
+
 def clean_salary_clipped_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's mean salary once no value is more than three deviations from it."""
     return clipped_means(valid_salaries(_records(spark, data_dir)), "department", "salary")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywash.functions.dates import iso_date
+from tallywash.functions.dates import iso_date, utc_date
 from tallywash.functions.text import fold, folded
 from tallywash.operators.joins import join_on
 from tallywash.operators.quantiles import medians
@@ -14,8 +14,12 @@ from tallywash.plans.employees.cleaning import (
     distinct_records,
     valid_records,
 )
+from tallywash.plans.logs import EMPLOYEE_LOG
 from tallywash.sources.scratch import checkpoint
-from tallywash.sources.tables import EMPLOYEES
+from tallywash.sources.tables import EMPLOYEE_CHANGES, EMPLOYEES
+
+# The ways into and out of a department, and what each does to its headcount.
+MOVES = {"joined": 1, "moved_in": 1, "moved_out": -1, "departed": -1}
 
 
 def by_department(employees: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -83,6 +87,52 @@ def hiring_trend(employees: DataFrame) -> DataFrame:
     )
 
 
+def turnover(employees: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per department and UTC month with any moves: the ids that made each, and `headcount` after.
+
+    Month ends are compared, so someone who comes and goes within a month does not count.
+    """
+    post, before = F.col("post"), F.col("before")
+    # These windows hold one row per month, however many changes an id or a department has.
+    of_id, of_department = (
+        Window.partitionBy(key).orderBy("month_start") for key in ("emp_id", "department")
+    )
+    arrival = F.when(before.isNull(), "joined").otherwise("moved_in")
+    departure = F.when(post.isNull(), "departed").otherwise("moved_out")
+    both_sides = F.stack(F.lit(2), post, arrival, before, departure).alias("side", "move")
+    gain = sum(sign * F.col(move) for move, sign in MOVES.items())
+    return (
+        _posts_by_month(employees, changes)
+        .withColumn("before", F.lag(post).over(of_id))
+        .where(~post.eqNullSafe(before))
+        .select("month_start", both_sides)
+        .where(F.col("side").isNotNull())
+        .groupBy("side.department", "month_start")
+        .agg(*(F.count_if(F.col("move") == move).alias(move) for move in MOVES))
+        .withColumn("headcount", F.sum(gain).over(of_department))
+        .where(F.col("month_start").isNotNull())
+    )
+
+
+def _posts_by_month(employees: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each id's `post` at the end of each month with changes: its department, or null once gone.
+
+    Under a null month it has the one it started in, the least if its stored records disagree.
+    """
+    stored = (
+        employees.dropna(subset=["emp_id"])
+        .groupBy("emp_id")
+        .agg(F.struct(F.min(fold("department")).alias("department")).alias("post"))
+    )
+    post = F.when(~EMPLOYEE_LOG.removes, F.struct(fold("department").alias("department")))
+    changed = (
+        changes.where(EMPLOYEE_LOG.usable)
+        .groupBy("emp_id", F.trunc(utc_date("changed_at"), "month").alias("month_start"))
+        .agg(F.max_by(post, EMPLOYEE_LOG.version).alias("post"))
+    )
+    return stored.unionByName(changed, allowMissingColumns=True)
+
+
 def workforce_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount, pay and age of each department after cleaning."""
     return by_department(EMPLOYEES.load(spark, data_dir))
@@ -96,3 +146,8 @@ def workforce_pay_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def workforce_hiring_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each department grew, year by year."""
     return hiring_trend(EMPLOYEES.load(spark, data_dir))
+
+
+def workforce_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who joined, moved and left in each month of the change log, and the headcount after it."""
+    return turnover(EMPLOYEES.load(spark, data_dir), EMPLOYEE_CHANGES.load(spark, data_dir))

@@ -7,11 +7,16 @@ from tallywash.functions.dates import iso_date, lenient_date
 from tallywash.functions.numbers import or_zero
 from tallywash.functions.text import fold
 from tallywash.operators.duplicates import conflicting_keys
+from tallywash.operators.quantiles import percentiles
+from tallywash.operators.slips import unit_slips
 from tallywash.operators.voting import commonest
 from tallywash.plans.sales.orders import load_sales, order_revenue, with_labels
 from tallywash.sources.scratch import checkpoint
 from tallywash.sources.tables import ORDER_FEED, SALES_ORDERS
 
+# Common slips in a price, each with what it multiplies the true value by.
+PRICE_SLIPS = {"tenfold": 10.0, "hundredfold": 100.0}
+
 
 def conflicting_orders(orders: DataFrame) -> DataFrame:
     """Ids that were booked again with other values, and the range of revenue at stake."""
@@ -34,6 +39,20 @@ def category_mismatches(sales: DataFrame) -> DataFrame:
     return cells.join(usual, "product").where("category IS DISTINCT FROM usual_category")
 
 
+def price_slips(orders: DataFrame) -> DataFrame:
+    """Orders priced about 10 or 100 times above what is usual for their product.
+
+    `excess_revenue` is what each adds to the totals beyond its revenue at the repaired price.
+    """
+    priced = orders.select("order_id", fold("product").alias("product"), "price", "quantity")
+    excess = (F.col("price") - F.col("repaired_price")).cast("bigint") * F.col("quantity")
+    return (
+        unit_slips(priced, "product", "price", PRICE_SLIPS)
+        .withColumn("repaired_price", F.round("repaired_price").cast("int"))
+        .withColumn("excess_revenue", excess)
+    )
+
+
 def repaired_months(orders: DataFrame) -> DataFrame:
     """Per month: orders and revenue with a proper date, and those that a repaired date adds.
 
@@ -82,6 +101,18 @@ def orphan_messages(orders: DataFrame, feed: DataFrame) -> DataFrame:
     return uncreated.join(orders.select("order_id").distinct(), "order_id", "left_anti")
 
 
+def message_delays(feed: DataFrame) -> DataFrame:
+    """Per kind: its timed messages, and the seconds they took from their event to the log.
+
+    A negative delay is a sender's clock running ahead. A stream's horizon must exceed the span from
+    the least to the greatest delay, or messages are lost.
+    """
+    delay = (F.unix_seconds("received_at") - F.unix_seconds("event_time")).alias("delay")
+    messages = feed.select("message_id", "kind", delay).distinct()
+    wanted = {"min_delay": 0, "p50": 50, "p90": 90, "p99": 99, "max_delay": 100}
+    return percentiles(messages, ["kind"], "delay", wanted).withColumnRenamed("count", "messages")
+
+
 def sales_conflicting_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order ids that removing exact copies leaves with more than one row."""
     return conflicting_orders(SALES_ORDERS.load(spark, data_dir))
@@ -92,6 +123,11 @@ def sales_category_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_mismatches(load_sales(spark, data_dir))
 
 
+def sales_price_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices with a slipped decimal point, and the revenue that they overstate."""
+    return price_slips(SALES_ORDERS.load(spark, data_dir))
+
+
 def sales_repair_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each month would gain if order dates in other common layouts were accepted."""
     return repaired_months(SALES_ORDERS.load(spark, data_dir))
@@ -100,3 +136,8 @@ def sales_repair_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_feed_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes to orders that nobody has seen, which point to lost messages."""
     return orphan_messages(SALES_ORDERS.load(spark, data_dir), ORDER_FEED.load(spark, data_dir))
+
+
+def order_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late messages arrive, to choose how long the streams must keep their state."""
+    return message_delays(ORDER_FEED.load(spark, data_dir))

@@ -231,3 +231,43 @@ SELECT order_id, count(DISTINCT message_id) FILTER (kind = 'amend') AS amendment
 FROM order_feed ANTI JOIN sales_orders USING (order_id) WHERE order_id IS NOT NULL
 GROUP BY order_id HAVING bool_and(kind <> 'create') AND amendments + cancellations > 0
 """
+
+ORDER_FEED_DELAYS = """
+WITH sorted AS (
+    SELECT kind, count(*) AS n, list_sort(list(date_diff('second', event_time, received_at))) AS d
+    FROM (SELECT DISTINCT * FROM order_feed) WHERE event_time IS NOT NULL GROUP BY kind)
+SELECT kind, n AS messages, d[1] AS min_delay, d[(50 * n + 99) // 100] AS p50,
+       d[(90 * n + 99) // 100] AS p90, d[(99 * n + 99) // 100] AS p99, d[n] AS max_delay
+FROM sorted
+"""
+
+SALES_PRICE_SLIPS = f"""{SALES},
+usual AS (
+    SELECT product, list(price ORDER BY price)[(count(*) + 1) // 2] AS usual_price
+    FROM folded WHERE price > 0 GROUP BY product HAVING count(*) >= 5),
+slips(slip, factor) AS (VALUES ('tenfold', 10), ('hundredfold', 100))
+SELECT order_id, product, price, quantity, usual_price, slip,
+       round(price / factor)::INT AS repaired_price,
+       (price - repaired_price)::BIGINT * quantity AS excess_revenue
+FROM folded JOIN usual USING (product)
+JOIN slips ON price / factor BETWEEN usual_price / 2 AND usual_price::DOUBLE * 2
+"""
+
+SALES_REVENUE_BRIDGE = f"""{SALES},
+bought AS (
+    SELECT [category] AS label, product, 4 * year + quarter - 1 AS number,
+           sum(amount) AS revenue, sum(quantity) AS units
+    FROM folded WHERE price > 0 AND quantity > 0 AND product IS NOT NULL AND day IS NOT NULL
+    GROUP BY ALL),
+paired AS (
+    SELECT label, number, a.revenue AS was, b.revenue AS now,
+           round((b.units - a.units) * (a.revenue / a.units))::BIGINT AS volume
+    FROM (SELECT * REPLACE (number + 1 AS number) FROM bought) a
+    FULL JOIN bought b USING (label, product, number))
+SELECT label[1] AS category, number // 4 AS year, number % 4 + 1 AS quarter,
+       {total("was")} AS previous_revenue, {total("volume")} AS volume_effect,
+       {total("now - was - volume")} AS price_effect,
+       {total("if(was IS NULL, now, 0)")} AS new_revenue,
+       {total("if(now IS NULL, was, 0)")} AS lost_revenue, {total("now")} AS revenue
+FROM paired GROUP BY label, number HAVING count(was) > 0 AND count(now) > 0
+"""

@@ -6,13 +6,22 @@ month or quarter, however many orders its product or category has.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallywash.functions.columns import ColumnOrName
 from tallywash.functions.dates import month_number, quarter_number, quarter_of_month
+from tallywash.functions.numbers import or_zero
 from tallywash.functions.text import folded
 from tallywash.operators.ordering import with_rank
-from tallywash.plans.sales.orders import dated, load_sales, revenue_by, with_labels
+from tallywash.plans.sales.orders import (
+    dated,
+    load_sales,
+    purchases,
+    revenue_by,
+    totals,
+    with_labels,
+)
 from tallywash.sources.scratch import checkpoint
 
 
@@ -50,19 +59,64 @@ def rank_movers(sales: DataFrame, top: int = 5) -> DataFrame:
         "category",
         "product",
     )
-    quarter_before = (
-        Window.partitionBy("category", "product")
-        .orderBy(quarter_number("year", "quarter"))
-        .rangeBetween(-1, -1)
-    )
     return (
         with_rank(checkpoint(quarterly), ["year", "quarter", "category"], "revenue")
-        .withColumn("previous_rank", F.max("rank").over(quarter_before))
+        .withColumn("previous_rank", _quarter_before("rank", "category", "product"))
         .where(F.col("rank") <= top)
         .withColumn("places_gained", F.col("previous_rank") - F.col("rank"))
     )
 
 
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Why a category's purchases brought in more or less than in the calendar quarter before.
+
+    revenue = previous_revenue + volume_effect + price_effect + new_revenue - lost_revenue.
+
+    The effects are those of products bought in both quarters: their change in units at the old mean
+    price, in whole currency units, and the rest. Products bought in only one are new or lost.
+    """
+    products = totals(
+        dated(purchases(sales)).withColumns(folded("category")),
+        "category",
+        "product",
+        "year",
+        quarter_of_month("month").alias("quarter"),
+    )
+    old = _quarter_before(F.struct("revenue", "units"), "category", "product")
+    revenue, old_revenue, old_units = F.col("revenue"), F.col("old.revenue"), F.col("old.units")
+    volume = F.round((F.col("units") - old_units) * (old_revenue / old_units)).cast("bigint")
+    return (
+        products.withColumn("old", old)
+        .groupBy("category", "year", "quarter")
+        .agg(
+            F.sum(revenue).alias("revenue"),
+            or_zero(F.sum(volume)).alias("volume_effect"),
+            or_zero(F.sum(revenue - old_revenue - volume)).alias("price_effect"),
+            or_zero(F.sum(F.when(old_revenue.isNull(), revenue))).alias("new_revenue"),
+            or_zero(F.sum(old_revenue)).alias("carried_on"),
+        )
+        .withColumn("previous_revenue", _quarter_before("revenue", "category"))
+        .where(F.col("previous_revenue").isNotNull())
+        .select(
+            "category",
+            "year",
+            "quarter",
+            "previous_revenue",
+            "volume_effect",
+            "price_effect",
+            "new_revenue",
+            (F.col("previous_revenue") - F.col("carried_on")).alias("lost_revenue"),
+            revenue,
+        )
+    )
+
+
+def _quarter_before(figure: ColumnOrName, *keys: str) -> Column:
+    """The key's figure in the calendar quarter just before, null if it has no row there."""
+    quarters = Window.partitionBy(*keys).orderBy(quarter_number("year", "quarter"))
+    return F.max(figure).over(quarters.rangeBetween(-1, -1))
+
+
 def sales_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's months set against the year before."""
     return year_over_year(load_sales(spark, data_dir))
@@ -76,3 +130,8 @@ def sales_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top five products of each category and quarter, and how far they rose or fell."""
     return rank_movers(load_sales(spark, data_dir))
+
+
+def sales_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's quarterly growth, split into volume, price, and products new or gone."""
+    return revenue_bridge(load_sales(spark, data_dir))

@@ -1,16 +1,18 @@
 """What must hold between results, whatever the rows are."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallywash.operators.duplicates import count_copies
 from tallywash.plans.dashboard import widgets
 from tallywash.plans.employees import cleaning, identity, workforce
-from tallywash.plans.sales import analyses, audits, products
+from tallywash.plans.sales import analyses, audits, products, trends
 from tallywash.plans.sales.cleaning import clean_orders
-from tallywash.plans.sales.orders import load_sales
-from tallywash.sources.tables import EMPLOYEES, SALES_ORDERS
-from tests.building import values
+from tallywash.plans.sales.orders import as_sales, load_sales
+from tallywash.sources.tables import EMPLOYEE_CHANGES, EMPLOYEES, SALES_ORDERS
+from tests.building import change, employee, frame, order, values
 
 
 def valid_orders(orders):
@@ -73,3 +75,32 @@ def test_every_level_of_the_cube_adds_up_to_the_whole(spark, odd_dir):
     whole = analyses.summary(sales).first()
     levels = widgets.filter_cube(sales).groupBy("level").sum("orders", "revenue")
     assert values(levels) == [(n, whole.total_orders, whole.total_revenue) for n in range(16)]
+
+
+def test_the_bridge_leads_from_one_quarter_to_the_next(spark):
+    before = [order(price=10, quantity=5), order(product="Harp", price=7)]
+    after = [order(price=12, quantity=8), order(product="Lamp", price=3), order(quantity=-1)]
+    rows = [row | {"order_date": "2023-12-31"} for row in before] + after
+    (step,) = trends.revenue_bridge(as_sales(frame(spark, SALES_ORDERS, rows))).collect()
+    assert (step.year, step.quarter, step.previous_revenue, step.revenue) == (2024, 1, 57, 99)
+    assert (step.volume_effect, step.price_effect) == (3 * 10, 8 * 2)
+    assert (step.new_revenue, step.lost_revenue) == (3, 7)
+
+
+def test_headcounts_follow_the_moves_between_utc_month_ends(spark, configure):
+    configure({"spark.sql.session.timeZone": "America/Lima"})
+    february = 31 * 24 * 60
+    log = [
+        change(1, 0, emp_id=1, department="Legal"),
+        change(2, 0, emp_id=2, department=" FLEET"),
+        change(3, 0, emp_id=3),
+        change(4, february - 1, "delete", emp_id=3),
+        change(5, february, "delete", emp_id=2),
+        change(6, february, emp_id=4),
+    ]
+    staff = frame(spark, EMPLOYEES, [employee(1), employee(2), employee(2), employee(None)])
+    assert values(workforce.turnover(staff, frame(spark, EMPLOYEE_CHANGES, log))) == [
+        ("fleet", date(2025, 1, 1), 0, 0, 1, 0, 1),
+        ("fleet", date(2025, 2, 1), 1, 0, 0, 1, 1),
+        ("legal", date(2025, 1, 1), 0, 1, 0, 0, 1),
+    ]

@@ -23,6 +23,7 @@ from tallywash.operators.quantiles import medians, percentiles
 from tallywash.operators.rules import keep_valid, rejected
 from tallywash.operators.sampling import stratified_sample
 from tallywash.operators.similarity import pairs_within_one_edit
+from tallywash.operators.slips import unit_slips
 from tallywash.operators.spelling import correct_spellings
 from tests.building import values
 
@@ -240,6 +241,22 @@ def test_corrections_prefer_the_commoner_spelling_and_never_chain(spark):
     ]
 
 
+def test_slips_are_told_from_merely_unusual_values(spark):
+    groups = {
+        "full": [1100.0, 1200.0, 1200.0, 1300.0, 90.0, 115_000.0, 115_000.0, 4000.0, 10.0, 0.0],
+        "too few to judge": [1200.0, 1200.0, 1200.0, 120_000.0, -1.0, None],
+        None: [1200.0] * 9 + [120_000.0],
+    }
+    rows = [(key, pay) for key, group in groups.items() for pay in group]
+    table = spark.createDataFrame(rows, "key string, pay double")
+    assert values(unit_slips(table, "key", "pay", {"monthly": 1 / 12, "cents": 100})) == [
+        ("full", 90.0, 1200.0, "monthly", pytest.approx(1080)),
+        *[("full", 115_000.0, 1200.0, "cents", 1150.0)] * 2,
+    ]
+    with pytest.raises(ValueError, match="tolerance"):
+        unit_slips(table, "key", "pay", {"double": 2})
+
+
 def test_whole_number_fills_go_to_the_even_neighbour(spark):
     rows = spark.createDataFrame([(2, 3, None), (3, 4, None)], "a int, b bigint, c double")
     assert rows.agg(*column_means(rows, {"a": 0, "b": 0, "c": 2})).first() == (2, 4, None)

@@ -10,7 +10,7 @@ from tallywash.plans.dashboard import duckdb_sql as dashboard_sql
 from tallywash.plans.employees import duckdb_sql as employees_sql
 from tallywash.plans.sales import duckdb_sql as sales_sql
 from tallywash.sources.store import Store
-from tallywash.sources.tables import EMPLOYEES, ORDER_FEED, SALES_ORDERS
+from tallywash.sources.tables import EMPLOYEE_CHANGES, EMPLOYEES, ORDER_FEED, SALES_ORDERS
 from tests.building import deliver, order, values
 from tests.comparing import assert_matches_sql
 
@@ -22,6 +22,7 @@ REPORTS = {
             "changes": employees_sql.CLEAN_CHANGE_AUDIT,
             "departments": employees_sql.CLEAN_DEPARTMENT_TYPOS,
             "salary_outliers": employees_sql.CLEAN_SALARY_OUTLIERS,
+            "salary_slips": employees_sql.CLEAN_SALARY_SLIPS,
             "clipped_means": employees_sql.CLEAN_SALARY_CLIPPED_MEAN,
         },
     ),
@@ -41,17 +42,25 @@ REPORTS = {
             "hiring": employees_sql.WORKFORCE_HIRING_TREND,
         },
     ),
+    "report-turnover": (
+        [EMPLOYEES, EMPLOYEE_CHANGES],
+        {"turnover": employees_sql.WORKFORCE_TURNOVER},
+    ),
     "audit-orders": (
         [SALES_ORDERS],
         {
             "cleaning_impact": sales_sql.SALES_CLEANING_IMPACT,
             "missing_prices": sales_sql.SALES_FILL_LAST_PRICE,
+            "price_slips": sales_sql.SALES_PRICE_SLIPS,
             "repaired_dates": sales_sql.SALES_REPAIR_DATES,
             "conflicting_ids": sales_sql.SALES_CONFLICTING_ORDERS,
             "category_mismatches": sales_sql.SALES_CATEGORY_MISMATCHES,
         },
     ),
-    "find-orphans": ([SALES_ORDERS, ORDER_FEED], {"orphans": sales_sql.ORDER_FEED_ORPHANS}),
+    "audit-feed": (
+        [SALES_ORDERS, ORDER_FEED],
+        {"delays": sales_sql.ORDER_FEED_DELAYS, "orphans": sales_sql.ORDER_FEED_ORPHANS},
+    ),
     "analyse-products": (
         [SALES_ORDERS],
         {
@@ -68,6 +77,7 @@ REPORTS = {
         {
             "year_over_year": sales_sql.SALES_YEAR_OVER_YEAR,
             "rank_movers": sales_sql.SALES_RANK_MOVERS,
+            "revenue_bridge": sales_sql.SALES_REVENUE_BRIDGE,
             "rolling_revenue": sales_sql.SALES_ROLLING_REVENUE,
         },
     ),
