@@ -27,6 +27,15 @@ def in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
     return checkpoint(spread.withColumn(RANGE, F.spark_partition_id()))
 
 
+def task_per_range(ranged: DataFrame, added: DataFrame | None = None) -> DataFrame:
+    """Give each range, with any rows `added` to it, a task of its own for a window by `RANGE`.
+
+    The window alone would place ranges by their hash: several in some tasks and none in others.
+    """
+    rows = ranged if added is None else ranged.unionByName(added, allowMissingColumns=True)
+    return rows.repartitionById(max(ranged.rdd.getNumPartitions(), 1), RANGE)
+
+
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -53,7 +62,7 @@ def running_totals(
         results.append(F.sum(addend).over(earlier_rows).alias(f"{name}_before"))
         results.append(F.first(f"_{name}_total").over(earlier_rows).alias(f"{name}_total"))
     return (
-        ranged.unionByName(ranged.groupBy(*keys, RANGE).agg(*forward), allowMissingColumns=True)
+        task_per_range(ranged, added=ranged.groupBy(*keys, RANGE).agg(*forward))
         .select(*rows.columns, *results, "_is_row")
         .where("_is_row")
         .drop("_is_row")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywash.operators.ordering import RANGE, in_ranges
+from tallywash.operators.ordering import RANGE, in_ranges, task_per_range
 
 
 def periods(log: DataFrame, key: str, time: str, state: Sequence[str]) -> DataFrame:
@@ -17,7 +17,7 @@ def periods(log: DataFrame, key: str, time: str, state: Sequence[str]) -> DataFr
     entries = log.select(key, F.col(time).alias("valid_from"), F.struct(*state).alias("state"))
     in_range = Window.partitionBy(key, RANGE).orderBy("valid_from")
     runs = (
-        in_ranges(entries, [key], ["valid_from"])
+        task_per_range(in_ranges(entries, [key], ["valid_from"]))
         .withColumn("previous", F.lag("state").over(in_range))
         .where(~F.col("state").eqNullSafe(F.col("previous")))
         .withColumn("valid_to", F.lead("valid_from").over(in_range))

@@ -1,9 +1,25 @@
 """Describe a table before cleaning it."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywash.functions.numbers import or_zero
+from tallywash.operators.casting import conform
+from tallywash.operators.voting import commonest
+
+PROFILE_FIELDS = {
+    "column_name": "string",
+    "total_rows": "bigint",
+    "missing": "bigint",
+    "distinct_values": "bigint",
+    "blank": "bigint",
+    "padded": "bigint",
+    "max_length": "int",
+    "top_value": "string",
+    "top_count": "bigint",
+}
 
 _FLOATING = ("float", "double")
 
@@ -21,50 +37,52 @@ def null_counts(rows: DataFrame) -> DataFrame:
 def column_profile(rows: DataFrame) -> DataFrame:
     """One row per column: missing and distinct values, and for text its dirt and commonest value.
 
-    One scan counts how often each value of each column occurs. Every figure is then exact, and is
-    an aggregate over those counts.
+    Columns of one type are stacked and their values counted. Every figure is then exact, and is an
+    aggregate over those counts.
     """
-    without_nan = rows.withColumns(
-        {name: F.nanvl(name, F.lit(None)) for name, kind in rows.dtypes if kind in _FLOATING}
+    profiles = (
+        _value_counts(rows, kind).groupBy("column_name").agg(*_figures(is_text=kind == "string"))
+        for kind in dict.fromkeys(kind for _, kind in rows.dtypes)
     )
-    frequencies = without_nan.groupingSets([[name] for name in rows.columns], *rows.columns).agg(
-        F.count("*").alias("_times"), F.grouping(rows.columns[0]).alias("_other_column")
+    return reduce(DataFrame.union, (conform(profile, PROFILE_FIELDS) for profile in profiles))
+
+
+def _value_counts(rows: DataFrame, kind: str) -> DataFrame:
+    """How many `times` each `value` occurs under each `column_name` of a type. NaN is null."""
+    names = [name for name, own_kind in rows.dtypes if own_kind == kind]
+    cells = rows.unpivot([], names, "column_name", "value")
+    if kind in _FLOATING:
+        cells = cells.withColumn("value", F.nanvl("value", F.lit(None)))
+    counts = cells.groupBy("column_name", "value").agg(F.count("*").alias("times"))
+    # With these, the columns of an empty table have a profile too.
+    zeros = rows.sparkSession.range(0, 1, numPartitions=1).select(
+        F.explode(F.lit(names)), F.lit(None), F.lit(0)
     )
-    profiles = [_profile_of(name, is_text=kind == "string") for name, kind in rows.dtypes]
-    return frequencies.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    return counts.union(zeros)
 
 
-def _profile_of(name: str, is_text: bool) -> Column:
-    """The figures of one column, whose value is null in the counts of all other columns."""
-    value, times = F.col(name), F.col("_times")
+def _figures(is_text: bool) -> list[Column]:
+    """Aggregates over the value counts of one column."""
+    value, times = F.col("value"), F.col("times")
 
     def rows_where(condition: Column) -> Column:
         return or_zero(F.sum(F.when(condition, times)))
 
-    total = rows_where(F.col("_other_column") == 0)
     figures = {
-        "column_name": F.lit(name),
-        "total_rows": total,
-        "missing": total - rows_where(value.isNotNull()),
+        "total_rows": F.sum(times),
+        "missing": rows_where(value.isNull()),
         "distinct_values": F.count(value),
-        "blank": F.lit(None).cast("bigint"),
-        "padded": F.lit(None).cast("bigint"),
-        "max_length": F.lit(None).cast("int"),
-        "top_value": F.lit(None).cast("string"),
-        "top_count": F.lit(None).cast("bigint"),
     }
     if is_text:
         trimmed = F.trim(value)
-        candidate = F.struct((-times).alias("rarity"), value.alias("value"))
-        top = F.min(F.when(value.isNotNull(), candidate))
         figures |= {
             "blank": rows_where(trimmed == ""),
             "padded": rows_where((trimmed != "") & (trimmed != value)),
             "max_length": F.max(F.length(value)),
-            "top_value": top["value"],
-            "top_count": -top["rarity"],
+            "top_value": commonest("value", "times"),
+            "top_count": F.max(F.when(value.isNotNull(), times)),
         }
-    return F.struct(*(figure.alias(label) for label, figure in figures.items()))
+    return [figure.alias(name) for name, figure in figures.items()]
 
 
 def partition_profile(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallywash.operators import changes
 from tallywash.operators.joins import BROADCAST_SETTING, attach, attach_weighted, measure
-from tallywash.operators.ordering import RANGE, in_ranges
+from tallywash.operators.ordering import RANGE, in_ranges, running_totals
 from tallywash.plans.dashboard import widgets
 from tallywash.plans.employees import cleaning, salaries, steps
 from tallywash.plans.logs import ORDER_LOG
@@ -108,6 +108,12 @@ def test_ranges_split_a_hot_key(as_if_large, hot):
     assert max(sizes) < 1.5 * sum(sizes) / 8
 
 
+def test_running_totals_give_every_task_an_even_share(as_if_large, hot):
+    summed = running_totals(hot, ["key"], ["id"], {"ids": F.col("id")})
+    tasks = summed.groupBy(F.spark_partition_id()).agg(F.count("ids_before").alias("size"))
+    assert max(values(tasks, "size")) < 1.5 * hot.count() / 8
+
+
 @pytest.mark.parametrize(
     ("query", "column"),
     [
