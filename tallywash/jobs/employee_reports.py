@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from tallywash.functions.text import folded
 from tallywash.jobs.publishing import Report, publish_tables
-from tallywash.models.linkage import link_records
+from tallywash.models.linkage import link_records, linked_people
 from tallywash.operators.clipping import clipped_means
 from tallywash.operators.profile import column_profile
 from tallywash.operators.spelling import correct_spellings
@@ -40,13 +40,18 @@ def audit(
 def resolve_identities(
     spark: SparkSession, source: str, output: str, policy: CleaningPolicy = DEFAULT_POLICY
 ) -> Report:
-    """Find one record for each id and one id for each person, and list the doubtful pairs."""
+    """Find one record for each id and one id for each person, and list the doubtful pairs.
+
+    `people` groups ids by equal name and join date, `likely_people` by the scores of their pairs.
+    """
     employees = EMPLOYEES.read(spark, source)
+    pairs = link_records(employees)
     tables = {
         "golden_records": identity.golden_records(employees, policy),
         "people": identity.identity_clusters(employees),
         "near_duplicates": identity.near_duplicates(employees),
-        "scored_pairs": link_records(employees),
+        "scored_pairs": pairs,
+        "likely_people": linked_people(employees, pairs),
     }
     return publish_tables(spark, output, tables)
 

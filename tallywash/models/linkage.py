@@ -17,14 +17,17 @@ from tallywash.functions.numbers import or_zero
 from tallywash.functions.text import fold_spacing, letters_only
 from tallywash.operators.blocking import Key, candidate_pairs
 from tallywash.operators.duplicates import drop_empty
-from tallywash.operators.joins import Measured, measure
+from tallywash.operators.joins import Measured, attach, measure
 from tallywash.plans.employees.cleaning import DEFAULT_POLICY, with_finite_salary
+from tallywash.plans.employees.identity import group_ids
 from tallywash.sources.scratch import checkpoint
 from tallywash.sources.tables import EMPLOYEE_FIELDS, EMPLOYEES
 
 FIELDS = list(EMPLOYEE_FIELDS)
 DIFFERENT, CLOSE, EQUAL = range(3)
 CLOSE_NAME_EDITS = 2
+# One wrong link makes two people one, so a link must be well above even odds.
+LINK_PROBABILITY = 0.9
 
 # Records are compared if they agree on all parts of one of these keys. No field is in every key,
 # and a slip in a name leaves its first or its last word intact. Gender and department single
@@ -63,6 +66,25 @@ def link_records(employees: DataFrame) -> DataFrame:
     )
 
 
+def linked_people(
+    employees: DataFrame, pairs: DataFrame, least_probability: float = LINK_PROBABILITY
+) -> DataFrame:
+    """Each id with `person_id` and `id_count`, following chains of likely `link_records` pairs.
+
+    A record without an id has no row, but can still be the link between two that have one.
+    """
+    likely = pairs.where(F.col("match_probability") >= least_probability)
+    a, b = F.col("emp_id_a"), F.col("emp_id_b")
+    record_a, record_b = (row_hash([f"{name}_{side}" for name in FIELDS]) for side in "ab")
+    half_known = likely.where(a.isNull() != b.isNull()).select(
+        F.coalesce(a, b).alias("emp_id"),
+        F.when(a.isNull(), record_a).otherwise(record_b).alias("record"),
+    )
+    lowest = half_known.groupBy("record").agg(F.min("emp_id").alias("lowest"))
+    bridged = attach(half_known, lowest, ["record"]).select("emp_id", "lowest")
+    return group_ids(employees, likely.select(a, b).dropna().union(bridged))
+
+
 def _tidy(employees: DataFrame) -> DataFrame:
     """The distinct records once spelling is evened out and impossible values are taken as gaps."""
     possible = {name: F.when(ok, F.col(name)) for name, ok in DEFAULT_POLICY.in_range.items()}
@@ -153,3 +175,9 @@ def _fit(
 def learned_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of employee records with the probability that they are one person."""
     return link_records(EMPLOYEES.load(spark, data_dir))
+
+
+def learned_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ids grouped by person, also where a name has slips or a join date is missing."""
+    employees = EMPLOYEES.load(spark, data_dir)
+    return linked_people(employees, link_records(employees))

@@ -44,6 +44,11 @@ def identity_clusters(employees: DataFrame) -> DataFrame:
         .drop("highest")
     )
     links = attach(signatures, shared, ["name", "join_date"], "inner").select("emp_id", "lowest")
+    return group_ids(employees, links)
+
+
+def group_ids(employees: DataFrame, links: DataFrame) -> DataFrame:
+    """Each id with `person_id` and `id_count`, given pairs of ids that are one person."""
     people = connected_components(links).withColumnRenamed("node", "emp_id")
     ids = employees.select("emp_id").dropna().distinct()
     return ids.join(people, "emp_id", "left").select(

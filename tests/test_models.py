@@ -7,18 +7,26 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallywash.jobs import learned_fills
 from tallywash.models.anomalies import learned_order_anomalies, score_orders
 from tallywash.models.categories import suggest_categories
 from tallywash.models.demand import learned_product_segments, price_elasticity, product_segments
 from tallywash.models.forecast import forecast_orders, learned_order_forecast
-from tallywash.models.linkage import BLOCKING_KEYS, learned_record_linkage, link_records
+from tallywash.models.linkage import (
+    BLOCKING_KEYS,
+    learned_identity_clusters,
+    learned_record_linkage,
+    link_records,
+    linked_people,
+)
 from tallywash.models.salaries import predict_salaries
+from tallywash.plans.sales.audits import sales_price_slips
 from tallywash.plans.sales.orders import as_sales
 from tallywash.sources.store import Store
 from tallywash.sources.tables import EMPLOYEES, SALES_ORDERS
-from tests.building import employee, frame, order, values
+from tests.building import employee, frame, order, values, write
 
 
 def test_salary_predictions_beat_a_constant_guess(spark, medium_dir, output):
@@ -163,19 +171,28 @@ def test_planted_errors_are_the_only_anomalies(spark):
     )
 
 
+def test_prices_with_a_slipped_decimal_point_are_anomalies(spark, medium_dir):
+    slipped = set(values(sales_price_slips(spark, medium_dir), "order_id", "price"))
+    flagged = learned_order_anomalies(spark, medium_dir).where("is_anomaly")
+    assert slipped and slipped <= set(values(flagged, "order_id", "price"))
+    assert flagged.count() < 0.01 * SALES_ORDERS.load(spark, medium_dir).count()
+
+
 def test_every_odd_order_gets_a_finite_score(spark, as_if_large, odd_dir):
     scores = values(learned_order_anomalies(spark, odd_dir), "score")
     assert len(scores) == SALES_ORDERS.load(spark, odd_dir).count()
     assert all(0 <= score < math.inf for score in scores)
 
 
-def test_linkage_finds_planted_reentries_without_id_or_date(spark):
+@pytest.fixture
+def people():
+    """Made-up people who have nothing to do with each other."""
     draw = random.Random(2)
 
     def word():
         return "".join(draw.choices("abcdefghiklmnop", k=6))
 
-    people = [
+    return [
         employee(
             number,
             name=f"{word()} {word()}",
@@ -186,6 +203,9 @@ def test_linkage_finds_planted_reentries_without_id_or_date(spark):
         )
         for number in range(2000)
     ]
+
+
+def test_linkage_finds_planted_reentries_without_id_or_date(spark, people):
     slips = [{"emp_id": None}, {"join_date": None}, {"emp_id": None, "join_date": None}, {}]
     again = [
         person | {"emp_id": 5000 + person["emp_id"], "name": "x" + person["name"]} | slip
@@ -203,6 +223,37 @@ def test_linkage_finds_planted_reentries_without_id_or_date(spark):
     }
 
 
+def test_chains_of_slips_lead_back_to_one_person(spark, people, tmp_path):
+    again = [
+        person | {"emp_id": 10_000 * step + person["emp_id"], "name": "xy" * step + person["name"]}
+        for person in people[:50]
+        for step in (1, 2, 3)
+    ]
+    write(EMPLOYEES.path(str(tmp_path)), EMPLOYEES, [*people, *again, {}])
+    assert values(learned_identity_clusters(spark, str(tmp_path))) == sorted(
+        (emp_id, emp_id % 10_000, 4 if emp_id % 10_000 < 50 else 1)
+        for emp_id in (row["emp_id"] for row in people + again)
+    )
+
+
+def test_odd_records_are_grouped_as_following_each_link_would(spark, as_if_large, odd_dir):
+    employees = EMPLOYEES.load(spark, odd_dir)
+    pairs = link_records(employees)
+    # Few links between ids, so that those through records without an id decide.
+    chosen = (F.hash("name_a", "salary_b") % 20 == 0) | F.isnull("emp_id_a") | F.isnull("emp_id_b")
+    pairs = pairs.withColumn("match_probability", chosen.cast("double"))
+    groups = {emp_id: {emp_id} for emp_id in values(employees.dropna(subset="emp_id"), "emp_id")}
+    ids, width = set(groups), len(employees.columns)
+    for row in pairs.where(chosen).collect():
+        ends = (side if side[0] is None else side[0] for side in (row[:width], row[width:-2]))
+        merged = set().union(*(groups.get(end, {end}) for end in ends))
+        groups |= dict.fromkeys(merged, merged)
+    expected = [(one, min(groups[one] & ids), len(groups[one] & ids)) for one in sorted(ids)]
+    assert values(linked_people(employees, pairs)) == expected
+    direct = pairs.dropna(subset=["emp_id_a", "emp_id_b"])
+    assert values(linked_people(employees, direct)) != expected
+
+
 def test_linkage_stays_linear_in_a_crowded_block(spark):
     crowd = [employee(1, salary=float(number)) for number in range(500)]
     assert link_records(frame(spark, EMPLOYEES, crowd)).count() == len(crowd) - 1
