@@ -44,6 +44,7 @@ from tallywash.streaming import (
     order_merge,
     top_products,
 )
+from tallywash.streaming.progress import logged_progress
 from tallywash.streaming.runner import read_appended, wait_for
 
 
@@ -125,10 +126,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tallywash").setLevel(logging.INFO)
     command = given["command"]
     function = (COMMANDS | STREAMS)[command]
-    result = function(build_session(f"tallywash {command}"), **_arguments(function, given))
+    spark, arguments = build_session(f"tallywash {command}"), _arguments(function, given)
     if command in STREAMS:
-        wait_for(result)
-    elif result is not None:
+        with logged_progress(spark):
+            wait_for(function(spark, **arguments))
+    elif (result := function(spark, **arguments)) is not None:
         print(json.dumps(result, indent=2))
 
 

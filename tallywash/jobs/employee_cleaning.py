@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywash.actions import side_by_side
-from tallywash.jobs.publishing import Report, publish
+from tallywash.jobs.publishing import Report, check_rejections, publish
 from tallywash.operators.duplicates import drop_empty
 from tallywash.operators.profile import null_counts
 from tallywash.plans.employees.cleaning import (
@@ -23,11 +23,16 @@ from tallywash.sources.tables import EMPLOYEES
 
 
 def run(
-    spark: SparkSession, source: str, output: str, policy: CleaningPolicy = DEFAULT_POLICY
+    spark: SparkSession,
+    source: str,
+    output: str,
+    policy: CleaningPolicy = DEFAULT_POLICY,
+    max_rejected_share: float = 1.0,
 ) -> Report:
     """Clean employee records into `employees` (CSV) and `quarantine`, replacing earlier output.
 
     The report has the raw null counts, both fill values, what each step removed and the schema.
+    If more than `max_rejected_share` of the records break a rule, nothing is replaced.
     """
     employees = EMPLOYEES.read(spark, source)
     distinct, fills = checkpoint_with_fills(distinct_rows(employees), policy)
@@ -37,6 +42,7 @@ def run(
     summaries = [cleaning_report(employees, distinct, fills, policy), null_counts(employees)]
     counts, nulls = side_by_side(spark, (summary.first for summary in summaries))
     report = counts.asDict() | {"null_counts": nulls.asDict(), "schema": dict(cleaned.dtypes)}
+    check_rejections(report, max_rejected_share)
     writes = {
         "employees": Replace(cleaned, file_format="csv"),
         "quarantine": Replace(rejected_records(records, fills, policy)),

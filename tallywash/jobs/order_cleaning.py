@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywash.jobs.publishing import Report, publish
+from tallywash.jobs.publishing import Report, check_rejections, publish
 from tallywash.plans.sales.cleaning import DEFAULT_LABEL, clean_orders
 from tallywash.sources.scratch import fresh_folder
 from tallywash.sources.store import Replace, Store
@@ -10,10 +10,20 @@ from tallywash.sources.tables import SALES_ORDERS
 
 
 def run(
-    spark: SparkSession, source: str, output: str, default_label: str = DEFAULT_LABEL
+    spark: SparkSession,
+    source: str,
+    output: str,
+    default_label: str = DEFAULT_LABEL,
+    repair_dates: bool = False,
+    max_rejected_share: float = 1.0,
 ) -> Report:
-    """Clean orders into `orders` and `quarantine`; the report accounts for every input row."""
-    cleaned = clean_orders(SALES_ORDERS.read(spark, source), default_label)
+    """Clean orders into `orders` and `quarantine`; the report accounts for every input row.
+
+    `repair_dates` rescues order dates in other layouts. If more than `max_rejected_share` of the
+    orders break a rule, the earlier output stays.
+    """
+    cleaned = clean_orders(SALES_ORDERS.read(spark, source), default_label, repair_dates)
+    check_rejections(cleaned.counts, max_rejected_share)
     writes = {"orders": Replace(cleaned.valid), "quarantine": Replace(cleaned.rejected)}
     return publish(Store(spark, output), writes, cleaned.counts)
 

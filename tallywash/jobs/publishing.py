@@ -14,6 +14,20 @@ Report = dict[str, Any]
 logger = logging.getLogger(__name__)
 
 
+class TooManyRejected(RuntimeError):
+    """So many records broke a rule that the input as a whole is suspect."""
+
+
+def check_rejections(report: Report, max_share: float) -> None:
+    """Stop a cleaning job before a broken delivery replaces a good output with what little is left.
+
+    The share is that of the distinct, non-empty records.
+    """
+    rejected, judged = report["invalid_removed"], report["invalid_removed"] + report["final_rows"]
+    if judged and rejected / judged > max_share:
+        raise TooManyRejected(f"{rejected} of {judged} records rejected: {json.dumps(report)}")
+
+
 def publish(store: Store, writes: Mapping[str, Write], report: Report) -> Report:
     """Commit a job's tables together with its report, which stays readable as `notes["report"]`."""
     store.commit(writes, notes={"report": report})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywash.functions.columns import all_null, all_of
-from tallywash.functions.dates import iso_date
+from tallywash.functions.dates import iso_date, lenient_date
 from tallywash.functions.numbers import or_zero
 from tallywash.functions.text import fold, folded
 from tallywash.operators.duplicates import count_copies
@@ -39,12 +39,15 @@ def booking_rules() -> Rules:
     }
 
 
-def tidy_orders(orders: DataFrame, default_label: str = DEFAULT_LABEL) -> DataFrame:
+def tidy_orders(
+    orders: DataFrame, default_label: str = DEFAULT_LABEL, repair_dates: bool = False
+) -> DataFrame:
     """Give each label one spelling, fill the missing ones except products, and parse the date."""
+    read_date = lenient_date if repair_dates else iso_date
     return (
         orders.withColumns(folded("category", "product", "region", "channel"))
         .fillna(default_label, ["category", "region", "channel"])
-        .withColumn("order_date", iso_date("order_date"))
+        .withColumn("order_date", read_date("order_date"))
     )
 
 
@@ -57,7 +60,9 @@ def usual_prices(tidy: DataFrame) -> DataFrame:
     )
 
 
-def clean_orders(orders: DataFrame, default_label: str = DEFAULT_LABEL) -> CleanedOrders:
+def clean_orders(
+    orders: DataFrame, default_label: str = DEFAULT_LABEL, repair_dates: bool = False
+) -> CleanedOrders:
     """Deduplicate, tidy, fill missing prices with the product's usual one, and validate.
 
     Most orders are valid as they are. Only the others are joined with the usual prices, so the
@@ -70,7 +75,7 @@ def clean_orders(orders: DataFrame, default_label: str = DEFAULT_LABEL) -> Clean
     )
     raw_if_needed = F.when(is_invalid, F.col("delivered"))
     tidy, counts = checkpoint_observed(
-        tidy_orders(counted, default_label).withColumn("delivered", raw_if_needed),
+        tidy_orders(counted, default_label, repair_dates).withColumn("delivered", raw_if_needed),
         or_zero(F.sum("copies")).alias("original_rows"),
         or_zero(F.sum(F.col("copies") - 1)).alias("duplicates_removed"),
         F.count_if("is_empty").alias("all_null_removed"),

@@ -71,6 +71,7 @@ class Table:
 
         The path holds Parquet unless it ends in the name of another format, such as `.csv`. It may
         also be `<output>/<table>` for a table that a job has published, so jobs can be chained.
+        Spark would read a column that Parquet or ORC files lack as nulls, so that is refused.
         """
         folder, _, name = path.rstrip("/").rpartition("/")
         if "." not in name and name in (store := Store(spark, folder or ".")):
@@ -79,11 +80,15 @@ class Table:
             declared = (F.col(column).cast(kind) for column, kind in self.fields.items())
             return store.read(name).select(*declared)
         file_format, options = _format_of(name)
+        if file_format in ("parquet", "orc"):
+            stored = {column.lower() for column in spark.read.load(path, file_format).columns}
+            if missing := [column for column in self.fields if column not in stored]:
+                raise ValueError(f"{path} lacks columns of {self.name}: {', '.join(missing)}")
         return spark.read.load(path, file_format, self.schema, **options).select(*self.fields)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The rows of this table in a folder of inputs."""
-        return self.read(spark, self.path(data_dir))
+        return spark.read.schema(self.schema).parquet(self.path(data_dir)).select(*self.fields)
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
         """The rows at `path` as a stream that takes up files as they arrive, oldest first."""

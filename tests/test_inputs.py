@@ -11,7 +11,7 @@ from tallywash.sources.store import Store
 from tallywash.sources.tables import SALES_ORDERS
 from tallywash.streaming import live_dashboard
 from tallywash.streaming.runner import wait_for
-from tests.building import order, values
+from tests.building import frame, order, values
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc"])
@@ -35,6 +35,15 @@ def test_a_csv_file_with_its_columns_in_another_order_is_refused(spark, tmp_path
         SALES_ORDERS.read(spark, str(path)).collect()
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_renamed_column_is_not_read_as_nulls(spark, tmp_path, output, file_format):
+    path = str(tmp_path / f"orders.{file_format}")
+    orders = frame(spark, SALES_ORDERS, [order()])
+    orders.withColumnsRenamed({"price": "cost", "region": "REGION"}).write.save(path, file_format)
+    with pytest.raises(ValueError, match="sales_orders: price$"):
+        sales_analysis.run(spark, path, output)
+
+
 def test_windows_line_ends_do_not_end_up_in_the_last_column(spark, tmp_path):
     path = tmp_path / "orders.csv"
     path.write_bytes(f"{','.join(SALES_ORDERS.fields)}\r\n1,a,b,2,3,c,d,Web\r\n".encode())

@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from datetime import date
 from pathlib import Path
 
@@ -18,6 +19,7 @@ from tallywash.jobs import (
     order_table,
     sales_analysis,
 )
+from tallywash.jobs.publishing import TooManyRejected
 from tallywash.plans.employees.cleaning import CleaningPolicy, clean
 from tallywash.sources import csv_files
 from tallywash.sources.store import Store
@@ -105,6 +107,22 @@ def test_a_column_without_values_rejects_everyone(spark, tmp_path, output):
     assert (report["salary_fill"], report["bad_salary"], report["final_rows"]) == (None, 1, 0)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "record"),
+    [(employee_cleaning, EMPLOYEES, employee), (order_cleaning, SALES_ORDERS, order)],
+    ids=["employees", "orders"],
+)
+def test_a_broken_delivery_does_not_replace_a_good_output(
+    spark, tmp_path, output, job, table, record
+):
+    source = deliver(tmp_path / "raw", table, [record(1), record(None), record(None), {}])
+    report = job.run(spark, source, output, max_rejected_share=0.5)
+    broken = deliver(tmp_path / "broken", table, [record(None)])
+    with pytest.raises(TooManyRejected, match="1 of 1"):
+        job.run(spark, broken, output, max_rejected_share=0.5)
+    assert Store(spark, output).notes["report"] == report
+
+
 def test_a_lossy_export_fails_and_keeps_the_earlier_one(spark, staff, output, monkeypatch):
     for _ in range(2):
         report = employee_export.run(spark, staff, output)
@@ -180,6 +198,13 @@ def test_order_cleaning_quarantines_orders_as_delivered(spark, tmp_path, output)
     ]
 
 
+def test_order_cleaning_can_rescue_dates(spark, tmp_path, output):
+    rows = [order(1, order_date="31/01/2024"), order(2, order_date="soon")]
+    source = deliver(tmp_path / "a", SALES_ORDERS, rows)
+    cli.main(["clean-orders", source, output, "--repair-dates"])
+    assert values(Store(spark, output).read("orders"), "order_date") == [date(2024, 1, 31)]
+
+
 def test_sales_job_publishes_each_analysis_and_a_view(spark, tmp_path, output):
     rows = [order(1, price=50_000), order(2, price=2**31 - 1, quantity=4), order(None, price=None)]
     report = sales_analysis.run(spark, deliver(tmp_path / "a", SALES_ORDERS, rows), output)
@@ -220,3 +245,12 @@ def test_command_line_runs_streams_and_sql(spark, tmp_path, output, capsys):
     orders = deliver(tmp_path / "orders", SALES_ORDERS, [order(price=111, quantity=7)])
     cli.main(["sql", orders, "SELECT sum(revenue) FROM sales"])
     assert "777" in capsys.readouterr().out
+
+
+def test_command_line_warns_of_messages_beyond_the_horizon(spark, tmp_path, output, caplog):
+    for number, minute in enumerate([600, 601, 0]):
+        feed = deliver(tmp_path / "feed", ORDER_FEED, [message(number, minute, price=60_000)])
+        os.utime(max(Path(feed).iterdir()), (number, number))
+    cli.main(["alerts", feed, output, "--files-per-batch", "1", "--horizon", "1 hour"])
+    assert values(spark.read.parquet(f"{output}/alerts"), "message_id") == [0, 1]
+    assert caplog.text.count("ignored 1 rows") == 1
