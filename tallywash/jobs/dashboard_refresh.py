@@ -1,14 +1,11 @@
 """Publish the data of every card, chart and table of the dashboard for one year."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywash.functions.dates import quarter_of_month
 from tallywash.functions.numbers import or_zero, percent, rounded_ratio
-from tallywash.jobs.publishing import Report, publish_tables
-from tallywash.operators.casting import conform
+from tallywash.jobs.publishing import Report, publish_tables, stack_tables
 from tallywash.plans.dashboard.widgets import (
     category_share,
     channel_mix,
@@ -21,7 +18,6 @@ from tallywash.sources.store import Store
 from tallywash.sources.tables import SALES_ORDERS
 
 STACKED_FIELDS = {
-    "widget": "string",
     "label": "string",
     "category": "string",
     "value": "double",
@@ -60,11 +56,7 @@ def widgets(orders: DataFrame, year: int) -> dict[str, DataFrame]:
 
 def stacked(store: Store) -> DataFrame:
     """All published widgets as one table, told apart by `widget`."""
-    parts = (
-        conform(store.read(name).withColumn("widget", F.lit(name)), STACKED_FIELDS)
-        for name in store.tables
-    )
-    return reduce(DataFrame.union, parts)
+    return stack_tables(store, "widget", STACKED_FIELDS)
 
 
 def _key_figures() -> dict[str, Column]:

@@ -3,11 +3,15 @@
 import json
 import logging
 from collections.abc import Mapping
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallywash.operators.casting import conform
 from tallywash.sources.store import Replace, Store, Write
+from tallywash.sources.tables import Fields
 
 Report = dict[str, Any]
 
@@ -41,3 +45,12 @@ def publish_tables(
     """Replace the tables as one set. The report names them, after any further facts."""
     writes = {name: Replace(rows) for name, rows in tables.items()}
     return publish(Store(spark, output), writes, facts | {"tables": list(tables)})
+
+
+def stack_tables(store: Store, label: str, fields: Fields) -> DataFrame:
+    """All published tables as one: their name under `label`, then those of the fields they have."""
+    parts = (
+        conform(store.read(name), fields).select(F.lit(name).alias(label), "*")
+        for name in store.tables
+    )
+    return reduce(DataFrame.union, parts)

@@ -1,13 +1,10 @@
 """Publish all standard sales analyses and the summary as one consistent set of tables."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywash.functions.numbers import or_zero
-from tallywash.jobs.publishing import Report, publish
-from tallywash.operators.casting import conform
+from tallywash.jobs.publishing import Report, publish, stack_tables
 from tallywash.operators.joins import attach
 from tallywash.plans.sales.analyses import HIGH_VALUE, best_sellers, offer_to_sql
 from tallywash.plans.sales.orders import as_sales, average_order_value, totals, totals_at_grains
@@ -24,7 +21,6 @@ GROUPED = {
     "category_region": ["category", "region"],
 }
 STACKED_FIELDS = {
-    "analysis": "string",
     "order_id": "bigint",
     "category": "string",
     "product": "string",
@@ -67,11 +63,7 @@ def run(spark: SparkSession, source: str, output: str, high_value: int = HIGH_VA
 
 def stacked(store: Store) -> DataFrame:
     """All published analyses as one table, told apart by `analysis`."""
-    parts = (
-        conform(store.read(name).withColumn("analysis", F.lit(name)), STACKED_FIELDS)
-        for name in store.tables
-    )
-    return reduce(DataFrame.union, parts)
+    return stack_tables(store, "analysis", STACKED_FIELDS)
 
 
 def _figures(grouped: DataFrame, dimensions: list[str]) -> DataFrame:

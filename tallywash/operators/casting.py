@@ -35,11 +35,9 @@ def repair_dates(rows: DataFrame, text: str, date: str) -> DataFrame:
 
 def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Exactly the named columns in their types, null where `rows` has no such column."""
-    return rows.select(
-        *(
-            (F.col(name) if name in rows.columns else F.lit(None)).cast(kind).alias(name)
-            for name, kind in types.items()
-        )
+    given = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(
+        *(f"CAST({given.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in types.items())
     )
 
 
