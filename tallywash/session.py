@@ -18,9 +18,18 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one. Master, memory and parallelism come from spark-submit."""
+    """The running session, or a new one. Master, memory and parallelism come from spark-submit.
+
+    On a single machine, shuffles default to one partition per core. With Spark's 200, a stream
+    would spend most of each batch on opening and saving as many state stores.
+    """
     builder = SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {}))
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark

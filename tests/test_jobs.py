@@ -21,6 +21,7 @@ from tallywash.jobs import (
 )
 from tallywash.jobs.publishing import TooManyRejected
 from tallywash.plans.employees.cleaning import CleaningPolicy, clean
+from tallywash.session import SHUFFLE_PARTITIONS, build_session
 from tallywash.sources import csv_files
 from tallywash.sources.store import Store
 from tallywash.sources.tables import (
@@ -254,3 +255,11 @@ def test_command_line_warns_of_messages_beyond_the_horizon(spark, tmp_path, outp
     cli.main(["alerts", feed, output, "--files-per-batch", "1", "--horizon", "1 hour"])
     assert values(spark.read.parquet(f"{output}/alerts"), "message_id") == [0, 1]
     assert caplog.text.count("ignored 1 rows") == 1
+
+
+def test_a_local_session_shuffles_by_its_cores_unless_told_otherwise(spark, configure):
+    configure({SHUFFLE_PARTITIONS: "77"})
+    assert build_session("again").conf.get(SHUFFLE_PARTITIONS) == "77"
+    spark.conf.unset(SHUFFLE_PARTITIONS)
+    cores = spark.sparkContext.defaultParallelism
+    assert build_session("again").conf.get(SHUFFLE_PARTITIONS) == str(cores)
