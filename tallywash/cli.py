@@ -28,9 +28,9 @@ from tallywash.jobs import (
     sales_analysis,
 )
 from tallywash.plans.sales.analyses import offer_to_sql
+from tallywash.plans.sales.orders import read_orders
 from tallywash.session import build_session
 from tallywash.sources.store import Store
-from tallywash.sources.tables import SALES_ORDERS
 from tallywash.streaming import (
     alerts,
     cancellations,
@@ -62,7 +62,7 @@ def show(
 
 def ask(spark: SparkSession, source: str, statement: str, rows: int = 20) -> None:
     """Print the first rows of a SQL query over the orders, which it knows as the view `sales`."""
-    offer_to_sql(SALES_ORDERS.read(spark, source))
+    offer_to_sql(read_orders(spark, source))
     spark.sql(statement).show(rows, truncate=False)
 
 
@@ -92,6 +92,9 @@ COMMANDS: dict[str, Callable] = {
     "suggest-categories": learned_fills.run_categories,
     "sample-orders": order_reports.sample,
     "sketch-orders": distinct_counts.run,
+    "sketch-month": distinct_counts.refresh_month,
+    "count-distinct": distinct_counts.count_span,
+    "estimate-orders": order_reports.estimate,
     "analyse-sales": sales_analysis.run,
     "analyse-products": order_reports.analyse_products,
     "analyse-trends": order_reports.analyse_trends,

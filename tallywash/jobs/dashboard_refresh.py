@@ -12,7 +12,13 @@ from tallywash.plans.dashboard.widgets import (
     product_share,
     top_category,
 )
-from tallywash.plans.sales.orders import as_sales, dated, revenue_by, totals_at_grains
+from tallywash.plans.sales.orders import (
+    as_sales,
+    in_period,
+    read_orders,
+    revenue_by,
+    totals_at_grains,
+)
 from tallywash.sources.scratch import fresh_folder
 from tallywash.sources.store import Store
 from tallywash.sources.tables import SALES_ORDERS
@@ -28,14 +34,13 @@ STACKED_FIELDS = {
 
 def run(spark: SparkSession, source: str, output: str, year: int) -> Report:
     """Replace all widget tables at once, so that a reader never sees old and new ones mixed."""
-    tables = widgets(SALES_ORDERS.read(spark, source), year)
+    tables = widgets(read_orders(spark, source), year)
     return publish_tables(spark, output, tables, year=year)
 
 
 def widgets(orders: DataFrame, year: int) -> dict[str, DataFrame]:
     """One dataset of `label` and `value` per widget, all from one scan of the year's orders."""
-    # On the raw text, the condition reaches the Parquet scan.
-    sales = dated(as_sales(orders.where(F.col("order_date").startswith(f"{year:04d}-"))))
+    sales = as_sales(in_period(orders, year))
     cells, products = totals_at_grains(
         sales.drop("orders", "max_revenue"),
         ["year", "month", "category", "region", "channel"],

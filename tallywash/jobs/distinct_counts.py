@@ -3,49 +3,78 @@
 Distinct counts do not add up, but HyperLogLog sketches merge. One per month is stored.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywash.functions.numbers import or_zero
 from tallywash.jobs.publishing import Report, publish
 from tallywash.operators.partitions import task_group
-from tallywash.plans.sales.orders import dated, typed_orders
+from tallywash.plans.sales.orders import dated, in_period, read_orders, typed_orders
 from tallywash.sources.scratch import fresh_folder
 from tallywash.sources.store import Replace, Store
 from tallywash.sources.tables import SALES_ORDERS
 
+TABLE = "monthly_sketches"
+
 # 2^14 buckets: a standard error of 0.8% for at most 16 KB a sketch.
 SKETCH_BITS = 14
 
 
 def run(spark: SparkSession, source: str, output: str) -> Report:
     """Store `monthly_sketches`: each month's row count and sketches of its orders and products."""
-    sketches = monthly_sketches(SALES_ORDERS.read(spark, source))
-    writes = {"monthly_sketches": Replace(sketches)}
-    return publish(Store(spark, output), writes, {"sketch_bits": SKETCH_BITS})
+    sketches = monthly_sketches(read_orders(spark, source))
+    return publish(Store(spark, output), {TABLE: Replace(sketches)}, {"sketched": "all"})
+
+
+def refresh_month(spark: SparkSession, source: str, output: str, year: int, month: int) -> Report:
+    """Add or replace the sketches of one month, from that month's orders alone."""
+    store = Store(spark, output)
+    sketches = monthly_sketches(in_period(read_orders(spark, source), year, month))
+    name = f"{year:04d}-{month:02d}"
+    if TABLE in store:
+        sketches = store.read(TABLE).where(_month_name() != name).unionByName(sketches)
+    return publish(store, {TABLE: Replace(sketches)}, {"sketched": name})
+
+
+def count_span(spark: SparkSession, output: str, first: str, last: str) -> Report:
+    """Estimate the distinct orders and products from one stored month to another, as 'yyyy-MM'."""
+    if date.fromisoformat(f"{first}-01") > date.fromisoformat(f"{last}-01"):
+        raise ValueError(f"{first} comes after {last}")
+    months = Store(spark, output).read(TABLE).where(_month_name().between(first, last))
+    return _estimates(months).first().asDict()
 
 
 def monthly_sketches(orders: DataFrame) -> DataFrame:
     """One small summary per month of dated orders."""
-    partial = (
-        dated(typed_orders(orders))
-        .groupBy("year", "month", task_group())
-        .agg(
-            F.count("*").alias("total_rows"),
-            _sketch("order_id").alias("orders"),
-            _sketch("product").alias("products"),
-        )
+    # Sketches would pass over empty text, so they are fed hashes. Taken in a step of their own,
+    # these are computed by generated code instead of being interpreted inside the aggregate.
+    hashed = dated(typed_orders(orders)).select(
+        "year",
+        "month",
+        task_group().alias("tasks"),
+        _hash("order_id").alias("orders"),
+        _hash("product").alias("products"),
+    )
+    partial = hashed.groupBy("year", "month", "tasks").agg(
+        F.count("*").alias("total_rows"),
+        F.hll_sketch_agg("orders", SKETCH_BITS).alias("orders"),
+        F.hll_sketch_agg("products", SKETCH_BITS).alias("products"),
     )
     return _merged(partial, "year", "month")
 
 
 def roll_up(sketches: DataFrame) -> DataFrame:
     """Estimates per `period`: each month as 'yyyy-MM', each year as 'yyyy', and 'all'."""
-    periods = F.array(
-        F.format_string("%04d-%02d", "year", "month"), F.format_string("%04d", "year"), F.lit("all")
-    )
-    return _merged(sketches.withColumn("period", F.explode(periods)), "period").select(
-        "period",
-        "total_rows",
+    periods = F.array(_month_name(), F.format_string("%04d", "year"), F.lit("all"))
+    return _estimates(sketches.withColumn("period", F.explode(periods)), "period")
+
+
+def _estimates(sketches: DataFrame, *keys: str) -> DataFrame:
+    return _merged(sketches, *keys).select(
+        *keys,
+        or_zero("total_rows").alias("total_rows"),
         F.hll_sketch_estimate("orders").alias("distinct_orders"),
         F.hll_sketch_estimate("products").alias("distinct_products"),
     )
@@ -59,13 +88,16 @@ def _merged(sketches: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _sketch(column: str) -> Column:
-    # The sketch would pass over empty text, so it is fed hashes.
-    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), SKETCH_BITS)
+def _hash(column: str) -> Column:
+    return F.when(F.col(column).isNotNull(), F.xxhash64(column))
+
+
+def _month_name() -> Column:
+    return F.format_string("%04d-%02d", "year", "month")
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly sketches, then answer months, years and the total from them alone."""
     output = fresh_folder(spark, "sketch-orders")
     run(spark, SALES_ORDERS.path(data_dir), output)
-    return roll_up(Store(spark, output).read("monthly_sketches"))
+    return roll_up(Store(spark, output).read(TABLE))

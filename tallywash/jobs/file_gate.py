@@ -7,10 +7,9 @@ A file is decided once; a corrected delivery needs a new name.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywash.jobs.arrivals import lines_of_new_files, new_files
 from tallywash.jobs.publishing import Report, publish
-from tallywash.operators.joins import attach, measure
-from tallywash.operators.partitions import spread
-from tallywash.sources.deliveries import read_lines
+from tallywash.operators.joins import measure
 from tallywash.sources.lines import RECORD, split_json
 from tallywash.sources.scratch import checkpoint, fresh_folder
 from tallywash.sources.store import Append, Store
@@ -32,10 +31,10 @@ def run(
     of refused files go to `held_back`. With `text_files` the source is a folder of plain files.
     """
     store = Store(spark, output)
-    lines = spread(read_lines(spark, ORDER_JSON_LINES, source, text_files))
-    if "verdicts" in store:
-        known = store.read("verdicts").select("file_name")
-        lines = attach(lines, known, ["file_name"], "left_anti")
+    if text_files:
+        _, lines = new_files(spark, source, store.get("verdicts"))
+    else:
+        lines = lines_of_new_files(ORDER_JSON_LINES.read(spark, source), store.get("verdicts"))
     checked = checkpoint(with_faults(lines))
     decided = measure(verdicts(checked, max_bad_share))
 

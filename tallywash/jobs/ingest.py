@@ -2,16 +2,17 @@
 
 A run loads only what no earlier run has, so it can be repeated after a stop or pointed at growing
 deliveries. Lines in a table are known by their file's name and `line_id`; with `text_files` the
-source is a folder of plain files, which are known by their names alone.
+source is a folder of plain files, which are known by their names, kept in the table `files`.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywash.jobs.arrivals import new_files, new_lines
 from tallywash.jobs.publishing import Report, publish
-from tallywash.operators.joins import attach
-from tallywash.operators.partitions import spread
-from tallywash.sources.deliveries import read_lines
 from tallywash.sources.lines import BAD_VALUE, MALFORMED, OK, parse_csv, parse_json
 from tallywash.sources.scratch import checkpoint_observed, fresh_folder
 from tallywash.sources.store import Append, Store
@@ -28,16 +29,14 @@ def run_employees(
     spark: SparkSession, source: str, output: str, text_files: bool = False
 ) -> Report:
     """Load employee CSV lines into `records` and `quarantine`; report the new lines by status."""
-    store = Store(spark, output)
-    lines = _new_lines(store, EMPLOYEE_CSV_LINES, source, text_files)
-    return _load(store, parse_csv(lines, TYPED_EMPLOYEE_FIELDS))
+    parse = partial(parse_csv, fields=TYPED_EMPLOYEE_FIELDS)
+    return _ingest(Store(spark, output), EMPLOYEE_CSV_LINES, source, text_files, parse)
 
 
 def run_orders(spark: SparkSession, source: str, output: str, text_files: bool = False) -> Report:
     """Load JSON order lines into `records` and `quarantine`; report the new lines by status."""
-    store = Store(spark, output)
-    lines = _new_lines(store, ORDER_JSON_LINES, source, text_files)
-    return _load(store, parse_json(lines, TYPED_ORDER_FIELDS))
+    parse = partial(parse_json, fields=TYPED_ORDER_FIELDS)
+    return _ingest(Store(spark, output), ORDER_JSON_LINES, source, text_files, parse)
 
 
 def loaded_lines(store: Store) -> DataFrame:
@@ -46,30 +45,31 @@ def loaded_lines(store: Store) -> DataFrame:
     return store.read("quarantine").drop("line_text").unionByName(records)
 
 
-def _new_lines(store: Store, table: Table, source: str, text_files: bool) -> DataFrame:
-    lines = read_lines(store.spark, table, source, text_files)
-    if "records" not in store:
-        return spread(lines)
+def _ingest(
+    store: Store,
+    table: Table,
+    source: str,
+    text_files: bool,
+    parse: Callable[[DataFrame], DataFrame],
+) -> Report:
+    """Add the new lines to the store's tables, running the parser only once."""
+    if "records" in store and text_files != ("files" in store):
+        raise ValueError(f"{store.root} cannot take both plain files and tables of lines")
+    writes = {}
     if text_files:
-        known = loaded_lines(store).select("file_name").distinct()
-        return attach(spread(lines), known, ["file_name"], "left_anti")
-    # Comparing the keys alone keeps the text of all earlier deliveries out of the shuffle.
-    keys = ["line_id", "file_name"]
-    unseen = lines.select(*keys).join(loaded_lines(store), keys, "left_anti")
-    return attach(spread(lines), unseen, keys, "left_semi")
-
+        names, lines = new_files(store.spark, source, store.get("files"))
+        writes["files"] = Append(names)
+    else:
+        known = loaded_lines(store) if "records" in store else None
+        lines = new_lines(table.read(store.spark, source), known)
 
-def _load(store: Store, lines: DataFrame) -> Report:
-    """Add parsed lines to the store's two tables, running the parser only once."""
     status = F.col("status")
     parsed, report = checkpoint_observed(
-        lines.withColumn("line_text", F.when(status != OK, F.col("line_text"))),
+        parse(lines).withColumn("line_text", F.when(status != OK, F.col("line_text"))),
         *(F.count_if(status == name).alias(name) for name in (OK, BAD_VALUE, MALFORMED)),
     )
-    writes = {
-        "records": Append(parsed.where(status == OK).drop("status", "line_text")),
-        "quarantine": Append(parsed.where(status != OK)),
-    }
+    writes["records"] = Append(parsed.where(status == OK).drop("status", "line_text"))
+    writes["quarantine"] = Append(parsed.where(status != OK))
     return publish(store, writes, report)
 
 

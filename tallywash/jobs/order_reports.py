@@ -12,7 +12,7 @@ from tallywash.operators.profile import column_profile, partition_profile
 from tallywash.operators.sampling import stratified_sample
 from tallywash.plans.dashboard.widgets import filter_cube
 from tallywash.plans.sales import analyses, audits, cleaning, distributions, products, trends
-from tallywash.plans.sales.orders import as_sales, revenue_by
+from tallywash.plans.sales.orders import as_sales, read_orders, revenue_by
 from tallywash.sources.scratch import checkpoint
 from tallywash.sources.tables import ORDER_FEED, SALES_ORDERS
 
@@ -51,7 +51,7 @@ def analyse_products(
     spark: SparkSession, source: str, output: str, segments: int = SEGMENTS
 ) -> Report:
     """Rank, class and segment all products; report order values and returns per category."""
-    orders = SALES_ORDERS.read(spark, source)
+    orders = read_orders(spark, source)
     sales = as_sales(orders)
     per_product = checkpoint(revenue_by(sales, "category", "product"))
     tables = {
@@ -68,7 +68,7 @@ def analyse_products(
 
 def analyse_trends(spark: SparkSession, source: str, output: str) -> Report:
     """Follow categories and products through days, quarters and years."""
-    sales = as_sales(SALES_ORDERS.read(spark, source))
+    sales = as_sales(read_orders(spark, source))
     monthly = checkpoint(revenue_by(sales, "year", "month", "category", "product"))
     tables = {
         "year_over_year": trends.year_over_year(monthly),
@@ -83,17 +83,27 @@ def forecast(
     spark: SparkSession, source: str, output: str, year: int, month: int, months: int = 3
 ) -> Report:
     """Forecast each category's orders from a month on, learning only from the months before."""
-    sales = as_sales(SALES_ORDERS.read(spark, source))
+    sales = as_sales(read_orders(spark, source))
     expected = forecast_orders(sales, datetime.date(year, month, 1), months)
     return publish_tables(spark, output, {"forecast": expected})
 
 
 def build_cube(spark: SparkSession, source: str, output: str) -> Report:
     """Store the dashboard's figures under every combination of its filters."""
-    cube = filter_cube(as_sales(SALES_ORDERS.read(spark, source)))
+    cube = filter_cube(as_sales(read_orders(spark, source)))
     return publish_tables(spark, output, {"cube": cube})
 
 
+def estimate(spark: SparkSession, source: str, output: str) -> Report:
+    """Estimate order values per month and region, and find the most often ordered products."""
+    sales = as_sales(read_orders(spark, source))
+    tables = {
+        "order_values": distributions.estimated_percentiles(sales),
+        "frequent_products": distributions.frequent_products(sales),
+    }
+    return publish_tables(spark, output, tables)
+
+
 def sample(
     spark: SparkSession,
     source: str,

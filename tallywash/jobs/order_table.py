@@ -1,11 +1,10 @@
 """Store the typed order table, in folders by year and month, for analysts to start from."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallywash.jobs.publishing import Report, publish
 from tallywash.operators.partitions import gathered
-from tallywash.plans.sales.orders import MONTH_FOLDERS, dated, typed_orders
+from tallywash.plans.sales.orders import MONTH_FOLDERS, in_period, read_orders, typed_orders
 from tallywash.sources.scratch import fresh_folder
 from tallywash.sources.store import Replace, Store
 from tallywash.sources.tables import SALES_ORDERS
@@ -13,21 +12,16 @@ from tallywash.sources.tables import SALES_ORDERS
 
 def run(spark: SparkSession, source: str, output: str) -> Report:
     """Replace the table `orders` by all orders, typed. Undated ones get a folder of their own."""
-    orders = typed_orders(SALES_ORDERS.read(spark, source))
+    orders = typed_orders(read_orders(spark, source))
     writes = {"orders": Replace(gathered(orders, MONTH_FOLDERS), MONTH_FOLDERS)}
     return publish(Store(spark, output), writes, {"loaded": "all"})
 
 
 def reload_month(spark: SparkSession, source: str, output: str, year: int, month: int) -> Report:
     """Replace one month of the table `orders`, even by nothing, and leave the rest untouched."""
-    if not 1 <= month <= 12:
-        raise ValueError(f"there is no month {month}")
-    name = f"{year:04d}-{month:02d}"
-    # On the raw text, the condition reaches the Parquet scan.
-    candidates = SALES_ORDERS.read(spark, source).where(F.col("order_date").startswith(name))
-    orders = gathered(dated(typed_orders(candidates)), MONTH_FOLDERS)
+    orders = gathered(in_period(read_orders(spark, source), year, month), MONTH_FOLDERS)
     writes = {"orders": Replace(orders, MONTH_FOLDERS, only=[(year, month)])}
-    return publish(Store(spark, output), writes, {"loaded": name})
+    return publish(Store(spark, output), writes, {"loaded": f"{year:04d}-{month:02d}"})
 
 
 def sales_base(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,13 @@ from tallywash.functions.numbers import or_zero
 from tallywash.jobs.publishing import Report, publish, stack_tables
 from tallywash.operators.joins import attach
 from tallywash.plans.sales.analyses import HIGH_VALUE, best_sellers, offer_to_sql
-from tallywash.plans.sales.orders import as_sales, average_order_value, totals, totals_at_grains
+from tallywash.plans.sales.orders import (
+    as_sales,
+    average_order_value,
+    read_orders,
+    totals,
+    totals_at_grains,
+)
 from tallywash.sources.scratch import checkpoint, fresh_folder
 from tallywash.sources.store import Replace, Store
 from tallywash.sources.tables import SALES_ORDERS
@@ -40,7 +46,7 @@ def run(spark: SparkSession, source: str, output: str, high_value: int = HIGH_VA
 
     One scan yields all totals and the report, and a second one the orders that are listed singly.
     """
-    orders = SALES_ORDERS.read(spark, source)
+    orders = read_orders(spark, source)
     offer_to_sql(orders)
     sales = as_sales(orders).withColumn("is_high_value", F.col("revenue") > high_value)
     cells, products = totals_at_grains(

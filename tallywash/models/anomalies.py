@@ -8,6 +8,7 @@ cleaning rules deal with those. Products with few orders lean on what is usual f
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallywash.functions.columns import row_hash
 from tallywash.functions.numbers import or_zero
 from tallywash.functions.text import fold
 from tallywash.operators.grouping import at_grains
@@ -44,6 +45,9 @@ def score_orders(orders: DataFrame, limit: float = SURPRISE_LIMIT) -> DataFrame:
         keyed.withColumns(sizes), [list(keys), ["_product", *sizes]], {"_orders": F.count("*")}
     )
     norms = join_on(_label_surprises(label_counts), _amount_norms(amount_counts), ["_product"])
+    # One key in place of three makes the lookup smaller and its join cheaper.
+    cell = row_hash(keys)
+    cells, scored = (rows.withColumn("_cell", cell).drop(*keys) for rows in (norms, keyed))
 
     amounts = {}
     for name in AMOUNTS:
@@ -55,7 +59,7 @@ def score_orders(orders: DataFrame, limit: float = SURPRISE_LIMIT) -> DataFrame:
     worst = F.greatest(*surprises.values())
     reason = F.coalesce(*(F.when(value == worst, name) for name, value in surprises.items()))
     return (
-        attach_weighted(keyed, norms, list(keys), weight="_orders")
+        attach_weighted(scored, cells, ["_cell"], weight="_orders")
         .withColumns(amounts)
         .select(
             *orders.columns,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallywash.functions.text import folded
 from tallywash.operators.joins import attach
+from tallywash.operators.partitions import spread
 from tallywash.operators.voting import commonest
 from tallywash.plans.sales.orders import with_labels
 from tallywash.sources.scratch import checkpoint
@@ -34,7 +35,7 @@ def suggest_categories(products: DataFrame) -> DataFrame:
     """Add `predicted_category`, and `filled_category`: the known category or else that."""
     products = checkpoint(products)
     title_words = F.array_distinct(F.regexp_extract_all("product", F.lit(WORD), 0))
-    words = products.withColumn("word", F.explode(title_words))
+    words = spread(products).withColumn("word", F.explode(title_words))
     uses = words.dropna().groupBy("word", F.col("known_category").alias("category")).count()
     model = uses.join(uses.groupBy("word").agg(F.sum("count").alias("all_uses")), "word")
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywash.operators.joins import Measured, measure
+from tallywash.operators.joins import Measured, key_span, matching_rows, measure
 
 # A stored change's time as a number. The timestamps that Spark writes by default have no Parquet
 # statistics, so a condition on them could not skip old files.
@@ -57,16 +57,17 @@ class ChangeLog:
     def winners(self, changes: DataFrame, applied: DataFrame | None) -> Measured:
         """Each key's winning change, unless `applied` holds that version or a newer one.
 
-        `applied` is read only as far back as the changes reach.
+        `applied` is read only as far back as the changes reach. The result has its `key_span`.
         """
-        latest = measure(self.latest(changes), oldest=F.min(self.micros))
+        span = key_span(self.key)
+        latest = measure(self.latest(changes), oldest=F.min(self.micros), **span)
         if applied is None or latest.count == 0:
             return latest
+        recent = applied.where(F.col(MICROS) >= latest.facts["oldest"])
         known = (
-            applied.where(F.col(MICROS) >= latest.facts["oldest"])
-            .join(latest.select(self.key).lookup, self.key, "left_semi")
+            matching_rows(recent, latest, [self.key])
             .groupBy(F.col(self.key).alias("_key"))
             .agg(F.max(F.struct(MICROS, self.sequence)).alias("_version"))
         )
         outdated = (F.col(self.key) == F.col("_key")) & (self.version <= F.col("_version"))
-        return measure(latest.rows.join(known, outdated, "left_anti"))
+        return measure(latest.rows.join(known, outdated, "left_anti"), **span)

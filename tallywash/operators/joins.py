@@ -82,6 +82,24 @@ def attach(
     return join_on(rows, measure(per_key).lookup, keys, how)
 
 
+def key_span(key: str) -> dict[str, Column]:
+    """Facts for `measure`: the least and greatest value of a non-null key, for `matching_rows`."""
+    return {f"least_{key}": F.min(key), f"greatest_{key}": F.max(key)}
+
+
+def matching_rows(rows: DataFrame, wanted: Measured, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in `wanted`.
+
+    A join alone reads every row. Where a `key_span` was measured, it goes to the scan as well,
+    which then skips the files of older rows if keys are numbers that grow with time.
+    """
+    for key in keys:
+        if f"least_{key}" in wanted.facts:
+            least, greatest = (F.lit(wanted.facts[name]) for name in key_span(key))
+            rows = rows.where(F.col(key).between(least, greatest))
+    return join_on(rows, wanted.select(*keys).lookup, keys, "left_semi")
+
+
 def attach_weighted(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], weight: str, heavy_keys: int = 100_000
 ) -> DataFrame:

@@ -124,7 +124,7 @@ def returns_by_category(sales: DataFrame) -> DataFrame:
 
 
 def offer_to_sql(orders: DataFrame, view: str = SALES_VIEW) -> None:
-    """Make raw orders, typed and with revenue, year and month, a view of this session."""
+    """Make the orders, typed and with revenue, year and month, a view of this session."""
     typed_orders(orders).createOrReplaceTempView(view)
 
 

@@ -15,7 +15,7 @@ from tallywash.functions.dates import iso_date
 from tallywash.functions.numbers import or_zero, rounded_ratio
 from tallywash.functions.text import folded
 from tallywash.operators.grouping import at_grains
-from tallywash.sources.tables import SALES_ORDERS
+from tallywash.sources.tables import ORDER_FIELDS, SALES_ORDERS, published_table
 
 # The measures of sales, each with the aggregate that combines it.
 MEASURES = {
@@ -27,6 +27,7 @@ MEASURES = {
     "max_revenue": F.max,
 }
 MONTH_FOLDERS = ("year", "month")
+TYPED_COLUMNS = (*ORDER_FIELDS, "revenue", *MONTH_FOLDERS)
 
 
 def order_revenue() -> Column:
@@ -35,14 +36,19 @@ def order_revenue() -> Column:
 
 
 def typed_orders(orders: DataFrame) -> DataFrame:
-    """Parse `order_date`, null if unreadable, and add `revenue`, `year` and `month`."""
+    """Parse `order_date`, null if unreadable, and add `revenue`, `year` and `month`.
+
+    Orders that are typed already stay as they are.
+    """
+    if _is_typed(orders):
+        return orders
     return orders.withColumn("order_date", iso_date("order_date")).withColumns(
         {"revenue": order_revenue(), "year": F.year("order_date"), "month": F.month("order_date")}
     )
 
 
 def as_sales(orders: DataFrame) -> DataFrame:
-    """Raw orders as sales. `rows` counts every row, `orders` only those with an id."""
+    """Raw or typed orders as sales. `rows` counts every row, `orders` only those with an id."""
     return typed_orders(orders).withColumns(
         {
             "rows": F.lit(1),
@@ -54,6 +60,17 @@ def as_sales(orders: DataFrame) -> DataFrame:
     )
 
 
+def read_orders(spark: SparkSession, source: str) -> DataFrame:
+    """The orders to analyse: typed if `source` is a table stored by month, otherwise raw.
+
+    A stored table keeps its own `year` and `month`, so conditions on them skip whole folders.
+    """
+    stored = published_table(spark, source)
+    if stored is not None and _is_typed(stored):
+        return stored.select(*TYPED_COLUMNS)
+    return SALES_ORDERS.read(spark, source)
+
+
 def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders in a folder of inputs, as sales."""
     return as_sales(SALES_ORDERS.load(spark, data_dir))
@@ -64,6 +81,17 @@ def dated(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("year").isNotNull())
 
 
+def in_period(orders: DataFrame, year: int, month: int | None = None) -> DataFrame:
+    """The orders of a year or of one month of it, typed, chosen so that the scan skips the rest."""
+    if month is not None and not 1 <= month <= 12:
+        raise ValueError(f"there is no month {month}")
+    if _is_typed(orders):
+        of_year = orders.where(F.col("year") == year)
+        return of_year if month is None else of_year.where(F.col("month") == month)
+    start = f"{year:04d}-" if month is None else f"{year:04d}-{month:02d}-"
+    return dated(typed_orders(orders.where(F.col("order_date").startswith(start))))
+
+
 def with_labels(sales: DataFrame, *labels: str) -> DataFrame:
     """The sales that have all the labels, with spellings in other case or padding made one."""
     return sales.where(all_of(F.trim(name) != "" for name in labels)).withColumns(folded(*labels))
@@ -104,5 +132,10 @@ def by_revenue(*names: str) -> list[Column]:
     return [F.desc_nulls_last("revenue"), *(F.asc_nulls_last(name) for name in names)]
 
 
+def _is_typed(orders: DataFrame) -> bool:
+    types = dict(orders.dtypes)
+    return types.get("order_date") == "date" and types.keys() >= set(TYPED_COLUMNS)
+
+
 def _aggregates(sales: DataFrame) -> dict[str, Column]:
     return {name: combine(name) for name, combine in MEASURES.items() if name in sales.columns}

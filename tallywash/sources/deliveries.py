@@ -1,21 +1,32 @@
-"""Delivered files as a table of lines, whether they come as such a table or as plain files."""
+"""Delivered plain files: which there are, and their lines. A file's name is its full path."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywash.sources.tables import Table
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`file_name` and `modified`, in microseconds, of each file under a folder. None is opened."""
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return listing.select(_file_name(), _modified().alias("modified"))
 
-def read_lines(spark: SparkSession, table: Table, source: str, text_files: bool) -> DataFrame:
-    """`line_id`, `file_name` and `line_text` from the table at `source`, or from its text files.
 
-    Lines of text files are numbered as they are read, so only their file's name, which is its full
-    path, identifies them from one run to the next.
+def read_files(spark: SparkSession, folder: str, modified_from: int | None) -> DataFrame:
+    """`line_id`, `file_name` and `line_text` of the files modified from then on; none for None.
+
+    Older files are not opened. Lines are numbered as they are read, so only their file's name
+    identifies them from one run to the next.
     """
-    if not text_files:
-        return table.read(spark, source)
-    return spark.read.text(source, recursiveFileLookup=True).select(
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    return lines.where(_modified() >= F.lit(modified_from)).select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("file_name", metadata={}),
+        _file_name(),
         F.col("value").alias("line_text"),
     )
+
+
+def _file_name() -> Column:
+    return F.col("_metadata.file_path").alias("file_name", metadata={})
+
+
+def _modified() -> Column:
+    return F.unix_micros("_metadata.file_modification_time")

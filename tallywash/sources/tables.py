@@ -45,6 +45,16 @@ def has_pending_changes(store: Store) -> bool:
     return PENDING in store and not store.read(PENDING).isEmpty()
 
 
+def published_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table that a job has published as `<output>/<table>`, or None for any other path."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    if "." in name or name not in (store := Store(spark, folder or ".")):
+        return None
+    if has_pending_changes(store):
+        raise RuntimeError(f"{folder} has changes pending; settle them before reading it")
+    return store.read(name)
+
+
 def ddl(fields: Fields) -> str:
     """The fields as a schema string."""
     return ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
@@ -73,13 +83,9 @@ class Table:
         also be `<output>/<table>` for a table that a job has published, so jobs can be chained.
         Spark would read a column that Parquet or ORC files lack as nulls, so that is refused.
         """
-        folder, _, name = path.rstrip("/").rpartition("/")
-        if "." not in name and name in (store := Store(spark, folder or ".")):
-            if has_pending_changes(store):
-                raise RuntimeError(f"{folder} has changes pending; settle them before reading it")
-            declared = (F.col(column).cast(kind) for column, kind in self.fields.items())
-            return store.read(name).select(*declared)
-        file_format, options = _format_of(name)
+        if (published := published_table(spark, path)) is not None:
+            return published.select(*(F.col(name).cast(kind) for name, kind in self.fields.items()))
+        file_format, options = _format_of(path.rstrip("/").rpartition("/")[2])
         if file_format in ("parquet", "orc"):
             stored = {column.lower() for column in spark.read.load(path, file_format).columns}
             if missing := [column for column in self.fields if column not in stored]:

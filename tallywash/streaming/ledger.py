@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywash.functions.numbers import or_zero
+from tallywash.operators.joins import matching_rows
 from tallywash.plans.logs import ORDER_LOG
 from tallywash.plans.sales.orders import order_revenue
 from tallywash.sources.scratch import checkpoint
@@ -40,8 +41,7 @@ def book(
     winners = ORDER_LOG.winners(messages, store.get("applied"))
     booked = entries(winners.rows.where(~ORDER_LOG.removes), dimensions)
     if "ledger" in store:
-        changed = winners.select("order_id").lookup
-        earlier = store.read("ledger").join(changed, "order_id", "left_semi")
+        earlier = matching_rows(store.read("ledger"), winners, ["order_id"])
         reversal = earlier.withColumns({name: -F.col(name) for name in ("orders", "revenue")})
         net = add_up(reversal.unionByName(booked), "order_id", *dimensions)
         booked = checkpoint(net.where("orders != 0 OR revenue != 0"))

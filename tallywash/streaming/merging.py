@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywash.operators.changes import ChangeLog
-from tallywash.operators.joins import Measured, join_on
+from tallywash.operators.joins import Measured, join_on, matching_rows
 from tallywash.operators.partitions import gathered
 from tallywash.sources.store import Append, Replace, Store, Write
 from tallywash.sources.tables import PENDING, has_pending_changes
@@ -26,7 +26,7 @@ def patch(
     if partition_by:
         leaving = remove.rows
         if not set(partition_by) <= set(keys):
-            leaving = join_on(store.read(table), remove.lookup, keys, "left_semi")
+            leaving = matching_rows(store.read(table), remove, keys)
         affected = leaving.select(*partition_by).union(add.select(*partition_by)).distinct()
         partitions = [tuple(row) for row in affected.collect()]
 

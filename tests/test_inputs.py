@@ -78,3 +78,5 @@ def test_plain_files_are_ingested_once_each(spark, tmp_path, output):
         (inbox / f"{number}.csv").write_text(f"{number},Orla Venn,30,,5,,\r\n")
         assert ingest.run_employees(spark, str(inbox), output, text_files=True)["ok"] == 1
     assert values(Store(spark, output).read("records"), "emp_id") == [1, 2]
+    with pytest.raises(ValueError, match="both plain files and tables"):
+        ingest.run_employees(spark, str(inbox), output)

@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywash.operators import changes
-from tallywash.operators.joins import BROADCAST_SETTING, attach, attach_weighted, measure
+from tallywash.operators.joins import (
+    BROADCAST_SETTING,
+    attach,
+    attach_weighted,
+    matching_rows,
+    measure,
+)
 from tallywash.operators.ordering import RANGE, in_ranges, running_totals
 from tallywash.plans.dashboard import widgets
 from tallywash.plans.employees import cleaning, salaries, steps
@@ -103,6 +109,14 @@ def test_only_versions_as_new_as_a_batch_are_read(spark, output):
     assert pushed in executed_plan(*measuring.call_args.args)
 
 
+def test_a_batch_is_looked_up_only_within_the_span_of_its_keys(spark, output):
+    spark.range(100).toDF("order_id").write.parquet(output)
+    batch = frame(spark, ORDER_FEED, [message(1, 0, order_id=90), message(2, 0, order_id=95)])
+    found = matching_rows(spark.read.parquet(output), ORDER_LOG.winners(batch, None), ["order_id"])
+    assert values(found, "order_id") == [90, 95]
+    assert "GreaterThanOrEqual(order_id,90), LessThanOrEqual(order_id,95)" in executed_plan(found)
+
+
 def test_ranges_split_a_hot_key(as_if_large, hot):
     sizes = values(in_ranges(hot, ["key"], ["id"]).groupBy(RANGE).count(), "count")
     assert max(sizes) < 1.5 * sum(sizes) / 8

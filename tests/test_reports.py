@@ -95,6 +95,22 @@ def test_reports_on_odd_rows(spark, odd_dir, output, capsys, command):
         assert_matches_sql(store.read(table), sql, odd_dir)
 
 
+@pytest.mark.parametrize("command", ["analyse-products", "analyse-trends", "build-cube"])
+def test_reports_are_the_same_from_the_stored_table(spark, small_dir, tmp_path, output, command):
+    cli.main(["store-orders", SALES_ORDERS.path(small_dir), str(tmp_path)])
+    cli.main([command, f"{tmp_path}/orders", output])
+    for table, sql in REPORTS[command][1].items():
+        assert_matches_sql(Store(spark, output).read(table), sql, small_dir)
+
+
+def test_estimates_of_a_few_orders_are_exact(spark, tmp_path, output):
+    source = deliver(tmp_path / "orders", SALES_ORDERS, [order(price=price) for price in (1, 2, 9)])
+    cli.main(["estimate-orders", source, output])
+    store = Store(spark, output)
+    assert values(store.read("order_values"), "orders", "p50", "p99") == [(3, 2, 9)]
+    assert values(store.read("frequent_products")) == [("Kite", 3, 3)]
+
+
 def test_forecast_and_sample_take_their_options(spark, tmp_path, output):
     source = deliver(tmp_path / "orders", SALES_ORDERS, [order(order_date="2022-12-05")] * 6)
     cli.main(["forecast-orders", source, output, "2023", "1", "--months", "2"])
