@@ -19,6 +19,14 @@ def or_zero(number: ColumnOrName) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+def magnitude(whole: ColumnOrName) -> Column:
+    """A whole number's sign and digits as a label: '+3' for 100 to 999, '-1' for -5, '0' for 0."""
+    number = as_column(whole)
+    digits = F.length(number.cast("string"))
+    positive = F.concat(F.lit("+"), digits.cast("string"))
+    return F.when(number > 0, positive).otherwise((1 - digits).cast("string"))
+
+
 def rounded_ratio(part: ColumnOrName, whole: ColumnOrName, places: int, scale: int = 1) -> Column:
     """`scale * part / whole` for whole numbers, rounded half away from zero; null if `whole` is 0.
 

@@ -38,11 +38,12 @@ def audit(
 
 
 def audit_feed(spark: SparkSession, orders: str, feed: str, output: str) -> Report:
-    """Show how late a feed's messages arrive, and which concern orders that were never placed."""
-    messages = ORDER_FEED.read(spark, feed)
+    """Show a feed's delays, its changes to unknown orders and its drift from the stored ones."""
+    stored, messages = SALES_ORDERS.read(spark, orders), ORDER_FEED.read(spark, feed)
     tables = {
         "delays": audits.message_delays(messages),
-        "orphans": audits.orphan_messages(SALES_ORDERS.read(spark, orders), messages),
+        "orphans": audits.orphan_messages(stored, messages),
+        "drift": audits.feed_drift(stored, messages),
     }
     return publish_tables(spark, output, tables)
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywash.functions.dates import iso_date, lenient_date
-from tallywash.functions.numbers import or_zero
+from tallywash.functions.numbers import magnitude, or_zero
 from tallywash.functions.text import fold
+from tallywash.operators.drift import column_drift
 from tallywash.operators.duplicates import conflicting_keys
 from tallywash.operators.quantiles import percentiles
 from tallywash.operators.slips import unit_slips
@@ -113,6 +114,20 @@ def message_delays(feed: DataFrame) -> DataFrame:
     return percentiles(messages, ["kind"], "delay", wanted).withColumnRenamed("count", "messages")
 
 
+def feed_drift(orders: DataFrame, feed: DataFrame) -> DataFrame:
+    """How the feed's new orders differ from the stored ones, each message counted once.
+
+    Labels are compared whatever their case and padding, and amounts by their number of digits. A
+    renamed region or prices sent in cents then stand out, while ordinary price changes do not.
+    """
+    traits = [
+        *(fold(name).alias(name) for name in ("category", "product", "region", "channel")),
+        *(magnitude(name).alias(name) for name in ("price", "quantity")),
+    ]
+    creates = feed.where("kind = 'create'").select("message_id", *traits).distinct()
+    return column_drift(orders.select(*traits), creates.drop("message_id"))
+
+
 def sales_conflicting_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order ids that removing exact copies leaves with more than one row."""
     return conflicting_orders(SALES_ORDERS.load(spark, data_dir))
@@ -141,3 +156,8 @@ def order_feed_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late messages arrive, to choose how long the streams must keep their state."""
     return message_delays(ORDER_FEED.load(spark, data_dir))
+
+
+def order_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether new orders still look like the stored ones, which no rule on one row can tell."""
+    return feed_drift(SALES_ORDERS.load(spark, data_dir), ORDER_FEED.load(spark, data_dir))

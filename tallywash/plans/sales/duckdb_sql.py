@@ -1,9 +1,11 @@
 """The results of the sales queries, stated in DuckDB's SQL."""
 
 from tallywash.functions.duckdb_sql import (
+    column_drift,
     fold,
     iso_date,
     lenient_date,
+    magnitude,
     percent,
     rounded_ratio,
     total,
@@ -241,6 +243,13 @@ SELECT kind, n AS messages, d[1] AS min_delay, d[(50 * n + 99) // 100] AS p50,
 FROM sorted
 """
 
+ORDER_FEED_DRIFT = column_drift(
+    "sales_orders",
+    "(SELECT DISTINCT * FROM order_feed WHERE kind = 'create')",
+    {name: fold(name) for name in ("category", "product", "region", "channel")}
+    | {name: magnitude(name) for name in ("price", "quantity")},
+)
+
 SALES_PRICE_SLIPS = f"""{SALES},
 usual AS (
     SELECT product, list(price ORDER BY price)[(count(*) + 1) // 2] AS usual_price

@@ -11,7 +11,7 @@ from tallywash.plans.employees import duckdb_sql as employees_sql
 from tallywash.plans.sales import duckdb_sql as sales_sql
 from tallywash.sources.store import Store
 from tallywash.sources.tables import EMPLOYEE_CHANGES, EMPLOYEES, ORDER_FEED, SALES_ORDERS
-from tests.building import deliver, order, values
+from tests.building import deliver, message, order, values
 from tests.comparing import assert_matches_sql
 
 # Each command's inputs, and the SQL of those of its tables that have any.
@@ -59,7 +59,11 @@ REPORTS = {
     ),
     "audit-feed": (
         [SALES_ORDERS, ORDER_FEED],
-        {"delays": sales_sql.ORDER_FEED_DELAYS, "orphans": sales_sql.ORDER_FEED_ORPHANS},
+        {
+            "delays": sales_sql.ORDER_FEED_DELAYS,
+            "orphans": sales_sql.ORDER_FEED_ORPHANS,
+            "drift": sales_sql.ORDER_FEED_DRIFT,
+        },
     ),
     "analyse-products": (
         [SALES_ORDERS],
@@ -111,6 +115,16 @@ def test_estimates_of_a_few_orders_are_exact(spark, tmp_path, output):
     assert values(store.read("frequent_products")) == [("Kite", 3, 3)]
 
 
+def test_drift_shows_prices_in_cents_and_a_renamed_region(spark, tmp_path, output):
+    orders = deliver(tmp_path / "orders", SALES_ORDERS, [order(price=12), order(category=" TOYS")])
+    rows = [*[message(1, 0, price=1200, region="Shore")] * 3, message(2, 0, price=None)]
+    cli.main(["audit-feed", orders, deliver(tmp_path / "feed", ORDER_FEED, rows), output])
+    assert values(Store(spark, output).read("drift").where("shift > 0")) == [
+        ("price", 0.0, 0.5, 0.5, 1.0),
+        ("region", 0.0, 0.0, 0.5, 0.5),
+    ]
+
+
 def test_forecast_and_sample_take_their_options(spark, tmp_path, output):
     source = deliver(tmp_path / "orders", SALES_ORDERS, [order(order_date="2022-12-05")] * 6)
     cli.main(["forecast-orders", source, output, "2023", "1", "--months", "2"])
