@@ -32,10 +32,15 @@ STACKED_FIELDS = {
 }
 
 
-def run(spark: SparkSession, source: str, output: str, year: int) -> Report:
-    """Replace all widget tables at once, so that a reader never sees old and new ones mixed."""
+def run(
+    spark: SparkSession, source: str, output: str, year: int, file_format: str = "parquet"
+) -> Report:
+    """Replace all widget tables at once, so that a reader never sees old and new ones mixed.
+
+    With a `file_format` of 'json' or 'csv', a web page can load them without Spark.
+    """
     tables = widgets(read_orders(spark, source), year)
-    return publish_tables(spark, output, tables, year=year)
+    return publish_tables(spark, output, tables, file_format, year=year)
 
 
 def widgets(orders: DataFrame, year: int) -> dict[str, DataFrame]:

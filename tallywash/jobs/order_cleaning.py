@@ -16,13 +16,15 @@ def run(
     default_label: str = DEFAULT_LABEL,
     repair_dates: bool = False,
     max_rejected_share: float = 1.0,
+    require: str | None = None,
 ) -> Report:
     """Clean orders into `orders` and `quarantine`; the report accounts for every input row.
 
     `repair_dates` rescues order dates in other layouts. If more than `max_rejected_share` of the
-    orders break a rule, the earlier output stays.
+    orders break a rule, the earlier output stays. `require` is a further rule, in SQL over the
+    filled and tidied order.
     """
-    cleaned = clean_orders(SALES_ORDERS.read(spark, source), default_label, repair_dates)
+    cleaned = clean_orders(SALES_ORDERS.read(spark, source), default_label, repair_dates, require)
     check_rejections(cleaned.counts, max_rejected_share)
     writes = {"orders": Replace(cleaned.valid), "quarantine": Replace(cleaned.rejected)}
     return publish(Store(spark, output), writes, cleaned.counts)

@@ -40,10 +40,14 @@ def publish(store: Store, writes: Mapping[str, Write], report: Report) -> Report
 
 
 def publish_tables(
-    spark: SparkSession, output: str, tables: Mapping[str, DataFrame], **facts: Any
+    spark: SparkSession,
+    output: str,
+    tables: Mapping[str, DataFrame],
+    file_format: str = "parquet",
+    **facts: Any,
 ) -> Report:
     """Replace the tables as one set. The report names them, after any further facts."""
-    writes = {name: Replace(rows) for name, rows in tables.items()}
+    writes = {name: Replace(rows, file_format=file_format) for name, rows in tables.items()}
     return publish(Store(spark, output), writes, facts | {"tables": list(tables)})
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallywash.functions.numbers import or_zero
 from tallywash.jobs.publishing import Report, publish, stack_tables
 from tallywash.operators.joins import attach
-from tallywash.plans.sales.analyses import HIGH_VALUE, best_sellers, offer_to_sql
+from tallywash.plans.sales.analyses import HIGH_VALUE, TOP_PRODUCTS, best_sellers, offer_to_sql
 from tallywash.plans.sales.orders import (
     as_sales,
     average_order_value,
@@ -41,7 +41,14 @@ STACKED_FIELDS = {
 }
 
 
-def run(spark: SparkSession, source: str, output: str, high_value: int = HIGH_VALUE) -> Report:
+def run(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    high_value: int = HIGH_VALUE,
+    top: int = TOP_PRODUCTS,
+    file_format: str = "parquet",
+) -> Report:
     """Publish each sales analysis as a table of its own, and offer the orders to SQL as `sales`.
 
     One scan yields all totals and the report, and a second one the orders that are listed singly.
@@ -54,7 +61,7 @@ def run(spark: SparkSession, source: str, output: str, high_value: int = HIGH_VA
     )
     analyses = {
         **{name: _figures(totals(cells, *by), by) for name, by in GROUPED.items()},
-        "top_products": _figures(best_sellers(products), ["product", "category"]),
+        "top_products": _figures(best_sellers(products, top), ["product", "category"]),
         "summary": _figures(totals(cells).withColumn("orders", or_zero("rows")), []),
         **_listings(sales, cells),
     }
@@ -63,7 +70,7 @@ def run(spark: SparkSession, source: str, output: str, high_value: int = HIGH_VA
         or_zero(F.sum(F.when(F.col("is_high_value"), F.col("rows")))).alias("high_value_orders"),
     )
     report = counts.first().asDict() | {"input_partitions": orders.rdd.getNumPartitions()}
-    writes = {name: Replace(rows) for name, rows in analyses.items()}
+    writes = {name: Replace(rows, file_format=file_format) for name, rows in analyses.items()}
     return publish(Store(spark, output), writes, report)
 
 

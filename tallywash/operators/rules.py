@@ -12,6 +12,11 @@ from tallywash.functions.columns import all_of
 Rules = Mapping[str, Column]
 
 
+def requirement(condition: str | None) -> Rules:
+    """A user's own condition in SQL as the rule 'unmet_requirement'; no rule without one."""
+    return {"unmet_requirement": F.expr(condition)} if condition else {}
+
+
 def breaks(condition: Column) -> Column:
     """True where the condition is false or null."""
     return ~condition.eqNullSafe(True)

@@ -18,7 +18,7 @@ from tallywash.functions.text import tidy_label
 from tallywash.operators.casting import cast_columns
 from tallywash.operators.duplicates import drop_empty
 from tallywash.operators.impute import column_means, column_medians, fill
-from tallywash.operators.rules import Rules, keep_valid, rejected, rule_counts
+from tallywash.operators.rules import Rules, keep_valid, rejected, requirement, rule_counts
 from tallywash.sources.scratch import checkpoint, checkpoint_observed
 from tallywash.sources.tables import EMPLOYEE_FIELDS, EMPLOYEES, TYPED_EMPLOYEE_FIELDS
 
@@ -34,6 +34,7 @@ class CleaningPolicy:
 
     Gaps take the mean of all given values. `median_fills` makes that the median, and `valid_fills`
     leaves out the values that break a rule. `repair_dates` rescues join dates in other layouts.
+    `require` is a further rule, in SQL over the filled and tidied record.
     """
 
     min_salary: float = 0
@@ -43,6 +44,7 @@ class CleaningPolicy:
     median_fills: bool = False
     valid_fills: bool = False
     repair_dates: bool = False
+    require: str | None = None
 
     @property
     def in_range(self) -> dict[str, Column]:
@@ -59,6 +61,7 @@ class CleaningPolicy:
             "bad_salary": self.in_range["salary"],
             "bad_age": self.in_range["age"],
             "missing_id": F.col("emp_id").isNotNull(),
+            **requirement(self.require),
         }
 
     @property
@@ -128,7 +131,7 @@ def valid_records(
     records: DataFrame, fills: Fills, policy: CleaningPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """The filled and tidied records that meet the rules, with `salary_filled` and `age_filled`."""
-    return keep_valid(tidy_text(fill_labels(fill(records, fills), policy)), policy.rules)
+    return keep_valid(_as_judged(records, fills, policy), policy.rules)
 
 
 def clean_records(
@@ -136,7 +139,7 @@ def clean_records(
 ) -> DataFrame:
     """The valid records in their final types. Works row by row, so also on a stream."""
     valid = valid_records(records, fills, policy).select(*records.columns)
-    return cast_columns(valid.withColumn("join_date", policy.join_date), TYPED_EMPLOYEE_FIELDS)
+    return cast_columns(valid, TYPED_EMPLOYEE_FIELDS)
 
 
 def clean(employees: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -150,7 +153,8 @@ def rejected_records(
 ) -> DataFrame:
     """The records that `clean_records` leaves out, as they were delivered, with `reasons`."""
     remembered = records.withColumn("delivered", F.struct(*records.columns))
-    return rejected(fill(remembered, fills), policy.rules).select("delivered.*", "reasons")
+    judged = _as_judged(remembered, fills, policy)
+    return rejected(judged, policy.rules).select("delivered.*", "reasons")
 
 
 def cleaning_report(
@@ -162,11 +166,12 @@ def cleaning_report(
     """
     original = employees.agg(F.count("*")).scalar()
     lost_date = F.col("join_date").isNotNull() & policy.join_date.isNull()
-    counts = fill(distinct.withColumn("empty", all_null(EMPLOYEE_FIELDS)), fills).agg(
+    flagged = distinct.withColumns({"empty": all_null(EMPLOYEE_FIELDS), "lost_date": lost_date})
+    counts = _as_judged(flagged, fills, policy).agg(
         F.count("*").alias("distinct_rows"),
         F.count_if("empty").alias("all_null_removed"),
         *rule_counts(policy.rules, among=~F.col("empty")),
-        F.count_if(all_of(policy.rules.values()) & lost_date).alias("bad_dates"),
+        F.count_if(all_of(policy.rules.values()) & F.col("lost_date")).alias("bad_dates"),
     )
     return counts.select(
         original.alias("original_rows"),
@@ -206,6 +211,12 @@ def change_audit(records: DataFrame, policy: CleaningPolicy = DEFAULT_POLICY) ->
     )
 
 
+def _as_judged(records: DataFrame, fills: Fills, policy: CleaningPolicy) -> DataFrame:
+    """The records as the rules see them, alike for the clean table, quarantine and report."""
+    tidy = tidy_text(fill_labels(fill(records, fills), policy))
+    return tidy.withColumn("join_date", policy.join_date)
+
+
 def _usable(policy: CleaningPolicy) -> dict[str, Column]:
     """The conditions that values must meet to have a say in the fills."""
     return policy.in_range if policy.valid_fills else {}

@@ -12,7 +12,7 @@ from tallywash.functions.text import fold, folded
 from tallywash.operators.duplicates import count_copies
 from tallywash.operators.impute import fill
 from tallywash.operators.joins import attach
-from tallywash.operators.rules import Rules, breaks, keep_valid, rejected
+from tallywash.operators.rules import Rules, breaks, keep_valid, rejected, requirement
 from tallywash.plans.sales.orders import load_sales, order_revenue
 from tallywash.sources.scratch import checkpoint_observed
 from tallywash.sources.tables import ORDER_FIELDS, SALES_ORDERS
@@ -61,14 +61,18 @@ def usual_prices(tidy: DataFrame) -> DataFrame:
 
 
 def clean_orders(
-    orders: DataFrame, default_label: str = DEFAULT_LABEL, repair_dates: bool = False
+    orders: DataFrame,
+    default_label: str = DEFAULT_LABEL,
+    repair_dates: bool = False,
+    require: str | None = None,
 ) -> CleanedOrders:
     """Deduplicate, tidy, fill missing prices with the product's usual one, and validate.
 
     Most orders are valid as they are. Only the others are joined with the usual prices, so the
     table as a whole is shuffled just once, to remove copies.
     """
-    rules = {"missing_product": F.col("product").isNotNull(), **booking_rules()}
+    has_product = F.col("product").isNotNull()
+    rules = {"missing_product": has_product, **booking_rules(), **requirement(require)}
     is_invalid = breaks(all_of(rules.values()))
     counted = count_copies(orders).withColumns(
         {"delivered": F.struct(*ORDER_FIELDS), "is_empty": all_null(ORDER_FIELDS)}

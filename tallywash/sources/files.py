@@ -11,6 +11,13 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    """Hadoop's entries for what matches the pattern under `folder`, sorted by path."""
+    literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)
+    system, located = _locate(spark, f"{literal}/{pattern}")
+    return system.globStatus(located) or []
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a file, rather than a folder or nothing."""
     system, located = _locate(spark, path)
@@ -19,13 +26,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """What matches the glob pattern under `folder`, as sorted paths relative to it."""
-    literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)
-    system, located = _locate(spark, f"{literal}/{pattern}")
     depth = pattern.count("/") + 1
-    found = (status.getPath().toString() for status in system.globStatus(located) or [])
+    found = (status.getPath().toString() for status in _glob(spark, folder, pattern))
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def last_matching(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The greatest name in `folder` that matches. The others, however many, stay in the JVM."""
+    found = _glob(spark, folder, pattern)
+    return found[-1].getPath().getName() if found else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, located = _locate(spark, path)

@@ -27,12 +27,14 @@ from tallywash.sources import csv_files, files
 # The values of a table's partition columns, which are whole numbers or null.
 Partition = tuple[int | None, ...]
 
+FILE_FORMATS = ("parquet", "csv", "json")
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Write:
-    """Rows for one table, as 'parquet' or 'csv', in folders by the `partition_by` columns.
+    """Rows for one table, in one of `FILE_FORMATS`, in folders by the `partition_by` columns.
 
     `check` is given the rows as read back from the new files; by raising it stops the commit.
     """
@@ -42,6 +44,10 @@ class Write:
     file_format: str = "parquet"
     check: Callable[[DataFrame], None] | None = None
 
+    def __post_init__(self) -> None:
+        if self.file_format not in FILE_FORMATS:
+            raise ValueError(f"cannot publish {self.file_format}, only {', '.join(FILE_FORMATS)}")
+
 
 class Append(Write):
     """Rows to add to a table."""
@@ -99,8 +105,8 @@ class Store:
         self.version = 0
         self.notes: dict[str, Any] = {}
         self._entries: dict[str, _Entry] = {}
-        if commits := files.matching(spark, f"{self.root}/_commits", "*.json"):
-            self.version = int(commits[-1].removesuffix(".json"))
+        if newest := files.last_matching(spark, f"{self.root}/_commits", "*.json"):
+            self.version = int(newest.removesuffix(".json"))
             last = json.loads(files.read_text(spark, self._commit_path(self.version)))
             self.notes = last["notes"]
             self._entries = {table: _Entry(**entry) for table, entry in last["tables"].items()}

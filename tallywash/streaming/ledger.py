@@ -5,13 +5,13 @@ holds that as signed entries per order and, as in bookkeeping, is only ever adde
 reverses the order's earlier entries and books new ones. Totals then move by the new entries alone.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywash.functions.numbers import or_zero
-from tallywash.operators.joins import matching_rows
+from tallywash.operators.joins import join_on, matching_rows, measure
 from tallywash.plans.logs import ORDER_LOG
 from tallywash.plans.sales.orders import order_revenue
 from tallywash.sources.scratch import checkpoint
@@ -47,3 +47,13 @@ def book(
         booked = checkpoint(net.where("orders != 0 OR revenue != 0"))
     writes = {"ledger": Append(booked), "applied": Append(ORDER_LOG.versions(winners.rows))}
     return booked.drop("order_id"), writes
+
+
+def moved_totals(totals: DataFrame | None, booked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The totals that still hold orders after new entries. A small batch shuffles only its own."""
+    if totals is None:
+        return checkpoint(add_up(booked, *keys).where("orders > 0"))
+    moves = measure(add_up(booked, *keys))
+    moved = add_up(matching_rows(totals, moves, keys).unionByName(moves.rows), *keys)
+    others = join_on(totals, moves.select(*keys).lookup, keys, "left_anti")
+    return others.unionByName(checkpoint(moved.where("orders > 0")))

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywash.operators.ordering import first_per_key
 from tallywash.plans.sales.analyses import TOP_PRODUCTS
 from tallywash.plans.sales.orders import by_revenue
-from tallywash.sources.scratch import checkpoint, fresh_folder
+from tallywash.sources.scratch import fresh_folder
 from tallywash.sources.store import Replace, Store, Write
 from tallywash.sources.tables import ORDER_FEED
-from tallywash.streaming.ledger import add_up, book
+from tallywash.streaming.ledger import book, moved_totals
 from tallywash.streaming.runner import CATCH_UP, Pace, commit_batches, wait_for
 
 
@@ -30,9 +30,7 @@ def _rank(store: Store, top: int, messages: DataFrame) -> dict[str, Write]:
     """Totals are kept for all products, as any of them may move up when a leader loses revenue."""
     dimensions = {name: F.col(name) for name in ("category", "product")}
     moves, writes = book(store, messages, dimensions)
-    if "totals" in store:
-        moves = store.read("totals").unionByName(moves)
-    totals = checkpoint(add_up(moves, *dimensions).where("orders > 0"))
+    totals = moved_totals(store.get("totals"), moves, list(dimensions))
     ranking = first_per_key(totals, ["category"], by_revenue("product"), top).select(
         "category", "position", "product", "orders", "revenue"
     )

@@ -11,6 +11,7 @@ import pytest
 from tallywash import cli
 from tallywash.jobs import (
     dashboard_refresh,
+    duckdb_sql,
     employee_cleaning,
     employee_export,
     file_gate,
@@ -34,6 +35,7 @@ from tallywash.sources.tables import (
     TYPED_EMPLOYEE_FIELDS,
 )
 from tests.building import deliver, employee, message, numbered_lines, order, values
+from tests.comparing import assert_matches_sql
 from tests.stopping import Stopped, stop_at_commit
 
 
@@ -93,6 +95,28 @@ def test_a_policy_can_fill_medians_and_repair_dates(spark, tmp_path, output, val
     assert values(clean(EMPLOYEES.read(spark, source), policy)) == values(cleaned)
 
 
+def test_a_requirement_sees_tidied_employees_in_every_output(spark, staff, output):
+    policy = CleaningPolicy(require="department = 'Rd' AND year(join_date) = 2020")
+    report = employee_cleaning.run(spark, staff, output, policy)
+    store = Store(spark, output)
+    assert (report["unmet_requirement"], report["final_rows"]) == (3, 1)
+    assert values(store.read("employees"), "emp_id") == [1]
+    assert values(store.read("quarantine"), "emp_id", "reasons") == [
+        (None, "missing_id,unmet_requirement"),
+        (2, "unmet_requirement"),
+        (3, "bad_salary,bad_age,unmet_requirement"),
+    ]
+
+
+def test_a_requirement_sees_filled_prices(spark, tmp_path, output):
+    rows = [order(1, price=2), order(2, price=6), order(3, price=None)]
+    source = deliver(tmp_path / "a", SALES_ORDERS, rows)
+    cli.main(["clean-orders", source, output, "--require", "coalesce(price, 0) < 4"])
+    store = Store(spark, output)
+    assert values(store.read("orders"), "order_id") == [1]
+    assert values(store.read("quarantine"), "reasons") == ["unmet_requirement"] * 2
+
+
 def test_cleaning_again_after_a_stop_leaves_one_output(spark, staff, output):
     employee_cleaning.run(spark, staff, output)
     with pytest.raises(Stopped), stop_at_commit():
@@ -214,6 +238,19 @@ def test_sales_job_publishes_each_analysis_and_a_view(spark, tmp_path, output):
     assert spark.sql("SELECT max(revenue), max(month) FROM sales").first() == (4 * (2**31 - 1), 3)
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_odd_results_are_the_same_in_every_format(spark, odd_dir, tmp_path, file_format):
+    source, widgets, analyses = SALES_ORDERS.path(odd_dir), str(tmp_path / "a"), str(tmp_path / "b")
+    dashboard_refresh.run(spark, source, widgets, 2024, file_format)
+    sales_analysis.run(spark, source, analyses, file_format=file_format)
+    assert {path.suffix for path in tmp_path.rglob("part-*")} == {f".{file_format}"}
+    for job, output, sql in [
+        (dashboard_refresh, widgets, duckdb_sql.DASHBOARD_REFRESH_JOB),
+        (sales_analysis, analyses, duckdb_sql.SALES_ANALYSIS_JOB),
+    ]:
+        assert_matches_sql(job.stacked(Store(spark, output)), sql, odd_dir)
+
+
 def test_a_stopped_refresh_leaves_all_old_widgets(spark, tmp_path, output):
     rows = [order(order_date="2023-07-01"), order(product="Lamp", order_date="2024-07-01")]
     source = deliver(tmp_path / "a", SALES_ORDERS, rows)

@@ -27,6 +27,13 @@ def test_replace_append_and_notes(spark, output):
     assert reopened.notes == {"kept": 1, "added": 2}
 
 
+def test_the_newest_of_many_commits_is_opened(spark, output):
+    store = Store(spark, output)
+    for number in range(1, 25):
+        store.commit({}, {"number": number})
+    assert Store(spark, output).notes == {"number": 24}
+
+
 def test_a_failed_table_holds_back_the_whole_commit(spark, output):
     Store(spark, output).commit({"a": Replace(spark.range(1))})
     failing = spark.range(1).select(F.raise_error(F.lit("lost")).cast("int").alias("id"))
