@@ -14,7 +14,7 @@ from tallywash.operators.impute import fill
 from tallywash.operators.joins import attach
 from tallywash.operators.rules import Rules, breaks, keep_valid, rejected, requirement
 from tallywash.plans.sales.orders import load_sales, order_revenue
-from tallywash.sources.scratch import checkpoint_observed
+from tallywash.sources.scratch import checkpoint_observed, written_observed
 from tallywash.sources.tables import ORDER_FIELDS, SALES_ORDERS
 
 DEFAULT_LABEL = "Unknown"
@@ -78,7 +78,7 @@ def clean_orders(
         {"delivered": F.struct(*ORDER_FIELDS), "is_empty": all_null(ORDER_FIELDS)}
     )
     raw_if_needed = F.when(is_invalid, F.col("delivered"))
-    tidy, counts = checkpoint_observed(
+    tidy, counts = written_observed(
         tidy_orders(counted, default_label, repair_dates).withColumn("delivered", raw_if_needed),
         or_zero(F.sum("copies")).alias("original_rows"),
         or_zero(F.sum(F.col("copies") - 1)).alias("duplicates_removed"),

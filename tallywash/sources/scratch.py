@@ -52,6 +52,13 @@ def written_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFram
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
+def written_observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`checkpoint_observed` through Parquet, for large tables that are read again in part."""
+    observation = Observation()
+    saved = written_table(rows.observe(observation, *aggregates))
+    return saved, observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are computed again."""
