@@ -10,6 +10,11 @@ def fold(text: str) -> str:
     return f"nullif(lower(trim({text}, ' ')), '')"
 
 
+def layout(text: str) -> str:
+    """The text with every digit as 9."""
+    return f"regexp_replace({text}, '[0-9]', '9', 'g')"
+
+
 def tidy_label(text: str) -> str:
     """Capitalised words of plain letters."""
     letters = rf"regexp_replace(lower(trim({text}, ' ')), '[^a-z\s\v]', '', 'g')"

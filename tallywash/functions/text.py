@@ -1,5 +1,7 @@
 """Ways to tidy text. A "space" is U+0020 unless a function says otherwise."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ def letters_only(text: ColumnOrName) -> Column:
     return fold(F.regexp_replace(text, r"\P{L}", ""))
 
 
+def layout(text: ColumnOrName) -> Column:
+    """The text with every digit as 9, which shows how it is written: '1/3/24' is '9/9/99'."""
+    return F.translate(text, string.digits, "9" * len(string.digits))
+
+
 def folded(*columns: str) -> dict[str, Column]:
     """`fold` for several columns, as the argument of `DataFrame.withColumns`."""
     return {name: fold(name) for name in columns}

@@ -6,7 +6,7 @@ from tallywash.functions.text import folded
 from tallywash.jobs.publishing import Report, publish_tables
 from tallywash.models.linkage import link_records, linked_people
 from tallywash.operators.clipping import clipped_means
-from tallywash.operators.profile import column_profile
+from tallywash.operators.profile import column_profile, date_layouts
 from tallywash.operators.spelling import correct_spellings
 from tallywash.plans.employees import identity, salaries, workforce
 from tallywash.plans.employees.cleaning import (
@@ -28,6 +28,7 @@ def audit(
     pay = salaries.valid_salaries(records, policy)
     tables = {
         "columns": column_profile(employees),
+        "date_layouts": date_layouts(employees, "join_date"),
         "changes": change_audit(records, policy),
         "departments": correct_spellings(employees.withColumns(folded("department")), "department"),
         "salary_outliers": salaries.salary_outliers(pay),

@@ -8,7 +8,7 @@ from tallywash.jobs.publishing import Report, publish_tables
 from tallywash.models.anomalies import SURPRISE_LIMIT, score_orders
 from tallywash.models.demand import SEGMENTS, price_elasticity, product_segments
 from tallywash.models.forecast import forecast_orders
-from tallywash.operators.profile import column_profile, partition_profile
+from tallywash.operators.profile import column_profile, date_layouts, partition_profile
 from tallywash.operators.sampling import stratified_sample
 from tallywash.plans.dashboard.widgets import filter_cube
 from tallywash.plans.sales import analyses, audits, cleaning, distributions, products, trends
@@ -25,6 +25,7 @@ def audit(
     sales = as_sales(orders)
     tables = {
         "columns": column_profile(orders),
+        "date_layouts": date_layouts(orders, "order_date"),
         "partitions": partition_profile(orders),
         "cleaning_impact": cleaning.cleaning_impact(orders),
         "missing_prices": cleaning.fill_last_price(sales),

@@ -5,7 +5,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywash.functions.dates import iso_date, lenient_date
 from tallywash.functions.numbers import or_zero
+from tallywash.functions.text import layout
 from tallywash.operators.casting import conform
 from tallywash.operators.voting import commonest
 
@@ -85,6 +87,26 @@ def _figures(is_text: bool) -> list[Column]:
     return [figure.alias(name) for name, figure in figures.items()]
 
 
+def date_layouts(rows: DataFrame, column: str) -> DataFrame:
+    """Each `layout` of a text column's dates: its rows, what becomes of them, and a lost example.
+
+    `ok` rows are read as they are, `repairable` ones only leniently, and `lost` ones not at all.
+    Each distinct text is parsed once, however many rows carry it. Nulls are left out.
+    """
+    texts = rows.dropna(subset=[column]).groupBy(column).agg(F.count("*").alias("_times"))
+    is_ok, is_lost = iso_date(column).isNotNull(), lenient_date(column).isNull()
+    fates = {"ok": is_ok, "repairable": ~is_ok & ~is_lost, "lost": is_lost}
+    return (
+        texts.withColumns(fates)
+        .groupBy(layout(column).alias("layout"))
+        .agg(
+            F.sum("_times").alias("total_rows"),
+            *(or_zero(F.sum(F.when(F.col(name), F.col("_times")))).alias(name) for name in fates),
+            F.min(F.when(F.col("lost"), F.col(column))).alias("lost_example"),
+        )
+    )
+
+
 def partition_profile(rows: DataFrame) -> DataFrame:
     """One row: how many partitions the rows are split into, and how evenly.
 

@@ -1,6 +1,6 @@
 """The results of the employee queries, stated in DuckDB's SQL."""
 
-from tallywash.functions.duckdb_sql import finite, fold, iso_date, lenient_date, tidy_label
+from tallywash.functions.duckdb_sql import finite, fold, iso_date, layout, lenient_date, tidy_label
 from tallywash.sources.tables import EMPLOYEE_FIELDS, EMPLOYEES, SALES_ORDERS
 
 COLUMNS = ", ".join(EMPLOYEE_FIELDS)
@@ -337,3 +337,13 @@ SELECT emp_id, department, salary, usual_salary, slip, salary / factor AS repair
 FROM salaries JOIN usual USING (department)
 JOIN slips ON salary / factor BETWEEN usual_salary / 2 AND usual_salary * 2
 """
+
+CLEAN_DATE_LAYOUTS = " UNION ALL ".join(
+    f"""SELECT '{column}' AS column_name, {layout(column)} AS layout, count(*) AS total_rows,
+           count(strict) AS ok, count(lenient) - ok AS repairable,
+           total_rows - count(lenient) AS lost,
+           min({column}) FILTER (lenient IS NULL) AS lost_example
+    FROM (SELECT *, {iso_date(column)} AS strict, {lenient_date(column)} AS lenient FROM {table})
+    WHERE {column} IS NOT NULL GROUP BY layout"""
+    for table, column in (("employees", "join_date"), ("sales_orders", "order_date"))
+)

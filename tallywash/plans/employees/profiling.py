@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywash.operators.profile import column_profile, null_counts
+from tallywash.operators.profile import column_profile, date_layouts, null_counts
 from tallywash.sources.tables import EMPLOYEES, SALES_ORDERS
 
 
@@ -23,3 +23,14 @@ def clean_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         for table in (EMPLOYEES, SALES_ORDERS)
     )
     return reduce(DataFrame.unionByName, profiles)
+
+
+def clean_date_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways in which join and order dates are written, to see which are worth repairing."""
+    layouts = (
+        date_layouts(table.load(spark, data_dir), column).select(
+            F.lit(column).alias("column_name"), "*"
+        )
+        for table, column in ((EMPLOYEES, "join_date"), (SALES_ORDERS, "order_date"))
+    )
+    return reduce(DataFrame.unionByName, layouts)

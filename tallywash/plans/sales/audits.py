@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywash.functions.dates import iso_date, lenient_date
 from tallywash.functions.numbers import magnitude, or_zero
-from tallywash.functions.text import fold
+from tallywash.functions.text import fold, layout
 from tallywash.operators.drift import column_drift
 from tallywash.operators.duplicates import conflicting_keys
 from tallywash.operators.quantiles import percentiles
@@ -117,12 +117,14 @@ def message_delays(feed: DataFrame) -> DataFrame:
 def feed_drift(orders: DataFrame, feed: DataFrame) -> DataFrame:
     """How the feed's new orders differ from the stored ones, each message counted once.
 
-    Labels are compared whatever their case and padding, and amounts by their number of digits. A
-    renamed region or prices sent in cents then stand out, while ordinary price changes do not.
+    Labels are compared whatever their case and padding, amounts by their number of digits and dates
+    by their layout. A renamed region or prices sent in cents then stand out, while ordinary price
+    changes and the passing of time do not.
     """
     traits = [
         *(fold(name).alias(name) for name in ("category", "product", "region", "channel")),
         *(magnitude(name).alias(name) for name in ("price", "quantity")),
+        layout("order_date").alias("order_date"),
     ]
     creates = feed.where("kind = 'create'").select("message_id", *traits).distinct()
     return column_drift(orders.select(*traits), creates.drop("message_id"))

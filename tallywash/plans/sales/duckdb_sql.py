@@ -4,6 +4,7 @@ from tallywash.functions.duckdb_sql import (
     column_drift,
     fold,
     iso_date,
+    layout,
     lenient_date,
     magnitude,
     percent,
@@ -247,7 +248,8 @@ ORDER_FEED_DRIFT = column_drift(
     "sales_orders",
     "(SELECT DISTINCT * FROM order_feed WHERE kind = 'create')",
     {name: fold(name) for name in ("category", "product", "region", "channel")}
-    | {name: magnitude(name) for name in ("price", "quantity")},
+    | {name: magnitude(name) for name in ("price", "quantity")}
+    | {"order_date": layout("order_date")},
 )
 
 SALES_PRICE_SLIPS = f"""{SALES},
