@@ -66,27 +66,3 @@ def percent(part: str, whole: str) -> str:
 def magnitude(whole: str) -> str:
     """The sign and number of digits of a whole number, as text."""
     return f"(sign({whole}) * length(abs(({whole})::HUGEINT)::VARCHAR))::VARCHAR"
-
-
-def column_drift(old: str, new: str, traits: dict[str, str]) -> str:
-    """A query that compares the mix of each named expression's values in two tables."""
-
-    def shares(table: str, trait: str) -> str:
-        share = f"count(*) / (SELECT count(*) FROM {table})"
-        return f"(SELECT {trait} AS value, {share} AS share FROM {table} GROUP BY value)"
-
-    def added(table: str, share: str) -> str:
-        return f"if(EXISTS (FROM {table}), coalesce(sum({share}), 0), NULL)"
-
-    gap = "abs(coalesce(a.share, 0) - coalesce(b.share, 0)) / 2"
-    return " UNION ALL ".join(
-        f"""SELECT '{name}' AS column_name,
-            {added(old, "if(a.value IS NULL, a.share, 0)")} AS old_missing,
-            {added(new, "if(b.value IS NULL, b.share, 0)")} AS new_missing,
-            {added(new, "if(b.value IS NOT NULL AND a.share IS NULL, b.share, 0)")} AS unseen,
-            if(EXISTS (FROM {old}), {added(new, gap)}, NULL) AS shift
-        FROM {shares(old, trait)} a
-        FULL JOIN {shares(new, trait)} b ON a.value IS NOT DISTINCT FROM b.value
-        HAVING count(*) > 0"""
-        for name, trait in traits.items()
-    )

@@ -72,11 +72,13 @@ def roll_up(sketches: DataFrame) -> DataFrame:
 
 
 def _estimates(sketches: DataFrame, *keys: str) -> DataFrame:
+    """The merged sketches as counts. One that overshoots is held to the exact number of rows."""
+    rows = or_zero("total_rows")
     return _merged(sketches, *keys).select(
         *keys,
-        or_zero("total_rows").alias("total_rows"),
-        F.hll_sketch_estimate("orders").alias("distinct_orders"),
-        F.hll_sketch_estimate("products").alias("distinct_products"),
+        rows.alias("total_rows"),
+        F.least(F.hll_sketch_estimate("orders"), rows).alias("distinct_orders"),
+        F.least(F.hll_sketch_estimate("products"), rows).alias("distinct_products"),
     )
 
 

@@ -1,7 +1,6 @@
 """The results of the sales queries, stated in DuckDB's SQL."""
 
 from tallywash.functions.duckdb_sql import (
-    column_drift,
     fold,
     iso_date,
     layout,
@@ -11,6 +10,7 @@ from tallywash.functions.duckdb_sql import (
     rounded_ratio,
     total,
 )
+from tallywash.operators.duckdb_sql import column_drift
 from tallywash.sources.tables import ORDER_FIELDS
 
 COLUMNS = ", ".join(ORDER_FIELDS)

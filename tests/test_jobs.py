@@ -238,6 +238,12 @@ def test_sales_job_publishes_each_analysis_and_a_view(spark, tmp_path, output):
     assert spark.sql("SELECT max(revenue), max(month) FROM sales").first() == (4 * (2**31 - 1), 3)
 
 
+def test_sales_job_lists_as_many_top_products_as_asked(spark, tmp_path, output):
+    source = deliver(tmp_path / "a", SALES_ORDERS, [order(), order(product="Harp", price=99)])
+    cli.main(["analyse-sales", source, output, "--top", "1"])
+    assert values(Store(spark, output).read("top_products"), "product") == ["Harp"]
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_odd_results_are_the_same_in_every_format(spark, odd_dir, tmp_path, file_format):
     source, widgets, analyses = SALES_ORDERS.path(odd_dir), str(tmp_path / "a"), str(tmp_path / "b")

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from tallywash import cli
+from tallywash.jobs.distinct_counts import approx_distinct_counts
 from tallywash.models import duckdb_sql as models_sql
 from tallywash.plans.dashboard import duckdb_sql as dashboard_sql
 from tallywash.plans.employees import duckdb_sql as employees_sql
@@ -115,6 +116,13 @@ def test_estimates_of_a_few_orders_are_exact(spark, tmp_path, output):
     assert values(store.read("frequent_products")) == [("Kite", 3, 3)]
 
 
+def test_no_distinct_estimate_exceeds_the_rows(spark, tmp_path):
+    rows = [order(number, order_date=f"2024-{number % 12 + 1:02d}-01") for number in range(60_000)]
+    deliver(SALES_ORDERS.path(str(tmp_path)), SALES_ORDERS, rows)
+    found = values(approx_distinct_counts(spark, str(tmp_path)), "distinct_orders", "total_rows")
+    assert all(0.95 * total <= distinct <= total for distinct, total in found)
+
+
 def test_drift_shows_prices_in_cents_and_a_renamed_region(spark, tmp_path, output):
     orders = deliver(tmp_path / "orders", SALES_ORDERS, [order(price=12), order(category=" TOYS")])
     rows = [*[message(1, 0, price=1200, region="Shore")] * 3, message(2, 0, price=None)]

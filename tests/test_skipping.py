@@ -96,3 +96,12 @@ def test_new_lines_are_found_below_and_above_the_known_ones(spark, tmp_path, out
             source = deliver(tmp_path / "lines", ORDER_JSON_LINES, lines)
         job(spark, source, output)
     assert values(Store(spark, output).read(table), "line_id") == [1, 5, 9]
+
+
+@pytest.mark.parametrize("job", [ingest.run_orders, file_gate.run])
+def test_a_first_run_on_an_empty_inbox_holds_nothing_back(spark, tmp_path, output, job):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    assert sum(job(spark, str(inbox), output, text_files=True).values()) == 0
+    deliver_zipped(inbox / "a.gz", json.dumps(order()), 100)
+    assert sum(job(spark, str(inbox), output, text_files=True).values()) == 1
