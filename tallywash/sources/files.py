@@ -37,6 +37,14 @@ def last_matching(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return found[-1].getPath().getName() if found else None
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    system, source = _locate(spark, path)
+    target = _locate(spark, new_path)[1]
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, located = _locate(spark, path)
