@@ -4,20 +4,48 @@ Every query takes a session and a folder that holds the tables as `<table>.parqu
 """
 
 import os
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywash.llm import bpe, mixing, quality
+from tallywash.llm import (
+    bpe,
+    curve_search,
+    impact_search,
+    mixing,
+    near_duplicates,
+    quality,
+    toxicity,
+    warc_reader,
+    warc_writer,
+)
 from tallywash.llm.examples import labelled
-from tallywash.llm.tables import DOCUMENTS, LABELS
+from tallywash.llm.superminhash import Similarity
+from tallywash.llm.tables import load
 from tallywash.llm.token_counts import count_tokens
+from tallywash.llm.url_filter import Rule, UrlPolicy, judge
 from tallywash.llm.workers import plain_text
+from tallywash.sources.scratch import fresh_folder
 
 RECIPE = mixing.Recipe(weights=(5, 2, 1), total_share=1.0, max_epochs=3)
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+TOXIC_FROM = 0.7
+NEIGHBOURS = 5
+QUERY_EVERY = 50
+URL_POLICY = UrlPolicy(
+    rules=(
+        Rule("allow", "com", "/"),
+        Rule("block", "example.com", "/en/"),
+        Rule("allow", "www.example.com", "/en/"),
+        Rule("block", "net", "/es/"),
+        Rule("block", "net", "/fr/"),
+    ),
+    # Words that give away advertising, adult, gambling and spam hosts.
+    blocked_words=("ads", "adult", "bets", "betting", "casino", "pills", "porn", "spam", "xxx"),
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,25 +57,76 @@ def quality_model(
     docs: DataFrame, data_dir: str, max_per_label: int = 50_000
 ) -> quality.QualityModel:
     """All of `docs` as raw text, against up to `max_per_label` documents of each quality label."""
-    spark = docs.sparkSession
-    tables = DOCUMENTS.load(spark, data_dir), LABELS.load(spark, data_dir)
-    return quality.fit(docs, labelled(*tables, "quality", max_per_label))
+    corpus, labels = (load(docs.sparkSession, data_dir, name) for name in ("documents", "labels"))
+    return quality.fit(docs, labelled(corpus, labels, "quality", max_per_label))
+
+
+def held_out() -> Column:
+    """True for the third of all documents whose toxicity labels are kept for testing."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_model(
+    spark: SparkSession, data_dir: str, max_per_label: int = 10_000
+) -> toxicity.SubwordModel:
+    """Learned from up to `max_per_label` documents of each label, none of them `held_out`."""
+    labels = load(spark, data_dir, "labels").where(~held_out())
+    return toxicity.fit(labelled(load(spark, data_dir, "documents"), labels, "toxic", max_per_label))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where links need 85% of the five-word shingles in common."""
+    return near_duplicates.groups(load(spark, data_dir, "documents"), Similarity(percent=85))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC, and report for each what the assembled captures say about it."""
+    folder = fresh_folder(spark, "warc")
+    warc_writer.write_pages(load(spark, data_dir, "pages"), folder, datetime.now(UTC))
+    records = warc_reader.read_records(spark, folder).select(
+        *("record_id", "record_type", "concurrent_to", "refers_to"),
+        *("payload_bytes", "payload_digest"),
+        F.when(F.col("record_type") == "metadata", F.col("payload")).alias("payload"),
+    )
+
+    def page_id(metadata: str) -> Column:
+        return warc_reader.metadata_field(F.col(metadata), "page-id").cast("bigint")
+
+    holder = F.coalesce("original.response", "response")
+    return warc_reader.with_originals(warc_reader.assemble(records)).select(
+        page_id("metadata").alias("page_id"),
+        holder["payload_bytes"].alias("payload_bytes"),
+        holder["payload_digest"].alias("payload_digest"),
+        "response.record_type",
+        page_id("original.metadata").alias("refers_to"),
+    )
 
 
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's importance weight towards good text, and whether the draw selects it."""
-    docs = DOCUMENTS.load(spark, data_dir)
+    docs = load(spark, data_dir, "documents")
     return quality.draw(docs, quality_model(docs, data_dir))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, and whether its label was kept from the model."""
+    scored = toxicity.score(load(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix by `RECIPE`."""
-    return mixing.allot(DOCUMENTS.load(spark, data_dir), RECIPE).drop("source")
+    return mixing.allot(load(spark, data_dir, "documents"), RECIPE).drop("source")
 
 
 def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded text."""
-    coded = bpe.round_trip(DOCUMENTS.load(spark, data_dir), tokenizer_file(BYTE_TOKENIZER))
+    coded = bpe.round_trip(load(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER))
     ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
     return coded.select(
         "doc_id",
@@ -59,10 +138,30 @@ def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it exceeds the context of the model."""
-    counted = count_tokens(DOCUMENTS.load(spark, data_dir), tokenizer_file(PIECE_TOKENIZER))
+    counted = count_tokens(load(spark, data_dir, "documents"), tokenizer_file(PIECE_TOKENIZER))
     return counted.select(
         "doc_id",
         F.octet_length(plain_text("text")).cast("bigint").alias("n_bytes"),
         "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
     )
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five highest integer inner products among all others."""
+    return impact_search.top_k(*_queries_and_candidates(spark, data_dir), NEIGHBOURS)
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five nearest by cosine that the curves find among all others."""
+    return curve_search.nearest(*_queries_and_candidates(spark, data_dir), NEIGHBOURS)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict under `URL_POLICY`."""
+    return judge(load(spark, data_dir, "pages"), URL_POLICY)
+
+
+def _queries_and_candidates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    vectors = load(spark, data_dir, "embeddings")
+    return vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors

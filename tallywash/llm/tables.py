@@ -1,10 +1,14 @@
-"""The corpus tables and their declared schemas."""
+"""The corpus tables, in a folder that holds each as `<table>.parquet`.
 
-from tallywash.sources.tables import Table
+- `documents`: `doc_id`, `text`, `lang`, `source`, `n_chars`
+- `labels`: `doc_id`, and `quality` and `toxic` as 0 or 1, for some of the documents
+- `pages`: `page_id`, `url`, `html`
+- `embeddings`: `vec_id`, and `embedding` as an array of floats or doubles
+"""
 
-DOCUMENTS = Table(
-    "documents",
-    {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
-)
-LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
-PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"})
+from pyspark.sql import DataFrame, SparkSession
+
+
+def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table with all its stored columns, since curation passes on those that it does not use."""
+    return spark.read.parquet(f"{data_dir}/{table}.parquet")
