@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywash.operators.joins import Measured, attach, measure
-from tallywash.sources.scratch import checkpoint, written_table
+from tallywash.sources.scratch import checkpoint, release, written_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,8 +22,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes: list[Measured] = []
     while not passes or not graph.isEmpty():
         step = measure(_representatives(graph, seed=len(passes)))
-        graph = written_table(_simple(_relabel(_relabel(graph, "a", step), "b", step)))
+        contracted = written_table(_simple(_relabel(_relabel(graph, "a", step), "b", step)))
+        release(graph)
+        graph = contracted
         passes.append(step)
+    release(graph)
 
     # Going back from the last pass, each join is only as large as the graph was at that pass.
     labels = passes.pop().rows

@@ -24,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(located)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    system, located = _locate(spark, path)
+    return system.exists(located)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """What matches the glob pattern under `folder`, as sorted paths relative to it."""
     depth = pattern.count("/") + 1
@@ -41,10 +47,17 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     system, source = _locate(spark, path)
     target = _locate(spark, new_path)[1]
+    system.mkdirs(target.getParent())
     if system.exists(target) or not system.rename(source, target):
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder. Only for those that the caller has made itself."""
+    system, located = _locate(spark, folder)
+    system.delete(located, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, located = _locate(spark, path)

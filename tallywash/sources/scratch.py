@@ -5,11 +5,17 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tallywash.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folder behind each result of `written_table` that is still in use.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave that unset."""
@@ -49,7 +55,21 @@ def written_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFram
     """
     folder = fresh_folder(rows.sparkSession, "table")
     rows.write.partitionBy(*partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    if partition_by:
+        table = table.select(*rows.columns)
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of results of `written_table` that no plan will read again.
+
+    Any other DataFrame is left alone, so nothing but the library's own scratch space can go.
+    """
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            files.remove(table.sparkSession, folder)
 
 
 def written_observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
