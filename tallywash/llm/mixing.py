@@ -137,9 +137,10 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
         [limit / F.col("weight"), "source"],
         {"size": F.col("source_size"), "weight": F.col("weight")},
     )
-    spare = F.col("size_total") * recipe.total_share - F.col("size_before") * recipe.max_epochs
+    wanted = weighted.agg(F.sum("source_size") * recipe.total_share).scalar()
+    filled = filled.withColumn("spare", wanted - F.col("size_before") * recipe.max_epochs)
     sharing = F.greatest(F.col("weight_total") - F.col("weight_before"), "weight")
-    best = F.max(F.struct(spare / sharing, spare.alias("spare"), sharing.alias("sharing")))
+    best = F.max(F.struct(F.col("spare") / sharing, "spare", sharing.alias("sharing")))
     level = scalars(filled.agg(best["spare"].alias("spare"), best["sharing"].alias("sharing")))
     share = F.coalesce(level["spare"] * F.col("weight") / level["sharing"], F.lit(0.0))
     return weighted.select("source", "source_size", F.least(share, limit).alias("target"))
