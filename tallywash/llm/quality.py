@@ -31,6 +31,8 @@ BUCKETS = 1 << BUCKET_BITS
 # Every text is weighed as a passage of this many n-grams with the text's own average. Otherwise
 # length would decide more than content.
 PASSAGE_NGRAMS = 256
+# A few words say little, so the average is taken as if the text had this many neutral n-grams more.
+NEUTRAL_NGRAMS = 16
 
 # Tokens are runs of punctuation (2) and runs of anything else that is visible (1).
 _KINDS = np.ones(256, np.uint8)
@@ -55,7 +57,7 @@ class QualityModel:
             owners, buckets = hashed_ngrams(texts)
             counts = np.bincount(owners, minlength=len(texts))
             sums = np.bincount(owners, log_ratios[buckets], len(texts))
-            return pa.array(PASSAGE_NGRAMS * sums / np.maximum(counts, 1), mask=counts == 0)
+            return pa.array(PASSAGE_NGRAMS * sums / (counts + NEUTRAL_NGRAMS), mask=counts == 0)
 
         return map_texts(weigh, "text", "double")
 
