@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywash.operators.joins import join_on
-from tallywash.sources.scratch import written_table
+from tallywash.sources.scratch import release, written_table
 
 _STEPS_PER_JOB = 5
 
@@ -33,12 +33,14 @@ def propagate(
 
     starts = trusted.select(F.lit(True), "host").union(blocked.select(F.lit(False), "host"))
     seeds = written_table(starts.toDF(*at).dropna().distinct().withColumn("score", F.lit(1.0)))
-    scores = seeds
+    scores, saved = seeds, [moves, seeds]
     for step in range(1, steps + 1):
         passed = join_on(moves, scores, at, "inner").selectExpr("trusting", "next", "score * share")
         scores = seeds.union(passed).groupBy(*at).agg(F.sum("score").alias("score"))
-        if step % _STEPS_PER_JOB == 0:
+        if step % _STEPS_PER_JOB == 0 or step == steps:
             scores = written_table(scores)
+            saved.append(scores)
+    release(*saved[:-1])
 
     def total(trusting: bool) -> Column:
         # Rounding hides the order in which the doubles were added up.

@@ -30,7 +30,7 @@ from tallywash.llm.union_find import Forest, roots
 from tallywash.llm.workers import map_texts, plain_text
 from tallywash.operators.joins import join_on, measure
 from tallywash.operators.partitions import spread
-from tallywash.sources.scratch import checkpoint, written_table
+from tallywash.sources.scratch import checkpoint, release, written_table
 
 # Buckets with more members than this are split up by rare shingles before any pair is formed.
 CROWD = 16
@@ -134,7 +134,9 @@ def _links(banded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     )
     both_blocks = F.xxhash64(F.least("a.block", "b.block"), F.greatest("a.block", "b.block"))
     rest = untried.select(both_blocks, F.greatest("a.id", "b.id"), F.least("a.id", "b.id"))
-    return links.union(confirmed(rest.distinct()))
+    links = links.union(confirmed(rest.distinct()))
+    release(candidates)
+    return links
 
 
 def _with_groups(places: DataFrame, parents: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywash.sources.scratch import written_observed
+from tallywash.sources.scratch import release, written_observed
 
 # A task writes out its forest and begins a new one when it has grown to this many nodes.
 FOREST_NODES = 1_000_000
@@ -49,8 +49,8 @@ def roots(links: DataFrame) -> DataFrame:
     nodes, forked, _ = _gather(edges.mapInArrow(_unite, _EDGES).withColumn("jumped", F.lit(False)))
     while True:
         above = nodes.select(F.col("node").alias("parent"), F.array_min("parents").alias("above"))
-        edges = nodes.mapInArrow(_unite, _EDGES).join(above, "parent", "left")
-        was_forest = not forked
+        edges = nodes.drop("jumped").mapInArrow(_unite, _EDGES).join(above, "parent", "left")
+        earlier, was_forest = nodes, not forked
         nodes, forked, jumped = _gather(
             edges.select(
                 "node",
@@ -58,6 +58,7 @@ def roots(links: DataFrame) -> DataFrame:
                 F.col("above").isNotNull().alias("jumped"),
             )
         )
+        release(earlier)
         if was_forest and not jumped:
             return nodes.select("node", F.col("parents")[0].alias("root"))
 
@@ -71,7 +72,7 @@ def _gather(edges: DataFrame) -> tuple[DataFrame, int, int]:
         F.count_if(F.size("parents") > 1).alias("forked"),
         F.count_if("jumped").alias("jumped"),
     )
-    return nodes.drop("jumped"), found["forked"], found["jumped"]
+    return nodes, found["forked"], found["jumped"]
 
 
 def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
