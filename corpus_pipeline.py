@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallywash.llm import bpe, mixing, near_duplicates, quality, queries, toxicity
 from tallywash.llm.tables import load
 from tallywash.session import build_session
-from tallywash.sources.scratch import written_table
+from tallywash.sources.scratch import release, written_table
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +61,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents in a folder. Each hands over through shared Parquet."""
     docs = load(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
-        docs = written_table(stage(spark, docs, sf_dir))
+        kept = written_table(stage(spark, docs, sf_dir))
+        release(docs)
+        docs = kept
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
