@@ -8,5 +8,5 @@ import sys
 from pyspark import cloudpickle
 
 # Tasks carry the code that they run, so executors need no copy of this package. Such code imports
-# functions from its sibling modules by name: a whole module would be carried along with all it uses.
+# functions from its sibling modules by name: a whole module would bring along all it uses.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,8 +1,8 @@
 """An exact way to find the pairs worth comparing where a bucket is too crowded to try them all.
 
-Put all shingles in one order, rarest first. Two similar sets share a shingle near the front of both,
-and from there on they can overlap by no more than either has left. Documents that merely hold the
-same passage begin with their own rare shingles, and so never meet. See Xiao et al., "Efficient
+Put all shingles in one order, rarest first. Two similar sets share a shingle near the front of
+both, and from there on they can overlap by no more than either has left. Documents that merely hold
+the same passage begin with their own rare shingles, and so never meet. See Xiao et al., "Efficient
 Similarity Joins for Near Duplicate Detection" (WWW 2008).
 
 An entry says that the document `id`, of `n_shingles`, is in a `bucket`, and gives its `reach`: the
@@ -74,7 +74,8 @@ def pairs_across_groups(entries: DataFrame) -> DataFrame:
     """Entries `a` and `b` of one bucket, within each other's reach, but not yet in one `group`.
 
     Members of a bucket's largest group are not paired with each other, so the work follows the
-    members that are still outside it. A large bucket is cut into tiles, which go to different tasks.
+    members that are still outside it. A large bucket is cut into tiles, which go to different
+    tasks.
     """
     groups = entries.groupBy("bucket", "group").count()
     buckets = groups.groupBy("bucket").agg(
@@ -119,4 +120,4 @@ def _fronts(rows: pa.Table, shared: pa.Table, similarity: Similarity) -> pa.Tabl
     in_front = (100 * left >= percent * size) & (holders[order] > 1)
     reach = left * (100 + percent) // percent - size
     columns = shingles[order], rows["id"].to_numpy()[owners], size, reach
-    return pa.table([column[in_front] for column in columns], ["bucket", "id", "n_shingles", "reach"])
+    return pa.table(columns, ["bucket", "id", "n_shingles", "reach"]).filter(in_front)

@@ -2,8 +2,9 @@
 
 Each curve has its own random projection and shift, and puts all vectors in one order in which near
 ones tend to be close. Spark range-partitions these orders and numbers their rows. A query is scored
-exactly against a window around its place on every curve, and the windows' best are merged. See Liao,
-Lopez and Leutenegger, "High Dimensional Similarity Search With Space Filling Curves" (ICDE 2001).
+exactly against a window around its place on every curve, and the windows' best are merged. See
+Liao, Lopez and Leutenegger, "High Dimensional Similarity Search With Space Filling Curves" (ICDE
+2001).
 
 How wide a window has to be depends on the data: little where vectors cluster, much where they fill
 many dimensions evenly. So it is measured, on the true neighbours of a bounded sample of queries.
@@ -54,9 +55,9 @@ def nearest(
 ) -> DataFrame:
     """Each query's k nearest found: `query_id`, `rank`, `vec_id` and the exact cosine as `score`.
 
-    Both tables have `vec_id` and `embedding`. A query never finds its own id, ties go to the smaller
-    id, and if there are fewer than k candidates all are returned. Shorter vectors are padded with
-    zeros. Only `usable` rows take part, and no zero vector.
+    Both tables have `vec_id` and `embedding`. A query never finds its own id, ties go to the
+    smaller id, and if there are fewer than k candidates all are returned. Shorter vectors are
+    padded with zeros. Only `usable` rows take part, and no zero vector.
     """
     not_zero = F.exists("embedding", lambda x: x != 0)
     asked = checkpoint(usable(queries, not_zero))
@@ -74,7 +75,8 @@ def nearest(
         rows = rows.sort_by([("asks", "ascending"), ("place", "ascending")])
         at, first_query = rows["place"].to_numpy(), np.count_nonzero(~rows["asks"].to_numpy())
         starts, ends = (at[:first_query].searchsorted(at + side) for side in (-reach, reach + 1))
-        return _best(rows, {row: slice(starts[row], ends[row]) for row in range(first_query, len(at))}, k)
+        windows = {row: slice(starts[row], ends[row]) for row in range(first_query, len(rows))}
+        return _best(rows, windows, k)
 
     def stretch(side: int) -> Column:
         edge = F.col("place") + F.when(F.col("asks"), side).otherwise(0)
@@ -157,7 +159,7 @@ def _places(points: DataFrame, curves: Curves) -> DataFrame:
     entries = keyed.select("id", "asks", F.posexplode("keys").alias("curve", "key"))
     is_candidate = (~F.col("asks")).cast("int")
     numbered = running_totals(entries, ["curve"], ["key", "id", "asks"], {"rows": is_candidate})
-    return written_table(numbered.select("id", "asks", "curve", F.col("rows_before").alias("place")))
+    return written_table(numbered.selectExpr("id", "asks", "curve", "rows_before AS place"))
 
 
 def _needed_reach(

@@ -1,9 +1,9 @@
 """Spread trust and distrust over the links between hosts, by personalised PageRank.
 
 Trust flows from trusted seeds along links, since good hosts rarely link to bad ones. Distrust flows
-from blocked seeds against links, since a host that links to bad ones is suspect itself, while nobody
-can help being linked to. See Gyöngyi et al., "Combating Web Spam with TrustRank" (VLDB 2004), and
-Krishnan and Raj, "Web Spam Detection with Anti-Trust Rank" (AIRWeb 2006).
+from blocked seeds against links, since a host that links to bad ones is suspect itself, while
+nobody can help being linked to. See Gyöngyi et al., "Combating Web Spam with TrustRank" (VLDB
+2004), and Krishnan and Raj, "Web Spam Detection with Anti-Trust Rank" (AIRWeb 2006).
 """
 
 from pyspark.sql import Column, DataFrame

@@ -1,8 +1,8 @@
 """Exact top-k by inner product, from an impact-ordered index that is read score-at-a-time.
 
 A dimension is a term, and a vector's component, rounded to one of a few levels, its impact. A query
-adds up segments of equal impact, those that contribute most first. It stops once the part unread and
-the rounding together provably cannot lift any but a few rows into the top k. Those are rescored
+adds up segments of equal impact, those that contribute most first. It stops once the part unread
+and the rounding together provably cannot lift any but a few rows into the top k. Those are rescored
 exactly. See Anh and Moffat, "Pruned Query Evaluation Using Pre-Computed Impacts" (SIGIR 2006).
 
 Candidates are dealt into shards and queries into blocks, by hashes of their ids, so equal vectors
@@ -35,9 +35,9 @@ def top_k(
     """Each query's k highest inner products: `query_id`, `rank`, `vec_id` and integer `score`.
 
     Both tables have `vec_id` and `embedding`, whose components x count as floor(`scale` * x). A
-    query never finds its own id, ties go to the smaller id, and if there are fewer than k candidates
-    all are returned. Shorter vectors are padded with zeros. Only `usable` rows take part, and none
-    whose scaled length reaches 2**31, since its scores would not fit 64 bits.
+    query never finds its own id, ties go to the smaller id, and if there are fewer than k
+    candidates all are returned. Shorter vectors are padded with zeros. Only `usable` rows take
+    part, and none whose scaled length reaches 2**31, since its scores would not fit 64 bits.
     """
     asked, query_count = counted(_integers(queries, scale))
     indexed, candidate_count = counted(_integers(candidates, scale))

@@ -5,9 +5,9 @@ so a source of any size is spread over all tasks, and a distributed prefix sum o
 the place where the source's budget ends. A budget beyond the source's size is met with whole epochs
 first.
 
-A null source is a source. A null or blank text has size 0 and is never taken. Repeated rows count as
-often as they occur, and ids may be null. Results depend on the rows and the seed, not on their order
-or partitioning. An empty table gives an empty result.
+A null source is a source. A null or blank text has size 0 and is never taken. Repeated rows count
+as often as they occur, and ids may be null. Results depend on the rows and the seed, not on their
+order or partitioning. An empty table gives an empty result.
 """
 
 from collections.abc import Mapping, Sequence
@@ -28,10 +28,10 @@ from tallywash.sources.scratch import checkpoint
 class Recipe:
     """What a mix should hold.
 
-    `weights` maps sources to weights, and those it does not name weigh 0. As a sequence, it is dealt
-    out again and again over the sources by code point, null last. The mix has `total_share` times
-    the size of the corpus. No source gives more than `max_epochs` times its size: what it cannot
-    give is shared among the others by weight.
+    `weights` maps sources to weights, and those it does not name weigh 0. As a sequence, it is
+    dealt out again and again over the sources by code point, null last. The mix has `total_share`
+    times the size of the corpus. No source gives more than `max_epochs` times its size: what it
+    cannot give is shared among the others by weight.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -102,7 +102,7 @@ def _key(recipe: Recipe) -> Column:
 
 
 def _lined_up(docs: DataFrame, recipe: Recipe, size: Column) -> DataFrame:
-    """Each row with its source's whole `epochs`, and what is `left` of the last when it comes up."""
+    """Each row with its source's whole `epochs`, and what is `left` of the last at its turn."""
     sized = checkpoint(
         spread(docs).select(
             "doc_id",

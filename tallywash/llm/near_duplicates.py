@@ -40,8 +40,8 @@ BLOCK_SHINGLES = 200_000
 
 
 def groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """For each row: `doc_id`, `n_shingles`, `component_id` (the lowest id it reaches) and `kept`."""
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), plain_text("text").alias("text"))
+    """For each row: `doc_id`, `n_shingles`, `component_id` (the lowest id it reaches), `kept`."""
+    texts = docs.select(F.col("doc_id").cast("bigint"), plain_text("text")).toDF("id", "text")
     sketch = map_texts(
         partial(_sketch, similarity=similarity),
         "text",
@@ -106,9 +106,7 @@ def _links(banded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     mates = checkpoint(join_on(banded, buckets.where("members > 1"), ["bucket"], "inner"))
     block = F.xxhash64(F.min("hub"), F.pmod(F.xxhash64("id"), F.max("blocks")))
     places = measure(mates.groupBy("id").agg(F.min("hub").alias("hub"), block.alias("block")))
-    candidates = written_table(
-        texts.join(places.select("id").lookup, "id", "left_semi").distinct()
-    )
+    candidates = written_table(texts.join(places.select("id").lookup, "id", "left_semi").distinct())
     confirmed = partial(_confirmed, texts=candidates, similarity=similarity)
 
     links = confirmed(places.rows.where("id != hub").select("block", "id", "hub"))

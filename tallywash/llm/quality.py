@@ -44,7 +44,7 @@ _POOR, _TARGET, _RAW = range(3)
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Log target over raw probability for each bucket, and the log weight from which text is good."""
+    """Log target over raw probability by bucket, and the log weight from which text is good."""
 
     log_ratios: np.ndarray
     boundary: float
@@ -65,9 +65,9 @@ class QualityModel:
 def fit(raw: DataFrame, examples: DataFrame) -> QualityModel:
     """Count the n-grams of every `text` in `raw`, and of `examples` by their `label`.
 
-    Examples labelled 1 are the target. Its model is smoothed towards the raw one, so without any all
-    weights are equal. Those labelled 0 only set the boundary, midway between the average weights of
-    the two labels. If a label is missing, every text counts as good.
+    Examples labelled 1 are the target. Its model is smoothed towards the raw one, so without any
+    all weights are equal. Those labelled 0 only set the boundary, midway between the average
+    weights of the two labels. If a label is missing, every text counts as good.
     """
     texts = raw.select(plain_text("text").alias("text"), F.lit(_RAW).alias("label"))
     marked = examples.where(F.col("label").isin(_POOR, _TARGET))
@@ -88,13 +88,13 @@ def fit(raw: DataFrame, examples: DataFrame) -> QualityModel:
 
 
 def draw(docs: DataFrame, model: QualityModel, size: int | None = None, seed: int = 0) -> DataFrame:
-    """For each row: `doc_id`, `log_weight`, its noisy `key`, and whether it is `selected`.
+    """For each row: `doc_id`, `log_weight`, its noisy `key`, and whether it is `kept`.
 
-    The `size` largest keys are selected, with any repeats of the last. By default `size` is the
+    The `size` largest keys are kept, with any repeats of the last. By default `size` is the
     number of rows that the model counts as good.
     """
     keyed, least_key = _top_keys(docs, model, size, seed)
-    return keyed.withColumn("selected", F.coalesce(F.col("key") >= least_key, F.lit(False)))
+    return keyed.withColumn("kept", F.coalesce(F.col("key") >= least_key, F.lit(False)))
 
 
 def resample(

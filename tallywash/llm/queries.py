@@ -70,8 +70,8 @@ def toxicity_model(
     spark: SparkSession, data_dir: str, max_per_label: int = 10_000
 ) -> toxicity.SubwordModel:
     """Learned from up to `max_per_label` documents of each label, none of them `held_out`."""
-    labels = load(spark, data_dir, "labels").where(~held_out())
-    return toxicity.fit(labelled(load(spark, data_dir, "documents"), labels, "toxic", max_per_label))
+    corpus, labels = (load(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.fit(labelled(corpus, labels.where(~held_out()), "toxic", max_per_label))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +153,7 @@ def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every fiftieth vector, the five nearest by cosine that the curves find among all others."""
+    """For every fiftieth vector, the five nearest others by cosine that the curves find."""
     return curve_search.nearest(*_queries_and_candidates(spark, data_dir), NEIGHBOURS)
 
 

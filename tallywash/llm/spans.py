@@ -44,7 +44,8 @@ def packed(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
 def hashed_runs(texts: pa.Array, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every token, in order, and the number of tokens in each text.
 
-    `kinds` gives each byte value a kind. A token is a longest run of bytes of one kind other than 0.
+    `kinds` gives each byte value a kind. A token is a longest run of bytes of one kind other than
+    0.
     """
     data, offsets = utf8(texts)
     kind = kinds.take(data)
@@ -53,8 +54,8 @@ def hashed_runs(texts: pa.Array, kinds: np.ndarray) -> tuple[np.ndarray, np.ndar
     changes[offsets] = True
     cuts = np.flatnonzero(changes)
     tokens = np.flatnonzero(kind[cuts[:-1]])
-    starts = cuts[tokens]
-    return _hash_spans(data, starts, cuts[tokens + 1] - starts), np.diff(starts.searchsorted(offsets))
+    starts, ends = cuts[tokens], cuts[tokens + 1]
+    return _hash_spans(data, starts, ends - starts), np.diff(starts.searchsorted(offsets))
 
 
 def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -1,10 +1,10 @@
 """Shingle sets and their SuperMinHash signatures, for many texts at once.
 
-Each shingle draws its own permutation of the signature's slots, and offers the j-th of them the value
-j plus a random fraction. Since no shingle gives two slots the same rank, the slots are negatively
-correlated, and estimate similarity with less variance than independent MinHashes. Ranks are dealt in
-rising order, so a set stops as soon as all its slots have a value. See Ertl, "SuperMinHash - A New
-Minwise Hashing Algorithm for Jaccard Similarity Estimation" (2017).
+Each shingle draws its own permutation of the signature's slots, and offers the j-th of them the
+value j plus a random fraction. Since no shingle gives two slots the same rank, the slots are
+negatively correlated, and estimate similarity with less variance than independent MinHashes. Ranks
+are dealt in rising order, so a set stops as soon as all its slots have a value. See Ertl,
+"SuperMinHash - A New Minwise Hashing Algorithm for Jaccard Similarity Estimation" (2017).
 """
 
 import math

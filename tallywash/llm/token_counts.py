@@ -16,7 +16,6 @@ import pyarrow as pa
 import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallywash.llm.spans import mix, packed, utf8
 from tallywash.llm.workers import PerWorker, WordCache, map_texts, plain_text, text_slices

@@ -28,7 +28,7 @@ LONGEST_NGRAM = 6
 BUCKET_BITS = 22
 
 # For each ASCII code, and last for all higher ones: whether the character belongs to a word.
-_IN_WORD = np.array([chr(code) not in string.punctuation + string.whitespace for code in range(129)])
+_IN_WORD = ~np.isin(np.arange(129), list((string.punctuation + string.whitespace).encode()))
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ class Training:
 
 @dataclass(frozen=True)
 class SubwordModel:
-    """The n-gram `buckets` that have `embeddings`, and the layer from their average to two logits."""
+    """The n-gram `buckets` that have `embeddings`, and the layer on top of their average."""
 
     buckets: np.ndarray
     embeddings: np.ndarray
@@ -186,7 +186,7 @@ def _evidence(examples: DataFrame, clean: int, toxic: int) -> DataFrame:
                 for part in text_slices(batch["text"].filter(pc.equal(batch["label"], label))):
                     np.add.at(counts[label], _tally(*subwords(part))[1], np.int32(1))
         seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch([seen, counts[0, seen], counts[1, seen]], ["bucket", "clean", "toxic"])
+        yield pa.record_batch([seen, *counts.take(seen, axis=1)], ["bucket", "clean", "toxic"])
 
     def x_log_x(*counts: Column) -> Column:
         return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts)

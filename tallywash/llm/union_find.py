@@ -2,8 +2,8 @@
 
 Each node is stored with its parents, which are smaller. A round unites the nodes of every task in a
 local forest, which merges the parents of each node, and then lets all nodes jump to their parent's
-parent. Edges are placed by their child, and the jump is a join that adaptive execution can split, so
-the root of a huge group is no bottleneck. Chains shrink by half in each round.
+parent. Edges are placed by their child, and the jump is a join that adaptive execution can split,
+so the root of a huge group is no bottleneck. Chains shrink by half in each round.
 """
 
 from collections.abc import Iterator
@@ -64,7 +64,7 @@ def roots(links: DataFrame) -> DataFrame:
 
 
 def _gather(edges: DataFrame) -> tuple[DataFrame, int, int]:
-    """Each `node` with its `parents`, one at most from each forest; how many have several; jumps."""
+    """Each `node` with its `parents`, one per forest, and how many have several or have jumped."""
     nodes, found = written_observed(
         edges.groupBy("node").agg(
             F.collect_set("parent").alias("parents"), F.bool_or("jumped").alias("jumped")

@@ -1,7 +1,8 @@
 """Allow or block pages by their address: by rule, or else by where their host is in the link graph.
 
 Every row gets a verdict, repeated rows and null ids too. A null url, or one without `://`, has an
-empty host and path, fits no rule and is allowed. A null html has no links. Other columns are ignored.
+empty host and path, fits no rule and is allowed. A null html has no links. Other columns are
+ignored.
 """
 
 import string
@@ -46,7 +47,7 @@ class UrlPolicy:
 
 
 def judge(pages: DataFrame, policy: UrlPolicy) -> DataFrame:
-    """For each row: `page_id`, `host`, `path`, `rule`, `verdict`, its host's `trust` and `distrust`.
+    """For each row: `page_id`, `host`, `path`, `rule`, `verdict`, `trust` and `distrust`.
 
     Of the rules that fit, the longest decides. If two are equally long, blocking comes first.
     """
@@ -93,7 +94,8 @@ def _with_rules(hosts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     name = F.concat("domain", "path")
     rule = F.struct(F.length(name).alias("length"), "verdict", name.alias("name"), "path")
     fitting = hosts.withColumn("domain", F.explode(domains)).join(listed, "domain")
-    return hosts.join(fitting.groupBy("host").agg(F.collect_set(rule).alias("rules")), "host", "left")
+    by_host = fitting.groupBy("host").agg(F.collect_set(rule).alias("rules"))
+    return hosts.join(by_host, "host", "left")
 
 
 def _deciding_rule(path: Column) -> Column:

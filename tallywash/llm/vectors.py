@@ -31,7 +31,8 @@ def counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def matrix(vectors: pa.Array | pa.ChunkedArray, least_width: int = 1) -> np.ndarray:
     """The vectors as rows, the shorter ones padded with zeros."""
-    lengths, values = np.asarray(pc.list_value_length(vectors)), np.asarray(pc.list_flatten(vectors))
+    lengths = np.asarray(pc.list_value_length(vectors))
+    values = np.asarray(pc.list_flatten(vectors))
     filled = np.arange(lengths.max(initial=least_width)) < lengths[:, None]
     rows = np.zeros(filled.shape, values.dtype)
     rows[filled] = values

@@ -32,7 +32,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     `payload_digest` are measured on it, while `declared_digest` is what the record says. Bytes that
     are no whole record come as the payload of a row with a null `record_type`.
 
-    Compressed files are streamed, so only a record has to fit in memory. Plain ones are loaded whole.
+    Compressed files are streamed, so only a record has to fit in memory. Plain ones are loaded
+    whole.
     """
     file = F.col("_metadata.file_path").alias("file")
     packed = spark.read.text(path, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")

@@ -29,12 +29,12 @@ def write_pages(
 ) -> None:
     """Archive `page_id`, `url` and `html` as `.warc.gz` files in a folder that must not exist yet.
 
-    Of pages with equal payloads of at least `least_revisit_bytes`, the one with the lowest id gets a
-    response, and the others a revisit that refers to it. The id goes into the metadata record.
+    Of pages with equal payloads of at least `least_revisit_bytes`, the one with the lowest id gets
+    a response, and the others a revisit that refers to it. The id goes into the metadata record.
 
-    A null html is an empty payload, and a null url is `about:blank`. Spaces and line breaks in a url
-    are percent-encoded. A null id is left out of the metadata and counts as the highest. A repeated
-    row repeats its records, identifiers included. Other columns are not archived.
+    A null html is an empty payload, and a null url is `about:blank`. Spaces and line breaks in a
+    url are percent-encoded. A null id is left out of the metadata and counts as the highest. A
+    repeated row repeats its records, identifiers included. Other columns are not archived.
     """
     captures = pages.select(
         "page_id",
