@@ -17,7 +17,7 @@ class LossyExport(RuntimeError):
 
 
 def run(spark: SparkSession, source: str, output: str) -> Report:
-    """Export all rows as CSV, and report their number and the folder to hand over.
+    """Export all rows as CSV to `<output>/employees`, in place of the earlier export.
 
     If the files read back changed, the job fails and the earlier export stays current.
     """

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from heapq import nlargest
+from itertools import pairwise
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # A field's 8-byte slot in a row, and as much again for padding and the hash table around the rows.
 _BYTES_PER_FIELD = 16
 
+# Into how many cells the span of wanted keys is cut, and by how many ranges at most it is covered.
+_KEY_CELLS, _KEY_RANGES = 4096, 128
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -83,20 +88,32 @@ def attach(
 
 
 def key_span(key: str) -> dict[str, Column]:
-    """Facts for `measure`: the least and greatest value of a non-null key, for `matching_rows`."""
+    """Facts for `measure`: the least and greatest value of an integer key, for `near_keys`."""
     return {f"least_{key}": F.min(key), f"greatest_{key}": F.max(key)}
 
 
-def matching_rows(rows: DataFrame, wanted: Measured, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in `wanted`.
+def near_keys(wanted: Measured, key: str) -> Column:
+    """A condition that all wanted keys meet: a few ranges, which leave out the widest gaps.
 
-    A join alone reads every row. Where a `key_span` was measured, it goes to the scan as well,
-    which then skips the files of older rows if keys are numbers that grow with time.
+    Unlike a join, it goes to the scan, which skips the files and pages outside the ranges.
     """
+    least, greatest = (wanted.facts[name] for name in key_span(key))
+    if least is None:
+        return F.lit(False)
+    width = (greatest - least) // _KEY_CELLS + 1
+    by_cell = wanted.rows.groupBy(F.expr(f"{key} div {width}")).agg(F.min(key), F.max(key))
+    _, lows, highs = zip(*sorted(by_cell.collect()), strict=True)
+    gaps = {cell: lows[cell] - highs[cell - 1] for cell in range(1, len(lows))}
+    cuts = [cell for cell in nlargest(_KEY_RANGES - 1, gaps, gaps.get) if gaps[cell] > width]
+    ranges = pairwise([0, *sorted(cuts), len(lows)])
+    return F.expr(" OR ".join(f"{key} >= {lows[a]} AND {key} <= {highs[b - 1]}" for a, b in ranges))
+
+
+def matching_rows(rows: DataFrame, wanted: Measured, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in `wanted`. Keys with a measured `key_span` prune the scan."""
     for key in keys:
         if f"least_{key}" in wanted.facts:
-            least, greatest = (F.lit(wanted.facts[name]) for name in key_span(key))
-            rows = rows.where(F.col(key).between(least, greatest))
+            rows = rows.where(near_keys(wanted, key))
     return join_on(rows, wanted.select(*keys).lookup, keys, "left_semi")
 
 

@@ -12,7 +12,7 @@ def spread(rows: DataFrame) -> DataFrame:
     An input of any size worth a cluster has enough partitions and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -24,6 +24,14 @@ def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def in_key_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each output file a narrow range of the keys, so that a scan for a few skips the rest.
+
+    The hash of the whole row lets a key with very many rows span several tasks.
+    """
+    return rows.repartitionByRange(*keys, F.xxhash64(*rows.columns)).sortWithinPartitions(*keys)
+
+
 def task_group(groups: int = 256) -> Column:
     """A key to merge sketches by in a first step, so that no task gets one from every other."""
     return F.spark_partition_id() % groups

@@ -8,6 +8,9 @@ only. Jobs therefore write into new folders and then add one small file that nam
 
 A job that stops before that file appears has changed nothing. Nothing is ever deleted here;
 `Store.superseded` lists what a retention policy may remove. A root has one writer at a time.
+
+CSV and JSON are for readers who know nothing of commits. Once committed, such a table is moved to
+`<root>/<table>` itself, which thus holds the current rows and nothing else.
 """
 
 import json
@@ -22,6 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallywash.actions import side_by_side
+from tallywash.functions.columns import all_of
+from tallywash.operators.joins import join_on
+from tallywash.operators.partitions import in_key_order
 from tallywash.sources import csv_files, files
 
 # The values of a table's partition columns, which are whole numbers or null.
@@ -29,6 +35,12 @@ Partition = tuple[int | None, ...]
 
 FILE_FORMATS = ("parquet", "csv", "json")
 
+# The column of an `Upsert` that is true where the key is only to lose its rows.
+REMOVED = "_removed"
+# Compaction writes a table's upserts into it once they are this share of its rows.
+REWRITE_SHARE = 0.05
+
+_VERSION = "_version"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -37,12 +49,14 @@ class Write:
     """Rows for one table, in one of `FILE_FORMATS`, in folders by the `partition_by` columns.
 
     `check` is given the rows as read back from the new files; by raising it stops the commit.
+    A table with a `key` can take an `Upsert`, and is laid out in ranges of the key when replaced.
     """
 
     rows: DataFrame
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
     check: Callable[[DataFrame], None] | None = None
+    key: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if self.file_format not in FILE_FORMATS:
@@ -60,19 +74,49 @@ class Replace(Write):
     only: Collection[Partition] | None = None
 
 
+@dataclass(frozen=True, kw_only=True)
+class Adopt(Append):
+    """Rows to add that lie in a `folder` from `Store.draft_folder` already. It is moved in."""
+
+    folder: str
+
+
+class Upsert(Write):
+    """One row per key, with a last column `REMOVED`, to take the place of the key's stored rows.
+
+    No stored file is touched. Every read applies the upserts until compaction writes them in.
+    """
+
+
 class _Compact(Write):
     """The rows of a table's appended folders, to take the place of these."""
 
 
+class _CompactUpserts(Upsert):
+    """The latest upsert of each key, to take the place of all upserts."""
+
+
+class _Rewrite(Replace):
+    """The partitions that upserts have touched, to take the place of these and of the upserts."""
+
+
 @dataclass(frozen=True)
 class _Entry:
-    """What a commit says of one table. `appended` are those of its folders not yet compacted."""
+    """What a commit says of one table.
+
+    `appended` are those of its folders not yet compacted, and `upserts` further ones to apply.
+    For a table with a key, `rows` is how many were written by replacing.
+    """
 
     schema: dict
     file_format: str
     partition_by: list[str]
+    key: list[str] = field(default_factory=list)
+    handed_over: bool = False
     folders: list[str] = field(default_factory=list)
     appended: list[str] = field(default_factory=list)
+    upserts: list[str] = field(default_factory=list)
+    rows: int = field(default=0, compare=False)
 
     def folders_of(self, partitions: Collection[Partition]) -> list[str]:
         names = {
@@ -90,6 +134,7 @@ class _Entry:
             self,
             folders=[folder for folder in self.folders if folder not in dropped],
             appended=[folder for folder in self.appended if folder not in dropped],
+            upserts=[folder for folder in self.upserts if folder not in dropped],
         )
 
 
@@ -120,13 +165,25 @@ class Store:
         return list(self._entries)
 
     def folders(self, table: str, only: Collection[Partition] | None = None) -> list[str]:
-        """The folders that hold the table's current rows, or those of some partitions."""
-        return self._paths(table, self._current(table, only))
+        """The folders that hold the table's rows, or those of some partitions, before upserts."""
+        folders = self._current(table, only)
+        return self._paths(table, self._entries[table], folders)
 
     def read(self, table: str, only: Collection[Partition] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions, under the schema they were written in."""
         folders = self._current(table, only)
-        return self._load(table, self._entries[table], folders)
+        entry = self._entries[table]
+        rows = self._load(table, entry, folders)
+        if not entry.upserts:
+            return rows
+        fresh = self._latest_upserts(table).where(~F.col(REMOVED)).drop(REMOVED)
+        if only is not None:
+            wanted = (
+                all_of(F.col(name).eqNullSafe(at) for name, at in zip(entry.partition_by, values))
+                for values in only
+            )
+            fresh = fresh.where(F.array_contains(F.array(F.lit(False), *wanted), True))
+        return join_on(rows, self._upserts(table), entry.key, "left_anti").union(fresh)
 
     def get(self, table: str) -> DataFrame | None:
         """The table's rows, or None before its first commit."""
@@ -144,34 +201,66 @@ class Store:
         content = json.dumps({"tables": tables, "notes": notes})
         files.create_text(self.spark, self._commit_path(version), content)
         self.version, self._entries, self.notes = version, entries, notes
+        for table in writes:
+            if entries[table].handed_over:
+                self._hand_over(table, release)
 
-    def compact(self, min_folders: int) -> None:
-        """Merge what was appended to a table into well-sized files, once it is that many folders.
+    def draft_folder(self) -> str:
+        """An unused path, for files that one pass writes for several tables to `Adopt`."""
+        return f"{self.root}/_drafts/{uuid4().hex}"
 
-        A row is merged only once, so over time this costs no more than the appends did.
+    def compact(self, min_folders: int, rewrite_share: float = REWRITE_SHARE) -> None:
+        """Make the tables cheaper to read. What a read returns does not change.
+
+        Appends and upserts are merged into well-sized files once they are `min_folders` folders.
+        Upserts are written into their table once they are `rewrite_share` of its rows, so over
+        time this costs a fixed multiple of the rows that changed.
         """
-        writes = {}
+        writes: dict[str, Write] = {}
         for table, entry in self._entries.items():
-            if len(entry.appended) >= min_folders:
+            layout = {name: getattr(entry, name) for name in ("partition_by", "file_format", "key")}
+            if entry.upserts and self._upserts(table).count() >= rewrite_share * entry.rows:
+                touched = self._touched(table)
+                writes[table] = _Rewrite(self.read(table, touched), only=touched, **layout)
+            elif len(entry.upserts) >= min_folders:
+                writes[table] = _CompactUpserts(self._latest_upserts(table), **layout)
+            elif len(entry.appended) >= min_folders:
                 rows = self._load(table, entry, entry.appended)
-                merged = rows.hint("rebalance", *entry.partition_by)
-                writes[table] = _Compact(merged, entry.partition_by, entry.file_format)
+                writes[table] = _Compact(rows.hint("rebalance", *entry.partition_by), **layout)
         if writes:
             self.commit(writes)
 
     def superseded(self) -> list[str]:
         """Folders left by earlier commits and stopped runs. Ask only while no job is writing."""
-        unused = []
+        drafts = files.matching(self.spark, self.root, "_drafts/*")
+        unused = [f"{self.root}/{draft}" for draft in drafts]
         for table, entry in self._entries.items():
+            home = self._home(table, entry)
             found = self._written(table, entry, "release=*")
-            unused += self._paths(table, set(found) - set(entry.folders))
+            found += files.matching(self.spark, home, "_upserts/*")
+            unused += [f"{home}/{old}" for old in set(found) - {*entry.folders, *entry.upserts}]
         return sorted(unused)
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:08d}.json"
 
-    def _paths(self, table: str, folders: Collection[str]) -> list[str]:
-        return [f"{self.root}/{table}/{folder}" for folder in folders]
+    def _home(self, table: str, entry: _Entry) -> str:
+        """Where the table's releases are written."""
+        return f"{self.root}/_releases/{table}" if entry.handed_over else f"{self.root}/{table}"
+
+    def _paths(self, table: str, entry: _Entry, folders: Collection[str]) -> list[str]:
+        paths = [f"{self._home(table, entry)}/{folder}" for folder in folders]
+        if entry.handed_over and not files.exists(self.spark, paths[0]):
+            return [f"{self.root}/{table}"]
+        return paths
+
+    def _hand_over(self, table: str, release: str) -> None:
+        """Put a release at the table's fixed place. What lay there is kept among the superseded."""
+        staged = f"{self._home(table, self._entries[table])}/{release}"
+        place = f"{self.root}/{table}"
+        if files.exists(self.spark, place):
+            files.rename(self.spark, place, f"{staged}-predecessor")
+        files.rename(self.spark, staged, place)
 
     def _current(self, table: str, only: Collection[Partition] | None) -> list[str]:
         if table not in self:
@@ -182,7 +271,7 @@ class Store:
     def _written(self, table: str, entry: _Entry, release: str) -> list[str]:
         """The table's folders on storage whose release matches the pattern."""
         pattern = "/".join([release, *(f"{name}=*" for name in entry.partition_by)])
-        return files.matching(self.spark, f"{self.root}/{table}", pattern)
+        return files.matching(self.spark, self._home(table, entry), pattern)
 
     def _load(self, table: str, entry: _Entry, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(entry.schema)
@@ -190,30 +279,71 @@ class Store:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(0).select(*nulls).limit(0)
         options = csv_files.read_options() if entry.file_format == "csv" else {}
-        reader = self.spark.read.schema(schema).options(basePath=f"{self.root}/{table}", **options)
-        return reader.load(self._paths(table, folders), entry.file_format).select(*schema.names)
+        if entry.partition_by:
+            options["basePath"] = self._home(table, entry)
+        reader = self.spark.read.format(entry.file_format).schema(schema).options(**options)
+        return reader.load(self._paths(table, entry, folders)).select(schema.names)
+
+    def _upserts(self, table: str) -> DataFrame:
+        entry = self._entries[table]
+        schema = StructType.fromJson(entry.schema).add(REMOVED, "boolean").add(_VERSION, "integer")
+        return self.spark.read.schema(schema).parquet(*self._paths(table, entry, entry.upserts))
+
+    def _latest_upserts(self, table: str) -> DataFrame:
+        latest = F.max_by(F.struct("*"), _VERSION).alias("latest")
+        by_key = self._upserts(table).groupBy(*self._entries[table].key)
+        return by_key.agg(latest).select("latest.*").drop(_VERSION)
+
+    def _touched(self, table: str) -> list[Partition] | None:
+        """The partitions that lose or gain a row by the upserts."""
+        entry, upserts = self._entries[table], self._upserts(table)
+        if not entry.partition_by:
+            return None
+        if not set(entry.partition_by) <= set(entry.key):
+            stored = self._load(table, entry, entry.folders)
+            leaving = join_on(stored, upserts, entry.key, "left_semi")
+            upserts = upserts.where(~F.col(REMOVED)).select(stored.columns).union(leaving)
+        return [tuple(row) for row in upserts.select(entry.partition_by).distinct().collect()]
 
     def _write(self, table: str, write: Write, release: str) -> _Entry:
         """Write one table's rows into a new folder and return its next entry."""
-        kept = self._kept(table, write)
-        options = csv_files.write_options() if kept.file_format == "csv" else {}
-        writer = write.rows.write.partitionBy(*kept.partition_by).options(**options)
-        writer.save(f"{self.root}/{table}/{release}", kept.file_format)
+        kept, rows = self._kept(table, write), write.rows
+        home = self._home(table, kept)
+        if isinstance(write, Upsert):
+            folder = f"_upserts/{release}"
+            rows.withColumn(_VERSION, F.lit(self.version + 1)).write.parquet(f"{home}/{folder}")
+            return replace(kept, upserts=[*kept.upserts, folder])
+
+        if not isinstance(write, Adopt):
+            if kept.key and not isinstance(write, Append):
+                rows = in_key_order(rows, [*kept.partition_by, *kept.key])
+            options = csv_files.write_options() if kept.file_format == "csv" else {}
+            writer = rows.write.partitionBy(*kept.partition_by).options(**options)
+            writer.save(f"{home}/{release}", kept.file_format)
+        elif files.exists(self.spark, write.folder):
+            files.rename(self.spark, write.folder, f"{home}/{release}")
         added = self._written(table, kept, release)
         if write.check:
             write.check(self._load(table, kept, added))
+        if kept.key and isinstance(write, Replace):
+            kept = replace(kept, rows=kept.rows + self._load(table, kept, added).count())
         appended = kept.appended + added if isinstance(write, Append) else kept.appended
         return replace(kept, folders=kept.folders + added, appended=appended)
 
     def _kept(self, table: str, write: Write) -> _Entry:
         """The table's entry with only the folders that stay current beside the new ones."""
-        schema = write.rows.schema.toNullable().jsonValue()
-        blank = _Entry(schema, write.file_format, list(write.partition_by))
+        schema = write.rows.drop(REMOVED).schema.toNullable().jsonValue()
+        blank = _Entry(schema, write.file_format, list(write.partition_by), list(write.key))
         entry = self._entries.get(table, blank)
         if isinstance(write, Replace) and write.only is None:
-            return blank
-        if entry.without(entry.folders) != blank:
-            raise ValueError(f"the new rows of {table} differ in schema, format or partitioning")
+            for_outsiders = write.file_format != "parquet" and not write.partition_by
+            return replace(blank, handed_over=for_outsiders)
+        if entry.without(entry.folders + entry.upserts) != blank:
+            raise ValueError(f"the new rows of {table} differ in schema, format or layout")
+        if isinstance(write, _Rewrite | _CompactUpserts):
+            entry = entry.without(entry.upserts)
         if isinstance(write, Replace):
-            return entry.without(entry.folders_of(write.only))
+            replaced = entry.folders_of(write.only)
+            lost = self._load(table, entry, replaced).count() if entry.key else 0
+            return replace(entry.without(replaced), rows=entry.rows - lost)
         return entry.without(entry.appended) if isinstance(write, _Compact) else entry

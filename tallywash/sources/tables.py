@@ -36,22 +36,12 @@ LINE_FIELDS: Fields = {"line_id": "bigint", "file_name": "string", "line_text":
 TYPED_EMPLOYEE_FIELDS = EMPLOYEE_FIELDS | {"age": "int", "salary": "float", "join_date": "date"}
 TYPED_ORDER_FIELDS = ORDER_FIELDS | {"order_date": "date"}
 
-# The table in which a merge keeps the changes that it has not yet written into the stored rows.
-PENDING = "pending"
-
-
-def has_pending_changes(store: Store) -> bool:
-    """Whether the output is a merge's, and its stored rows are behind."""
-    return PENDING in store and not store.read(PENDING).isEmpty()
-
 
 def published_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The table that a job has published as `<output>/<table>`, or None for any other path."""
     folder, _, name = path.rstrip("/").rpartition("/")
     if "." in name or name not in (store := Store(spark, folder or ".")):
         return None
-    if has_pending_changes(store):
-        raise RuntimeError(f"{folder} has changes pending; settle them before reading it")
     return store.read(name)
 
 

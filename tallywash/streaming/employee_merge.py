@@ -1,47 +1,38 @@
 """Keep the employee table current with upserts and deletes that arrive late and out of order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywash.plans.logs import EMPLOYEE_LOG
 from tallywash.sources.scratch import fresh_folder
-from tallywash.sources.store import Store
+from tallywash.sources.store import REMOVED, Store
 from tallywash.sources.tables import EMPLOYEE_CHANGES, EMPLOYEE_FIELDS, EMPLOYEES
-from tallywash.streaming.merging import REWRITE_SHARE, MergedTable, Merger
+from tallywash.streaming.merging import MergedTable
 from tallywash.streaming.runner import CATCH_UP, Pace, commit_batches, wait_for
 
 
 def _stored_form(records: DataFrame) -> DataFrame:
-    return records.select(*EMPLOYEE_FIELDS, "change_id")
+    return records.select(*EMPLOYEE_FIELDS, "change_id", REMOVED)
 
 
-# Changes fall evenly on all employees, so folders would not spare a rewrite anything.
 TABLE = MergedTable("employees", EMPLOYEE_LOG, partition_by=(), shape=_stored_form)
 
 
 def start(
-    spark: SparkSession,
-    employees: str,
-    source: str,
-    output: str,
-    pace: Pace = CATCH_UP,
-    rewrite_share: float = REWRITE_SHARE,
+    spark: SparkSession, employees: str, source: str, output: str, pace: Pace = CATCH_UP
 ) -> list[StreamingQuery]:
     """Store the employee table at the first start, then merge the changes in batch by batch."""
     store = Store(spark, output)
     TABLE.create(store, EMPLOYEES.read(spark, employees))
     changes = EMPLOYEE_CHANGES.stream(spark, source, pace.files_per_batch)
-    return [commit_batches(changes, store, Merger(TABLE, store, rewrite_share), pace)]
-
-
-def settle(spark: SparkSession, output: str) -> None:
-    """Write the pending changes into the stored employees. The merge must not be running."""
-    TABLE.settle(Store(spark, output))
+    return [commit_batches(changes, store, partial(TABLE.merge, store), pace)]
 
 
 def current_employees(spark: SparkSession, output: str) -> DataFrame:
     """The merged records, each with the `change_id` that wrote it, or null if none did."""
-    return TABLE.read(Store(spark, output))
+    return Store(spark, output).read(TABLE.name)
 
 
 def employee_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 A late change can split a period or make two into one, and a change that altered nothing may matter
 once an earlier one arrives. All changes are therefore kept, and each employee in a batch has their
 periods worked out again from their earliest new change on. Periods are stored by the month in which
-they ended. A batch reads only as far back as its changes reach, and rewrites the open periods and
-the months it corrects.
+they ended, in ranges of the id. A batch reads only as far back as its changes reach and only near
+its ids, and writes only the periods that differ.
 """
 
 from functools import partial
@@ -17,18 +17,18 @@ from tallywash.functions.columns import ColumnOrName
 from tallywash.functions.dates import utc_date
 from tallywash.functions.numbers import finite
 from tallywash.operators.changes import MICROS
-from tallywash.operators.joins import Measured, join_on, measure
-from tallywash.operators.partitions import gathered
+from tallywash.operators.joins import Measured, join_on, key_span, measure, near_keys
 from tallywash.operators.periods import periods
 from tallywash.plans.logs import EMPLOYEE_LOG
 from tallywash.sources.scratch import checkpoint, fresh_folder
-from tallywash.sources.store import Append, Replace, Store, Write
+from tallywash.sources.store import REMOVED, Append, Replace, Store, Upsert, Write
 from tallywash.sources.tables import EMPLOYEE_CHANGES
-from tallywash.streaming.merging import patch
 from tallywash.streaming.runner import CATCH_UP, Pace, commit_batches, wait_for
 
 _TRACKED = ["emp_id", "changed_at", "change_id", "kind", "salary", "department"]
 _FOLDERS = ["ended_in"]
+# With the folder in the key, compaction need not search other months for the periods that go.
+_KEY = ["emp_id", "valid_from", *_FOLDERS]
 
 
 def start(
@@ -64,33 +64,34 @@ def history_of(changes: DataFrame) -> DataFrame:
 def _update(store: Store, batch: DataFrame) -> dict[str, Write]:
     logged = Append(batch.withColumn(MICROS, EMPLOYEE_LOG.micros))
     if "history" not in store:
-        history = gathered(_stored_form(batch), _FOLDERS)
-        return {"changes": logged, "history": Replace(history, _FOLDERS)}
+        return {"changes": logged, "history": Replace(_stored_form(batch), _FOLDERS, key=_KEY)}
 
     earliest = batch.groupBy("emp_id").agg(F.min("changed_at").alias("since"))
-    touched = measure(earliest, oldest=F.min(F.unix_micros("since")))
+    touched = measure(earliest, oldest=F.min(F.unix_micros("since")), **key_span("emp_id"))
     if touched.count == 0:
         return {}
     reopened = checkpoint(_periods_since(store, touched))
     old = reopened.drop("since")
     new = _stored_form(_changes_since(store, touched, reopened).unionByName(batch))
-    differing = checkpoint(
-        old.withColumn("sign", F.lit(-1))
-        .unionByName(new.withColumn("sign", F.lit(1)))
+    differing = (
+        old.withColumn(REMOVED, F.lit(True))
+        .unionByName(new.withColumn(REMOVED, F.lit(False)))
         .groupBy(*new.columns)
-        .agg(F.sum("sign").alias("sign"))
-        .where("sign != 0")
+        .agg(F.bool_or(REMOVED).alias(REMOVED), F.count("*").alias("sides"))
+        .where("sides = 1")
     )
-    stale = measure(differing.where("sign < 0").select("emp_id", "valid_from", *_FOLDERS))
-    fresh = differing.where("sign > 0").drop("sign")
-    return {"changes": logged, "history": patch(store, "history", _FOLDERS, stale, fresh)}
+    # Where a period changes but keeps its key, the new one replaces the old.
+    change = F.min_by(F.struct(*new.columns, REMOVED), REMOVED).alias("change")
+    changed = differing.groupBy(*_KEY).agg(change).select("change.*")
+    return {"changes": logged, "history": Upsert(changed, _FOLDERS, key=_KEY)}
 
 
 def _periods_since(store: Store, touched: Measured) -> DataFrame:
     """The periods of the touched employees that had not ended before their `since`."""
     first_month = _month(F.timestamp_micros(F.lit(touched.facts["oldest"])))
     recent = store.read("history").where(F.isnull("ended_in") | (F.col("ended_in") >= first_month))
-    paired = join_on(recent, touched.lookup, ["emp_id"], "inner")
+    nearby = recent.where(near_keys(touched, "emp_id"))
+    paired = join_on(nearby, touched.lookup, ["emp_id"], "inner")
     return paired.where("valid_to IS NULL OR valid_to >= since")
 
 

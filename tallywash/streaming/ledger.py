@@ -3,20 +3,23 @@
 To correct a total when an order changes, one must know what the order added to it. The ledger
 holds that as signed entries per order and, as in bookkeeping, is only ever added to: a change
 reverses the order's earlier entries and books new ones. Totals then move by the new entries alone.
+The ledger lies in ranges of the order id, and a batch reads only those that it hits.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywash.functions.numbers import or_zero
-from tallywash.operators.joins import join_on, matching_rows, measure
+from tallywash.operators.joins import matching_rows
 from tallywash.plans.logs import ORDER_LOG
 from tallywash.plans.sales.orders import order_revenue
 from tallywash.sources.scratch import checkpoint
 from tallywash.sources.store import Append, Store, Write
 
+KEY = ["order_id"]
+
 
 def entries(orders: DataFrame, dimensions: Mapping[str, Column]) -> DataFrame:
     """What each raw order adds to the totals: `order_id`, dimensions, `orders` and `revenue`."""
@@ -41,19 +44,9 @@ def book(
     winners = ORDER_LOG.winners(messages, store.get("applied"))
     booked = entries(winners.rows.where(~ORDER_LOG.removes), dimensions)
     if "ledger" in store:
-        earlier = matching_rows(store.read("ledger"), winners, ["order_id"])
+        earlier = matching_rows(store.read("ledger"), winners, KEY)
         reversal = earlier.withColumns({name: -F.col(name) for name in ("orders", "revenue")})
         net = add_up(reversal.unionByName(booked), "order_id", *dimensions)
         booked = checkpoint(net.where("orders != 0 OR revenue != 0"))
-    writes = {"ledger": Append(booked), "applied": Append(ORDER_LOG.versions(winners.rows))}
-    return booked.drop("order_id"), writes
-
-
-def moved_totals(totals: DataFrame | None, booked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The totals that still hold orders after new entries. A small batch shuffles only its own."""
-    if totals is None:
-        return checkpoint(add_up(booked, *keys).where("orders > 0"))
-    moves = measure(add_up(booked, *keys))
-    moved = add_up(matching_rows(totals, moves, keys).unionByName(moves.rows), *keys)
-    others = join_on(totals, moves.select(*keys).lookup, keys, "left_anti")
-    return others.unionByName(checkpoint(moved.where("orders > 0")))
+    applied = Append(ORDER_LOG.versions(winners.rows))
+    return booked.drop("order_id"), {"ledger": Append(booked, key=KEY), "applied": applied}

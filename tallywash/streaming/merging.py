@@ -7,46 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywash.operators.changes import ChangeLog
-from tallywash.operators.joins import Measured, join_on, matching_rows
-from tallywash.operators.partitions import gathered
-from tallywash.sources.store import Append, Replace, Store, Write
-from tallywash.sources.tables import PENDING, has_pending_changes
-
-REWRITE_SHARE = 0.05
-
-
-def patch(
-    store: Store, table: str, partition_by: Sequence[str], remove: Measured, add: DataFrame
-) -> Replace:
-    """Rewrite only the partitions that lose a row matching `remove` or gain one from `add`.
-
-    If `remove` has the partition columns, the table need not be searched for its rows.
-    """
-    keys, partitions = remove.rows.columns, None
-    if partition_by:
-        leaving = remove.rows
-        if not set(partition_by) <= set(keys):
-            leaving = matching_rows(store.read(table), remove, keys)
-        affected = leaving.select(*partition_by).union(add.select(*partition_by)).distinct()
-        partitions = [tuple(row) for row in affected.collect()]
-
-    staying = join_on(store.read(table, partitions), remove.lookup, keys, "left_anti")
-    if remove.is_small:
-        # The rows that stay were not shuffled, so they still come folder by folder.
-        rows = staying.unionByName(gathered(add, partition_by))
-    else:
-        rows = gathered(staying.unionByName(add), partition_by)
-    return Replace(rows, partition_by, only=partitions)
+from tallywash.sources.store import REMOVED, Append, Replace, Store, Upsert, Write
 
 
 @dataclass(frozen=True)
 class MergedTable:
     """A table in which each key has its newest change, or its starting rows if it had none.
 
-    Rewriting partitions for every small batch would cost far more than the batch. Changes wait in
-    `pending`, where `read` sees them, until they amount to a share of the table. `applied` keeps
-    the versions merged so far, removals too, so a late older change cannot undo a newer one.
-    `shape` turns raw records with a sequence number into stored rows with the partition columns.
+    A batch writes only the rows that it changes, and the table is current once it is committed.
+    `applied` keeps the versions merged so far, removals too, so a late older change cannot undo a
+    newer one. `shape` turns raw records with a sequence number into stored rows with the partition
+    columns, and keeps `REMOVED`.
     """
 
     name: str
@@ -58,59 +29,16 @@ class MergedTable:
         """Write the distinct records that have a key as the starting table, unless there is one."""
         if self.name not in store:
             keyed = records.dropna(subset=[self.log.key]).distinct()
-            rows = self.shape(keyed.withColumn(self.log.sequence, F.lit(None).cast("bigint")))
-            store.commit({self.name: Replace(gathered(rows, self.partition_by), self.partition_by)})
-
-    def rewrite(self, store: Store, changes: DataFrame) -> dict[str, Write]:
-        """The writes that put the changes into the stored rows and leave none pending."""
-        winners = self.log.winners(changes, store.get("applied"))
-        keys, rows = winners.select(self.log.key), self._rows_of(winners.rows)
-        writes: dict[str, Write] = {
-            self.name: patch(store, self.name, self.partition_by, keys, rows),
-            "applied": Append(self.log.versions(winners.rows)),
-        }
-        if PENDING in store:
-            writes[PENDING] = Replace(store.read(PENDING).limit(0))
-        return writes
+            untouched = {self.log.sequence: F.lit(None).cast("bigint"), REMOVED: F.lit(False)}
+            rows = self.shape(keyed.withColumns(untouched)).drop(REMOVED)
+            store.commit({self.name: Replace(rows, self.partition_by, key=[self.log.key])})
 
-    def settle(self, store: Store) -> None:
-        """Merge the pending changes now, however few they are."""
-        if has_pending_changes(store):
-            store.commit(self.rewrite(store, store.read(PENDING)))
-
-    def read(self, store: Store) -> DataFrame:
-        """The current rows, pending changes included."""
-        stored = store.read(self.name)
-        if not has_pending_changes(store):
-            return stored
-        winners = self.log.winners(store.read(PENDING), store.get("applied"))
-        changed = winners.select(self.log.key).lookup
-        untouched = join_on(stored, changed, [self.log.key], "left_anti")
-        return untouched.unionByName(self._rows_of(winners.rows))
-
-    def _rows_of(self, winners: DataFrame) -> DataFrame:
-        return self.shape(winners.where(~self.log.removes))
-
-
-class Merger:
-    """Takes a stream's batches into a `MergedTable`, and decides when to rewrite it."""
-
-    def __init__(self, table: MergedTable, store: Store, rewrite_share: float):
-        self.table, self.store, self.rewrite_share = table, store, rewrite_share
-        # Counting the table opens all its files, so that is done only once after each rewrite.
-        self._room: float | None = None
-
-    def __call__(self, batch: DataFrame) -> dict[str, Write]:
+    def merge(self, store: Store, batch: DataFrame) -> dict[str, Write]:
         """The writes that take in one batch. Changes without key or time go to `set_aside`."""
-        log, pending = self.table.log, self.store.get(PENDING)
-        if self._room is None:
-            self._room = self.rewrite_share * self.store.read(self.table.name).count()
-            self._room -= 0 if pending is None else pending.count()
-        self._room -= batch.count()
-
-        writes: dict[str, Write] = {"set_aside": Append(batch.where(~log.usable))}
-        if self._room > 0:
-            return writes | {PENDING: Append(log.latest(batch))}
-        self._room = None
-        changes = batch if pending is None else pending.unionByName(batch)
-        return writes | self.table.rewrite(self.store, changes)
+        winners = self.log.winners(batch, store.get("applied")).rows
+        changed = self.shape(winners.withColumn(REMOVED, self.log.removes))
+        return {
+            self.name: Upsert(changed, self.partition_by, key=[self.log.key]),
+            "applied": Append(self.log.versions(winners)),
+            "set_aside": Append(batch.where(~self.log.usable)),
+        }

@@ -10,7 +10,7 @@ from tallywash.functions.dates import iso_date
 from tallywash.sources.scratch import fresh_folder
 from tallywash.sources.store import Replace, Store, Write
 from tallywash.sources.tables import ORDER_FEED, SALES_ORDERS
-from tallywash.streaming.ledger import add_up, book, entries
+from tallywash.streaming.ledger import KEY, add_up, book, entries
 from tallywash.streaming.runner import CATCH_UP, Pace, commit_batches, wait_for
 
 
@@ -43,7 +43,8 @@ def _opening(orders: DataFrame) -> dict[str, Write]:
             for when in ("before", "after")
         ),
     )
-    return {"ledger": Replace(opening.dropna(subset=["order_id"])), "totals": Replace(totals)}
+    ledger = add_up(opening.dropna(subset=KEY), *KEY, *_dimensions())
+    return {"ledger": Replace(ledger, key=KEY), "totals": Replace(totals)}
 
 
 def _restate(store: Store, messages: DataFrame) -> dict[str, Write]:

@@ -1,31 +1,29 @@
 """Keep the stored order table current with new, amended and cancelled orders."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywash.plans.logs import ORDER_LOG
 from tallywash.plans.sales.orders import MONTH_FOLDERS, typed_orders
 from tallywash.sources.scratch import fresh_folder
-from tallywash.sources.store import Store
+from tallywash.sources.store import REMOVED, Store
 from tallywash.sources.tables import ORDER_FEED, ORDER_FIELDS, SALES_ORDERS
-from tallywash.streaming.merging import REWRITE_SHARE, MergedTable, Merger
+from tallywash.streaming.merging import MergedTable
 from tallywash.streaming.runner import CATCH_UP, Pace, commit_batches, wait_for
 
 
 def _by_month(records: DataFrame) -> DataFrame:
-    return typed_orders(records).select(*ORDER_FIELDS, "revenue", "message_id", *MONTH_FOLDERS)
+    typed = typed_orders(records)
+    return typed.select(*ORDER_FIELDS, "revenue", "message_id", *MONTH_FOLDERS, REMOVED)
 
 
 TABLE = MergedTable("orders", ORDER_LOG, MONTH_FOLDERS, _by_month)
 
 
 def start(
-    spark: SparkSession,
-    orders: str,
-    source: str,
-    output: str,
-    pace: Pace = CATCH_UP,
-    rewrite_share: float = REWRITE_SHARE,
+    spark: SparkSession, orders: str, source: str, output: str, pace: Pace = CATCH_UP
 ) -> list[StreamingQuery]:
     """Store the orders by month at the first start, then merge the feed in batch by batch.
 
@@ -34,17 +32,12 @@ def start(
     store = Store(spark, output)
     TABLE.create(store, SALES_ORDERS.read(spark, orders))
     feed = ORDER_FEED.stream(spark, source, pace.files_per_batch)
-    return [commit_batches(feed, store, Merger(TABLE, store, rewrite_share), pace)]
-
-
-def settle(spark: SparkSession, output: str) -> None:
-    """Write the pending messages into the stored orders. The merge must not be running."""
-    TABLE.settle(Store(spark, output))
+    return [commit_batches(feed, store, partial(TABLE.merge, store), pace)]
 
 
 def current_orders(spark: SparkSession, output: str) -> DataFrame:
     """The merged orders, each with the `message_id` that wrote it, or null if none did."""
-    return TABLE.read(Store(spark, output))
+    return Store(spark, output).read(TABLE.name)
 
 
 def order_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,21 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallywash.operators.joins import Measured, join_on, key_span, matching_rows, measure
 from tallywash.operators.ordering import first_per_key
 from tallywash.plans.sales.analyses import TOP_PRODUCTS
 from tallywash.plans.sales.orders import by_revenue
-from tallywash.sources.scratch import fresh_folder
-from tallywash.sources.store import Replace, Store, Write
+from tallywash.sources.scratch import checkpoint, fresh_folder
+from tallywash.sources.store import REMOVED, Replace, Store, Upsert, Write
 from tallywash.sources.tables import ORDER_FEED
-from tallywash.streaming.ledger import book, moved_totals
+from tallywash.streaming.ledger import add_up, book
 from tallywash.streaming.runner import CATCH_UP, Pace, commit_batches, wait_for
 
+_PRODUCT = ["category", "product"]
+# Totals lie in the order of a hash, so that a batch can skip to those of its products.
+_KEY = ["slot", *_PRODUCT]
+
 
 def start(
     spark: SparkSession, source: str, output: str, pace: Pace = CATCH_UP, top: int = TOP_PRODUCTS
 ) -> list[StreamingQuery]:
     """Update `ranking`, each category's top products, after each batch of messages."""
     store = Store(spark, output)
+    if store.notes.get("top") != top:
+        resized = {"ranking": _ranking(store.read("totals"), top)} if "totals" in store else {}
+        store.commit(resized, notes={"top": top})
     feed = ORDER_FEED.stream(spark, source, pace.files_per_batch)
     needed = feed.drop("received_at", "region", "order_date", "channel")
     return [commit_batches(needed, store, partial(_rank, store, top), pace)]
@@ -28,13 +36,39 @@ def start(
 
 def _rank(store: Store, top: int, messages: DataFrame) -> dict[str, Write]:
     """Totals are kept for all products, as any of them may move up when a leader loses revenue."""
-    dimensions = {name: F.col(name) for name in ("category", "product")}
-    moves, writes = book(store, messages, dimensions)
-    totals = moved_totals(store.get("totals"), moves, list(dimensions))
-    ranking = first_per_key(totals, ["category"], by_revenue("product"), top).select(
-        "category", "position", "product", "orders", "revenue"
-    )
-    return writes | {"totals": Replace(totals), "ranking": Replace(ranking)}
+    booked, writes = book(store, messages, {name: F.col(name) for name in _PRODUCT})
+    slotted = add_up(booked, *_PRODUCT).select(F.xxhash64(*_PRODUCT).alias("slot"), "*")
+    moves = measure(slotted, **key_span("slot"))
+    if "totals" not in store:
+        totals = moves.rows
+        return writes | {"totals": Replace(totals, key=_KEY), "ranking": _ranking(totals, top)}
+
+    before = matching_rows(store.read("totals"), moves, _KEY)
+    moved = checkpoint(add_up(before.union(moves.rows), *_KEY))
+    standing = join_on(_contenders(store, moves), moves.lookup, _PRODUCT, "left_anti")
+    return writes | {
+        "totals": Upsert(moved.withColumn(REMOVED, F.col("orders") == 0), key=_KEY),
+        "ranking": _ranking(standing.unionByName(moved.where("orders > 0").drop("slot")), top),
+    }
+
+
+def _contenders(store: Store, moves: Measured) -> DataFrame:
+    """The stored totals that can be in the next ranking without having moved.
+
+    These are the leaders, and all other products only of categories in which a leader has lost.
+    """
+    leaders = store.read("ranking").drop("position")
+    losses = join_on(moves.rows.where("revenue < 0 OR orders < 0"), leaders, _PRODUCT, "left_semi")
+    reopened = measure(losses.select("category").distinct())
+    if not reopened.count:
+        return leaders
+    others = matching_rows(store.read("totals").drop("slot"), reopened, ["category"])
+    return join_on(leaders, reopened.lookup, ["category"], "left_anti").unionByName(others)
+
+
+def _ranking(totals: DataFrame, top: int) -> Replace:
+    ranked = first_per_key(totals, ["category"], by_revenue("product"), top)
+    return Replace(ranked.select("category", "position", "product", "orders", "revenue"))
 
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:

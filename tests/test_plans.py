@@ -109,12 +109,14 @@ def test_only_versions_as_new_as_a_batch_are_read(spark, output):
     assert pushed in executed_plan(*measuring.call_args.args)
 
 
-def test_a_batch_is_looked_up_only_within_the_span_of_its_keys(spark, output):
+def test_a_batch_is_looked_up_only_within_the_ranges_of_its_keys(spark, configure, output):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
     spark.range(100).toDF("order_id").write.parquet(output)
-    batch = frame(spark, ORDER_FEED, [message(1, 0, order_id=90), message(2, 0, order_id=95)])
+    batch = frame(spark, ORDER_FEED, [message(n, 0, order_id=n) for n in (3, 90, 91)])
     found = matching_rows(spark.read.parquet(output), ORDER_LOG.winners(batch, None), ["order_id"])
-    assert values(found, "order_id") == [90, 95]
-    assert "GreaterThanOrEqual(order_id,90), LessThanOrEqual(order_id,95)" in executed_plan(found)
+    assert values(found, "order_id") == [3, 90, 91]
+    pushed = "And(GreaterThanOrEqual(order_id,{}),LessThanOrEqual(order_id,{}))".format
+    assert f"Or({pushed(3, 3)},{pushed(90, 91)})" in executed_plan(found)
 
 
 def test_ranges_split_a_hot_key(as_if_large, hot):

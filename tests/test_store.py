@@ -7,8 +7,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallywash.sources.scratch import CHECKPOINT_SETTING, fresh_folder, shared_folder
-from tallywash.sources.store import Append, Replace, Store
+from tallywash.sources.scratch import (
+    CHECKPOINT_SETTING,
+    fresh_folder,
+    release,
+    shared_folder,
+    written_table,
+)
+from tallywash.sources.store import REMOVED, Append, Replace, Store, Upsert
 from tests.building import values
 
 
@@ -72,6 +78,25 @@ def test_appending_another_schema_is_refused(spark, output, parts):
         store.commit({"t": Append(parts.drop("text"))})
 
 
+@pytest.mark.parametrize("compaction", [(9, 9.0), (2, 9.0), (9, 0.0)])
+def test_upserts_read_the_same_however_they_are_compacted(spark, output, parts, compaction):
+    store, schema = Store(spark, output), f"part int, text string, {REMOVED} boolean"
+    store.commit({"t": Replace(parts, ["part"], key=["text"])})
+    for rows in ([(3, "a", False), (None, "b", True)], [(None, "a", False), (4, "d", False)]):
+        store.commit({"t": Upsert(spark.createDataFrame(rows, schema), ["part"], key=["text"])})
+    store.compact(*compaction)
+    assert values(Store(spark, output).read("t")) == [(None, "a"), (None, "c"), (4, "d")]
+    assert values(store.read("t", [(None,), (1,)]), "text") == ["a", "c"]
+
+
+def test_only_scratch_tables_can_be_released(spark, output):
+    spark.range(1).write.parquet(output)
+    tables = spark.read.parquet(output), written_table(spark.range(1))
+    given, scratch = (Path(table.inputFiles()[0].removeprefix("file:")) for table in tables)
+    release(*tables)
+    assert given.exists() and not scratch.exists()
+
+
 def cluster_session(settings):
     """A stand-in for a session on a cluster, whose context has no checkpoint folder yet."""
     context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})

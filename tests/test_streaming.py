@@ -3,13 +3,14 @@
 import random
 import shutil
 from datetime import timedelta
-from functools import partial
+from functools import partial, partialmethod
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallywash.jobs import dashboard_refresh
 from tallywash.sources.store import Store
 from tallywash.sources.tables import EMPLOYEE_CHANGES, EMPLOYEES, ORDER_FEED, SALES_ORDERS
 from tallywash.streaming import (
@@ -56,8 +57,8 @@ JOBS = {
         employee_merge.current_employees,
         sql.EMPLOYEE_CHANGES_MERGE,
     ),
-    "order merge with changes left pending": (
-        partial(order_merge.start, rewrite_share=0.48),
+    "order merge": (
+        order_merge.start,
         [SALES_ORDERS, ORDER_FEED],
         merged_orders,
         sql.ORDER_FEED_MERGE,
@@ -107,8 +108,24 @@ def forget_that_batch_finished(output, number):
         note.unlink()
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_shuffled_batches_with_a_restart_and_a_replay(spark, odd_dir, tmp_path, output, job):
+@pytest.fixture
+def never_rewritten(monkeypatch):
+    """Leave upserts beside their table, as they are when the table is large."""
+    monkeypatch.setattr(Store, "compact", partialmethod(Store.compact, rewrite_share=1e9))
+    monkeypatch.setattr(runner, "COMPACT_AFTER", 3)
+
+
+UPSERTING = ["employee merge", "order merge", "history", "top products"]
+
+
+@pytest.mark.parametrize(
+    ("job", "rewriting"), [*((job, True) for job in JOBS), *((job, False) for job in UPSERTING)]
+)
+def test_shuffled_batches_with_a_restart_and_a_replay(
+    spark, request, odd_dir, tmp_path, output, job, rewriting
+):
+    if not rewriting:
+        request.getfixturevalue("never_rewritten")
     start, inputs, result, expected = JOBS[job]
     *fixed, streamed = inputs
     rows = pq.read_table(streamed.path(odd_dir)).to_pylist()
@@ -158,16 +175,14 @@ def test_lost_progress_is_noticed(spark, tmp_path, output):
         wait_for(live_dashboard.start(spark, source, str(copy)))
 
 
-@pytest.mark.parametrize("rewrite_share", [0.0, 100.0])
-def test_a_late_upsert_does_not_revive_a_deleted_id(spark, tmp_path, output, rewrite_share):
-    staff = deliver(tmp_path / "staff", EMPLOYEES, [employee(1), employee(2)])
+@pytest.mark.parametrize("size", [2, 1000])
+def test_a_late_upsert_does_not_revive_a_deleted_id(spark, tmp_path, output, size):
+    staff = deliver(tmp_path / "staff", EMPLOYEES, [employee(n + 1) for n in range(size)])
     log = deliver(tmp_path / "log", EMPLOYEE_CHANGES, [change(1, 10, "delete", emp_id=1)])
     deliver(log, EMPLOYEE_CHANGES, [change(2, 5, emp_id=1), change(3, 5, emp_id=None)])
-    wait_for(employee_merge.start(spark, staff, log, output, FILE_BY_FILE, rewrite_share))
-    assert values(employee_merge.current_employees(spark, output), "emp_id") == [2]
-    store = Store(spark, output)
-    assert values(store.read("set_aside"), "change_id") == [3]
-    assert store.read("employees").count() == (2 if rewrite_share else 1)
+    wait_for(employee_merge.start(spark, staff, log, output, FILE_BY_FILE))
+    assert values(EMPLOYEES.read(spark, f"{output}/employees"), "emp_id") == [*range(2, size + 1)]
+    assert values(Store(spark, output).read("set_aside"), "change_id") == [3]
 
 
 def test_a_moved_order_leaves_its_month_and_other_months_stay(spark, tmp_path, output):
@@ -181,18 +196,49 @@ def test_a_moved_order_leaves_its_month_and_other_months_stay(spark, tmp_path, o
     assert "release=v1-" in store.folders("orders", [(2024, 2)])[0]
 
 
-def test_other_jobs_read_a_merged_table_only_once_it_is_settled(spark, tmp_path, output):
-    orders = deliver(tmp_path / "orders", SALES_ORDERS, [order(1), order(2)])
-    feed = deliver(tmp_path / "feed", ORDER_FEED, [message(1, 10, "cancel")])
-    wait_for(order_merge.start(spark, orders, feed, output, rewrite_share=100.0))
-    with pytest.raises(RuntimeError, match="pending"):
-        SALES_ORDERS.read(spark, f"{output}/orders")
-    order_merge.settle(spark, output)
-    assert values(SALES_ORDERS.read(spark, f"{output}/orders")) == [tuple(order(2).values())]
+def test_a_running_merge_feeds_the_dashboard_after_a_batch_of_one(spark, tmp_path, output):
+    january = [order(number, order_date="2024-01-05") for number in range(1000)]
+    orders = deliver(tmp_path / "orders", SALES_ORDERS, january)
+    moved = message(1, 0, "amend", order_date="2024-03-05", region="Hills", price=777)
+    feed = deliver(tmp_path / "feed", ORDER_FEED, [moved])
+    (query,) = order_merge.start(spark, orders, feed, output, Pace(interval="100 milliseconds"))
+    try:
+        query.processAllAvailable()
+        dashboard_refresh.run(spark, f"{output}/orders", str(tmp_path / "dashboard"), 2024)
+    finally:
+        query.stop()
+    regions = Store(spark, str(tmp_path / "dashboard")).read("region")
+    assert values(regions) == [("Coast", 9990), ("Hills", 777)]
+
+    store = Store(spark, output)
+    assert store.read("orders", [(2024, 1)]).count() == 999
+    assert values(store.read("orders", [(2024, 3)]), "order_id") == [1]
+    before = values(store.read("orders"))
+    store.compact(min_folders=2, rewrite_share=0)
+    assert values(store.read("orders")) == before
+    assert spark.read.parquet(*store.folders("orders", [(2024, 1)])).count() == 999
 
-    deliver(feed, ORDER_FEED, [message(2, 5, "amend"), message(3, 5, order_id=3)])
-    wait_for(order_merge.start(spark, orders, feed, output, rewrite_share=100.0))
-    assert values(order_merge.current_orders(spark, output), "order_id") == [2, 3]
+
+@pytest.mark.parametrize("job", [*UPSERTING, "monthly totals"])
+def test_a_small_batch_leaves_the_stored_files_alone(spark, tmp_path, output, job):
+    start, inputs, result, expected = JOBS[job]
+    row_of = {
+        EMPLOYEES.name: employee,
+        SALES_ORDERS.name: order,
+        EMPLOYEE_CHANGES.name: lambda n: change(n, n, emp_id=n % 2000, salary=float(n)),
+        ORDER_FEED.name: lambda n: message(n, n, order_id=n % 2000, product=str(n), price=n % 2500),
+    }
+    paths = [table.path(str(tmp_path)) for table in inputs]
+    for table, path in zip(inputs, paths, strict=True):
+        deliver(path, table, list(map(row_of[table.name], range(2000))))
+    wait_for(start(spark, *paths, output))
+    earlier = set(Path(output).rglob("*.parquet"))
+
+    deliver(paths[-1], inputs[-1], list(map(row_of[inputs[-1].name], [2003, 3999])))
+    wait_for(start(spark, *paths, output))
+    written = set(Path(output).rglob("*.parquet")) - earlier
+    assert sum(pq.read_metadata(path).num_rows for path in written) < 20
+    assert_matches_sql(result(spark, output), expected, str(tmp_path))
 
 
 def test_compaction_between_batches_loses_no_order(spark, tmp_path, output, monkeypatch):
@@ -278,19 +324,9 @@ def test_hours_are_utc_and_unusable_creates_are_set_aside(spark, configure, tmp_
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
-@pytest.mark.parametrize("job", ["hourly revenue", "quality", "alerts", "cancellations"])
-def test_a_horizon_frees_state_without_changing_the_result(spark, configure, tmp_path, output, job):
-    configure({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
-    start, _, result, expected = JOBS[job]
-    feed = ORDER_FEED.path(str(tmp_path))
-    for day, orders in [(0, range(50)), (10, range(50, 51))]:
-        rows = [
-            message(2 * number + minute, day * DAY + minute, kind, order_id=number, price=60_000)
-            for number in orders
-            for minute, kind in enumerate(["create", "cancel"])
-        ]
-        deliver(feed, ORDER_FEED, rows * 2)
-    queries = start(spark, feed, output, FILE_BY_FILE, horizon="2 days")
-    wait_for(queries)
-    assert 0 < sum(state.numRowsTotal for state in queries[0].lastProgress.stateOperators) < 10
-    assert_matches_sql(result(spark, output), expected, str(tmp_path))
+def test_the_pairs_of_one_busy_order_are_made_by_several_tasks(spark, tmp_path, output):
+    rows = [message(n, 1) for n in range(400)] + [message(-n, 2, "cancel") for n in range(1, 51)]
+    wait_for(cancellations.start(spark, deliver(tmp_path / "feed", ORDER_FEED, rows), output))
+    files = Path(output, "quick_cancellations").glob("*.parquet")
+    by_task = [pq.read_metadata(path).num_rows for path in files]
+    assert sum(by_task) == 400 * 50 and max(by_task) < sum(by_task) / 2
