@@ -17,24 +17,21 @@ def start(
     source: str,
     output: str,
     pace: Pace = CATCH_UP,
-    horizon: str | None = None,
     high_value: int = HIGH_VALUE,
 ) -> list[StreamingQuery]:
     """Append to `alerts` as high-value orders come in."""
     feed = ORDER_FEED.stream(spark, source, pace.files_per_batch)
-    return [append_to_files(high_value_alerts(feed, high_value, horizon), output, "alerts", pace)]
+    return [append_to_files(high_value_alerts(feed, high_value), output, "alerts", pace)]
 
 
-def high_value_alerts(
-    feed: DataFrame, high_value: int = HIGH_VALUE, horizon: str | None = None
-) -> DataFrame:
+def high_value_alerts(feed: DataFrame, high_value: int = HIGH_VALUE) -> DataFrame:
     """The creates and amendments above the threshold, once each. Only these are kept as state."""
     raised = (
         feed.withColumn("revenue", order_revenue())
         .where(F.col("kind").isin("create", "amend") & (F.col("revenue") > high_value))
-        .drop("region", "order_date", "channel")
+        .drop("received_at", "region", "order_date", "channel")
     )
-    return once_per_message(raised, "received_at", horizon).drop("received_at")
+    return once_per_message(raised)
 
 
 def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywash.plans.sales.orders import order_revenue
 from tallywash.sources.scratch import fresh_folder
 from tallywash.sources.tables import ORDER_FEED
-from tallywash.streaming.messages import is_late, once_per_message, thin_out, with_horizon
+from tallywash.streaming.messages import is_late, once_per_message, thin_out
 from tallywash.streaming.runner import CATCH_UP, Pace, append_to_files, read_appended, wait_for
 
 WITHIN_SECONDS = 3600
+# Part of the key of the join's state, so it cannot change for a stream that has been started.
+SALTS = 8
 
 
 def start(
@@ -18,24 +20,22 @@ def start(
     source: str,
     output: str,
     pace: Pace = CATCH_UP,
-    horizon: str | None = None,
     within_seconds: int = WITHIN_SECONDS,
 ) -> list[StreamingQuery]:
     """Append to `quick_cancellations` as soon as both messages of a pair have arrived."""
     feed = ORDER_FEED.stream(spark, source, pace.files_per_batch)
-    pairs = quick_cancellations(feed, within_seconds, horizon)
+    pairs = quick_cancellations(feed, within_seconds)
     return [append_to_files(pairs, output, "quick_cancellations", pace)]
 
 
-def quick_cancellations(
-    feed: DataFrame, within_seconds: int = WITHIN_SECONDS, horizon: str | None = None
-) -> DataFrame:
+def quick_cancellations(feed: DataFrame, within_seconds: int = WITHIN_SECONDS) -> DataFrame:
     """Each create paired with each cancel of its order in the time after. Late ones are left out.
 
-    Time is cut into slots of that length, and the slot is part of the join key. An order with very
-    many messages is thus spread over tasks, and a message meets only those near it in time.
-    Redelivered creates are removed from the few pairs rather than from the many creates, which
-    would otherwise be kept as state twice.
+    Time is cut into slots of that length, and the slot is part of the join key. A message thus
+    meets only those near it in time. Creates are salted by their message id and cancels repeated
+    for every salt, so that even one hour of one order is spread over several tasks. Redelivered
+    creates are removed from the few pairs rather than from the many creates, which would otherwise
+    be kept as state twice.
     """
     usable = feed.where(F.col("order_id").isNotNull() & ~is_late())
     creates = usable.where("kind = 'create'").select(
@@ -53,30 +53,31 @@ def quick_cancellations(
         return F.floor(F.unix_seconds(time) / within_seconds)
 
     creates = (
-        with_horizon(thin_out(creates), "created_at", horizon)
+        thin_out(creates)
         .withColumnRenamed("message_id", "create_message_id")
         .withColumn("slot", slot("created_at"))
+        .withColumn("salt", F.pmod(F.hash("create_message_id"), F.lit(SALTS)))
     )
     cancels = (
-        once_per_message(cancels, "cancelled_at", horizon)
+        once_per_message(cancels)
         .withColumnRenamed("message_id", "cancel_message_id")
         .withColumn("slot", F.explode(F.array(slot("cancelled_at") - 1, slot("cancelled_at"))))
+        .withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
     )
     deadline = F.col("created_at") + F.expr(f"INTERVAL {within_seconds:d} SECONDS")
     return (
-        creates.join(cancels, ["order_id", "slot"])
+        creates.join(cancels, ["order_id", "slot", "salt"])
         .where((F.col("cancelled_at") >= F.col("created_at")) & (F.col("cancelled_at") <= deadline))
         .select(
             "create_message_id",
             "cancel_message_id",
             "order_id",
             "created_at",
-            # Only one column may go on carrying a watermark.
-            F.timestamp_micros(F.unix_micros("cancelled_at")).alias("cancelled_at"),
+            "cancelled_at",
             "product",
             "lost_revenue",
         )
-        .dropDuplicates(["create_message_id", "cancel_message_id", "created_at"])
+        .dropDuplicates(["create_message_id", "cancel_message_id"])
     )
 
 

@@ -8,19 +8,19 @@ from tallywash.functions.dates import iso_date
 from tallywash.sources.scratch import fresh_folder
 from tallywash.sources.store import Store
 from tallywash.sources.tables import ORDER_FEED
-from tallywash.streaming.messages import is_late, once_per_message, with_horizon
+from tallywash.streaming.messages import is_late, once_per_message
 from tallywash.streaming.runner import CATCH_UP, Pace, upsert_batches, wait_for
 
 
 def start(
-    spark: SparkSession, source: str, output: str, pace: Pace = CATCH_UP, horizon: str | None = None
+    spark: SparkSession, source: str, output: str, pace: Pace = CATCH_UP
 ) -> list[StreamingQuery]:
     """Keep the hourly counts in `feed_quality` current."""
-    hours = feed_quality(ORDER_FEED.stream(spark, source, pace.files_per_batch), horizon)
+    hours = feed_quality(ORDER_FEED.stream(spark, source, pace.files_per_batch))
     return [upsert_batches(hours, Store(spark, output), "feed_quality", ["hour_start"], pace)]
 
 
-def feed_quality(feed: DataFrame, horizon: str | None = None) -> DataFrame:
+def feed_quality(feed: DataFrame) -> DataFrame:
     """Per UTC hour of `received_at`: deliveries, distinct messages, and those with each fault."""
     carries_order = F.col("kind") != "cancel"
     faults = {
@@ -31,9 +31,9 @@ def feed_quality(feed: DataFrame, horizon: str | None = None) -> DataFrame:
         "bad_date": carries_order & iso_date("order_date").isNull(),
     }
     flagged = feed.withColumns(faults).select("message_id", "received_at", *faults)
-    messages = once_per_message(flagged, "received_at", horizon)
+    messages = once_per_message(flagged)
     # Deliveries enter the same aggregate as rows without a message id.
-    deliveries = with_horizon(feed.select("received_at"), "received_at", horizon)
+    deliveries = feed.select("received_at")
     return (
         messages.unionByName(deliveries, allowMissingColumns=True)
         .groupBy(F.window("received_at", "1 hour"))

@@ -14,13 +14,13 @@ from tallywash.streaming.runner import CATCH_UP, Pace, append_to_files, upsert_b
 
 
 def start(
-    spark: SparkSession, source: str, output: str, pace: Pace = CATCH_UP, horizon: str | None = None
+    spark: SparkSession, source: str, output: str, pace: Pace = CATCH_UP
 ) -> list[StreamingQuery]:
     """Keep `hourly_revenue` current; late or untimed creates go to `set_aside` as delivered."""
     creates = ORDER_FEED.stream(spark, source, pace.files_per_batch).where("kind = 'create'")
     reason = F.when(F.isnull("event_time"), "missing_time").when(is_late(), "too_late")
     set_aside = creates.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    hours = hourly_revenue(creates.where(~is_late()), horizon)
+    hours = hourly_revenue(creates.where(~is_late()))
     store = Store(spark, output)
     return [
         upsert_batches(hours, store, "hourly_revenue", ["hour_start", "region"], pace),
@@ -28,11 +28,11 @@ def start(
     ]
 
 
-def hourly_revenue(creates: DataFrame, horizon: str | None = None) -> DataFrame:
+def hourly_revenue(creates: DataFrame) -> DataFrame:
     """Messages and their revenue per UTC hour of `event_time` and region, each counted once."""
     amounts = creates.select("message_id", "event_time", "region", order_revenue().alias("revenue"))
     return (
-        once_per_message(amounts, "event_time", horizon)
+        once_per_message(amounts)
         .groupBy(F.window("event_time", "1 hour"), "region")
         .agg(F.count("*").alias("orders"), or_zero(F.sum("revenue")).alias("revenue"))
         .select(F.col("window.start").alias("hour_start"), "region", "orders", "revenue")

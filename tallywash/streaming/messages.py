@@ -1,10 +1,8 @@
 """What all readers of the order feed share: redeliveries and lateness.
 
 Whether a message is late is read from its own two timestamps, never from a watermark, so results
-do not depend on the order in which files are read. For the same reason state is kept for good by
-default. A job's `horizon`, such as '7 days', adds a watermark that bounds it; messages that reach
-the job later than that are then ignored. Set one only if the feed is read roughly in order and no
-sender's clock runs ahead by as much, since a single such message would move the watermark.
+do not depend on the order in which files are read, and no message is lost for arriving late. The
+price is that the ids of counted messages are kept for good, in state that lives on disk.
 """
 
 from collections.abc import Iterator
@@ -25,11 +23,6 @@ def is_late() -> Column:
     return delay > LATE_AFTER // timedelta(microseconds=1)
 
 
-def with_horizon(feed: DataFrame, time: str, horizon: str | None) -> DataFrame:
-    """The feed with a watermark on the `time` column, if there is a horizon."""
-    return feed.withWatermark(time, horizon) if horizon else feed
-
-
 def thin_out(feed: DataFrame) -> DataFrame:
     """Drop the copies of a message that follow each other closely within an input task.
 
@@ -46,6 +39,6 @@ def thin_out(feed: DataFrame) -> DataFrame:
     return feed.mapInArrow(first_copies, feed.schema)
 
 
-def once_per_message(feed: DataFrame, time: str, horizon: str | None = None) -> DataFrame:
-    """The first delivery of each message. The horizon applies to the `time` column."""
-    return with_horizon(thin_out(feed), time, horizon).dropDuplicates(["message_id", time])
+def once_per_message(feed: DataFrame) -> DataFrame:
+    """The first delivery of each message."""
+    return thin_out(feed).dropDuplicates(["message_id"])

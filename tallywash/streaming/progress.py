@@ -1,4 +1,4 @@
-"""Log what each batch of a stream did, above all the rows that a horizon made it ignore."""
+"""Log what each batch of a stream did."""
 
 import logging
 from collections.abc import Iterator
@@ -44,8 +44,6 @@ class _ProgressLog(StreamingQueryListener):
         batch = event.progress
         name = f"batch {batch.batchId} of stream {batch.id}"
         logger.info("%s read %d rows in %d ms", name, batch.numInputRows, batch.batchDuration)
-        if dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
-            logger.warning("%s ignored %d rows from beyond its horizon", name, dropped)
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         if event.runId in self.ended:
