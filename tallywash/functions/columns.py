@@ -30,9 +30,9 @@ def row_hash(columns: Iterable[str]) -> Column:
     return F.xxhash64(*(part for name in columns for part in (F.isnull(name), F.col(name))))
 
 
-def stored_position() -> Column:
-    """For rows read from Parquet: the name of their file and their number within it."""
-    return F.struct("_metadata.file_name", "_metadata.row_index")
+def row_identity(columns: Iterable[str]) -> Column:
+    """A 128-bit hash of the columns, wide enough to stand for them among any number of rows."""
+    return F.unhex(F.md5(F.to_json(F.struct(*columns))))
 
 
 def scalars(one_row: DataFrame) -> dict[str, Column]:

@@ -8,7 +8,7 @@ cleaning rules deal with those. Products with few orders lean on what is usual f
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywash.functions.columns import row_hash
+from tallywash.functions.columns import row_identity
 from tallywash.functions.numbers import or_zero
 from tallywash.functions.text import fold
 from tallywash.operators.grouping import at_grains
@@ -46,7 +46,7 @@ def score_orders(orders: DataFrame, limit: float = SURPRISE_LIMIT) -> DataFrame:
     )
     norms = join_on(_label_surprises(label_counts), _amount_norms(amount_counts), ["_product"])
     # One key in place of three makes the lookup smaller and its join cheaper.
-    cell = row_hash(keys)
+    cell = row_identity(keys)
     cells, scored = (rows.withColumn("_cell", cell).drop(*keys) for rows in (norms, keyed))
 
     amounts = {}
@@ -73,7 +73,7 @@ def score_orders(orders: DataFrame, limit: float = SURPRISE_LIMIT) -> DataFrame:
 
 def _label_key(label: str) -> Column:
     """A stand-in of fixed size for the label, whatever its case and padding; null if blank."""
-    return F.when(F.trim(label) != "", F.xxhash64(fold(label)))
+    return F.when(F.trim(label) != "", F.unhex(F.md5(fold(label))))
 
 
 def _log_size(amount: str) -> Column:

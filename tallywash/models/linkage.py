@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywash.functions.columns import row_hash
+from tallywash.functions.columns import row_hash, row_identity
 from tallywash.functions.dates import lenient_date
 from tallywash.functions.numbers import or_zero
 from tallywash.functions.text import fold_spacing, letters_only
@@ -47,7 +47,8 @@ def link_records(employees: DataFrame) -> DataFrame:
     """Candidate pairs of tidied records, as `<field>_a` and `<field>_b`, with their scores.
 
     `match_weight` is the evidence in bits. `match_probability` also takes into account how rarely
-    two records of a table of this size are one person.
+    two records of a table of this size are one person. The pairs hold a best partner for every
+    record, and connect the same records at any probability as all pairs within the blocks would.
     """
     records = measure(_tidy(employees))
     candidates = checkpoint(_compare(_candidate_pairs(records)))
@@ -66,6 +67,17 @@ def link_records(employees: DataFrame) -> DataFrame:
     )
 
 
+def best_partners(pairs: DataFrame) -> DataFrame:
+    """Of `link_records`, one row for each record `_a`, with its highest-scoring partner `_b`."""
+    a, b = ([f"{name}_{side}" for name in FIELDS] for side in "ab")
+    scores = ["match_weight", "match_probability"]
+    swapped = (F.col(old).alias(new) for old, new in zip(b + a, a + b, strict=True))
+    ways = F.struct(*a, *b), F.struct(*swapped)
+    best = F.max(F.struct(*scores, *b)).alias("best")
+    chosen = pairs.select(F.inline(F.array(*ways)), *scores).groupBy(a).agg(best)
+    return chosen.select(*a, *(f"best.{name}" for name in b + scores))
+
+
 def linked_people(
     employees: DataFrame, pairs: DataFrame, least_probability: float = LINK_PROBABILITY
 ) -> DataFrame:
@@ -75,7 +87,7 @@ def linked_people(
     """
     likely = pairs.where(F.col("match_probability") >= least_probability)
     a, b = F.col("emp_id_a"), F.col("emp_id_b")
-    record_a, record_b = (row_hash([f"{name}_{side}" for name in FIELDS]) for side in "ab")
+    record_a, record_b = (row_identity([f"{name}_{side}" for name in FIELDS]) for side in "ab")
     half_known = likely.where(a.isNull() != b.isNull()).select(
         F.coalesce(a, b).alias("emp_id"),
         F.when(a.isNull(), record_a).otherwise(record_b).alias("record"),
@@ -103,15 +115,7 @@ def _candidate_pairs(records: Measured) -> DataFrame:
         "first_word": F.substring_index("name", " ", 1),
         "last_word": F.substring_index("name", " ", -1),
     }
-    finer_keys = [
-        finer
-        for size in range(2, len(parts) + 1)
-        for finer in map(Key, combinations(parts, size))
-        if any(key < finer for key in BLOCKING_KEYS)
-        # Equal names have equal words, so adding these would only repeat a block.
-        and not ("name" in finer and finer.intersection(_WORDS))
-    ]
-    return candidate_pairs(records, parts, BLOCKING_KEYS, finer_keys)
+    return candidate_pairs(records, parts, BLOCKING_KEYS, "name", CLOSE_NAME_EDITS)
 
 
 def _random_pairs(records: Measured) -> DataFrame:
@@ -164,6 +168,8 @@ def _fit(
     matches = pairs * (2 * disagreeing < patterns.sum(axis=(1, 2)))
     for _ in range(_MAX_ITERATIONS):
         weights = np.log2(level_shares(patterns, matches) / by_chance)
+        # Agreeing is never worse evidence than differing. The search for partners relies on that.
+        weights = np.maximum(weights, weights[:, [DIFFERENT]])
         prior = float(np.log2((matches.sum() + 0.5) / (all_pairs - matches.sum() + 0.5)))
         odds = np.exp2(np.einsum("pfl,fl->p", patterns, weights) + prior)
         previous, matches = matches, pairs * odds / (1 + odds)
@@ -173,8 +179,8 @@ def _fit(
 
 
 def learned_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of employee records with the probability that they are one person."""
-    return link_records(EMPLOYEES.load(spark, data_dir))
+    """Each employee record's best partner, with the probability that they are one person."""
+    return best_partners(link_records(EMPLOYEES.load(spark, data_dir)))
 
 
 def learned_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Find the pairs of rows that are worth comparing, in linear work however crowded a block is.
 
-A block is a set of rows that agree on all parts of a key. One row is its hub, and the others are
-paired with that. In a crowded block this could miss a row's best partner, so its rows are blocked
-again by every key with more parts. Whatever parts a row shares with another of its block, it is
-thus paired with one that shares them all. Only hashes are multiplied by the number of keys.
+A block is a set of rows that agree on all parts of a key. In a small block all rows are paired. In
+a crowded one, a row asks, for every set of its fields, who agrees with it there, and of those that
+lack the same fields it gets one. That one agrees with it wherever any of the others does and can
+disagree nowhere else. So under any score that adds up agreement field by field, each row meets a
+best partner, and rows that a good score links directly stay connected.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,57 +12,111 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywash.functions.columns import row_hash
-from tallywash.operators.joins import Measured, measure
-from tallywash.sources.scratch import checkpoint
+from tallywash.functions.columns import all_of, row_identity
+from tallywash.operators.joins import Measured, join_on, measure
+from tallywash.sources.scratch import checkpoint, checkpoint_observed
 
 # The names of the parts on which the rows of a block agree.
 Key = frozenset[str]
 
+SMALL_BLOCK = 32
+
+# Texts that are a few edits apart have beginnings that are equal after as many deletions from each.
+_BEGINNING = 20
+
 
 def candidate_pairs(
-    records: Measured, parts: Mapping[str, Column], keys: Sequence[Key], finer_keys: Sequence[Key]
+    records: Measured, parts: Mapping[str, Column], keys: Sequence[Key], text: str, edits: int
 ) -> DataFrame:
-    """Pairs of the distinct `records`, as structs `a` and `b`, that connect every block."""
-    identity = row_hash(records.rows.columns).alias("_row")
-    hashed = records.rows.select(
-        identity,
-        *(F.when(part.isNotNull(), F.xxhash64(part)).alias(name) for name, part in parts.items()),
+    """Pairs of the distinct `records`, as structs `a` < `b`.
+
+    The field `text` also agrees, if less, with those that are at most `edits` edits away.
+    """
+    members, found = checkpoint_observed(
+        _members(records, parts, keys), F.count_if(F.col("_size") > SMALL_BLOCK).alias("crowded")
     )
-    every_key = F.explode(F.lit(list(range(len(keys)))))
-    coarse = checkpoint(_with_hubs(hashed.withColumn("_key", every_key), list(parts), keys))
-
-    # A row in a block of two has met the only row with which it could share a finer block.
-    crowded = (
-        coarse.where(F.col("_size") > 2)
-        .groupBy("_row")
-        .agg(F.bit_or(F.expr("shiftleft(1L, _key)")).alias("_crowded"))
+    few = members.where(F.col("_size") <= SMALL_BLOCK).select("_block", "record")
+    pairs = few.toDF("_block", "a").join(few.toDF("_block", "b"), "_block").where("a < b")
+    pairs = pairs.drop("_block")
+    if found["crowded"]:
+        crowd = members.where(F.col("_size") > SMALL_BLOCK)
+        met = _crowd_pairs(crowd, records.rows.columns, keys, text, edits)
+        pairs = pairs.union(met.where("a != b").select(F.least("a", "b"), F.greatest("a", "b")))
+    return pairs.distinct()
+
+
+def _members(records: Measured, parts: Mapping[str, Column], keys: Sequence[Key]) -> DataFrame:
+    """Each `record` once for every `_block` in which it has company, with its `_key` and `_size`.
+
+    Until company is known, only hashes are multiplied by the number of keys.
+    """
+
+    def block(number: int, key: Key) -> Column:
+        chosen = [parts[name] for name in sorted(key)]
+        return F.when(all_of(map(F.isnotnull, chosen)), F.xxhash64(F.lit(number), *chosen))
+
+    identity = row_identity(records.rows.columns).alias("_row")
+    blocks = F.array(*(block(number, key) for number, key in enumerate(keys))).alias("_blocks")
+    hashed = records.rows.select(identity, blocks)
+    placed = hashed.select("_row", F.posexplode("_blocks").alias("_key", "_block")).dropna()
+    shared = measure(placed.groupBy("_block").agg(F.count("*").alias("_size")).where("_size > 1"))
+    whole = records.lookup.select(identity, F.struct("*").alias("record"))
+    return placed.join(shared.lookup, "_block").join(whole, "_row").drop("_row")
+
+
+def _crowd_pairs(
+    crowd: DataFrame, fields: Sequence[str], keys: Sequence[Key], text: str, edits: int
+) -> DataFrame:
+    """Each record `a` with a `b` for every way in which another of its block agrees with it."""
+    bits = {name: 1 << number for number, name in enumerate(fields)}
+    fixed = F.lit([sum(bits.get(name, 0) for name in key) for key in keys])[F.col("_key")]
+    gaps = sum(F.isnull(F.col("record")[name]).cast("int") * bit for name, bit in bits.items())
+    own = crowd.select("_block", "record", fixed.alias("_fixed"), gaps.alias("_gaps")).withColumn(
+        "_text", F.col("record")[text]
     )
-    refines = [sum(1 << n for n, key in enumerate(keys) if key < finer) for finer in finer_keys]
-    refined = (
-        checkpoint(hashed.join(measure(crowded).lookup, "_row"))
-        .select("*", F.posexplode(F.lit(refines).cast("array<bigint>")).alias("_key", "_refines"))
-        .where(F.col("_refines").bitwiseAND(F.col("_crowded")) == F.col("_refines"))
+
+    def cells(rows: DataFrame) -> DataFrame:
+        """The rows once for every set of their given fields that includes the fixed ones."""
+        values = {name: F.col("record")[name] for name in fields} | {text: F.col("_text")}
+        chosen = (
+            F.when(F.col("_set").bitwiseAND(bit) > 0, values[name]).alias(name)
+            for name, bit in bits.items()
+        )
+        return (
+            rows.withColumn("_set", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
+            .where("_set & _fixed = _fixed AND _set & _gaps = 0")
+            .select("_block", F.struct(*chosen).alias("_cell"), "_gaps", "record")
+        )
+
+    varying = own.where(F.col("_fixed").bitwiseAND(bits[text]) == 0)
+    near = _near_texts(varying.select("_block", "_text").dropna().distinct(), edits)
+    borrowed = join_on(varying, near, ["_block", "_text"], "inner").withColumns(
+        {"_text": F.col("_near"), "_fixed": F.col("_fixed") + bits[text]}
     )
-    fine = _with_hubs(refined, list(parts), finer_keys)
-
-    pairs = coarse.union(fine).select("_hub", "_row").where("_hub != _row").distinct()
-    whole = records.lookup.select(identity, F.struct(*records.rows.columns))
-    with_hubs = pairs.join(whole.toDF("_hub", "a"), "_hub")
-    return with_hubs.join(whole.toDF("_row", "b"), "_row").select("a", "b")
-
-
-def _with_hubs(rows: DataFrame, parts: Sequence[str], keys: Sequence[Key]) -> DataFrame:
-    """`_hub` and `_size` for each `_row` that has company under the key numbered `_key`."""
-    masks = [sum(1 << n for n, part in enumerate(parts) if part in key) for key in keys]
-    mask = F.lit(masks).cast("array<int>")[F.col("_key")]
-    missing = sum(F.isnull(part).cast("int") * (1 << n) for n, part in enumerate(parts))
-    chosen = (F.when(F.getbit("_mask", F.lit(n)) == 1, F.col(part)) for n, part in enumerate(parts))
-    members = (
-        rows.withColumn("_mask", mask)
-        .where(F.col("_mask").bitwiseAND(missing) == 0)
-        .select(F.xxhash64("_mask", *chosen).alias("_block"), "_row", "_key")
+    asking = cells(own.unionByName(borrowed.drop("_near")))
+    # Two for each cell, so that the first has somebody to meet as well.
+    ends = F.min("record").alias("_first"), F.max("record").alias("_last")
+    offered = cells(own).groupBy("_block", "_cell", "_gaps").agg(*ends)
+    other = F.when(F.col("record") == F.col("_first"), F.col("_last")).otherwise(F.col("_first"))
+    met = join_on(asking, offered.hint("merge"), ["_block", "_cell"], "inner")
+    return met.select(F.col("record").alias("a"), other.alias("b"))
+
+
+def _near_texts(texts: DataFrame, edits: int) -> DataFrame:
+    """For each `_text`, the others of its `_block` that are `_near`, as checked on whole texts."""
+
+    def deletions(text: Column) -> Column:
+        places = F.sequence(F.lit(0), F.length(text))
+        return F.transform(places, lambda at: F.concat(F.left(text, at), F.substr(text, at + 2)))
+
+    variants = F.array(F.left("_text", F.lit(_BEGINNING)))
+    for _ in range(edits):
+        variants = F.array_distinct(F.flatten(F.transform(variants, deletions)))
+    listed = checkpoint(texts).select("_block", F.explode(variants).alias("_variant"), "_text")
+    others = listed.withColumnRenamed("_text", "_near").hint("merge")
+    return (
+        listed.join(others, ["_block", "_variant"])
+        .where(F.levenshtein("_text", "_near", edits) > 0)
+        .drop("_variant")
+        .distinct()
     )
-    blocks = members.groupBy("_block").agg(F.min("_row").alias("_hub"), F.count("*").alias("_size"))
-    shared = measure(blocks.where(F.col("_size") > 1))
-    return members.join(shared.lookup, "_block").drop("_block")

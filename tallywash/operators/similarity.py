@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywash.operators.joins import attach, measure
+from tallywash.session import SHUFFLE_PARTITIONS
 from tallywash.sources.scratch import checkpoint
 
 # With halves, a common first or last name would be enough to make a text a suspect.
 _LEAST_PARTS = 3
+# The keys that share a spelling are paired with others in tiles of this many.
+_TILE_KEYS = 64
 
 
 def pairs_within_one_edit(rows: DataFrame, key: str, group: str, text: str) -> DataFrame:
@@ -28,10 +31,8 @@ def pairs_within_one_edit(rows: DataFrame, key: str, group: str, text: str) -> D
 
     involved = close.rows.select(F.col("spelling_a").alias("spelling")).distinct()
     matched = checkpoint(attach(records, involved, ["spelling"], "left_semi"))
-    left, right = (matched.toDF(*(f"{name}_{side}" for name in matched.columns)) for side in "ab")
     return (
-        left.join(close.lookup, "spelling_a")
-        .join(right, "spelling_b")
+        _record_pairs(matched, close.rows)
         .where((F.col("id_a") < F.col("id_b")) & (F.col("group_a") == F.col("group_b")))
         .withColumn("distance", F.levenshtein("text_a", "text_b", 1))
         .where(F.col("distance") >= 0)
@@ -40,6 +41,24 @@ def pairs_within_one_edit(rows: DataFrame, key: str, group: str, text: str) -> D
     )
 
 
+def _record_pairs(records: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The records `_a` and `_b` of each pair of spellings, with a crowd spread over the tasks.
+
+    Few bytes can make very many pairs here. The partitions are therefore given by number, which
+    keeps adaptive execution from merging them.
+    """
+    tasks = int(records.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    sizes = records.groupBy("spelling").agg(F.ceil(F.count("*") / _TILE_KEYS).alias("tiles"))
+    tiles = measure(sizes.withColumnRenamed("spelling", "spelling_b")).lookup
+    left, right = (records.toDF(*(f"{name}_{side}" for name in records.columns)) for side in "ab")
+    partners = spellings.join(tiles, "spelling_b")
+    left = attach(left.repartition(tasks, "id_a"), partners, ["spelling_a"], "inner")
+    to_all = left.withColumn("tile", F.explode(F.sequence(F.lit(1), "tiles")))
+    to_one = right.join(tiles, "spelling_b").withColumn("tile", F.pmod(F.hash("id_b"), "tiles") + 1)
+    on = ["spelling_b", "tile"]
+    return to_all.repartition(tasks, *on).join(to_one.repartition(tasks, *on).hint("merge"), on)
+
+
 def _suspect_parts(records: DataFrame) -> DataFrame:
     """The parts whose surroundings, hashed as `block`, also occur under another id.
 
