@@ -33,7 +33,7 @@ def forecast_orders(sales: DataFrame, cutoff: datetime.date, months: int = 3) ->
         .where(F.col("category").isNotNull())
         .select("category", "period", "rows")
     )
-    past = _since_last_pause(monthly.where(F.col("period") < first))
+    past = _without_pauses(monthly.where(F.col("period") < first))
     history = _with_growth(_without_spikes(_with_empty_months(past, first)))
 
     target = F.col("target")
@@ -57,26 +57,34 @@ def forecast_orders(sales: DataFrame, cutoff: datetime.date, months: int = 3) ->
     )
 
 
-def _since_last_pause(monthly: DataFrame) -> DataFrame:
-    """Start each category anew after a year without orders.
+def _without_pauses(monthly: DataFrame) -> DataFrame:
+    """Close every pause of a year or more, by moving what came before it forward by whole years.
 
-    Otherwise one mistyped or placeholder date would count as decades in which nothing sold.
+    Otherwise one mistyped or placeholder date would count as decades in which nothing sold. A month
+    with no other within a year `is_stray`, and one before a pause `pauses`.
     """
-    category, period = Window.partitionBy("category"), F.col("period")
-    continues = period - F.lag(period).over(category.orderBy(period)) <= 12
-    starts = monthly.withColumn("start", F.when(~continues.eqNullSafe(True), period))
-    latest = starts.withColumn("start", F.max("start").over(category))
-    return latest.where(period >= F.col("start")).drop("start")
+    months, period = Window.partitionBy("category").orderBy("period"), F.col("period")
+    since, until = period - F.lag(period).over(months), F.lead(period).over(months) - period
+    marked = monthly.withColumns(
+        {
+            "idle_years": or_zero(F.floor((until - 1) / 12)),
+            "is_stray": F.coalesce(F.least(since, until) > 12, F.lit(False)),
+        }
+    )
+    later = F.sum("idle_years").over(months.rowsBetween(0, Window.unboundedFollowing))
+    return marked.withColumns({"period": period + 12 * later, "pauses": F.col("idle_years") > 0})
 
 
 def _with_empty_months(monthly: DataFrame, end: int) -> DataFrame:
-    """Add the months without orders, from each category's first up to `end`, exclusive."""
+    """Add the months without orders up to `end`, exclusive, except those of a pause."""
     following = F.lead("period", default=end).over(Window.partitionBy("category").orderBy("period"))
+    until = F.when(F.col("pauses"), F.col("period")).otherwise(following - 1)
     return (
-        monthly.withColumn("until", following - 1)
-        .select("category", "rows", F.posexplode(F.sequence("period", "until")))
+        monthly.withColumn("until", until)
+        .select("category", "rows", "is_stray", F.posexplode(F.sequence("period", "until")))
         .select(
             "category",
+            (F.col("is_stray") & (F.col("pos") == 0)).alias("is_stray"),
             F.col("col").alias("period"),
             F.when(F.col("pos") == 0, F.col("rows")).otherwise(0).alias("rows"),
         )
@@ -84,20 +92,22 @@ def _with_empty_months(monthly: DataFrame, end: int) -> DataFrame:
 
 
 def _without_spikes(history: DataFrame) -> DataFrame:
-    """Give a freak month, as after a storm of repeated rows, the median of its calendar month."""
+    """Give a stray or freak month, as after a storm of repeats, its calendar month's median."""
     rows = F.col("rows")
     months = Window.partitionBy("category").orderBy("period")
     season = Window.partitionBy("category", F.col("period") % 12)
-    usual = F.percentile_approx(rows, 0.5).over(season)
+    median = F.percentile_approx(F.when(~F.col("is_stray"), rows), 0.5)
+    usual = F.coalesce(median.over(season), median.over(Window.partitionBy("category")), rows)
     neighbours = (F.lag(rows).over(months), F.lead(rows).over(months))
     is_spike = rows > SPIKE_FACTOR * F.greatest(usual, *neighbours, F.lit(_NOISE_ORDERS))
-    return history.withColumn("rows", F.when(is_spike, usual).otherwise(rows))
+    return history.withColumn("rows", F.when(is_spike | F.col("is_stray"), usual).otherwise(rows))
 
 
 def _with_growth(history: DataFrame) -> DataFrame:
     """Add `growth`: the factor by which the category's orders grow in a year."""
     category = Window.partitionBy("category")
-    compared = history.withColumn("then", F.lag("rows", 12).over(category.orderBy("period")))
+    year_before = category.orderBy("period").rangeBetween(-12, -12)
+    compared = history.withColumn("then", F.max("rows").over(year_before))
     now, then = F.sum(F.when(F.col("then").isNotNull(), F.col("rows"))), F.sum("then")
     overall = compared.agg((or_zero(now) + 1) / (or_zero(then) + 1)).scalar()
     return compared.withColumn(

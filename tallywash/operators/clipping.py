@@ -5,8 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywash.operators.joins import Measured, join_on, measure
-from tallywash.sources.scratch import written_table
+from tallywash.operators.joins import Measured, attach, join_on, measure
+from tallywash.sources.scratch import release, written_table
 
 # Keeps a value that lies exactly on the limit from being pushed over it by floating-point error.
 _LEEWAY = 1 + 1e-11
@@ -29,7 +29,8 @@ def clipped_means(rows: DataFrame, key: str, value: str, deviations: float = 3.0
         .agg(F.count("*").alias("_times"))
     )
     start = {"size": F.lit(0), "kept": F.lit(0), "rounds": F.lit(0), "mean": F.lit(0.0)}
-    state = _step(counts.withColumns(start), key, deviations)
+    bounds = counts.groupBy(key).agg(F.min("_value").alias("low"), F.max("_value").alias("high"))
+    state = _step(attach(counts, bounds, [key]).withColumns(start), key, deviations)
     steps = [state.rows]
     while state.facts["open_keys"]:
         remaining = join_on(counts, state.lookup.where(~F.col("settled")), [key], "inner").where(
@@ -37,6 +38,7 @@ def clipped_means(rows: DataFrame, key: str, value: str, deviations: float = 3.0
         )
         state = _step(remaining, key, deviations)
         steps.append(state.rows)
+    release(counts)
 
     settled = reduce(DataFrame.unionByName, steps).where("settled")
     removed = (F.col("size") - F.col("kept")).alias("removed")
@@ -48,25 +50,29 @@ def _step(remaining: DataFrame, key: str, deviations: float) -> Measured:
 
     Squares are taken about the last mean. If that lies far off, as after a huge outlier, the
     variance is imprecise: the step then removes nothing and the next one uses the new mean.
+    Sums are in units of a power of two near the key's largest value, so that none overflows.
     """
-    value, times = F.col("_value"), F.col("_times")
-    moments = remaining.groupBy(key).agg(
+    largest = F.greatest(F.abs("low"), F.abs("high"), F.lit(1e-300))
+    unit = F.col("unit")
+    value, mean, times = F.col("_value") / unit, F.col("mean") / unit, F.col("_times")
+    scaled = remaining.withColumn("unit", F.pow(2.0, F.floor(F.log2(largest)) - 1))
+    moments = scaled.groupBy(key, unit).agg(
         F.max("size").alias("size"),
         F.max("rounds").alias("rounds"),
         F.max("kept").alias("last_kept"),
         F.sum(times).alias("kept"),
-        F.min(value).alias("least"),
-        F.max(value).alias("greatest"),
-        (F.sum(times * value) / F.sum(times)).alias("new_mean"),
-        (F.sum(times * (value - F.col("mean"))) / F.sum(times)).alias("shift"),
-        (F.sum(times * (value - F.col("mean")) ** 2) / F.sum(times)).alias("squares"),
+        F.min("_value").alias("least"),
+        F.max("_value").alias("greatest"),
+        (F.sum(times * value) / F.sum(times) * unit).alias("new_mean"),
+        (F.sum(times * (value - mean)) / F.sum(times)).alias("shift"),
+        (F.sum(times * (value - mean) ** 2) / F.sum(times)).alias("squares"),
     )
     kept, least, greatest = F.col("kept"), F.col("least"), F.col("greatest")
     variance = F.col("squares") - F.col("shift") ** 2
     precise = (variance > _LEAST_PRECISE * F.col("squares")) | (kept == F.col("last_kept"))
     reach = F.when(
         precise & (least < greatest) & (variance > 0) & ~F.isnan(variance),
-        deviations * _LEEWAY * F.sqrt(variance),
+        deviations * _LEEWAY * F.sqrt(variance) * unit,
     )
     low = F.greatest(least, F.col("new_mean") - reach)
     high = F.least(greatest, F.col("new_mean") + reach)

@@ -16,13 +16,13 @@ def unit_slips(
     value: str,
     factors: Mapping[str, float],
     tolerance: float = 2.0,
-    least_rows: int = 5,
 ) -> DataFrame:
     """The rows whose value would be ordinary for their key once divided by one of the `factors`.
 
-    Adds `usual_<value>`, the key's lower median, `slip`, the name of the first factor that fits,
-    and `repaired_<value>`. Ordinary means within a factor of `tolerance` of the median. Only
-    positive values count, and a non-null key needs `least_rows` of them to be judged.
+    Adds `usual_<value>`, the key's lower median, `group_rows`, the number of values that it rests
+    on, `slip`, the name of the first factor that fits, and `repaired_<value>`. Ordinary means
+    within a factor of `tolerance` of the median. Every non-null key is judged, by its positive
+    values.
 
     The search runs on counts of distinct values, and only the slipped ones are joined back. Reads
     `rows` twice.
@@ -36,7 +36,6 @@ def unit_slips(
         .agg(F.count("*").alias("_rows"))
     )
     middles = percentiles(counts, [key], value, {f"usual_{value}": 50}, weight="_rows")
-    trusted = middles.where(F.col("count") >= least_rows).drop("count")
 
     def repair(name: str, factor: float) -> Column:
         fits = (number / factor).between(usual / tolerance, usual * tolerance)
@@ -44,9 +43,9 @@ def unit_slips(
         return F.when(fits, F.struct(F.lit(name).alias("slip"), repaired))
 
     slips = (
-        attach(counts, trusted, [key], "inner")
+        attach(counts, middles, [key], "inner")
         .withColumn("_repair", F.coalesce(*map(repair, factors, factors.values())))
         .where(F.col("_repair").isNotNull())
-        .select(key, value, usual, "_repair.*")
+        .select(key, value, usual, F.col("count").alias("group_rows"), "_repair.*")
     )
     return attach(rows, slips, [key, value], "inner")

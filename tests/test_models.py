@@ -10,18 +10,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywash.jobs import learned_fills
+from tallywash.models import linkage
 from tallywash.models.anomalies import learned_order_anomalies, score_orders
 from tallywash.models.categories import suggest_categories
 from tallywash.models.demand import learned_product_segments, price_elasticity, product_segments
 from tallywash.models.forecast import forecast_orders, learned_order_forecast
 from tallywash.models.linkage import (
     BLOCKING_KEYS,
+    best_partners,
     learned_identity_clusters,
     learned_record_linkage,
     link_records,
     linked_people,
 )
 from tallywash.models.salaries import predict_salaries
+from tallywash.operators import blocking
 from tallywash.plans.sales.audits import sales_price_slips
 from tallywash.plans.sales.orders import as_sales
 from tallywash.sources.store import Store
@@ -112,6 +115,13 @@ def test_an_accident_does_not_move_the_forecast(spark, accident):
     assert values(found, "forecast_orders") == pytest.approx([20, 20, 20])
 
 
+def test_one_order_after_a_long_pause_does_not_replace_the_history(spark):
+    days = [f"{2020 + month // 12}-{month % 12 + 1:02d}-15" for month in range(30)]
+    rows = [order(order_date=day) for day in [*days * 20, "2024-09-15"]]
+    found = forecast_orders(as_sales(frame(spark, SALES_ORDERS, rows)), date(2024, 10, 1))
+    assert values(found, "forecast_orders") == pytest.approx([20, 20, 20])
+
+
 def test_odd_dates_give_finite_forecasts(spark, odd_dir):
     forecasts = values(learned_order_forecast(spark, odd_dir), "forecast_orders")
     assert forecasts and all(0 <= number < math.inf for number in forecasts)
@@ -291,6 +301,31 @@ def test_no_candidate_is_lost_in_a_crowd_except_to_a_closer_one(spark, as_if_lar
             assert any(map(shared(one, other).issubset, found[one]))
 
 
+def test_best_partners_and_people_are_those_of_all_pairs_in_a_crowd(spark, people, monkeypatch):
+    draw = random.Random(4)
+    crowd = [
+        person | {"emp_id": 5000 + 3 * number + copy, "age": 40, "join_date": "2020-01-01"}
+        | {"name": f"ana {person['name'][7:]}{'x' * draw.randrange(4)}"}
+        | {name: None for name in ("emp_id", "gender", "salary") if draw.random() < 0.2}
+        for number, person in enumerate(people[:60])
+        for copy in range(3)
+    ]
+    employees, fit, models = frame(spark, EMPLOYEES, people + crowd), linkage._fit, []
+
+    def outcome():
+        pairs = link_records(employees)
+        own = [f"{name}_a" for name in linkage.FIELDS]
+        best = values(best_partners(pairs), *own, "match_weight")
+        return pairs.count(), best, values(linked_people(employees, pairs))
+
+    monkeypatch.setattr(linkage, "_fit", lambda *given: models.append(fit(*given)) or models[0])
+    few_pairs, *found = outcome()
+    monkeypatch.setattr(blocking, "SMALL_BLOCK", len(crowd))
+    all_pairs, *expected = outcome()
+    assert found == expected and few_pairs < all_pairs / 3
+    assert any(id_count > 1 for *_, id_count in found[1])
+
+
 def test_odd_records_get_probabilities(spark, as_if_large, odd_dir):
     found = values(learned_record_linkage(spark, odd_dir), "match_probability")
     assert found and all(0 <= probability <= 1 for probability in found)

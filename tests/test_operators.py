@@ -9,6 +9,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from tallywash.operators import similarity
 from tallywash.operators.blocking import Key, candidate_pairs
 from tallywash.operators.casting import cast_columns
 from tallywash.operators.clipping import clipped_means
@@ -175,22 +176,41 @@ def test_an_edit_is_found_at_every_place_and_for_every_number_of_parts(spark):
 
 def test_a_row_meets_a_partner_as_good_as_any_in_its_blocks(spark):
     draw = random.Random(8)
-    choices = [[0, 0, 0, 1, None], [*range(6), None], range(40), range(40)]
-    rows = sorted({tuple(map(draw.choice, choices)) for _ in range(200)}, key=repr)
-    keys = [Key("w"), Key("xy")]
-    subsets = [Key(parts) for size in (2, 3, 4) for parts in itertools.combinations("wxyz", size)]
-    finer = [parts for parts in subsets if any(key < parts for key in keys)]
-    table = measure(spark.createDataFrame(rows, "w int, x int, y int, z int"))
-    pairs = candidate_pairs(table, {name: F.col(name) for name in "wxyz"}, keys, finer).collect()
+    texts = ["".join(draw.choices("abcdef", k=4)) for _ in range(40)]
+    choices = [[0, 0, 0, 1, None], [*range(6), None], range(40), [*texts, None]]
+    rows = sorted({tuple(map(draw.choice, choices)) for _ in range(400)}, key=repr)
+    keys, parts = [Key("w"), Key("xy")], {name: F.col(name) for name in "wxyz"}
+    table = measure(spark.createDataFrame(rows, "w int, x int, y int, z string"))
+    pairs = candidate_pairs(table, parts, keys, text="z", edits=0).collect()
 
-    def common(a, b):
-        return {name for name, x, y in zip("wxyz", a, b, strict=True) if x is not None and x == y}
+    def fields(a, b, agreeing):
+        both = zip("wxyz", a, b, strict=True)
+        return {name for name, x, y in both if None not in (x, y) and (x == y) == agreeing}
 
     partners = grouped([*pairs, *((b, a) for a, b in pairs)])
     for a, b in itertools.permutations(rows, 2):
-        if any(key <= common(a, b) for key in keys):
-            assert any(common(a, b) <= common(a, partner) for partner in partners[a])
-    assert len(pairs) < 5 * len(rows)
+        if any(key <= fields(a, b, True) for key in keys):
+            assert any(
+                fields(a, b, True) <= fields(a, c, True)
+                and fields(a, c, False) <= fields(a, b, False)
+                for c in partners[a]
+            )
+    assert len(pairs) < 10 * len(rows)
+
+
+def test_a_crowded_spelling_is_paired_in_many_tasks(spark):
+    crowd = spark.range(1000).selectExpr("id", "1 AS group", "'orla venn' AS text")
+    assert pairs_within_one_edit(crowd, "id", "group", "text").count() == 1000 * 999 // 2
+    itself = spark.createDataFrame([(7, 7)], "spelling_a int, spelling_b int")
+    pairs = similarity._record_pairs(crowd.withColumn("spelling", F.lit(7)), itself)
+    by_task = values(pairs.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(by_task) == 1000**2 and max(by_task) < sum(by_task) / 3
+
+
+def test_clipping_removes_a_value_whose_square_overflows(spark):
+    rows = [("a", float(pay)) for pay in range(100)] + [("a", 1e160), ("a", -1.7e308)]
+    clipped = clipped_means(spark.createDataFrame(rows, "key string, pay double"), "key", "pay")
+    assert values(clipped) == [("a", 100, 2, 2, 49.5)]
 
 
 def test_periods_run_on_across_ranges(spark):
@@ -244,14 +264,15 @@ def test_corrections_prefer_the_commoner_spelling_and_never_chain(spark):
 def test_slips_are_told_from_merely_unusual_values(spark):
     groups = {
         "full": [1100.0, 1200.0, 1200.0, 1300.0, 90.0, 115_000.0, 115_000.0, 4000.0, 10.0, 0.0],
-        "too few to judge": [1200.0, 1200.0, 1200.0, 120_000.0, -1.0, None],
+        "small": [1200.0, 1200.0, 1200.0, 120_000.0, -1.0, None],
         None: [1200.0] * 9 + [120_000.0],
     }
     rows = [(key, pay) for key, group in groups.items() for pay in group]
     table = spark.createDataFrame(rows, "key string, pay double")
     assert values(unit_slips(table, "key", "pay", {"monthly": 1 / 12, "cents": 100})) == [
-        ("full", 90.0, 1200.0, "monthly", pytest.approx(1080)),
-        *[("full", 115_000.0, 1200.0, "cents", 1150.0)] * 2,
+        ("full", 90.0, 1200.0, 9, "monthly", pytest.approx(1080)),
+        *[("full", 115_000.0, 1200.0, 9, "cents", 1150.0)] * 2,
+        ("small", 120_000.0, 1200.0, 4, "cents", 1200.0),
     ]
     with pytest.raises(ValueError, match="tolerance"):
         unit_slips(table, "key", "pay", {"double": 2})
