@@ -23,6 +23,7 @@ from tallywash.jobs import (
     ingest,
     learned_fills,
     order_cleaning,
+    order_delivery,
     order_reports,
     order_table,
     sales_analysis,
@@ -73,6 +74,14 @@ def describe(spark: SparkSession, output: str) -> dict:
     return {"tables": tables, "notes": store.notes, "superseded": store.superseded()}
 
 
+def compact(spark: SparkSession, output: str) -> None:
+    """Write all upserts into an output's folders, for tools that read these directly.
+
+    The library itself never needs this. No job may be writing to the output.
+    """
+    Store(spark, output).compact(min_folders=2, rewrite_share=0)
+
+
 COMMANDS: dict[str, Callable] = {
     "ingest-employees": ingest.run_employees,
     "audit-employees": employee_reports.audit,
@@ -84,6 +93,8 @@ COMMANDS: dict[str, Callable] = {
     "export-employees": employee_export.run,
     "gate-orders": file_gate.run,
     "ingest-orders": ingest.run_orders,
+    "deliver-orders": order_delivery.run,
+    "audit-deliveries": order_reports.audit_deliveries,
     "audit-orders": order_reports.audit,
     "audit-feed": order_reports.audit_feed,
     "clean-orders": order_cleaning.run,
@@ -101,11 +112,10 @@ COMMANDS: dict[str, Callable] = {
     "forecast-orders": order_reports.forecast,
     "refresh-dashboard": dashboard_refresh.run,
     "build-cube": order_reports.build_cube,
-    "settle-employees": employee_merge.settle,
-    "settle-orders": order_merge.settle,
     "sql": ask,
     "show": show,
     "describe": describe,
+    "compact": compact,
 }
 STREAMS: dict[str, Callable] = {
     "merge-employees": employee_merge.start,

@@ -39,3 +39,10 @@ def rounded_ratio(part: ColumnOrName, whole: ColumnOrName, places: int, scale: i
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """`part` as a percentage of `whole`, to one place."""
     return rounded_ratio(part, whole, places=1, scale=100)
+
+
+def currency(amount: Column, sign: str) -> Column:
+    """The amount in whole units, with its currency sign and thousands apart: '-$1,250'."""
+    whole = F.bround(amount)
+    minus = F.when(whole < 0, "-").otherwise("")
+    return F.concat(minus, F.lit(sign), F.format_number(F.abs(whole), 0))

@@ -7,7 +7,7 @@ numbers, then tells the scan what to skip, so a late arrival costs more reading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywash.operators.joins import attach, key_span, matching_rows, measure
+from tallywash.operators.joins import key_span, matching_rows, measure
 from tallywash.operators.partitions import spread
 from tallywash.sources.deliveries import list_files, read_files
 
@@ -31,14 +31,3 @@ def new_lines(lines: DataFrame, known: DataFrame | None) -> DataFrame:
     keys = ["line_id", "file_name"]
     unseen = measure(lines.select(*keys).join(known, keys, "left_anti"), **key_span("line_id"))
     return matching_rows(spread(lines), unseen, keys)
-
-
-def lines_of_new_files(lines: DataFrame, known: DataFrame | None) -> DataFrame:
-    """The rows of a table of lines whose `file_name` is not `known`."""
-    if known is None:
-        return spread(lines)
-    files = lines.groupBy("file_name").agg(F.min("line_id").alias("first_line"))
-    unknown = attach(files, known.select("file_name"), ["file_name"], "left_anti")
-    unseen = measure(unknown, first_line=F.min("first_line")).select("file_name")
-    recent = spread(lines).where(F.col("line_id") >= F.lit(unseen.facts["first_line"]))
-    return matching_rows(recent, unseen, ["file_name"])

@@ -97,6 +97,23 @@ SELECT l.file_name, count(whole) AS lines, count(*) FILTER (NOT whole) AS malfor
 FROM order_json_lines l LEFT JOIN split USING (line_id) GROUP BY l.file_name
 """
 
+ORDER_DELIVERY_JOB = f"""
+WITH loaded AS (
+    SELECT * FROM ({ORDER_JSON_INGEST}) ANTI JOIN sales_orders USING (order_id)
+    WHERE file_name IN (SELECT file_name FROM ({ORDER_FILE_GATE}) WHERE accepted)
+        AND order_id IS NOT NULL AND price >= 0 AND quantity <> 0 AND order_date IS NOT NULL
+    QUALIFY line_id = min(line_id) OVER (PARTITION BY order_id)),
+orders AS (
+    SELECT order_date AS day, category, price::BIGINT * quantity AS amount, true AS is_new
+    FROM loaded
+    UNION ALL
+    SELECT {iso_date("order_date")}, category, price::BIGINT * quantity, false FROM sales_orders)
+SELECT date_trunc('month', day)::DATE AS month_start, {fold("category")} AS category,
+       count(*) AS orders, {REVENUE} AS revenue, count(*) FILTER (is_new) AS loaded_orders,
+       {total("if(is_new, amount, 0)")} AS loaded_revenue
+FROM orders GROUP BY 1, 2
+"""
+
 SALES_BASE = f"""{SALES}
 SELECT order_id, category, product, price, quantity, region, day AS order_date, channel,
        amount AS revenue, year, month

@@ -1,11 +1,11 @@
 """Raw employee records in; a deduplicated, filled, tidied, validated and typed CSV table out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from tallywash.actions import side_by_side
+from tallywash.functions.numbers import or_zero
 from tallywash.jobs.publishing import Report, check_rejections, publish
 from tallywash.operators.duplicates import drop_empty
-from tallywash.operators.profile import null_counts
 from tallywash.plans.employees.cleaning import (
     DEFAULT_POLICY,
     CleaningPolicy,
@@ -13,9 +13,9 @@ from tallywash.plans.employees.cleaning import (
     clean_records,
     cleaning_report,
     distinct_records,
-    distinct_rows,
     lazy_fills,
     rejected_records,
+    with_finite_salary,
 )
 from tallywash.sources.scratch import fresh_folder
 from tallywash.sources.store import Replace, Store
@@ -34,14 +34,13 @@ def run(
     The report has the raw null counts, both fill values, what each step removed and the schema.
     If more than `max_rejected_share` of the records break a rule, nothing is replaced.
     """
-    employees = EMPLOYEES.read(spark, source)
-    distinct, fills = checkpoint_with_fills(distinct_rows(employees), policy)
+    employees, raw = EMPLOYEES.read(spark, source), Observation()
+    distinct, fills = checkpoint_with_fills(_deduplicate(employees, raw), policy)
     records = drop_empty(distinct)
     cleaned = clean_records(records, fills, policy)
 
-    summaries = [cleaning_report(employees, distinct, fills, policy), null_counts(employees)]
-    counts, nulls = side_by_side(spark, (summary.first for summary in summaries))
-    report = counts.asDict() | {"null_counts": nulls.asDict(), "schema": dict(cleaned.dtypes)}
+    counts = cleaning_report(F.lit(raw.get["total_rows"]), distinct, fills, policy).first()
+    report = counts.asDict() | {"null_counts": raw.get, "schema": dict(cleaned.dtypes)}
     check_rejections(report, max_rejected_share)
     writes = {
         "employees": Replace(cleaned, file_format="csv"),
@@ -50,6 +49,24 @@ def run(
     return publish(Store(spark, output), writes, report)
 
 
+def _deduplicate(employees: DataFrame, raw: Observation) -> DataFrame:
+    """The distinct rows. `raw` gets the null counts of all rows on the way, in the same scan."""
+    salary_was = {"was_null": F.isnull("salary"), "was_nan": F.isnan("salary")}
+    counted = (
+        with_finite_salary(employees.withColumns(salary_was))
+        .groupBy(employees.columns)
+        .agg(F.count("*").alias("copies"), *(F.count_if(name).alias(name) for name in salary_was))
+    )
+    tallies = {
+        "total_rows": "copies",
+        **{name: F.when(F.isnull(name), F.col("copies")) for name in employees.columns},
+        "salary": "was_null",
+        "salary_nan": "was_nan",
+    }
+    totals = (or_zero(F.sum(rows)).alias(name) for name, rows in tallies.items())
+    return counted.observe(raw, *totals).select(employees.columns)
+
+
 def quarantine_only(
     spark: SparkSession, source: str, output: str, policy: CleaningPolicy = DEFAULT_POLICY
 ) -> None:

@@ -4,8 +4,9 @@ from pyspark.sql import SparkSession
 
 from tallywash.functions.text import folded
 from tallywash.jobs.publishing import Report, publish_tables
-from tallywash.models.linkage import link_records, linked_people
+from tallywash.models.linkage import best_partners, link_records, linked_people
 from tallywash.operators.clipping import clipped_means
+from tallywash.operators.dependencies import dependencies
 from tallywash.operators.profile import column_profile, date_layouts
 from tallywash.operators.spelling import correct_spellings
 from tallywash.plans.employees import identity, salaries, workforce
@@ -29,6 +30,7 @@ def audit(
     tables = {
         "columns": column_profile(employees),
         "date_layouts": date_layouts(employees, "join_date"),
+        "dependencies": dependencies(records),
         "changes": change_audit(records, policy),
         "departments": correct_spellings(employees.withColumns(folded("department")), "department"),
         "salary_outliers": salaries.salary_outliers(pay),
@@ -51,7 +53,7 @@ def resolve_identities(
         "golden_records": identity.golden_records(employees, policy),
         "people": identity.identity_clusters(employees),
         "near_duplicates": identity.near_duplicates(employees),
-        "scored_pairs": pairs,
+        "best_partners": best_partners(pairs),
         "likely_people": linked_people(employees, pairs),
     }
     return publish_tables(spark, output, tables)

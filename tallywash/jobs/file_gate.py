@@ -4,18 +4,21 @@ Many bad lines suggest that the sender's export broke, and then its good lines a
 A file is decided once; a corrected delivery needs a new name.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywash.jobs.arrivals import lines_of_new_files, new_files
+from tallywash.jobs.arrivals import new_files, new_lines
 from tallywash.jobs.publishing import Report, publish
-from tallywash.operators.joins import measure
+from tallywash.operators.joins import Measured, attach, measure
 from tallywash.sources.lines import RECORD, split_json
 from tallywash.sources.scratch import checkpoint, fresh_folder
 from tallywash.sources.store import Append, Store
 from tallywash.sources.tables import LINE_FIELDS, ORDER_JSON_LINES
 
 MAX_BAD_SHARE = 0.05
+AFTER_VERDICT = "after_verdict"
 
 
 def run(
@@ -28,17 +31,15 @@ def run(
     """Decide the files that have no entry in `verdicts` yet.
 
     Accepted files send their good lines to `published` and the others to `quarantine`. All lines
-    of refused files go to `held_back`. With `text_files` the source is a folder of plain files.
+    of refused files go to `held_back`, and so do lines that come 'after_verdict' on their file.
+    With `text_files` the source is a folder of plain files, each of which must arrive whole.
     """
     store = Store(spark, output)
     if text_files:
         _, lines = new_files(spark, source, store.get("verdicts"))
     else:
-        lines = lines_of_new_files(ORDER_JSON_LINES.read(spark, source), store.get("verdicts"))
-    checked = checkpoint(with_faults(lines))
-    decided = measure(verdicts(checked, max_bad_share))
-
-    routed = checked.join(decided.select("file_name", "accepted").lookup, "file_name")
+        lines = new_lines(ORDER_JSON_LINES.read(spark, source), _routed_lines(store))
+    routed, decided = gate(lines, store.get("verdicts"), max_bad_share)
     accepted, sound = F.col("accepted"), F.isnull("fault")
     writes = {
         "verdicts": Append(decided.rows),
@@ -51,6 +52,17 @@ def run(
     return publish(store, writes, report)
 
 
+def gate(
+    lines: DataFrame, earlier: DataFrame | None, max_bad_share: float
+) -> tuple[DataFrame, Measured]:
+    """The lines with `fault` and `accepted`, and the verdicts on files without an `earlier` one."""
+    checked = checkpoint(_with_latecomers(with_faults(lines), earlier))
+    in_time = checked.where(~F.col("fault").eqNullSafe(AFTER_VERDICT))
+    decided = measure(verdicts(in_time, max_bad_share))
+    routed = checked.join(decided.select("file_name", "accepted").lookup, "file_name", "left")
+    return routed.fillna(False, ["accepted"]), decided
+
+
 def with_faults(lines: DataFrame) -> DataFrame:
     """Add `fault`: 'empty', 'malformed', 'missing_id', or null for a good line."""
     fault = (
@@ -76,6 +88,23 @@ def verdicts(checked: DataFrame, max_bad_share: float = MAX_BAD_SHARE) -> DataFr
     )
 
 
+def _routed_lines(store: Store) -> DataFrame | None:
+    """The lines that earlier runs have put in any table."""
+    if "verdicts" not in store:
+        return None
+    tables = (store.read(name) for name in ("published", "quarantine", "held_back"))
+    return reduce(DataFrame.union, (table.select(*LINE_FIELDS) for table in tables))
+
+
+def _with_latecomers(checked: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Set the `fault` of the lines whose file is among the `earlier` verdicts."""
+    if earlier is None:
+        return checked
+    closed = earlier.select("file_name", F.lit(AFTER_VERDICT).alias("late"))
+    marked = attach(checked, closed, ["file_name"])
+    return marked.withColumn("fault", F.coalesce("late", "fault")).drop("late")
+
+
 def order_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the delivered order files through the gate and return each file's verdict."""
     output = fresh_folder(spark, "gate-orders")

@@ -8,14 +8,14 @@ source is a folder of plain files, which are known by their names, kept in the t
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallywash.jobs.arrivals import new_files, new_lines
 from tallywash.jobs.publishing import Report, publish
 from tallywash.sources.lines import BAD_VALUE, MALFORMED, OK, parse_csv, parse_json
-from tallywash.sources.scratch import checkpoint_observed, fresh_folder
-from tallywash.sources.store import Append, Store
+from tallywash.sources.scratch import fresh_folder
+from tallywash.sources.store import Adopt, Append, Store
 from tallywash.sources.tables import (
     EMPLOYEE_CSV_LINES,
     ORDER_JSON_LINES,
@@ -52,7 +52,7 @@ def _ingest(
     text_files: bool,
     parse: Callable[[DataFrame], DataFrame],
 ) -> Report:
-    """Add the new lines to the store's tables, running the parser only once."""
+    """Add the new lines to the store's tables, parsing and writing each only once."""
     if "records" in store and text_files != ("files" in store):
         raise ValueError(f"{store.root} cannot take both plain files and tables of lines")
     writes = {}
@@ -63,14 +63,14 @@ def _ingest(
         known = loaded_lines(store) if "records" in store else None
         lines = new_lines(table.read(store.spark, source), known)
 
-    status = F.col("status")
-    parsed, report = checkpoint_observed(
-        parse(lines).withColumn("line_text", F.when(status != OK, F.col("line_text"))),
-        *(F.count_if(status == name).alias(name) for name in (OK, BAD_VALUE, MALFORMED)),
-    )
-    writes["records"] = Append(parsed.where(status == OK).drop("status", "line_text"))
-    writes["quarantine"] = Append(parsed.where(status != OK))
-    return publish(store, writes, report)
+    status, counts, folder = F.col("status"), Observation(), store.draft_folder()
+    parsed = parse(lines).withColumn("line_text", F.when(status != OK, F.col("line_text")))
+    by_status = (F.count_if(status == name).alias(name) for name in (OK, BAD_VALUE, MALFORMED))
+    sorted_out = parsed.withColumn("fits", status == OK).observe(counts, *by_status)
+    sorted_out.write.partitionBy("fits").parquet(folder)
+    writes["records"] = Adopt(parsed.drop("status", "line_text"), folder=f"{folder}/fits=true")
+    writes["quarantine"] = Adopt(parsed, folder=f"{folder}/fits=false")
+    return publish(store, writes, counts.get)
 
 
 def employee_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

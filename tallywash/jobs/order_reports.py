@@ -8,13 +8,15 @@ from tallywash.jobs.publishing import Report, publish_tables
 from tallywash.models.anomalies import SURPRISE_LIMIT, score_orders
 from tallywash.models.demand import SEGMENTS, price_elasticity, product_segments
 from tallywash.models.forecast import forecast_orders
+from tallywash.operators.dependencies import dependencies
 from tallywash.operators.profile import column_profile, date_layouts, partition_profile
 from tallywash.operators.sampling import stratified_sample
 from tallywash.plans.dashboard.widgets import filter_cube
 from tallywash.plans.sales import analyses, audits, cleaning, distributions, products, trends
 from tallywash.plans.sales.orders import as_sales, read_orders, revenue_by
+from tallywash.sources.json_schema import discover
 from tallywash.sources.scratch import checkpoint
-from tallywash.sources.tables import ORDER_FEED, SALES_ORDERS
+from tallywash.sources.tables import ORDER_FEED, ORDER_FIELDS, ORDER_JSON_LINES, SALES_ORDERS
 
 
 def audit(
@@ -26,6 +28,7 @@ def audit(
     tables = {
         "columns": column_profile(orders),
         "date_layouts": date_layouts(orders, "order_date"),
+        "dependencies": dependencies(orders.distinct()),
         "partitions": partition_profile(orders),
         "cleaning_impact": cleaning.cleaning_impact(orders),
         "missing_prices": cleaning.fill_last_price(sales),
@@ -49,6 +52,12 @@ def audit_feed(spark: SparkSession, orders: str, feed: str, output: str) -> Repo
     return publish_tables(spark, output, tables)
 
 
+def audit_deliveries(spark: SparkSession, source: str, output: str) -> Report:
+    """Show the fields and types of delivered order lines, above all those that loading loses."""
+    schema = discover(ORDER_JSON_LINES.read(spark, source), ORDER_FIELDS)
+    return publish_tables(spark, output, {"schema": schema})
+
+
 def analyse_products(
     spark: SparkSession, source: str, output: str, segments: int = SEGMENTS
 ) -> Report:

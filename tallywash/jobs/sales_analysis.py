@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywash.functions.numbers import or_zero
 from tallywash.jobs.publishing import Report, publish, stack_tables
-from tallywash.operators.joins import attach
+from tallywash.operators.joins import join_on, measure
 from tallywash.plans.sales.analyses import HIGH_VALUE, TOP_PRODUCTS, best_sellers, offer_to_sql
 from tallywash.plans.sales.orders import (
     as_sales,
@@ -90,7 +90,11 @@ def _listings(sales: DataFrame, cells: DataFrame) -> dict[str, DataFrame]:
     largest = totals(cells, "category").select(
         "category", F.col("max_revenue").alias("revenue"), F.lit(True).alias("is_best")
     )
-    flagged = attach(sales.select(*columns, "is_high_value"), largest, ["category", "revenue"])
+    maxima = measure(largest, least=F.min("revenue"), unpriced=F.bool_or(F.isnull("revenue")))
+    least, unpriced = (F.lit(maxima.facts[name]) for name in ("least", "unpriced"))
+    could_be_best = (F.col("revenue") >= least) | (F.isnull("revenue") & unpriced)
+    few = sales.where(F.col("is_high_value") | could_be_best).select(*columns, "is_high_value")
+    flagged = join_on(few, maxima.lookup, ["category", "revenue"])
     listed = checkpoint(flagged.where("is_high_value OR is_best"))
     return {
         "high_value": listed.where("is_high_value").select(*columns),

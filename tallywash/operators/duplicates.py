@@ -9,14 +9,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywash.functions.columns import all_null
 from tallywash.operators.joins import attach
 
 COPIES_PER_TASK = 100_000
 
 
 def drop_empty(rows: DataFrame) -> DataFrame:
-    """Remove the rows that have no value in any column."""
-    return rows.dropna(how="all")
+    """Remove the rows that are null in every column. NaN is a value."""
+    return rows.where(~all_null(rows.columns))
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

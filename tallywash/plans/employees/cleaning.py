@@ -158,13 +158,12 @@ def rejected_records(
 
 
 def cleaning_report(
-    employees: DataFrame, distinct: DataFrame, fills: Fills, policy: CleaningPolicy = DEFAULT_POLICY
+    original: Column, distinct: DataFrame, fills: Fills, policy: CleaningPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """One row that accounts for every input row. `distinct` is `distinct_rows(employees)`.
+    """One row that accounts for all `original` input rows, given their `distinct_rows`.
 
     original_rows = duplicates_removed + all_null_removed + invalid_removed + final_rows.
     """
-    original = employees.agg(F.count("*")).scalar()
     lost_date = F.col("join_date").isNotNull() & policy.join_date.isNull()
     flagged = distinct.withColumns({"empty": all_null(EMPLOYEE_FIELDS), "lost_date": lost_date})
     counts = _as_judged(flagged, fills, policy).agg(
@@ -226,7 +225,7 @@ def clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each cleaning step and each rule removes, and which values fill the gaps."""
     employees = EMPLOYEES.load(spark, data_dir)
     distinct = distinct_rows(employees)
-    return cleaning_report(employees, distinct, lazy_fills(distinct))
+    return cleaning_report(employees.agg(F.count("*")).scalar(), distinct, lazy_fills(distinct))
 
 
 def clean_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,12 +111,12 @@ SELECT {COLUMNS}, count(*) AS copies, count(DISTINCT spelling) AS spellings
 FROM evened WHERE {NOT_EMPTY} GROUP BY ALL
 """
 
-CLEAN_DROP_ALL_NULL = f"{STAGES} SELECT * FROM staff WHERE {NOT_EMPTY}"
+CLEAN_DROP_ALL_NULL = f"SELECT * FROM employees WHERE {NOT_EMPTY}"
 
-CLEAN_FILL_DEFAULT = f"""{STAGES}
+CLEAN_FILL_DEFAULT = """
 SELECT * REPLACE (
     coalesce(gender, 'Unknown') AS gender, coalesce(department, 'Unknown') AS department)
-FROM staff
+FROM employees
 """
 
 CLEAN_NORMALIZE_TEXT = f"""
@@ -149,7 +149,12 @@ FROM matched
 
 CLEAN_VALID_ROWS = f"{STAGES} SELECT * FROM staff WHERE {VALID}"
 
-CLEAN_REJECT_COUNTS = f"{STAGES} SELECT count(*) AS original_rows, {_RULE_COUNTS} FROM staff"
+CLEAN_REJECT_COUNTS = f"""{STAGES}
+SELECT records, bad_salary, bad_age, missing_id, invalid_removed AS invalid_as_delivered,
+       records - (SELECT count(*) FROM kept) AS invalid_after_filling,
+       (SELECT count(*) FROM kept) - final_rows AS rescued
+FROM (SELECT count(*) AS records, {_RULE_COUNTS} FROM records)
+"""
 
 CLEAN_CAST_TYPES = f"""{STAGES}
 SELECT * REPLACE (
@@ -330,10 +335,12 @@ FROM compared GROUP BY ALL HAVING joined + moved_in + moved_out + departed > 0
 
 CLEAN_SALARY_SLIPS = f"""{STAGES},
 usual AS (
-    SELECT department, list(salary ORDER BY salary)[(count(*) + 1) // 2] AS usual_salary
-    FROM salaries WHERE salary > 0 GROUP BY department HAVING count(*) >= 5),
+    SELECT department, list(salary ORDER BY salary)[(count(*) + 1) // 2] AS usual_salary,
+           count(*) AS group_rows
+    FROM salaries WHERE salary > 0 GROUP BY department),
 slips(slip, factor) AS (VALUES ('monthly', 1 / 12), ('tenfold', 10), ('hundredfold', 100))
-SELECT emp_id, department, salary, usual_salary, slip, salary / factor AS repaired_salary
+SELECT emp_id, department, salary, usual_salary, group_rows, slip,
+       salary / factor AS repaired_salary
 FROM salaries JOIN usual USING (department)
 JOIN slips ON salary / factor BETWEEN usual_salary / 2 AND usual_salary * 2
 """

@@ -5,7 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywash.operators.dependencies import dependencies
 from tallywash.operators.profile import column_profile, date_layouts, null_counts
+from tallywash.plans.employees.cleaning import distinct_rows
 from tallywash.sources.tables import EMPLOYEES, SALES_ORDERS
 
 
@@ -34,3 +36,16 @@ def clean_date_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
         for table, column in ((EMPLOYEES, "join_date"), (SALES_ORDERS, "order_date"))
     )
     return reduce(DataFrame.unionByName, layouts)
+
+
+def clean_dependency_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns determine which others in the distinct raw rows, to choose keys and fills."""
+    tables = {
+        EMPLOYEES.name: distinct_rows(EMPLOYEES.load(spark, data_dir)),
+        SALES_ORDERS.name: SALES_ORDERS.load(spark, data_dir).distinct(),
+    }
+    found = (
+        dependencies(rows).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in tables.items()
+    )
+    return reduce(DataFrame.union, found)

@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywash.functions.columns import all_null
+from tallywash.functions.columns import all_null, all_of
 from tallywash.functions.dates import iso_date
 from tallywash.functions.text import fold_spacing, folded
 from tallywash.operators.casting import cast_with_losses, repair_dates
 from tallywash.operators.duplicates import count_copies, drop_empty, merge_spellings
-from tallywash.operators.rules import keep_valid, rule_counts
+from tallywash.operators.impute import fill
+from tallywash.operators.rules import breaks, keep_valid
 from tallywash.operators.spelling import correct_spellings
 from tallywash.plans.employees.cleaning import (
     DEFAULT_POLICY,
+    distinct_records,
     fill_labels,
+    lazy_fills,
     tidy_text,
     with_finite_salary,
 )
@@ -32,12 +35,12 @@ def clean_dedup_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_drop_all_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows that hold at least one value, copies included."""
-    return drop_empty(_employees(spark, data_dir))
+    return drop_empty(EMPLOYEES.load(spark, data_dir))
 
 
 def clean_fill_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows, with 'Unknown' for a missing gender or department."""
-    return fill_labels(_employees(spark, data_dir))
+    return fill_labels(EMPLOYEES.load(spark, data_dir))
 
 
 def clean_normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +67,16 @@ def clean_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows break each rule as delivered, which shows how many the filling rescues."""
-    counts = rule_counts(DEFAULT_POLICY.rules)
-    return _employees(spark, data_dir).agg(F.count("*").alias("original_rows"), *counts)
+    """The distinct records that break each rule as delivered, and those `rescued` by filling."""
+    records, rules = distinct_records(EMPLOYEES.load(spark, data_dir)), DEFAULT_POLICY.rules
+    valid = all_of(rules.values())
+    before = {name: breaks(met) for name, met in {**rules, "invalid_as_delivered": valid}.items()}
+    return fill(records.withColumns(before), lazy_fills(records)).agg(
+        F.count("*").alias("records"),
+        *(F.count_if(name).alias(name) for name in before),
+        F.count_if(breaks(valid)).alias("invalid_after_filling"),
+        F.count_if(F.col("invalid_as_delivered") & valid).alias("rescued"),
+    )
 
 
 def clean_cast_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def category_mismatches(sales: DataFrame) -> DataFrame:
         .agg(F.sum("rows").alias("orders"), or_zero(F.sum("revenue")).alias("revenue"))
     )
     usual = cells.groupBy("product").agg(commonest("category", "orders").alias("usual_category"))
-    return cells.join(usual, "product").where("category IS DISTINCT FROM usual_category")
+    return cells.join(usual, "product").where("category IS NULL OR category != usual_category")
 
 
 def price_slips(orders: DataFrame) -> DataFrame:
@@ -105,8 +105,7 @@ def orphan_messages(orders: DataFrame, feed: DataFrame) -> DataFrame:
 def message_delays(feed: DataFrame) -> DataFrame:
     """Per kind: its timed messages, and the seconds they took from their event to the log.
 
-    A negative delay is a sender's clock running ahead. A stream's horizon must exceed the span from
-    the least to the greatest delay, or messages are lost.
+    A negative delay is a sender's clock running ahead.
     """
     delay = (F.unix_seconds("received_at") - F.unix_seconds("event_time")).alias("delay")
     messages = feed.select("message_id", "kind", delay).distinct()
@@ -156,7 +155,7 @@ def order_feed_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late messages arrive, to choose how long the streams must keep their state."""
+    """How late messages arrive, to know when the live totals of an hour can be trusted."""
     return message_delays(ORDER_FEED.load(spark, data_dir))
 
 

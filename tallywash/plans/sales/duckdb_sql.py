@@ -211,7 +211,7 @@ SELECT product, category, count(*) AS orders, {REVENUE} AS revenue,
            PARTITION BY product ORDER BY category IS NULL, count(*) DESC, category
        ) AS usual_category
 FROM folded WHERE product IS NOT NULL GROUP BY product, category
-QUALIFY category IS DISTINCT FROM usual_category
+QUALIFY category IS NULL OR category != usual_category
 """
 
 SALES_REPAIR_DATES = f"""{SALES},
@@ -254,10 +254,11 @@ ORDER_FEED_DRIFT = column_drift(
 
 SALES_PRICE_SLIPS = f"""{SALES},
 usual AS (
-    SELECT product, list(price ORDER BY price)[(count(*) + 1) // 2] AS usual_price
-    FROM folded WHERE price > 0 GROUP BY product HAVING count(*) >= 5),
+    SELECT product, list(price ORDER BY price)[(count(*) + 1) // 2] AS usual_price,
+           count(*) AS group_rows
+    FROM folded WHERE price > 0 GROUP BY product),
 slips(slip, factor) AS (VALUES ('tenfold', 10), ('hundredfold', 100))
-SELECT order_id, product, price, quantity, usual_price, slip,
+SELECT order_id, product, price, quantity, usual_price, group_rows, slip,
        round(price / factor)::INT AS repaired_price,
        (price - repaired_price)::BIGINT * quantity AS excess_revenue
 FROM folded JOIN usual USING (product)
@@ -266,19 +267,22 @@ JOIN slips ON price / factor BETWEEN usual_price / 2 AND usual_price::DOUBLE * 2
 
 SALES_REVENUE_BRIDGE = f"""{SALES},
 bought AS (
-    SELECT [category] AS label, product, 4 * year + quarter - 1 AS number,
-           sum(amount) AS revenue, sum(quantity) AS units
-    FROM folded WHERE price > 0 AND quantity > 0 AND product IS NOT NULL AND day IS NOT NULL
-    GROUP BY ALL),
+    SELECT [category] AS label, [if(price > 0 AND quantity > 0, product, NULL)] AS item,
+           4 * year + quarter - 1 AS number, {REVENUE} AS revenue, sum(quantity) AS units
+    FROM folded WHERE day IS NOT NULL GROUP BY ALL),
 paired AS (
-    SELECT label, number, a.revenue AS was, b.revenue AS now,
-           round((b.units - a.units) * (a.revenue / a.units))::BIGINT AS volume
+    SELECT label, number, a.revenue AS was, b.revenue AS now, item[1] IS NULL AS other,
+           if(other, NULL, round((b.units - a.units) * (a.revenue / a.units)))::BIGINT AS volume
     FROM (SELECT * REPLACE (number + 1 AS number) FROM bought) a
-    FULL JOIN bought b USING (label, product, number))
+    FULL JOIN bought b USING (label, item, number))
 SELECT label[1] AS category, number // 4 AS year, number % 4 + 1 AS quarter,
        {total("was")} AS previous_revenue, {total("volume")} AS volume_effect,
        {total("now - was - volume")} AS price_effect,
-       {total("if(was IS NULL, now, 0)")} AS new_revenue,
-       {total("if(now IS NULL, was, 0)")} AS lost_revenue, {total("now")} AS revenue
-FROM paired GROUP BY label, number HAVING count(was) > 0 AND count(now) > 0
+       {total("if(was IS NULL AND NOT other, now, 0)")} AS new_revenue,
+       {total("if(now IS NULL AND NOT other, was, 0)")} AS lost_revenue,
+       {total("if(other, now, 0)")} - {total("if(other, was, 0)")} AS other_change,
+       {total("now")} AS revenue
+FROM paired
+WHERE number > (SELECT min(number) FROM bought) AND number <= (SELECT max(number) FROM bought)
+GROUP BY label, number
 """

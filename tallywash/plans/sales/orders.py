@@ -97,9 +97,14 @@ def with_labels(sales: DataFrame, *labels: str) -> DataFrame:
     return sales.where(all_of(F.trim(name) != "" for name in labels)).withColumns(folded(*labels))
 
 
+def is_purchase() -> Column:
+    """Whether an order has a positive price and quantity."""
+    return (F.col("price") > 0) & (F.col("quantity") > 0)
+
+
 def purchases(orders: DataFrame) -> DataFrame:
     """The orders of a named product with a positive price and quantity."""
-    return with_labels(orders, "product").where((F.col("price") > 0) & (F.col("quantity") > 0))
+    return with_labels(orders, "product").where(is_purchase())
 
 
 def totals(sales: DataFrame, *dimensions: ColumnOrName) -> DataFrame:

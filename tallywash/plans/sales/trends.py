@@ -9,15 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywash.functions.columns import ColumnOrName
+from tallywash.functions.columns import ColumnOrName, scalars
 from tallywash.functions.dates import month_number, quarter_number, quarter_of_month
 from tallywash.functions.numbers import or_zero
-from tallywash.functions.text import folded
+from tallywash.functions.text import fold, folded
 from tallywash.operators.ordering import with_rank
 from tallywash.plans.sales.orders import (
     dated,
+    is_purchase,
     load_sales,
-    purchases,
     revenue_by,
     totals,
     with_labels,
@@ -68,46 +68,59 @@ def rank_movers(sales: DataFrame, top: int = 5) -> DataFrame:
 
 
 def revenue_bridge(sales: DataFrame) -> DataFrame:
-    """Why a category's purchases brought in more or less than in the calendar quarter before.
+    """Why a category brought in more or less than in the calendar quarter before.
 
-    revenue = previous_revenue + volume_effect + price_effect + new_revenue - lost_revenue.
+    revenue = previous_revenue + volume_effect + price_effect + new_revenue - lost_revenue
+    + other_change, and the categories add up to the quarter's growth.
 
     The effects are those of products bought in both quarters: their change in units at the old mean
     price, in whole currency units, and the rest. Products bought in only one are new or lost.
+    `other_change` is that of returns and of orders without a product or a positive price. From the
+    second quarter of the data to the last, a category has a row if it sold then or just before.
     """
-    products = totals(
-        dated(purchases(sales)).withColumns(folded("category")),
-        "category",
-        "product",
-        "year",
-        quarter_of_month("month").alias("quarter"),
+    product, number = F.when(is_purchase(), fold("product")), quarter_number("year", "quarter")
+    products = checkpoint(
+        totals(
+            dated(sales).withColumn("quarter", quarter_of_month("month")),
+            fold("category").alias("category"),
+            product.alias("product"),
+            number.alias("number"),
+        ).select("category", "product", "number", "revenue", "units")
     )
-    old = _quarter_before(F.struct("revenue", "units"), "category", "product")
-    revenue, old_revenue, old_units = F.col("revenue"), F.col("old.revenue"), F.col("old.units")
-    volume = F.round((F.col("units") - old_units) * (old_revenue / old_units)).cast("bigint")
-    return (
-        products.withColumn("old", old)
-        .groupBy("category", "year", "quarter")
+    span = scalars(products.agg(F.min("number").alias("first"), F.max("number").alias("last")))
+    paired = (
+        products.withColumn("age", F.explode(F.lit([0, 1])))
+        .groupBy("category", "product", (F.col("number") + F.col("age")).alias("number"))
         .agg(
-            F.sum(revenue).alias("revenue"),
-            or_zero(F.sum(volume)).alias("volume_effect"),
-            or_zero(F.sum(revenue - old_revenue - volume)).alias("price_effect"),
-            or_zero(F.sum(F.when(old_revenue.isNull(), revenue))).alias("new_revenue"),
-            or_zero(F.sum(old_revenue)).alias("carried_on"),
-        )
-        .withColumn("previous_revenue", _quarter_before("revenue", "category"))
-        .where(F.col("previous_revenue").isNotNull())
-        .select(
-            "category",
-            "year",
-            "quarter",
-            "previous_revenue",
-            "volume_effect",
-            "price_effect",
-            "new_revenue",
-            (F.col("previous_revenue") - F.col("carried_on")).alias("lost_revenue"),
-            revenue,
+            *(
+                F.sum(F.when(F.col("age") == age, F.col(name))).alias(f"{when}_{name}")
+                for age, when in enumerate(["now", "old"])
+                for name in ("revenue", "units")
+            )
         )
+        .where((F.col("number") > span["first"]) & (F.col("number") <= span["last"]))
+    )
+    now, old, old_units = F.col("now_revenue"), F.col("old_revenue"), F.col("old_units")
+    volume = F.round((F.col("now_units") - old_units) * F.try_divide(old, old_units))
+    volume = F.when(F.col("product").isNotNull(), volume).cast("bigint")
+
+    def of_purchases(amount: Column) -> Column:
+        return or_zero(F.sum(F.when(F.col("product").isNotNull(), amount)))
+
+    return paired.groupBy(
+        "category",
+        F.floor(F.col("number") / 4).cast("int").alias("year"),
+        (F.col("number") % 4 + 1).alias("quarter"),
+    ).agg(
+        or_zero(F.sum(old)).alias("previous_revenue"),
+        of_purchases(volume).alias("volume_effect"),
+        of_purchases(now - old - volume).alias("price_effect"),
+        of_purchases(F.when(old.isNull(), now)).alias("new_revenue"),
+        of_purchases(F.when(now.isNull(), old)).alias("lost_revenue"),
+        or_zero(F.sum(F.when(F.isnull("product"), or_zero(now) - or_zero(old)))).alias(
+            "other_change"
+        ),
+        or_zero(F.sum(now)).alias("revenue"),
     )
 
 
@@ -133,5 +146,5 @@ def sales_rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's quarterly growth, split into volume, price, and products new or gone."""
+    """Each category's quarterly growth, split into volume, price, range and returns."""
     return revenue_bridge(load_sales(spark, data_dir))

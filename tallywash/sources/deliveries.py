@@ -1,8 +1,10 @@
 """Delivered plain files: which there are, and their lines. A file's name is its full path."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallywash.operators.joins import attach
+
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """`file_name` and `modified`, in microseconds, of each file under a folder. None is opened."""
@@ -13,15 +15,20 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_files(spark: SparkSession, folder: str, modified_from: int | None) -> DataFrame:
     """`line_id`, `file_name` and `line_text` of the files modified from then on; none for None.
 
-    Older files are not opened. Lines are numbered as they are read, so only their file's name
-    identifies them from one run to the next.
+    Older files are not opened. `line_id` is the number of the line in its file, from 1. A large
+    file is read in blocks by several tasks, so a first pass counts the lines of each block.
     """
     lines = spark.read.text(folder, recursiveFileLookup=True)
-    return lines.where(_modified() >= F.lit(modified_from)).select(
-        F.monotonically_increasing_id().alias("line_id"),
+    lines = lines.where(_modified() >= F.lit(modified_from)).select(
+        F.monotonically_increasing_id().alias("read_as"),
         _file_name(),
+        F.col("_metadata.file_block_start").alias("block", metadata={}),
         F.col("value").alias("line_text"),
     )
+    through_block = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block"))
+    shift, block = (through_block - F.max("read_as")).alias("shift"), ["file_name", "block"]
+    numbered = attach(lines, lines.groupBy(block).agg(shift), block)
+    return numbered.selectExpr("read_as + shift AS line_id", "file_name", "line_text")
 
 
 def _file_name() -> Column:

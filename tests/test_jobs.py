@@ -17,6 +17,7 @@ from tallywash.jobs import (
     file_gate,
     ingest,
     order_cleaning,
+    order_delivery,
     order_table,
     sales_analysis,
 )
@@ -291,13 +292,90 @@ def test_command_line_runs_streams_and_sql(spark, tmp_path, output, capsys):
     assert "777" in capsys.readouterr().out
 
 
-def test_command_line_warns_of_messages_beyond_the_horizon(spark, tmp_path, output, caplog):
-    for number, minute in enumerate([600, 601, 0]):
+def test_command_line_logs_batches_and_loses_no_late_message(spark, tmp_path, output, caplog):
+    for number, minute in enumerate([600_000, 600_001, 0]):
         feed = deliver(tmp_path / "feed", ORDER_FEED, [message(number, minute, price=60_000)])
         os.utime(max(Path(feed).iterdir()), (number, number))
-    cli.main(["alerts", feed, output, "--files-per-batch", "1", "--horizon", "1 hour"])
-    assert values(spark.read.parquet(f"{output}/alerts"), "message_id") == [0, 1]
-    assert caplog.text.count("ignored 1 rows") == 1
+    cli.main(["alerts", feed, output, "--files-per-batch", "1"])
+    assert values(spark.read.parquet(f"{output}/alerts"), "message_id") == [0, 1, 2]
+    assert caplog.text.count("read 1 rows") == 3
+
+
+@pytest.mark.parametrize("job", [employee_export, employee_cleaning])
+def test_any_csv_reader_finds_each_row_once_in_one_fixed_folder(spark, tmp_path, output, job):
+    def handed_over():
+        plain = spark.read.csv(f"{output}/employees", header=True)
+        assert plain.columns == list(EMPLOYEE_FIELDS)
+        return values(plain, "emp_id")
+
+    source = deliver(tmp_path / "staff", EMPLOYEES, [employee(1), employee(2)])
+    job.run(spark, source, output)
+    job.run(spark, source, output)
+    deliver(source, EMPLOYEES, [employee(3)])
+    for after_commit in (False, True):
+        with pytest.raises(Stopped), stop_at_commit(after=after_commit):
+            job.run(spark, source, output)
+        assert handed_over() == ["1", "2"]
+        assert Store(spark, output).read("employees").count() == 2 + after_commit
+    job.run(spark, source, output)
+    assert handed_over() == ["1", "2", "3"]
+
+
+def test_lines_that_follow_their_files_verdict_are_held_back_once(spark, tmp_path, output):
+    for number in (0, 1):
+        lines = numbered_lines([json.dumps(order())], first_id=number)
+        source = deliver(tmp_path / "lines", ORDER_JSON_LINES, lines)
+        file_gate.run(spark, source, output)
+    file_gate.run(spark, source, output)
+    store = Store(spark, output)
+    assert values(store.read("verdicts"), "lines", "accepted") == [(1, True)]
+    assert values(store.read("held_back"), "line_id", "fault") == [(1, "after_verdict")]
+
+
+def test_a_delivery_loads_each_new_order_once_and_explains_the_rest(spark, tmp_path, output):
+    stored = deliver(tmp_path / "orders", SALES_ORDERS, [order(1), order(None, price=None)])
+    offered = [order(1), order(2, quantity=0), order(2, price=1500), order(2), order(3, category=5)]
+    # The broken lines are made up for the test.
+    lines = numbered_lines([*map(json.dumps, offered), "", "{"])
+    lines += numbered_lines(["{}", json.dumps(order(4))], "b", first_id=10)
+    source = deliver(tmp_path / "lines", ORDER_JSON_LINES, lines)
+    with pytest.raises(Stopped), stop_at_commit(after=True):
+        order_delivery.run(spark, source, stored, output, max_bad_share=0.2)
+    order_delivery.run(spark, source, stored, output, max_bad_share=0.2)
+    deliver(source, ORDER_JSON_LINES, numbered_lines([json.dumps(order(3))], "c", first_id=20))
+    assert order_delivery.run(spark, source, stored, output, currency_sign="$") == {
+        "total_orders": 4,
+        "loaded_orders": 2,
+        "total_revenue": "$1,520",
+        "average_order": "$507",
+        "largest_order": "$1,500",
+    }
+    store = Store(spark, output)
+    assert values(SALES_ORDERS.read(spark, f"{output}/orders"), "order_id") == [None, 1, 2, 3]
+    assert values(store.read("monthly")) == [
+        (date(2024, 3, 1), None, 1, 10, 1, 10),
+        (date(2024, 3, 1), "toys", 3, 1510, 1, 1500),
+    ]
+    assert values(store.read("set_aside"), "line_id", "reason") == [
+        (0, "already_stored"),
+        (1, "bad_quantity"),
+        (3, "repeated_order"),
+        (6, "malformed"),
+        (10, "refused_file"),
+        (11, "refused_file"),
+        (20, "already_stored"),
+    ]
+
+
+def test_quarantine_names_the_line_in_its_file(spark, configure, tmp_path, output):
+    configure({"spark.sql.files.maxPartitionBytes": "4096"})
+    (tmp_path / "inbox").mkdir()
+    for name, broken in {"a.jsonl": 1, "b.jsonl": 77}.items():
+        # The broken lines are made up for the test.
+        lines = ["{" if number == broken else json.dumps(order()) for number in range(1, 101)]
+        (tmp_path / "inbox" / name).write_text("\n".join(lines))
+    ingest.run_orders(spark, str(tmp_path / "inbox"), output, text_files=True)
+    assert values(Store(spark, output).read("quarantine"), "line_id") == [1, 77]
 
 
 def test_a_local_session_shuffles_by_its_cores_unless_told_otherwise(spark, configure):

@@ -82,9 +82,9 @@ def test_the_bridge_leads_from_one_quarter_to_the_next(spark):
     after = [order(price=12, quantity=8), order(product="Lamp", price=3), order(quantity=-1)]
     rows = [row | {"order_date": "2023-12-31"} for row in before] + after
     (step,) = trends.revenue_bridge(as_sales(frame(spark, SALES_ORDERS, rows))).collect()
-    assert (step.year, step.quarter, step.previous_revenue, step.revenue) == (2024, 1, 57, 99)
+    assert (step.year, step.quarter, step.previous_revenue, step.revenue) == (2024, 1, 57, 89)
     assert (step.volume_effect, step.price_effect) == (3 * 10, 8 * 2)
-    assert (step.new_revenue, step.lost_revenue) == (3, 7)
+    assert (step.new_revenue, step.lost_revenue, step.other_change) == (3, 7, -10)
 
 
 def test_headcounts_follow_the_moves_between_utc_month_ends(spark, configure):
