@@ -10,9 +10,10 @@ tokens. Input columns are kept, except that a result column replaces one of the
 """
 
 import json
+import re
 from array import array
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -20,16 +21,19 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tallywash.llm.spans import utf8
 from tallywash.llm.workers import PerWorker, WordCache, map_texts, slices
 from tallywash.operators.partitions import spread
 
-# The pre-token pattern that the ByteLevel pre-tokenizer of a tokenizer file stands for.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern that a ByteLevel pre-tokenizer stands for, over letters, numbers and white space.
+PRE_TOKEN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_CLASSES = {"L": r"\p{L}+", "N": r"\p{N}+", "S": r"\s+"}
+_BEYOND_16_BITS = re.compile("[\U00010000-\U0010ffff]")
 
 CACHED_WORDS = 500_000
 
@@ -110,7 +114,13 @@ def merge_symbols(symbols: list, ranks: list[dict[int, int]], merged: dict[int,
 class Codec:
     """One worker's tables for a vocabulary, its merges in order of rank, and its added tokens."""
 
-    def __init__(self, vocabulary: dict[str, int], merges: list[list[str]], added: dict[str, int]):
+    def __init__(
+        self,
+        vocabulary: dict[str, int],
+        merges: list[list[str]],
+        added: dict[str, int],
+        patterns: tuple[str, str],
+    ):
         alphabet = _byte_alphabet()
         byte_of = {letter: byte for byte, letter in enumerate(alphabet)}
         strings = {token: bytes(map(byte_of.get, piece)) for piece, token in vocabulary.items()}
@@ -124,10 +134,10 @@ class Codec:
             merged[rank] = vocabulary[left + right]
         byte_ids = [vocabulary[letter] for letter in alphabet]
         self._words = WordCache(partial(_word_ids, byte_ids, ranks, merged), CACHED_WORDS)
-        self._pre_token = regex.compile(PRE_TOKEN)
+        self._narrow, self._wide = map(re.compile, patterns)
         self._added = {content: array("i", [token]).tobytes() for content, token in added.items()}
-        longest_first = map(regex.escape, sorted(added, key=len, reverse=True))
-        self._added_token = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        longest_first = map(re.escape, sorted(added, key=len, reverse=True))
+        self._added_token = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -145,12 +155,12 @@ class Codec:
         return pa.array([str(data[a:b], "utf-8", "replace") for a, b in bounds], pa.string())
 
     def _text_ids(self, text: str) -> bytes:
-        ids = []
+        ids, pre_token = [], self._wide if _BEYOND_16_BITS.search(text) else self._narrow
         for number, part in enumerate(self._added_token.split(text)):
             if number % 2:
                 ids.append(self._added[part])
             else:
-                ids += map(self._words.__getitem__, self._pre_token.findall(part, concurrent=False))
+                ids += map(self._words.__getitem__, pre_token.findall(part))
         return b"".join(ids)
 
 
@@ -167,6 +177,23 @@ def _byte_alphabet() -> list[str]:
     return [char if char.isprintable() and char != " " else next(stand_ins) for char in letters]
 
 
+@cache
+def _pre_token_patterns() -> tuple[str, str]:
+    """`PRE_TOKEN` for 16-bit characters only, which matches much faster, and for all.
+
+    What counts as a letter changes with the Unicode version, so the library is asked for its
+    classes.
+    """
+    # Less the surrogates, these are the planes that hold any script.
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x40000)]))
+    narrow, wide = {}, {}
+    for name, members in _CLASSES.items():
+        runs = Split(Regex(members), "removed", invert=True).pre_tokenize_str(characters)
+        wide[name] = "".join(f"{run[0]}-{run[-1]}" for run, _ in runs)
+        narrow[name] = _BEYOND_16_BITS.split(wide[name])[0]
+    return PRE_TOKEN.format(**narrow), PRE_TOKEN.format(**wide)
+
+
 def _codec(spark: SparkSession, tokenizer_path: str) -> PerWorker:
     """Broadcast a tokenizer file, unless it has a setting that would make our ids wrong."""
     spec = json.loads(Path(tokenizer_path).read_bytes())
@@ -183,4 +210,4 @@ def _codec(spark: SparkSession, tokenizer_path: str) -> PerWorker:
         raise ValueError(f"{tokenizer_path} is not a plain byte-level BPE tokenizer")
     added_ids = {token["content"]: token["id"] for token in added}
     merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-    return PerWorker(spark, Codec, model["vocab"], merges, added_ids)
+    return PerWorker(spark, Codec, model["vocab"], merges, added_ids, _pre_token_patterns())

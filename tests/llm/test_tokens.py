@@ -17,8 +17,11 @@ from tests.llm.building import ODD_TEXTS, documents, prose, table, with_clashing
 
 _DRAW = random.Random(0)
 _PIECES = [*"ab'st1.,é日▁ \n\r\t  ", "  ", " the", "<|endoftext|>"]
+# Among these are letters so new that only some libraries know them.
+_CODE_POINTS = range(0xA700, 0xAC00), range(0x10000, 0x40000, 37)
 TEXTS = [
     *ODD_TEXTS,
+    *("".join(f"{chr(code)}'s " for code in codes) for codes in _CODE_POINTS),
     *(prose(_DRAW, 80) for _ in range(20)),
     *("".join(_DRAW.choices(_PIECES, k=_DRAW.randrange(40))) for _ in range(500)),
 ]
@@ -79,9 +82,9 @@ def test_counts_are_the_librarys(spark, name):
 
 @pytest.mark.parametrize("settings", [{"sample_docs": 0}, {"table_slots": 2}, {}])
 def test_counts_do_not_depend_on_the_tier_and_shuffle_nothing(spark, settings):
-    docs = documents(spark, TEXTS[16:], spark.sparkContext.defaultParallelism)
+    docs = documents(spark, TEXTS[-520:], spark.sparkContext.defaultParallelism)
     counted = count_tokens(docs, tokenizer_file(PIECE_TOKENIZER), **settings)
-    assert values(counted, "n_tokens") == sorted(library_counts(PIECE_TOKENIZER, TEXTS[16:]))
+    assert values(counted, "n_tokens") == sorted(library_counts(PIECE_TOKENIZER, TEXTS[-520:]))
     assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
 
 
