@@ -93,14 +93,19 @@ def pairs_across_groups(entries: DataFrame) -> DataFrame:
         return F.explode(F.sequence(F.lit(1), tiles))
 
     outside = unsettled.where(F.col("group") != F.col("largest")).select(
-        "bucket", entry.alias("a"), one_of("rows").alias("row"), each_of("columns").alias("column")
+        "bucket",
+        "largest",
+        entry.alias("a"),
+        one_of("rows").alias("row"),
+        each_of("columns").alias("column"),
     )
     everyone = unsettled.select(
         "bucket", entry.alias("b"), each_of("rows").alias("row"), one_of("columns").alias("column")
     )
     return (
         outside.join(everyone, ["bucket", "row", "column"])
-        .where("a.group != b.group AND a.n_shingles <= b.reach AND b.n_shingles <= a.reach")
+        .where("b.group = largest OR a.group < b.group")
+        .where("a.n_shingles <= b.reach AND b.n_shingles <= a.reach")
         .select("a", "b")
     )
 
