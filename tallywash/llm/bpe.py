@@ -27,8 +27,7 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from tallywash.llm.spans import utf8
-from tallywash.llm.workers import PerWorker, WordCache, map_texts, slices
-from tallywash.operators.partitions import spread
+from tallywash.llm.workers import PerWorker, WordCache, for_python, map_texts, slices
 
 # The pattern that a ByteLevel pre-tokenizer stands for, over letters, numbers and white space.
 PRE_TOKEN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
@@ -46,7 +45,7 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFram
     """Add `token_ids`. No token is added, and special tokens written in the text get their ids."""
     codec = _codec(docs.sparkSession, tokenizer_path)
     ids = map_texts(lambda texts: codec.get().encode(texts), text, "array<int>")
-    return spread(docs).withColumn("token_ids", ids)
+    return for_python(docs).withColumn("token_ids", ids)
 
 
 def decode(rows: DataFrame, tokenizer_path: str, token_ids: str = "token_ids") -> DataFrame:
@@ -74,7 +73,7 @@ def round_trip(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Data
         return pa.StructArray.from_arrays([ids, codec.get().decode(ids)], ["ids", "decoded"])
 
     both = map_texts(there_and_back, text, "ids array<int>, decoded string")
-    return spread(docs).withColumns({"token_ids": both["ids"], "decoded": both["decoded"]})
+    return for_python(docs).withColumns({"token_ids": both["ids"], "decoded": both["decoded"]})
 
 
 def merge_symbols(symbols: list, ranks: list[dict[int, int]], merged: dict[int, int]) -> list[int]:

@@ -27,9 +27,8 @@ from pyspark.sql import functions as F
 from tallywash.llm.crowds import pairs_across_groups, rare_shingle_entries, shingle_sets
 from tallywash.llm.superminhash import Similarity
 from tallywash.llm.union_find import Forest, roots
-from tallywash.llm.workers import map_texts, plain_text
+from tallywash.llm.workers import for_python, map_texts, plain_text
 from tallywash.operators.joins import join_on, measure
-from tallywash.operators.partitions import spread
 from tallywash.sources.scratch import checkpoint, release, written_table
 
 # Buckets with more members than this are split up by rare shingles before any pair is formed.
@@ -47,7 +46,7 @@ def groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
         "text",
         "n_shingles bigint, fingerprint binary, buckets array<bigint>",
     )
-    sketches = written_table(spread(texts).select("id", sketch.alias("s")).select("id", "s.*"))
+    sketches = written_table(for_python(texts).select("id", sketch.alias("s")).select("id", "s.*"))
 
     linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
     distinct = linkable.groupBy("fingerprint", "n_shingles").agg(

@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywash.llm.spans import GOLDEN, WHITESPACE, hashed_runs, mix
-from tallywash.llm.workers import map_texts, plain_text, text_slices
+from tallywash.llm.workers import for_python, map_texts, plain_text, text_slices
 from tallywash.operators.ordering import running_totals
-from tallywash.operators.partitions import spread
 from tallywash.sources.scratch import written_observed
 
 BUCKET_BITS = 16
@@ -102,7 +101,7 @@ def resample(
 ) -> DataFrame:
     """The rows that `draw` selects, unchanged. Texts are weighed again rather than shuffled."""
     _, least_key = _top_keys(docs, model, size, seed)
-    return spread(docs).where(model.log_weight() + _gumbel_noise(seed) >= least_key)
+    return for_python(docs).where(model.log_weight() + _gumbel_noise(seed) >= least_key)
 
 
 def hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +131,7 @@ def _count_ngrams(texts: DataFrame) -> np.ndarray:
         cells = np.flatnonzero(counts)
         yield pa.record_batch([cells, counts.ravel()[cells]], ["cell", "ngrams"])
 
-    partial = spread(texts).mapInArrow(count, "cell bigint, ngrams bigint")
+    partial = for_python(texts).mapInArrow(count, "cell bigint, ngrams bigint")
     summed = partial.groupBy("cell").agg(F.sum("ngrams").alias("ngrams")).toArrow()
     counts = np.zeros((3, BUCKETS))
     counts.flat[summed["cell"].to_numpy()] = summed["ngrams"].to_numpy()
@@ -150,7 +149,7 @@ def _top_keys(
     """The rows' weights and keys, and the least key selected, which a range sort finds exactly."""
     weight = model.log_weight()
     keyed, found = written_observed(
-        spread(docs).select(
+        for_python(docs).select(
             "doc_id", weight.alias("log_weight"), (weight + _gumbel_noise(seed)).alias("key")
         ),
         F.count_if(F.col("log_weight") >= model.boundary).alias("good"),

@@ -18,8 +18,14 @@ import tokenizers
 from pyspark.sql import DataFrame
 
 from tallywash.llm.spans import mix, packed, utf8
-from tallywash.llm.workers import PerWorker, WordCache, map_texts, plain_text, text_slices
-from tallywash.operators.partitions import spread
+from tallywash.llm.workers import (
+    PerWorker,
+    WordCache,
+    for_python,
+    map_texts,
+    plain_text,
+    text_slices,
+)
 
 CACHED_WORDS = 400_000
 
@@ -49,12 +55,13 @@ def count_tokens(
     """
     model = Path(tokenizer_path).suffix, Path(tokenizer_path).read_bytes()
     _refuse_tokens_across_words(*model)
+    docs = for_python(docs)
     texts = docs.select(plain_text(text).alias("text"))
     frequent = _frequent_pre_tokens(texts, table_slots // 2, sample_docs)
     table = _fill_table(frequent, _later_counter(_counter(*model)), table_slots)
     tiers = PerWorker(docs.sparkSession, _TwoTiers, table, *model)
     counts = map_texts(lambda texts: tiers.get().count(texts), text, "bigint")
-    return spread(docs).withColumn("n_tokens", counts)
+    return docs.withColumn("n_tokens", counts)
 
 
 class _TwoTiers:

@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywash.llm.spans import GOLDEN
-from tallywash.llm.workers import PerWorker, map_texts, plain_text, text_slices
-from tallywash.operators.partitions import spread
+from tallywash.llm.workers import PerWorker, for_python, map_texts, plain_text, text_slices
 from tallywash.sources.scratch import checkpoint_observed
 
 LONGEST_NGRAM = 6
@@ -105,14 +104,14 @@ def score(docs: DataFrame, model: SubwordModel, text: str = "text") -> DataFrame
 
     A null or empty text averages to the zero vector, like any text without a telling n-gram.
     """
-    return spread(docs).withColumn("toxicity", _toxicity(docs, model, text))
+    return for_python(docs).withColumn("toxicity", _toxicity(docs, model, text))
 
 
 def without_toxic(
     docs: DataFrame, model: SubwordModel, threshold: float, text: str = "text"
 ) -> DataFrame:
     """The rows, unchanged, that `score` below the threshold."""
-    return spread(docs).where(_toxicity(docs, model, text) < threshold)
+    return for_python(docs).where(_toxicity(docs, model, text) < threshold)
 
 
 def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -200,7 +199,8 @@ def _evidence(examples: DataFrame, clean: int, toxic: int) -> DataFrame:
         for count, texts in ((in_toxic, toxic), (in_clean, clean))
     )
     return (
-        examples.mapInArrow(holders, "bucket bigint, clean int, toxic int")
+        for_python(examples)
+        .mapInArrow(holders, "bucket bigint, clean int, toxic int")
         .groupBy("bucket")
         .agg((errors * F.abs(F.log(toxic_rate / clean_rate))).alias("evidence"))
         .where(F.col("evidence") > 0)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywash.llm.warc_writer import base32
-from tallywash.llm.workers import SLICE_BYTES
+from tallywash.llm.workers import SLICE_BYTES, limit_batches
 from tallywash.operators.joins import join_on
 from tallywash.sources.scratch import written_table
 
@@ -35,6 +35,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     Compressed files are streamed, so only a record has to fit in memory. Plain ones are loaded
     whole.
     """
+    limit_batches(spark)
     file = F.col("_metadata.file_path").alias("file")
     packed = spark.read.text(path, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")
     plain = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc")

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywash.llm.workers import text_slices
+from tallywash.llm.workers import limit_batches, text_slices
 from tallywash.operators.joins import attach
 from tallywash.sources import files
 
@@ -53,6 +53,7 @@ def write_pages(
     )
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = attach(captures, originals, ["sha1"]).select(F.explode(_transaction(date)))
+    limit_batches(pages.sparkSession)
     members = records.mapInArrow(_gzip_members, "member binary")
     members.select(F.col("member").cast("string")).write.text(folder, "none", lineSep="\0")
 

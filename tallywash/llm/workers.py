@@ -7,14 +7,33 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywash.functions.columns import ColumnOrName, as_column
+from tallywash.operators.partitions import spread
 
 # Working on text takes arrays many times its size, so tasks take it in slices of this many bytes.
 SLICE_BYTES = 1 << 19
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few slices at a time, unless the session has a limit of its own.
+
+    Its default suits short rows. With documents, each task would hold several copies of a large
+    batch outside the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 4 * SLICE_BYTES)
+
+
+def for_python(rows: DataFrame) -> DataFrame:
+    """The rows, spread over the cores, in a session with `limit_batches`."""
+    limit_batches(rows.sparkSession)
+    return spread(rows)
+
 
 def plain_text(text: ColumnOrName) -> Column:
     """The text as every operator reads it: null is empty, and invalid UTF-8 becomes U+FFFD."""
