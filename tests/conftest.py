@@ -18,6 +18,9 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "20",
+            "spark.driver.memory": "4g",
+            # Otherwise every stream gets its own class loader, and compiles all its code anew.
+            "spark.sql.artifact.isolation.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
