@@ -34,8 +34,9 @@ from tallywash.sources.scratch import checkpoint, release, written_table
 # Buckets with more members than this are split up by rare shingles before any pair is formed.
 CROWD = 16
 
-# A block takes about this many shingles from one bucket. A document counts as 100 more than it has.
+# From one bucket, a block takes about this many shingles or documents, whichever is less.
 BLOCK_SHINGLES = 200_000
+BLOCK_DOCUMENTS = 32
 
 
 def groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -97,10 +98,11 @@ def _sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:
 
 def _links(banded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of ids that connect all the similar bucket mates of `banded`, and nothing else."""
+    blocks = F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)
     buckets = banded.groupBy("bucket").agg(
         F.min("id").alias("hub"),
         F.count("*").alias("members"),
-        F.ceil(F.sum(F.col("n_shingles") + 100) / BLOCK_SHINGLES).alias("blocks"),
+        F.ceil(blocks).alias("blocks"),
     )
     mates = checkpoint(join_on(banded, buckets.where("members > 1"), ["bucket"], "inner"))
     block = F.xxhash64(F.min("hub"), F.pmod(F.xxhash64("id"), F.max("blocks")))
