@@ -19,10 +19,10 @@ from tallywash.llm.spans import expand
 from tallywash.llm.superminhash import Similarity
 from tallywash.llm.workers import text_slices
 from tallywash.operators.joins import join_on
-from tallywash.sources.scratch import checkpoint
+from tallywash.sources.scratch import checkpoint, checkpoint_observed
 
 # The side of a tile, in entries.
-TILE = 512
+TILE = 64
 
 
 def shingle_sets(rows: pa.Table, similarity: Similarity) -> list[np.ndarray]:
@@ -70,12 +70,14 @@ def rare_shingle_entries(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def pairs_across_groups(entries: DataFrame) -> DataFrame:
+def pairs_across_groups(entries: DataFrame, done: int, width: int) -> tuple[DataFrame, bool]:
     """Entries `a` and `b` of one bucket, within each other's reach, but not yet in one `group`.
 
     Members of a bucket's largest group are not paired with each other, so the work follows the
-    members that are still outside it. A large bucket is cut into tiles, which go to different
-    tasks.
+    members that are still outside it. These are the rows, and all members the columns, of a grid of
+    tiles that go to different tasks. Only the first `width` columns of tiles are paired, and
+    buckets with at most `done` columns are skipped. The flag says whether no bucket has further
+    columns.
     """
     groups = entries.groupBy("bucket", "group").count()
     buckets = groups.groupBy("bucket").agg(
@@ -83,13 +85,17 @@ def pairs_across_groups(entries: DataFrame) -> DataFrame:
         F.ceil((F.sum("count") - F.max("count")) / TILE).alias("rows"),
         F.ceil(F.sum("count") / TILE).alias("columns"),
     )
-    unsettled = checkpoint(join_on(entries, buckets.where(F.col("rows") > 0), ["bucket"], "inner"))
+    divided = buckets.where((F.col("rows") > 0) & (F.col("columns") > done))
+    unsettled, found = checkpoint_observed(
+        join_on(entries, divided, ["bucket"], "inner"),
+        F.count_if(F.col("columns") > width).alias("unfinished"),
+    )
     entry = F.struct(*entries.columns)
 
     def one_of(tiles: str) -> Column:
         return F.pmod(F.xxhash64("id"), tiles) + 1
 
-    def each_of(tiles: str) -> Column:
+    def each_of(tiles: Column | str) -> Column:
         return F.explode(F.sequence(F.lit(1), tiles))
 
     outside = unsettled.where(F.col("group") != F.col("largest")).select(
@@ -97,17 +103,17 @@ def pairs_across_groups(entries: DataFrame) -> DataFrame:
         "largest",
         entry.alias("a"),
         one_of("rows").alias("row"),
-        each_of("columns").alias("column"),
+        each_of(F.least("columns", F.lit(width))).alias("column"),
     )
     everyone = unsettled.select(
         "bucket", entry.alias("b"), each_of("rows").alias("row"), one_of("columns").alias("column")
     )
-    return (
-        outside.join(everyone, ["bucket", "row", "column"])
+    pairs = (
+        outside.join(everyone.where(F.col("column") <= width), ["bucket", "row", "column"])
         .where("b.group = largest OR a.group < b.group")
         .where("a.n_shingles <= b.reach AND b.n_shingles <= a.reach")
-        .select("a", "b")
     )
+    return pairs.select("a", "b"), not found["unfinished"]
 
 
 def _fronts(rows: pa.Table, shared: pa.Table, similarity: Similarity) -> pa.Table:

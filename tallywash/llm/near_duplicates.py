@@ -6,7 +6,8 @@ and every link is confirmed on the whole sets. A bucket is never expanded into a
 1. Each document is compared with one hub, its lowest bucket mate. That settles most groups.
 2. Documents in crowded buckets that are still divided get finer buckets by their rarest shingles,
    which lose no link, and are compared with the centres of those.
-3. What is left are bucket mates in different groups. All of them are compared, tile by tile.
+3. Documents outside their bucket's largest group are compared with ever more of its members, tile
+   by tile, until they have joined that group or met all who could be linked with them.
 
 Texts are compared in blocks of bounded size, so a group of any size is spread over the tasks.
 
@@ -128,14 +129,23 @@ def _links(banded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         labels = _with_groups(places.rows, links)
         entries = entries.unionByName(finer.drop("centre"))
 
-    untried = pairs_across_groups(entries.join(labels, "id")).where(
-        "a.hub != b.id AND b.hub != a.id"
-    )
-    both_blocks = F.xxhash64(F.least("a.block", "b.block"), F.greatest("a.block", "b.block"))
-    rest = untried.select(both_blocks, F.greatest("a.id", "b.id"), F.least("a.id", "b.id"))
-    links = links.union(confirmed(rest.distinct()))
-    release(candidates)
-    return links
+    done, width = 0, 1
+    while True:
+        pairs, complete = pairs_across_groups(entries.join(labels, "id"), done, width)
+        links = links.union(confirmed(_untried(pairs)))
+        if complete:
+            release(candidates)
+            return links
+        links = roots(links)
+        labels = _with_groups(places.rows, links)
+        done, width = width, 8 * width
+
+
+def _untried(pairs: DataFrame) -> DataFrame:
+    """Each pair once, with a task key for its two blocks, unless one is the other's hub."""
+    task = F.xxhash64(F.least("a.block", "b.block"), F.greatest("a.block", "b.block"))
+    new = pairs.where("a.hub != b.id AND b.hub != a.id")
+    return new.select(task, F.greatest("a.id", "b.id"), F.least("a.id", "b.id")).distinct()
 
 
 def _with_groups(places: DataFrame, parents: DataFrame) -> DataFrame:

@@ -67,21 +67,36 @@ def test_the_query_equals_its_sql(spark, small_dir):
     assert_matches_sql(found, reference_sql.NEAR_DUPLICATE_GROUPS, small_dir)
 
 
-def test_comparisons_grow_with_a_crowd_and_not_with_its_square(spark, monkeypatch):
-    draw, compared, confirm = random.Random(2), [], near_duplicates._confirmed
-    original, passage = words(draw, 150), words(draw, 100)
-    lists = [edited(draw, original, 1) for _ in range(700)]
-    lists += [passage + words(draw, 40) for _ in range(700)]
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs in each step of confirming."""
+    counts, confirm = [], near_duplicates._confirmed
 
     def counting(pairs, **others):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return confirm(pairs, **others)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    return counts
+
+
+def test_comparisons_grow_with_a_crowd_and_not_with_its_square(spark, compared):
+    draw = random.Random(2)
+    original, passage = words(draw, 150), words(draw, 100)
+    lists = [edited(draw, original, 1) for _ in range(700)]
+    lists += [passage + words(draw, 40) for _ in range(700)]
     found = near_duplicates.groups(documents(spark, map(" ".join, lists)))
     assert found.where("kept").count() == 701 and sum(compared) < 2 * len(lists)
 
 
+def test_a_loosely_linked_crowd_without_a_centre_is_not_compared_in_full(spark, compared):
+    draw = random.Random(4)
+    template = words(draw, 150)
+    texts = [" ".join(edited(draw, template, 2)) for _ in range(1500)]
+    found = near_duplicates.groups(documents(spark, texts))
+    assert values(found) == all_pairs_groups(texts, 80) and sum(compared) < 100 * len(texts)
+
+
 def test_a_pair_exactly_at_the_limit_is_linked():
     numbers = [str(number) for number in range(24)]
     texts = pa.array([" ".join(numbers[:count]) for count in (24, 21, 20)])
