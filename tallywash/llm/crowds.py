@@ -75,9 +75,8 @@ def pairs_across_groups(entries: DataFrame, done: int, width: int) -> tuple[Data
 
     Members of a bucket's largest group are not paired with each other, so the work follows the
     members that are still outside it. These are the rows, and all members the columns, of a grid of
-    tiles that go to different tasks. Only the first `width` columns of tiles are paired, and
-    buckets with at most `done` columns are skipped. The flag says whether no bucket has further
-    columns.
+    tiles that go to different tasks. A grid of more than `width` rows is paired only in its first
+    `width` columns, and the flag is then false. Grids of at most `done` columns are skipped.
     """
     groups = entries.groupBy("bucket", "group").count()
     buckets = groups.groupBy("bucket").agg(
@@ -86,16 +85,17 @@ def pairs_across_groups(entries: DataFrame, done: int, width: int) -> tuple[Data
         F.ceil(F.sum("count") / TILE).alias("columns"),
     )
     divided = buckets.where((F.col("rows") > 0) & (F.col("columns") > done))
+    paired = F.when(F.col("rows") > width, width).otherwise(F.col("columns"))
     unsettled, found = checkpoint_observed(
-        join_on(entries, divided, ["bucket"], "inner"),
-        F.count_if(F.col("columns") > width).alias("unfinished"),
+        join_on(entries, divided.withColumn("paired", paired), ["bucket"], "inner"),
+        F.count_if(F.col("rows") > width).alias("unfinished"),
     )
     entry = F.struct(*entries.columns)
 
     def one_of(tiles: str) -> Column:
         return F.pmod(F.xxhash64("id"), tiles) + 1
 
-    def each_of(tiles: Column | str) -> Column:
+    def each_of(tiles: str) -> Column:
         return F.explode(F.sequence(F.lit(1), tiles))
 
     outside = unsettled.where(F.col("group") != F.col("largest")).select(
@@ -103,13 +103,13 @@ def pairs_across_groups(entries: DataFrame, done: int, width: int) -> tuple[Data
         "largest",
         entry.alias("a"),
         one_of("rows").alias("row"),
-        each_of(F.least("columns", F.lit(width))).alias("column"),
+        each_of("paired").alias("column"),
     )
-    everyone = unsettled.select(
+    everyone = unsettled.where(one_of("columns") <= F.col("paired")).select(
         "bucket", entry.alias("b"), each_of("rows").alias("row"), one_of("columns").alias("column")
     )
     pairs = (
-        outside.join(everyone.where(F.col("column") <= width), ["bucket", "row", "column"])
+        outside.join(everyone, ["bucket", "row", "column"])
         .where("b.group = largest OR a.group < b.group")
         .where("a.n_shingles <= b.reach AND b.n_shingles <= a.reach")
     )
