@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywash.plans.dashboard import widgets
-from tallywash.plans.employees import profiling, salaries, steps
+from tallywash.plans.employees import profiling, salaries, steps, workforce
 from tallywash.plans.sales import analyses, audits, distributions, trends
 from tallywash.sources.json_schema import discover
 from tallywash.sources.tables import (
@@ -137,6 +137,25 @@ def test_totals_keep_years_apart_and_show_returns(given):
     ]
 
 
+def test_an_id_booked_again_and_the_totals_it_is_in(given):
+    tables = given([order(1), order(1), order(1, price=40, region=None)])
+    assert values(audits.sales_conflicting_orders(*tables)) == [(1, 2, "price,region", 10, 40)]
+    assert values(widgets.dash_rollup_all(*tables)) == [
+        ("category", "Toys", 3, 60, 20.0),
+        ("channel", "Web", 3, 60, 20.0),
+        ("month", "2024-03", 3, 60, 20.0),
+        ("region", None, 1, 40, 40.0),
+        ("region", "Coast", 2, 20, 10.0),
+        ("total", "all", 3, 60, 20.0),
+    ]
+
+
+def test_the_pay_gap_compares_medians_of_given_salaries(given):
+    women = [employee(n, salary=pay) for n, pay in enumerate([10.0, 90.0, 500.0, None, -1.0])]
+    tables = given(employees=[*women, employee(9, gender=" Male", salary=120.0)])
+    assert values(workforce.workforce_pay_gap(*tables)) == [("fleet", 90.0, 120.0, 25.0)]
+
+
 def test_date_layouts_and_what_repairing_them_gains(given):
     days = ["2024-03-05", "2024-02-30", "2024/03/06"]
     tables = given([order(order_date=day) for day in days])
