@@ -34,7 +34,7 @@ PRE_TOKEN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?!
 _CLASSES = {"L": r"\p{L}+", "N": r"\p{N}+", "S": r"\s+"}
 _BEYOND_16_BITS = re.compile("[\U00010000-\U0010ffff]")
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 # A queue entry is one integer: the rank of a merge above these bits, and its position in them.
 _POSITION_BITS = 32
