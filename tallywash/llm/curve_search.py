@@ -1,33 +1,37 @@
 """Approximate nearest neighbours by cosine, along shifted Hilbert curves.
 
-Each curve has its own random projection and shift, and puts all vectors in one order in which near
-ones tend to be close. Spark range-partitions these orders and numbers their rows. A query is scored
-exactly against a window around its place on every curve, and the windows' best are merged. See
+Spark range-partitions the keys of all vectors on several curves, which gives each query a window of
+neighbouring keys on every curve. The windows are merged, and their rows ranked by exact cosine. See
 Liao, Lopez and Leutenegger, "High Dimensional Similarity Search With Space Filling Curves" (ICDE
 2001).
 
+Vectors do not travel with their keys. They lie in shards along the first curve, so that near ones
+share few shards, and a query visits only the shards that have rows in its windows.
+
 How wide a window has to be depends on the data: little where vectors cluster, much where they fill
 many dimensions evenly. So it is measured, on the true neighbours of a bounded sample of queries.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import Self
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywash.llm.vectors import Hits, counted, matrix, ranked, usable
-from tallywash.operators.ordering import first_per_key, running_totals
-from tallywash.sources.scratch import checkpoint, written_table
-
-# A curve runs through a grid of this many axes, each with this many bits.
-AXES, BITS = 15, 4
+from tallywash.llm.curve_pages import needed_reach, paginate, visits
+from tallywash.llm.hilbert import Curves
+from tallywash.llm.vectors import Hits, ranked, scaled_rows, usable
+from tallywash.operators.joins import attach, join_on, measure
+from tallywash.operators.ordering import first_per_key
+from tallywash.sources.scratch import checkpoint, written_observed, written_table
 
-# The largest shift of a curve, as a share of the range that the data take on an axis.
-SHIFT = 0.25
+# The borders of shards come from a sample of so many keys for each, and about so many at most.
+_KEYS_PER_SHARD, _MOST_KEYS = 64, 1 << 20
 
 _HITS = "query_id bigint, vec_id bigint, score double"
 
@@ -38,15 +42,17 @@ class CurveSettings:
 
     Axes are scaled on at most `fit_rows` candidates. Windows reach as far as it takes to hold the
     share `recall` of the true neighbours of at most `probes` queries, and at least `least_reach`
-    places to each side. A task scores one stretch of `stretch_rows` places at a time.
+    pages to each side. There are at least `least_shards` shards, and a task takes about
+    `shard_rows` candidates and as many queries at most.
     """
 
     curves: int = 32
     recall: float = 0.96
     probes: int = 256
     fit_rows: int = 4096
-    least_reach: int = 16
-    stretch_rows: int = 4096
+    least_reach: int = 1
+    least_shards: int = 8
+    shard_rows: int = 16384
     seed: int = 0
 
 
@@ -57,152 +63,124 @@ def nearest(
 
     Both tables have `vec_id` and `embedding`. A query never finds its own id, ties go to the
     smaller id, and if there are fewer than k candidates all are returned. Shorter vectors are
-    padded with zeros. Only `usable` rows take part, and no zero vector.
+    padded with zeros. Only `usable` rows take part, and no zero vector. Reruns agree.
     """
     not_zero = F.exists("embedding", lambda x: x != 0)
     asked = checkpoint(usable(queries, not_zero))
     # Equal vectors tie, so the k + 1 lowest ids stand for all of them in every possible answer.
-    foremost = first_per_key(usable(candidates, not_zero), ["vector"], [F.col("id")], k + 1)
-    indexed, count = counted(foremost.drop("position"))
-    points = asked.withColumn("asks", F.lit(True)).union(indexed.withColumn("asks", F.lit(False)))
-
-    curves = Curves.fit(_sample(indexed, settings.fit_rows)["vector"], settings)
-    places = _places(points, curves)
-    needed = _needed_reach(_sample(asked, settings.probes), indexed, places, k, settings.recall)
-    reach = max(needed, settings.least_reach, k + 1)
-
-    def score_windows(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("asks", "ascending"), ("place", "ascending")])
-        at, first_query = rows["place"].to_numpy(), np.count_nonzero(~rows["asks"].to_numpy())
-        starts, ends = (at[:first_query].searchsorted(at + side) for side in (-reach, reach + 1))
-        windows = {row: slice(starts[row], ends[row]) for row in range(first_query, len(rows))}
-        return _best(rows, windows, k)
-
-    def stretch(side: int) -> Column:
-        edge = F.col("place") + F.when(F.col("asks"), side).otherwise(0)
-        return F.floor(F.greatest(F.least(edge, F.lit(count)), F.lit(0)) / settings.stretch_rows)
-
-    hits = (
-        places.join(points, ["id", "asks"])
-        .withColumn("stretch", F.explode(F.sequence(stretch(-reach), stretch(reach))))
-        .groupBy("curve", "stretch")
-        .applyInArrow(score_windows, _HITS)
+    foremost = _first_copies(usable(candidates, not_zero), k + 1)
+    sample = _sample(foremost, settings.fit_rows)
+    curves = Curves.fit(sample["vector"], settings.curves, settings.seed)
+    keyed, found = written_observed(_with_keys(foremost, curves), F.count("*").alias("rows"))
+    indexed = keyed.withColumn("shard", _shard(keyed, found["rows"], settings))
+
+    truth = _true_neighbours(_sample(asked, settings.probes), keyed.drop("keys"), k)
+    marks = F.broadcast(truth.selectExpr("vec_id AS id", "vec_id AS mark").distinct())
+    pages = paginate(
+        indexed.join(marks, "id", "left").unionByName(
+            _with_keys(asked, curves).withColumn("mark", F.col("id")), allowMissingColumns=True
+        )
     )
-    return ranked(hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
+    reach = max(needed_reach(pages, truth, settings.recall), settings.least_reach)
+    planned = written_table(visits(pages, reach, k + 1))
 
+    def search(rows: pa.Table) -> pa.Table:
+        return _best(rows, _merged_windows(rows, curves), k)
+
+    meetings = _meetings(planned, asked, indexed.drop("keys"), settings.shard_rows)
+    return ranked(meetings.groupBy("shard", "turn").applyInArrow(search, _HITS), k)
 
-@dataclass(frozen=True)
-class Curves:
-    """For every axis of every curve: its direction, the data's centre and spread, and its shift."""
-
-    directions: np.ndarray
-    centres: np.ndarray
-    spreads: np.ndarray
-    shifts: np.ndarray
-
-    @classmethod
-    def fit(cls, vectors: pa.ChunkedArray, settings: CurveSettings) -> Self:
-        """Random axes, orthogonal within each curve, scaled to a sample."""
-        sample = _unit_rows(vectors) if len(vectors) else np.ones((1, 1))
-        random, width = np.random.default_rng(settings.seed), sample.shape[1]
-        frames = np.linalg.qr(random.normal(size=(settings.curves, max(width, AXES), AXES)))[0]
-        directions = np.hstack(frames)[:width]
-        along = sample @ directions
-        shifts = random.uniform(0, SHIFT, directions.shape[1])
-        return cls(directions, along.mean(axis=0), along.std(axis=0) + 1e-9, shifts)
-
-    def keys(self, vectors: pa.Array) -> pa.Array:
-        """Each vector's key on every curve."""
-        width, curves = len(self.directions), len(self.shifts) // AXES
-        along = _unit_rows(vectors, width)[:, :width] @ self.directions
-        # Close to the normal distribution function, so that the cells of an axis fill evenly.
-        even = (1 + np.tanh(0.85 * (along - self.centres) / self.spreads)) / 2
-        cells = ((even + self.shifts) * (2**BITS / (1 + SHIFT))).astype(np.uint8)
-        keys = hilbert_keys(cells.reshape(-1, AXES), BITS)
-        return pa.ListArray.from_arrays(curves * np.arange(len(vectors) + 1), keys)
-
-
-def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
-    """The place along the Hilbert curve of each row of grid coordinates.
-
-    See Skilling, "Programming the Hilbert Curve" (2004).
-    """
-    axes = cells.T.copy()
-    for bit in range(bits - 1, 0, -1):
-        below = (1 << bit) - 1
-        for axis in axes:
-            inverted = (axis >> bit & 1) * below
-            exchanged = (axes[0] ^ axis) & (inverted ^ below)
-            axes[0] ^= inverted | exchanged
-            axis ^= exchanged
-    keys, parity = np.zeros(len(cells), np.int64), 0
-    for bit in reversed(range(bits)):
-        for axis in axes:
-            parity = parity ^ (axis >> bit & 1)
-            keys = keys << 1 | parity
-    return keys
+
+def _first_copies(rows: DataFrame, count: int) -> DataFrame:
+    """Of each set of equal vectors, known by a 128-bit hash, the `count` lowest ids."""
+    halves = {f"hash_{half}": F.xxhash64(F.lit(half), "vector") for half in range(2)}
+    hashed, same = rows.withColumns(halves), list(halves)
+    numbered = first_per_key(hashed.drop("vector"), same, [F.col("id")], count)
+    last = numbered.where(F.col("position") == count).select(*same, F.col("id").alias("last"))
+    return attach(hashed, last, same).where("last IS NULL OR id <= last").select(*rows.columns)
 
 
 def _sample(rows: DataFrame, limit: int) -> pa.Table:
     return rows.orderBy(F.xxhash64("id")).limit(limit).toArrow()
 
 
-def _places(points: DataFrame, curves: Curves) -> DataFrame:
-    """For each point and `curve`, its `place`: the number of candidates that come before it."""
-
+def _with_keys(rows: DataFrame, curves: Curves) -> DataFrame:
     def keys(vectors: pa.Array) -> pa.Array:
-        return curves.keys(vectors)
+        found = curves.keys(vectors)
+        return pa.ListArray.from_arrays(found.shape[1] * np.arange(len(found) + 1), found.ravel())
+
+    return rows.withColumn("keys", F.arrow_udf(keys, "array<bigint>")("vector"))
 
-    keyed = checkpoint(
-        points.select("id", "asks", F.arrow_udf(keys, "array<bigint>")("vector").alias("keys"))
-    )
-    entries = keyed.select("id", "asks", F.posexplode("keys").alias("curve", "key"))
-    is_candidate = (~F.col("asks")).cast("int")
-    numbered = running_totals(entries, ["curve"], ["key", "id", "asks"], {"rows": is_candidate})
-    return written_table(numbered.selectExpr("id", "asks", "curve", "rows_before AS place"))
 
+def _shard(keyed: DataFrame, rows: int, settings: CurveSettings) -> Column:
+    """A row's stretch of the first curve. A key too frequent for one is dealt over several."""
+    shards = max(math.ceil(rows / settings.shard_rows), settings.least_shards)
+    key, ticket = F.col("keys")[0], F.shiftrightunsigned(F.xxhash64("id"), 32) / 2.0**32
+    sample = keyed.where(ticket * rows < min(_KEYS_PER_SHARD * shards, _MOST_KEYS)).select(key)
+    # Gaps between single sampled keys vary widely, and those between every sixteenth little.
+    fences = np.sort(sample.toArrow()[0].to_numpy())[15::16]
 
-def _needed_reach(
-    probes: pa.Table, indexed: DataFrame, places: DataFrame, k: int, recall: float
-) -> int:
-    """Within how many places, on their best curve, a share of the probes' true neighbours lie."""
+    def shard(keys: pa.Array, tickets: pa.Array) -> pa.Array:
+        first, last = (fences.searchsorted(keys.to_numpy(), side) for side in ("left", "right"))
+        along = (first + tickets.to_numpy() * (last - first + 1)) / (len(fences) + 1)
+        return pa.array((along * shards).astype(np.int32))
+
+    return F.arrow_udf(shard, "int")(key, ticket)
+
+
+def _true_neighbours(probes: pa.Table, indexed: DataFrame, k: int) -> DataFrame:
+    """The k nearest of a few queries, from one pass over all candidates."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        everything = [(probe, slice(len(probes), None)) for probe in range(len(probes))]
         for batch in batches:
             rows = pa.concat_tables([probes.cast(batch.schema), pa.table(batch)])
-            everything = dict.fromkeys(range(len(probes)), slice(len(probes), None))
             yield from _best(rows, everything, k).to_batches()
 
-    truth = checkpoint(ranked(indexed.mapInArrow(scan, _HITS), k))
-    pair = "query_id", "vec_id"
-    ends = truth.select(*pair, F.stack(F.lit(2), "query_id", F.lit(True), "vec_id", F.lit(False)))
-    gaps = (
-        places.join(F.broadcast(ends.toDF(*pair, "id", "asks")), ["id", "asks"])
-        .groupBy(*pair, "curve")
-        .agg((F.max("place") - F.min("place")).alias("gap"))
-        .groupBy(*pair)
-        .agg(F.min("gap").alias("gap"))
-    )
-    return gaps.agg(F.ceil(F.percentile("gap", recall))).first()[0] or 0
+    return checkpoint(ranked(indexed.mapInArrow(scan, _HITS), k))
 
 
-def _best(rows: pa.Table, windows: dict[int, slice], k: int) -> pa.Table:
-    """For each query, given by its row, the k nearest among its window of rows."""
-    ids, vectors, hits = rows["id"].to_numpy(), _scaled_rows(rows["vector"]), Hits(k, np.float64)
+def _meetings(planned: DataFrame, asked: DataFrame, indexed: DataFrame, most: int) -> DataFrame:
+    """Queries and candidates by `shard` and `turn`. A shard takes `most` visitors in a turn."""
+    turns = measure(planned.groupBy("shard").agg(F.ceil(F.count("*") / most).alias("turns")))
+    guests, hosts = (
+        join_on(rows, turns.lookup, ["shard"], "inner")
+        for rows in (planned.join(asked, "id"), indexed)
+    )
+    guests = guests.withColumn("turn", F.pmod(F.xxhash64("id"), "turns") + 1)
+    hosts = hosts.withColumn("turn", F.explode(F.sequence(F.lit(1), "turns")))
+    return guests.unionByName(hosts, allowMissingColumns=True).drop("turns")
+
+
+def _merged_windows(rows: pa.Table, curves: Curves) -> Iterator[tuple[int, np.ndarray]]:
+    """The row of each query in a shard, and those of the candidates in any of its windows."""
+    windows = rows["windows"].combine_chunks()
+    candidates = np.flatnonzero(windows.is_null())
+    keys = curves.keys(rows["vector"].take(candidates)).T
+    order = keys.argsort(axis=1)
+    members = candidates[order]
+
+    on_curve, lows, highs = (field.to_numpy() for field in windows.flatten().flatten())
+    starts, ends = np.zeros((2, len(on_curve)), np.int64)
+    for curve, ordered in enumerate(np.take_along_axis(keys, order, axis=1)):
+        here = on_curve == curve
+        starts[here] = ordered.searchsorted(lows[here], "left")
+        ends[here] = ordered.searchsorted(highs[here], "right")
+
+    spans = zip(windows.value_parent_indices().to_numpy(), on_curve, starts, ends, strict=True)
+    for query, own in groupby(spans, itemgetter(0)):
+        inside = np.zeros(len(rows), bool)
+        for _, curve, start, end in own:
+            inside[members[curve, start:end]] = True
+        yield query, np.flatnonzero(inside)
+
+
+def _best(rows: pa.Table, searches: Iterable[tuple[int, slice | np.ndarray]], k: int) -> pa.Table:
+    """For each query, given by its row, the k nearest among the rows given with it."""
+    ids, vectors, hits = rows["id"].to_numpy(), scaled_rows(rows["vector"]), Hits(k, np.float64)
     lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-    for query, window in windows.items():
+    for query, among in searches:
         # Unlike a matrix product, this adds up every row in the same order, so equal vectors tie.
-        products = np.einsum("ij,j->i", vectors[window], vectors[query])
-        hits.add(ids[query], ids[window], products / (lengths[window] * lengths[query]))
+        products = np.einsum("ij,j->i", vectors[among], vectors[query])
+        hits.add(ids[query], ids[among], products / (lengths[among] * lengths[query]))
     return hits.table()
-
-
-def _scaled_rows(vectors: pa.Array | pa.ChunkedArray, least_width: int = 1) -> np.ndarray:
-    """The vectors as doubles, each times a power of two that keeps its squares within range."""
-    rows = matrix(vectors, least_width).astype(np.float64)
-    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-
-
-def _unit_rows(vectors: pa.Array | pa.ChunkedArray, least_width: int = 1) -> np.ndarray:
-    rows = _scaled_rows(vectors, least_width)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)

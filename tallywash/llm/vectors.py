@@ -6,6 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywash.operators.joins import measure
 from tallywash.operators.ordering import first_per_key
 from tallywash.sources.scratch import checkpoint_observed
 
@@ -13,14 +14,18 @@ from tallywash.sources.scratch import checkpoint_observed
 def usable(rows: DataFrame, condition: Column) -> DataFrame:
     """`id` and `vector` of the rows whose `embedding` is all finite and meets the condition.
 
-    A null `vec_id` takes no part. Rows that share one count once, with their least vector.
+    A null `vec_id` takes no part. Rows that share one count once, with their least vector, and no
+    vectors but theirs are shuffled unless their ids are too many to broadcast.
     """
+    id_ = F.col("vec_id").cast("bigint").alias("id")
     finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
-    return (
-        rows.where(F.col("vec_id").isNotNull() & finite & condition)
-        .groupBy(F.col("vec_id").cast("bigint").alias("id"))
-        .agg(F.min("embedding").alias("vector"))
-    )
+    named = rows.where(F.col("vec_id").isNotNull())
+    sound = named.where(finite & condition).select(id_, F.col("embedding").alias("vector"))
+    repeated = measure(named.groupBy(id_).count().where("count > 1").select("id"))
+    if not repeated.count:
+        return sound
+    least = sound.join(repeated.lookup, "id", "left_semi").groupBy("id").agg(F.min("vector"))
+    return sound.join(repeated.lookup, "id", "left_anti").union(least)
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -39,6 +44,12 @@ def matrix(vectors: pa.Array | pa.ChunkedArray, least_width: int = 1) -> np.ndar
     return rows
 
 
+def scaled_rows(vectors: pa.Array | pa.ChunkedArray, least_width: int = 1) -> np.ndarray:
+    """The vectors as doubles, each times a power of two that keeps its squares within range."""
+    rows = matrix(vectors, least_width).astype(np.float64)
+    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+
+
 class Hits:
     """The best matches that one task finds for each of its queries."""
 

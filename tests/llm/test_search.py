@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from tallywash.llm import queries, reference_sql
-from tallywash.llm.curve_search import CurveSettings, hilbert_keys, nearest
+from tallywash.llm.curve_pages import paginate, visits
+from tallywash.llm.curve_search import CurveSettings, nearest
+from tallywash.llm.hilbert import hilbert_keys
 from tallywash.llm.impact_search import ImpactIndex, top_k
 from tests.building import values
 from tests.comparing import assert_matches_sql
@@ -72,7 +74,7 @@ def test_recall_holds_for_queries_that_were_no_probes(spark, clusters):
     draw = np.random.default_rng(clusters)
     centres = draw.normal(0, 3, (clusters, 48)) + 5 if clusters > 1 else np.zeros((1, 48))
     rows = centres[draw.integers(clusters, size=4000)] + draw.normal(size=(4000, 48))
-    everything, settings = vectors(spark, rows), CurveSettings(probes=64, stretch_rows=500)
+    everything, settings = vectors(spark, rows), CurveSettings(probes=64, shard_rows=150)
     found = values(nearest(everything.where("vec_id % 10 = 0"), everything, 5, settings))
     rows = unit(rows)
     truth = {(query, row) for query, _, row, _ in best_of_all(rows, range(0, 4000, 10), 5)}
@@ -81,6 +83,34 @@ def test_recall_holds_for_queries_that_were_no_probes(spark, clusters):
     assert all(abs(score - rows[query] @ rows[row]) < 1e-12 for query, _, row, score in found)
 
 
+def test_a_query_visits_the_shards_of_its_neighbouring_keys_and_no_others(spark):
+    rows = [(key, [key, -key], key // 100, None) for key in range(3000)]
+    rows += [(key, [key, -key], None, key) for key in (0, 1499, 2950)]
+    points = table(spark, rows, "id bigint, keys array<bigint>, shard int, mark bigint")
+    planned = visits(paginate(points), reach=2, least_rows=3).collect()
+    assert {visit.id for visit in planned} == {0, 1499, 2950}
+    for query, _, windows in planned:
+        for curve, low, high in windows:
+            first, last = sorted((abs(low), abs(high)))
+            assert first <= max(query - 2, 0) and query + 2 <= last < first + 300
+            visited = {v.shard for v in planned if v.id == query and (curve, low, high) in v.windows}
+            assert visited == set(range(first // 100, last // 100 + 1))
+
+
+def test_a_crowd_of_near_copies_is_searched_whole_and_reruns_agree(spark):
+    draw = np.random.default_rng(0)
+    rows = draw.normal(size=(1500, 16))
+    rows[::3] = rows[0] + draw.normal(0, 1e-4, (500, 16))
+    everything, settings = vectors(spark, rows), CurveSettings(curves=4, shard_rows=40)
+    found, again = (
+        values(nearest(given.where("vec_id % 10 = 0"), given, 5, settings))
+        for given in (everything, everything.repartition(5))
+    )
+    truth = best_of_all(unit(rows), range(0, 1500, 30), 5)
+    assert [hit[:3] for hit in found if hit[0] % 3 == 0] == [hit[:3] for hit in truth]
+    assert found == again
+
+
 def test_copies_of_one_vector_tie_to_the_smallest_ids(spark):
     rows = np.random.default_rng(0).normal(size=(900, 8))
     rows[::3] = rows[0]
