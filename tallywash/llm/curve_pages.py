@@ -12,14 +12,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywash.operators.joins import attach
+from tallywash.operators.joins import attach, join_on
 from tallywash.sources.scratch import written_table
 
 # The average number of rows on a page.
 PAGE_ROWS = 16
 
 # Wide windows are put together from runs of pages, about this many to each side of the query.
-_RUNS_PER_SIDE = 8
+_RUNS_PER_SIDE = 2
 
 _PARTS = (
     "curve int, page bigint, mark bigint, asks boolean, "
@@ -72,8 +72,8 @@ def needed_reach(pages: DataFrame, pairs: DataFrame, share: float) -> int:
 def visits(pages: DataFrame, reach: int, least_rows: int) -> DataFrame:
     """Each query's `id` with every `shard` that it has to search, and its `windows` there.
 
-    A window is a `curve` and the keys from `low` to `high`. It covers at least `reach` pages to each
-    side of the query, and that on the first curve at least `least_rows` rows if there are so many.
+    A window is a `curve` and the keys from `low` to `high`. It covers at least `reach` pages to
+    each side of the query, and on the first curve at least `least_rows` rows if there are so many.
     """
     run_pages = max(reach // _RUNS_PER_SIDE, 1)
 
@@ -86,8 +86,9 @@ def visits(pages: DataFrame, reach: int, least_rows: int) -> DataFrame:
         F.col("mark").alias("id"), "curve", F.explode(around).alias("run")
     )
     runs = _spanning(pages.where("NOT asks").withColumn("run", run_of(F.col("page"))), "run")
+    # A query's runs are few and come from different tasks, so one shuffle serves both groupings.
     return (
-        _spanning(wanted.join(runs, ["curve", "run"]), "id")
+        _spanning(join_on(wanted, runs, ["curve", "run"], "inner").repartition("id"), "id")
         .select("id", F.explode("shards").alias("shard"), "curve", "low", "high")
         .groupBy("id", "shard")
         .agg(F.collect_list(F.struct("curve", "low", "high")).alias("windows"))

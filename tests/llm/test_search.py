@@ -90,10 +90,10 @@ def test_a_query_visits_the_shards_of_its_neighbouring_keys_and_no_others(spark)
     planned = visits(paginate(points), reach=2, least_rows=3).collect()
     assert {visit.id for visit in planned} == {0, 1499, 2950}
     for query, _, windows in planned:
-        for curve, low, high in windows:
-            first, last = sorted((abs(low), abs(high)))
+        for window in windows:
+            first, last = sorted((abs(window.low), abs(window.high)))
             assert first <= max(query - 2, 0) and query + 2 <= last < first + 300
-            visited = {v.shard for v in planned if v.id == query and (curve, low, high) in v.windows}
+            visited = {v.shard for v in planned if v.id == query and window in v.windows}
             assert visited == set(range(first // 100, last // 100 + 1))
 
 
