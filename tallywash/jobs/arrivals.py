@@ -1,27 +1,37 @@
 """Find what is new among growing deliveries, without reading the earlier ones again.
 
-Names and numbers alone decide what is new. The span that the new ones cover, in time or in line
-numbers, then tells the scan what to skip, so a late arrival costs more reading but is never missed.
+Names, sizes and numbers alone decide what is new. The span that the new ones cover, in time or in
+line numbers, then tells the scan what to skip, so a late arrival costs more reading but is never
+missed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywash.operators.joins import key_span, matching_rows, measure
+from tallywash.operators.joins import attach, key_span, matching_rows, measure
 from tallywash.operators.partitions import spread
 from tallywash.sources.deliveries import list_files, read_files
 
 
 def new_files(
-    spark: SparkSession, folder: str, known: DataFrame | None
+    spark: SparkSession, folder: str, seen: DataFrame | None, known: DataFrame | None
 ) -> tuple[DataFrame, DataFrame]:
-    """The names and the lines of the folder's plain files whose `file_name` is not `known`."""
+    """`file_name` and `length` of the folder's plain files not `seen` so, and their new lines.
+
+    A file that has grown is read again, and its lines after the last `known` one are new.
+    """
     listed = list_files(spark, folder)
-    if known is not None:
-        listed = listed.join(known, "file_name", "left_anti")
-    unseen = measure(listed, oldest=F.min("modified")).select("file_name")
+    if seen is not None:
+        listed = listed.join(seen, ["file_name", "length"], "left_anti")
+    unseen = measure(listed, oldest=F.min("modified")).select("file_name", "length")
     lines = spread(read_files(spark, folder, unseen.facts["oldest"]))
-    return unseen.rows, matching_rows(lines, unseen, ["file_name"])
+    lines = matching_rows(lines, unseen, ["file_name"])
+    if seen is not None and not matching_rows(seen, unseen, ["file_name"]).isEmpty():
+        taken = matching_rows(known, unseen, ["file_name"])
+        ends = taken.groupBy("file_name").agg(F.max("line_id").alias("last"))
+        marked = attach(lines, ends, ["file_name"])
+        lines = marked.where("last IS NULL OR line_id > last").drop("last")
+    return unseen.rows, lines
 
 
 def new_lines(lines: DataFrame, known: DataFrame | None) -> DataFrame:

@@ -32,16 +32,17 @@ def run(
 
     Accepted files send their good lines to `published` and the others to `quarantine`. All lines
     of refused files go to `held_back`, and so do lines that come 'after_verdict' on their file.
-    With `text_files` the source is a folder of plain files, each of which must arrive whole.
+    With `text_files` the source is a folder of plain files, whose sizes are kept in `files`.
     """
-    store = Store(spark, output)
+    store, writes = Store(spark, output), {}
     if text_files:
-        _, lines = new_files(spark, source, store.get("verdicts"))
+        arrived, lines = new_files(spark, source, store.get("files"), _routed_lines(store))
+        writes["files"] = Append(arrived)
     else:
         lines = new_lines(ORDER_JSON_LINES.read(spark, source), _routed_lines(store))
     routed, decided = gate(lines, store.get("verdicts"), max_bad_share)
     accepted, sound = F.col("accepted"), F.isnull("fault")
-    writes = {
+    writes |= {
         "verdicts": Append(decided.rows),
         "published": Append(routed.where(accepted & sound).select(*LINE_FIELDS)),
         "quarantine": Append(routed.where(accepted & ~sound).select(*LINE_FIELDS, "fault")),

@@ -2,7 +2,8 @@
 
 A run loads only what no earlier run has, so it can be repeated after a stop or pointed at growing
 deliveries. Lines in a table are known by their file's name and `line_id`; with `text_files` the
-source is a folder of plain files, which are known by their names, kept in the table `files`.
+source is a folder of plain files, whose names and sizes are kept in the table `files`. Lines that
+are appended to a file are loaded by the next run.
 """
 
 from collections.abc import Callable
@@ -55,12 +56,11 @@ def _ingest(
     """Add the new lines to the store's tables, parsing and writing each only once."""
     if "records" in store and text_files != ("files" in store):
         raise ValueError(f"{store.root} cannot take both plain files and tables of lines")
-    writes = {}
+    writes, known = {}, loaded_lines(store) if "records" in store else None
     if text_files:
-        names, lines = new_files(store.spark, source, store.get("files"))
-        writes["files"] = Append(names)
+        arrived, lines = new_files(store.spark, source, store.get("files"), known)
+        writes["files"] = Append(arrived)
     else:
-        known = loaded_lines(store) if "records" in store else None
         lines = new_lines(table.read(store.spark, source), known)
 
     status, counts, folder = F.col("status"), Observation(), store.draft_folder()

@@ -7,9 +7,9 @@ from tallywash.operators.joins import attach
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_name` and `modified`, in microseconds, of each file under a folder. None is opened."""
+    """`file_name`, `length` and `modified` (microseconds) of a folder's files. None is opened."""
     listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return listing.select(_file_name(), _modified().alias("modified"))
+    return listing.select(_file_name(), "length", _modified().alias("modified"))
 
 
 def read_files(spark: SparkSession, folder: str, modified_from: int | None) -> DataFrame:

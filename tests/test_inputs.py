@@ -71,6 +71,24 @@ def test_growing_deliveries_pass_through_a_chain_of_jobs_once(spark, tmp_path):
     assert values(by_category, "category", "orders", "revenue") == [("toys", 2, 17)]
 
 
+def test_lines_appended_to_a_plain_file_are_loaded_or_held_back_once(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    gated, loaded = (str(tmp_path / step) for step in "ab")
+    for appended in ({"a": [1, 2], "empty": []}, {"a": [3], "b": [4], "empty": [5]}, {}):
+        for name, numbers in appended.items():
+            with (inbox / name).open("a") as file:
+                file.writelines(f"{json.dumps(order(number))}\n" for number in numbers)
+        file_gate.run(spark, str(inbox), gated, text_files=True)
+        ingest.run_orders(spark, str(inbox), loaded, text_files=True)
+
+    assert values(Store(spark, loaded).read("records"), "order_id") == [1, 2, 3, 4, 5]
+    gate = Store(spark, gated)
+    assert values(gate.read("verdicts"), "lines") == [1, 1, 2]
+    assert values(gate.read("published"), "line_id") == [1, 1, 1, 2]
+    assert values(gate.read("held_back"), "line_id", "fault") == [(3, "after_verdict")]
+
+
 def test_plain_files_are_ingested_once_each(spark, tmp_path, output):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
