@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tallywash.llm.curve_pages import needed_reach, paginate, visits
 from tallywash.llm.hilbert import Curves
+from tallywash.llm.samples import lowest_hashes, ticket
 from tallywash.llm.vectors import Hits, ranked, scaled_rows, usable
 from tallywash.operators.joins import attach, join_on, measure
 from tallywash.operators.ordering import first_per_key
@@ -69,12 +70,13 @@ def nearest(
     asked = checkpoint(usable(queries, not_zero))
     # Equal vectors tie, so the k + 1 lowest ids stand for all of them in every possible answer.
     foremost = _first_copies(usable(candidates, not_zero), k + 1)
-    sample = _sample(foremost, settings.fit_rows)
+    sample = lowest_hashes(foremost, "id", settings.fit_rows).toArrow()
     curves = Curves.fit(sample["vector"], settings.curves, settings.seed)
     keyed, found = written_observed(_with_keys(foremost, curves), F.count("*").alias("rows"))
     indexed = keyed.withColumn("shard", _shard(keyed, found["rows"], settings))
 
-    truth = _true_neighbours(_sample(asked, settings.probes), keyed.drop("keys"), k)
+    probes = lowest_hashes(asked, "id", settings.probes).toArrow()
+    truth = _true_neighbours(probes, keyed.drop("keys"), k)
     marks = F.broadcast(truth.selectExpr("vec_id AS id", "vec_id AS mark").distinct())
     pages = paginate(
         indexed.join(marks, "id", "left").unionByName(
@@ -100,10 +102,6 @@ def _first_copies(rows: DataFrame, count: int) -> DataFrame:
     return attach(hashed, last, same).where("last IS NULL OR id <= last").select(*rows.columns)
 
 
-def _sample(rows: DataFrame, limit: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64("id")).limit(limit).toArrow()
-
-
 def _with_keys(rows: DataFrame, curves: Curves) -> DataFrame:
     def keys(vectors: pa.Array) -> pa.Array:
         found = curves.keys(vectors)
@@ -115,8 +113,8 @@ def _with_keys(rows: DataFrame, curves: Curves) -> DataFrame:
 def _shard(keyed: DataFrame, rows: int, settings: CurveSettings) -> Column:
     """A row's stretch of the first curve. A key too frequent for one is dealt over several."""
     shards = max(math.ceil(rows / settings.shard_rows), settings.least_shards)
-    key, ticket = F.col("keys")[0], F.shiftrightunsigned(F.xxhash64("id"), 32) / 2.0**32
-    sample = keyed.where(ticket * rows < min(_KEYS_PER_SHARD * shards, _MOST_KEYS)).select(key)
+    key, sampled = F.col("keys")[0], min(_KEYS_PER_SHARD * shards, _MOST_KEYS)
+    sample = keyed.where(ticket("id") * rows < sampled).select(key)
     # Gaps between single sampled keys vary widely, and those between every sixteenth little.
     fences = np.sort(sample.toArrow()[0].to_numpy())[15::16]
 
@@ -125,7 +123,7 @@ def _shard(keyed: DataFrame, rows: int, settings: CurveSettings) -> Column:
         along = (first + tickets.to_numpy() * (last - first + 1)) / (len(fences) + 1)
         return pa.array((along * shards).astype(np.int32))
 
-    return F.arrow_udf(shard, "int")(key, ticket)
+    return F.arrow_udf(shard, "int")(key, ticket("id"))
 
 
 def _true_neighbours(probes: pa.Table, indexed: DataFrame, k: int) -> DataFrame:

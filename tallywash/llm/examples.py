@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywash.llm.samples import lowest_hashes
 from tallywash.llm.workers import plain_text
 
 
@@ -18,9 +19,7 @@ def labelled(docs: DataFrame, labels: DataFrame, column: str, max_per_label: int
         .agg(F.max(column).cast("int").alias("label"))
     )
     zeros, ones = (
-        marks.where(F.col("label") == label)
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_per_label)
+        lowest_hashes(marks.where(F.col("label") == label), "doc_id", max_per_label)
         for label in (0, 1)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(zeros.union(ones)), "doc_id")
