@@ -3,24 +3,52 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywash.llm.near_duplicates import groups
 from tallywash.llm.samples import lowest_hashes
 from tallywash.llm.workers import plain_text
+from tallywash.operators.joins import join_on
+from tallywash.sources.scratch import checkpoint, release, written_table
 
 
-def labelled(docs: DataFrame, labels: DataFrame, column: str, max_per_label: int) -> DataFrame:
+def labelled(
+    docs: DataFrame, labels: DataFrame, column: str, max_per_label: int | None = None
+) -> DataFrame:
     """`text` and `label` of the documents that `column` of `labels` marks with 0 or 1.
 
     Of each label, the `max_per_label` ids with the lowest hashes are taken, which bounds what is
-    broadcast. Null ids and other values label nothing. An id that has both labels counts as 1.
+    broadcast, or all if it is None. Null ids and other values label nothing. An id that has both
+    labels counts as 1.
     """
     marks = (
         labels.where(F.col("doc_id").isNotNull() & F.col(column).isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max(column).cast("int").alias("label"))
     )
-    zeros, ones = (
-        lowest_hashes(marks.where(F.col("label") == label), "doc_id", max_per_label)
-        for label in (0, 1)
-    )
-    texts = docs.select("doc_id", "text").join(F.broadcast(zeros.union(ones)), "doc_id")
+    if max_per_label is None:
+        texts = join_on(docs.select("doc_id", "text"), marks, ["doc_id"], "inner")
+    else:
+        zeros, ones = (
+            lowest_hashes(marks.where(F.col("label") == label), "doc_id", max_per_label)
+            for label in (0, 1)
+        )
+        texts = docs.select("doc_id", "text").join(F.broadcast(zeros.union(ones)), "doc_id")
     return texts.select(plain_text("text").alias("text"), "label")
+
+
+def one_per_group(examples: DataFrame, max_per_label: int) -> DataFrame:
+    """One `text` for each `label`, 0 or 1, that occurs in a group of near duplicates.
+
+    Equal texts count as 1 if any of them does. Texts that differ keep their labels, since a single
+    word can decide. The `max_per_label` are drawn from the groups, so copies crowd nothing out.
+    """
+    texts = written_table(
+        examples.where(F.col("label").isin(0, 1))
+        .select(plain_text("text").alias("text"), "label")
+        .withColumn("doc_id", F.xxhash64("text"))
+    )
+    marks = texts.groupBy("doc_id").agg(F.max("label").alias("label"))
+    members = marks.join(groups(texts).select("doc_id", "component_id").distinct(), "doc_id")
+    firsts = members.groupBy("component_id", "label").agg(F.min("doc_id").alias("doc_id"))
+    sample = checkpoint(labelled(texts, checkpoint(firsts), "label", max_per_label).distinct())
+    release(texts)
+    return sample

@@ -69,9 +69,10 @@ def held_out() -> Column:
 def toxicity_model(
     spark: SparkSession, data_dir: str, max_per_label: int = 10_000
 ) -> toxicity.SubwordModel:
-    """Learned from up to `max_per_label` documents of each label, none of them `held_out`."""
+    """Learned from up to `max_per_label` near-duplicate groups of each label, none `held_out`."""
     corpus, labels = (load(spark, data_dir, name) for name in ("documents", "labels"))
-    return toxicity.fit(labelled(corpus, labels.where(~held_out()), "toxic", max_per_label))
+    examples = labelled(corpus, labels.where(~held_out()), "toxic")
+    return toxicity.fit(examples, toxicity.Training(max_examples=2 * max_per_label))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,13 @@ linear layer, and both are trained together, as in Joulin et al., "Bag of Tricks
 Classification" (2016). A misspelling that was never seen still shares most n-grams with its word.
 
 A few words make a whole text toxic, and an average would drown them in what the other words happen
-to have in common. So Spark first measures how well each n-gram separates the labels. Only the most
-telling get a vector other than zero, and each learns at a pace that follows its evidence.
+to have in common. So Spark first measures how well each n-gram separates the labels. Every bucket
+of n-grams has a vector, which starts at zero and learns at a pace that follows its evidence.
 """
 
+import re
 import string
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,27 +21,29 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywash.llm.examples import one_per_group
 from tallywash.llm.spans import GOLDEN
-from tallywash.llm.workers import PerWorker, for_python, map_texts, plain_text, text_slices
-from tallywash.sources.scratch import checkpoint_observed
+from tallywash.llm.workers import PerWorker, for_python, map_texts, text_slices
 
 LONGEST_NGRAM = 6
 BUCKET_BITS = 22
 
+_SEPARATORS = string.punctuation + string.whitespace
+_WORD = re.compile(f"[^{re.escape(_SEPARATORS)}]+")
+
 # For each ASCII code, and last for all higher ones: whether the character belongs to a word.
-_IN_WORD = ~np.isin(np.arange(129), list((string.punctuation + string.whitespace).encode()))
+_IN_WORD = ~np.isin(np.arange(129), list(_SEPARATORS.encode()))
 
 
 @dataclass(frozen=True)
 class Training:
     """How a model is fitted.
 
-    The numpy part sees at most `max_examples` texts, each as at most `vocabulary` n-gram shares.
+    The numpy part sees at most `max_examples` whole texts, up to half of that for each label.
     `text_ngrams` is the size of text in which one occurrence of the best n-gram is an input of 1.
     """
 
     max_examples: int = 20_000
-    vocabulary: int = 2048
     dimensions: int = 16
     steps: int = 600
     batch_size: int = 256
@@ -51,7 +55,10 @@ class Training:
 
 @dataclass(frozen=True)
 class SubwordModel:
-    """The n-gram `buckets` that have `embeddings`, and the layer on top of their average."""
+    """The `embeddings` of all `buckets` in the examples, and the layer on top of their average.
+
+    The vector of any other bucket is still zero, and is not stored.
+    """
 
     buckets: np.ndarray
     embeddings: np.ndarray
@@ -62,47 +69,23 @@ class SubwordModel:
 def fit(examples: DataFrame, training: Training = Training()) -> SubwordModel:
     """Learn from rows of `text` and `label`, where 1 is toxic and 0 is not.
 
-    Other labels are ignored. Equal texts count once, and as toxic if any of them is. With only one
-    label the model gives every text that label, and with no example the score 0.5.
+    Other labels are ignored. Equal texts count once, and as toxic if any of them is. Near
+    duplicates count once for each label, or their ordinary words would pass for evidence. With only
+    one label the model gives every text that label, and with no example the score 0.5.
     """
-    distinct, found = checkpoint_observed(
-        examples.where(F.col("label").isin(0, 1))
-        .groupBy(plain_text("text").alias("text"))
-        .agg(F.max("label").alias("label")),
-        F.count_if(F.col("label") == 0).alias("clean"),
-        F.count_if(F.col("label") == 1).alias("toxic"),
-    )
-    telling = (
-        _evidence(distinct, found["clean"], found["toxic"])
-        .orderBy(F.desc("evidence"), "bucket")
-        .limit(training.vocabulary)
-        .toArrow()
-    )
-    buckets, evidence = telling["bucket"].to_numpy(), telling["evidence"].to_numpy()
-    rows_of = PerWorker(examples.sparkSession, _row_table, buckets)
-
-    def as_lists(texts: pa.Array) -> pa.Array:
-        owners, *columns = _bags(texts, rows_of.get())
-        offsets = owners.searchsorted(np.arange(len(texts) + 1))
-        lists = [pa.ListArray.from_arrays(offsets, column) for column in columns]
-        return pa.StructArray.from_arrays(lists, ["rows", "shares"])
-
-    bag = map_texts(as_lists, "text", "rows array<int>, shares array<float>")
-    sample = (
-        distinct.select("label", bag.alias("bag"), F.xxhash64("text").alias("draw"))
-        .orderBy("draw")
-        .limit(training.max_examples)
-        .select("label", "bag.*")
-        .toArrow()
-    )
+    sample = one_per_group(examples, training.max_examples // 2)
+    bags, words = _word_bags(sample)
+    toxic = int(np.count_nonzero(bags["label"]))
+    seen = _evidence(sample, len(bags) - toxic, toxic).toArrow().sort_by("bucket")
+    buckets, evidence = seen["bucket"].to_numpy(), seen["evidence"].to_numpy()
     pace = training.text_ngrams * evidence / evidence.max(initial=1e-9)
-    return SubwordModel(buckets, *_train(sample.combine_chunks(), pace, training))
+    return SubwordModel(buckets, *_train(bags, _spellings(words, buckets), pace, training))
 
 
 def score(docs: DataFrame, model: SubwordModel, text: str = "text") -> DataFrame:
     """Add `toxicity`, from 0 to 1, replacing a column of that name. Each row is scored on its own.
 
-    A null or empty text averages to the zero vector, like any text without a telling n-gram.
+    A null or empty text averages to the zero vector, like any text without a known n-gram.
     """
     return for_python(docs).withColumn("toxicity", _toxicity(docs, model, text))
 
@@ -138,41 +121,86 @@ def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _toxicity(docs: DataFrame, model: SubwordModel, text: str) -> Column:
-    rows_of = PerWorker(docs.sparkSession, _row_table, model.buckets)
+    # The layer is linear, so it can be applied before averaging. That leaves one number per bucket.
+    margins = model.embeddings @ (model.output[:, 1] - model.output[:, 0])
+    margin_of = PerWorker(docs.sparkSession, _by_bucket, model.buckets, margins)
+    bias = model.bias[1] - model.bias[0]
 
     def chances(texts: pa.Array) -> pa.Array:
-        owners, rows, shares = _bags(texts, rows_of.get())
-        averages = np.zeros((len(texts), len(model.output)))
-        np.add.at(averages, owners, model.embeddings[rows] * shares[:, None])
-        return pa.array(_softmax(averages @ model.output + model.bias)[:, 1])
+        owners, buckets = subwords(texts)
+        sums = np.bincount(owners, margin_of.get().take(buckets), len(texts))
+        return pa.array(_chance(sums / np.bincount(owners, minlength=len(texts)).clip(1) + bias))
 
     return map_texts(chances, text, "double")
 
 
-def _row_table(buckets: np.ndarray) -> np.ndarray:
-    """For every bucket, its row among the embeddings or -1."""
-    rows = np.full(1 << BUCKET_BITS, -1, np.int32)
-    rows[buckets] = np.arange(len(buckets))
-    return rows
+def _by_bucket(buckets: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For every bucket there is, its value or 0."""
+    table = np.zeros(1 << BUCKET_BITS, values.dtype)
+    table[buckets] = values
+    return table
 
 
-def _bags(texts: pa.Array, rows_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse bags, in order of text: its number, an embedding's row, and that n-gram's share."""
-    owners, buckets = subwords(texts)
-    rows = rows_of.take(buckets)
-    known = np.flatnonzero(rows >= 0)
-    holders, held, counts = _tally(owners[known], rows[known])
-    return holders, held, (counts / np.bincount(owners)[holders]).astype(np.float32)
+def _word_bags(examples: DataFrame) -> tuple[pa.Table, pa.Array]:
+    """Each text's `label`, the numbers of its `words` and their `counts`, and the words by number.
 
-
-def _tally(owners: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a bucket or row, and how often each occurs."""
-    pairs, counts = np.unique(owners.astype(np.int64) << 32 | items, return_counts=True)
-    return pairs >> 32, pairs.astype(np.int32), counts
+    With `_spellings` this holds every n-gram of every text, in far less room than a list of them.
+    """
+    numbers: dict[str, int] = {}
+    labels, words, counts = [], [], []
+    for row in examples.orderBy(F.xxhash64("text")).toLocalIterator(prefetchPartitions=True):
+        bag = Counter(_WORD.findall(row["text"].lower()))
+        labels.append(row["label"])
+        words.append(np.array([numbers.setdefault(word, len(numbers)) for word in bag], np.int32))
+        counts.append(np.fromiter(bag.values(), np.int32))
+    lists = [pa.array(column, pa.list_(pa.int32())) for column in (words, counts)]
+    bags = pa.table([pa.array(labels, pa.int32()), *lists], ["label", "words", "counts"])
+    return bags, pa.array(list(numbers), pa.large_string())
+
+
+def _spellings(words: pa.Array, buckets: np.ndarray) -> pa.Array:
+    """For each word, the places of all its n-grams among `buckets`."""
+    row_of = _by_bucket(buckets, np.arange(len(buckets), dtype=np.int32))
+    lists = []
+    for part in text_slices(words):
+        owners, held = subwords(part)
+        order = owners.argsort(stable=True)
+        offsets = owners[order].searchsorted(np.arange(len(part) + 1))
+        lists.append(pa.ListArray.from_arrays(offsets, row_of[held[order]]))
+    return pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks()
+
+
+def _joined(lists: pa.Array, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of the chosen lists, one list after the other, and the size of each list."""
+    offsets = lists.offsets.to_numpy()
+    sizes = offsets[chosen + 1] - offsets[chosen]
+    places = np.repeat(offsets[chosen + 1] - np.cumsum(sizes), sizes)
+    places += np.arange(len(places))
+    return lists.values.to_numpy().take(places).astype(np.intp), sizes
+
+
+def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sum of each run of `sizes` values."""
+    sums, filled = np.zeros(len(sizes)), sizes > 0
+    sums[filled] = np.add.reduceat(values, (np.cumsum(sizes) - sizes)[filled])
+    return sums
+
+
+def _used(numbers: np.ndarray, bound: int) -> np.ndarray:
+    """The distinct ones of numbers below `bound`, found without sorting."""
+    present = np.zeros(bound, bool)
+    present[numbers] = True
+    return np.flatnonzero(present)
+
+
+def _once_per_text(owners: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """Each bucket, once for every text that holds it."""
+    pairs = np.sort(owners.astype(np.int64) << 32 | buckets)
+    return pairs[np.diff(pairs, prepend=-1) != 0].astype(np.int32)
 
 
 def _evidence(examples: DataFrame, clean: int, toxic: int) -> DataFrame:
-    """Each `bucket` that tells the labels apart, with its `evidence`.
+    """Each `bucket` in the examples, with its `evidence`.
 
     That is how much likelier one label's texts are to hold it, as a smoothed log ratio, times the
     standard errors by which this differs from chance in a G-test.
@@ -183,7 +211,7 @@ def _evidence(examples: DataFrame, clean: int, toxic: int) -> DataFrame:
         for batch in batches:
             for label in (0, 1):
                 for part in text_slices(batch["text"].filter(pc.equal(batch["label"], label))):
-                    np.add.at(counts[label], _tally(*subwords(part))[1], np.int32(1))
+                    np.add.at(counts[label], _once_per_text(*subwords(part)), np.int32(1))
         seen = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch([seen, *counts.take(seen, axis=1)], ["bucket", "clean", "toxic"])
 
@@ -203,41 +231,68 @@ def _evidence(examples: DataFrame, clean: int, toxic: int) -> DataFrame:
         .mapInArrow(holders, "bucket bigint, clean int, toxic int")
         .groupBy("bucket")
         .agg((errors * F.abs(F.log(toxic_rate / clean_rate))).alias("evidence"))
-        .where(F.col("evidence") > 0)
+        .fillna(0.0, "evidence")
     )
 
 
-def _train(sample: pa.Table, pace: np.ndarray, training: Training) -> list[np.ndarray]:
-    """Embeddings, output layer and bias, by Adam on the cross-entropy of random batches."""
+def _train(
+    bags: pa.Table, spellings: pa.Array, pace: np.ndarray, training: Training
+) -> list[np.ndarray]:
+    """Embeddings, output layer and bias, from the cross-entropy of random batches.
+
+    The layer learns by Adam. Of the vectors, a step moves only those in its batch, by RMSProp with
+    one mean square for each, and makes up for the weight decay that they have missed.
+    """
     random = np.random.default_rng(training.seed)
-    vectors = np.zeros((len(pace), training.dimensions))
+    vectors = np.zeros((training.dimensions, len(pace)), np.float32)
+    squares, moved_at = np.zeros(len(pace), np.float32), np.full(len(pace), -1, np.int32)
     output = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2))
-    bias = np.zeros(2)
-    state = [(weights, 0 * weights, 0 * weights) for weights in (vectors, output, bias)]
-
-    for step in range(training.steps if len(sample) else 0):
-        batch = sample.take(random.integers(len(sample), size=training.batch_size))
-        inputs = np.zeros((len(batch), len(pace)))
-        owners, rows = pc.list_parent_indices(batch["rows"]), pc.list_flatten(batch["rows"])
-        inputs[owners.to_numpy(), rows.to_numpy()] = pc.list_flatten(batch["shares"]).to_numpy()
-        inputs *= pace
-
-        averages = inputs @ vectors
-        errors = _softmax(averages @ output + bias) - np.eye(2)[batch["label"].to_numpy()]
-        errors /= len(batch)
+    output, bias = output.astype(np.float32), np.zeros(2)
+    state = [(weights, 0 * weights, 0 * weights) for weights in (output, bias)]
+    labels, words_of, counts_of = (column.combine_chunks() for column in bags.columns)
+    lengths, signs = pc.list_value_length(spellings).to_numpy(), np.array([-1, 1])
+    row_margins, word_margins = np.zeros(len(pace), np.float32), np.zeros(len(spellings))
+
+    for step in range(training.steps if len(bags) else 0):
+        batch = random.integers(len(bags), size=training.batch_size)
+        (word_at, sizes), (counts, _) = _joined(words_of, batch), _joined(counts_of, batch)
+        shares = counts / np.repeat(_sums(counts * lengths[word_at], sizes), sizes)
+        words = _used(word_at, len(spellings))
+        row_at, word_sizes = _joined(spellings, words)
+        rows = _used(row_at, len(pace))
+        held, paces, towards = vectors.take(rows, axis=1), pace[rows], output[:, 1] - output[:, 0]
+
+        row_margins[rows] = paces * (towards @ held)
+        word_margins[words] = _sums(row_margins.take(row_at), word_sizes)
+        margins = _sums(shares * word_margins[word_at], sizes) + bias @ signs
+        errors = (_chance(margins) - labels.to_numpy()[batch]) / len(batch)
+        word_errors = np.bincount(word_at, shares * np.repeat(errors, sizes))[words]
+        row_errors = np.bincount(row_at, np.repeat(word_errors, word_sizes))[rows]
+        row_errors = (paces * row_errors).astype(np.float32)
+
         gradients = (
-            inputs.T @ (errors @ output.T) + training.weight_decay * vectors,
-            averages.T @ errors + training.weight_decay * output,
-            errors.sum(axis=0),
+            np.outer(held @ row_errors, signs) + training.weight_decay * output,
+            errors.sum() * signs,
         )
         rate = training.learning_rate * (1 - step / training.steps)
         for (weights, mean, square), gradient in zip(state, gradients, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             weights -= rate * mean / (np.sqrt(square) + 1e-9)
-    return [vectors * pace[:, None], output, bias]
-
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+        waited = (step - moved_at[rows]).astype(np.float32)
+        slopes = np.multiply(held, training.weight_decay * waited, out=held)
+        for gradient, weight in zip(slopes, towards, strict=True):
+            gradient += weight * row_errors
+        square = np.einsum("ij,ij->j", slopes, slopes) / training.dimensions
+        square = 0.99**waited * squares[rows] + 0.01 * square
+        squares[rows], moved_at[rows], strides = square, step, rate / (np.sqrt(square) + 1e-9)
+        for dimension, gradient in zip(vectors, slopes, strict=True):
+            np.subtract.at(dimension, rows, strides * gradient)
+    vectors *= pace
+    return [vectors.T, output, bias]
+
+
+def _chance(margins: np.ndarray) -> np.ndarray:
+    """The softmax for the toxic label, where its logit exceeds the other by `margins`."""
+    return np.exp(-np.logaddexp(0, -margins))

@@ -92,6 +92,28 @@ def test_unseen_texts_and_misspellings_are_told_apart(spark, toxicity_model):
     assert values(kept, "doc_id") == list(range(len(texts), len(texts) + 100))
 
 
+def test_every_ngram_of_the_examples_has_a_vector(toxicity_model):
+    first_example = prose(random.Random(1), 80)
+    assert np.isin(toxicity.subwords(pa.array([first_example]))[1], toxicity_model.buckets).all()
+    assert toxicity_model.embeddings.any(axis=1).mean() > 0.95
+
+
+def test_near_copies_of_a_toxic_text_hide_no_other_insult(spark, tmp_path):
+    draw = random.Random(4)
+    rows = [(prose(draw, 80), 0) for _ in range(450)] + [(insulting(draw), 1) for _ in range(90)]
+    copied = f"{prose(draw, 600)} {INSULTS[0]}"
+    rows += [(f"{copied} {number}", 1) for number in range(1500)]
+    docs = table(spark, [(n, *row) for n, row in enumerate(rows)], f"{DOCUMENT}, toxic int")
+    docs.drop("toxic").write.parquet(str(tmp_path / "documents.parquet"))
+    docs.drop("text").write.parquet(str(tmp_path / "labels.parquet"))
+
+    # The copies alone would fill a sample of this size.
+    model = queries.toxicity_model(spark, str(tmp_path), max_per_label=300)
+    unseen = docs.where(queries.held_out() & (F.col("doc_id") < 540))
+    kept = toxicity.without_toxic(unseen, model, queries.TOXIC_FROM)
+    assert values(kept, "doc_id") == values(unseen.where("toxic = 0"), "doc_id")
+
+
 def test_odd_rows_get_a_score_and_whole_texts_are_read(spark, toxicity_model):
     late = prose(random.Random(3), 200_000) + " jerquish" * 3000
     rows = [*enumerate(ODD_TEXTS), (None, late), (None, late)]
