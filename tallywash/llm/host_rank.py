@@ -16,7 +16,12 @@ _STEPS_PER_JOB = 5
 
 
 def propagate(
-    links: DataFrame, trusted: DataFrame, blocked: DataFrame, damping: float = 0.85, steps: int = 20
+    links: DataFrame,
+    trusted: DataFrame,
+    blocked: DataFrame,
+    damping: float = 0.85,
+    steps: int = 20,
+    distrust_per_link: bool = False,
 ) -> DataFrame:
     """`host`, `trust` and `distrust` for every host within `steps` links of a seed.
 
@@ -24,15 +29,23 @@ def propagate(
     number of visits by walkers who start once from each seed, and go on with the chance `damping`.
     That is personalised PageRank on a scale where a seed has at least 1, however large the graph.
     Repeated links and seeds count once. Nulls and links of a host to itself do not count.
+
+    With `distrust_per_link`, a blocked seed starts one walker for each host that links to it, and
+    at least one. Each of those hosts then gets `damping` or more, however many they are.
     """
     edges = links.toDF("source", "target").where("source != target").distinct()
     both_ways = F.stack(F.lit(2), F.lit(True), "source", "target", F.lit(False), "target", "source")
     ways, at = edges.select(both_ways.alias("trusting", "host", "next")), ["trusting", "host"]
-    degrees = ways.groupBy(*at).agg((damping / F.count("*")).alias("share"))
-    moves = written_table(join_on(ways, degrees, at))
+    degrees = ways.groupBy(*at).agg(F.count("*").alias("degree"))
+    shares = degrees.select(*at, (damping / F.col("degree")).alias("share"))
+    moves = written_table(join_on(ways, shares, at))
 
     starts = trusted.select(F.lit(True), "host").union(blocked.select(F.lit(False), "host"))
-    seeds = written_table(starts.toDF(*at).dropna().distinct().withColumn("score", F.lit(1.0)))
+    starts, walkers = starts.toDF(*at).dropna().distinct(), F.lit(1.0)
+    if distrust_per_link:
+        starts = join_on(starts, degrees.where("NOT trusting"), at)
+        walkers = F.greatest("degree", walkers)
+    seeds = written_table(starts.select(*at, walkers.alias("score")))
     scores, saved = seeds, [moves, seeds]
     for step in range(1, steps + 1):
         passed = join_on(moves, scores, at, "inner").selectExpr("trusting", "next", "score * share")

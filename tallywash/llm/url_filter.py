@@ -36,7 +36,8 @@ class UrlPolicy:
 
     A host with one of `blocked_words` in its name is a blocked seed. Any other is a trusted or a
     blocked seed if a rule allows or blocks all its paths. A seed keeps its verdict. The other hosts
-    are blocked if their distrust is at least `least_distrust` and exceeds their trust.
+    are blocked if their distrust is at least `least_distrust` and exceeds their trust. A link to a
+    blocked seed brings the same distrust however many other hosts link to it.
     """
 
     rules: Sequence[Rule] = ()
@@ -66,7 +67,9 @@ def judge(pages: DataFrame, policy: UrlPolicy) -> DataFrame:
     seed = F.when(suspect, "block").otherwise(_deciding_rule(F.lit("/"))["verdict"])
     hosts = checkpoint(_with_rules(names, policy.rules).withColumn("seed", seed))
     trusted, blocked = (hosts.where(F.col("seed") == verdict) for verdict in ("allow", "block"))
-    scores = propagate(links, trusted, blocked, policy.damping, policy.steps)
+    scores = propagate(
+        links, trusted, blocked, policy.damping, policy.steps, distrust_per_link=True
+    )
 
     rule = _deciding_rule(F.col("path"))
     trust, distrust = (F.coalesce(score, F.lit(0.0)) for score in ("trust", "distrust"))

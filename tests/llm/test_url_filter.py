@@ -59,6 +59,19 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
     assert blocked == [("bad.test", "bad.test/"), ("farm.test", None), ("feeder.test", None)]
 
 
+def test_a_link_farm_is_blocked_whatever_its_size(spark):
+    sizes = (3, 4, 400)
+    farms = {f"farm{n}.of{size}.test": f"bad{size}.test" for size in sizes for n in range(size)}
+    others = {"good.test": "news.test", "news.test": "bad400.test", "bad400.test": "victim.test"}
+    rows = [(0, f"http://{host}/", f"<a href=//{to}>") for host, to in (farms | others).items()]
+    rules = [Rule("allow", "good.test"), *(Rule("block", f"bad{size}.test") for size in sizes)]
+    pages = table(spark, [*rows, (0, "http://victim.test/", None)], PAGE)
+    judged = judge(pages, UrlPolicy(rules, steps=2))
+    allowed = values(judged.where("verdict = 'allow'"), "host")
+    assert allowed == ["good.test", "news.test", "victim.test"]
+    assert values(judged.where("host LIKE 'farm%'"), "distrust") == [0.85] * len(farms)
+
+
 def test_scores_are_those_of_the_power_iteration(spark, as_if_large):
     draw, size = np.random.default_rng(0), 30
     edges = [*draw.integers(size, size=(80, 2)).tolist(), *([host, 0] for host in range(size))]
