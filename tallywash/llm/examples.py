@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallywash.llm.near_duplicates import groups
 from tallywash.llm.samples import lowest_hashes
 from tallywash.llm.workers import plain_text
-from tallywash.operators.joins import join_on
+from tallywash.operators.joins import measure
 from tallywash.sources.scratch import checkpoint, release, written_table
 
 
@@ -25,7 +25,7 @@ def labelled(
         .agg(F.max(column).cast("int").alias("label"))
     )
     if max_per_label is None:
-        texts = join_on(docs.select("doc_id", "text"), marks, ["doc_id"], "inner")
+        texts = docs.select("doc_id", "text").join(measure(marks).lookup, "doc_id")
     else:
         zeros, ones = (
             lowest_hashes(marks.where(F.col("label") == label), "doc_id", max_per_label)

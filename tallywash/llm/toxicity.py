@@ -11,8 +11,9 @@ of n-grams has a vector, which starts at zero and learns at a pace that follows
 
 import re
 import string
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,7 +40,7 @@ _IN_WORD = ~np.isin(np.arange(129), list(_SEPARATORS.encode()))
 class Training:
     """How a model is fitted.
 
-    The numpy part sees at most `max_examples` whole texts, up to half of that for each label.
+    The training task sees at most `max_examples` whole texts, up to half of that for each label.
     `text_ngrams` is the size of text in which one occurrence of the best n-gram is an input of 1.
     """
 
@@ -74,12 +75,11 @@ def fit(examples: DataFrame, training: Training = Training()) -> SubwordModel:
     one label the model gives every text that label, and with no example the score 0.5.
     """
     sample = one_per_group(examples, training.max_examples // 2)
-    bags, words = _word_bags(sample)
-    toxic = int(np.count_nonzero(bags["label"]))
-    seen = _evidence(sample, len(bags) - toxic, toxic).toArrow().sort_by("bucket")
+    clean, toxic = sample.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
+    seen = _evidence(sample, clean, toxic).toArrow().sort_by("bucket")
     buckets, evidence = seen["bucket"].to_numpy(), seen["evidence"].to_numpy()
     pace = training.text_ngrams * evidence / evidence.max(initial=1e-9)
-    return SubwordModel(buckets, *_train(bags, _spellings(words, buckets), pace, training))
+    return _trained_model(sample, buckets, pace, training)
 
 
 def score(docs: DataFrame, model: SubwordModel, text: str = "text") -> DataFrame:
@@ -141,33 +141,66 @@ def _by_bucket(buckets: np.ndarray, values: np.ndarray) -> np.ndarray:
     return table
 
 
-def _word_bags(examples: DataFrame) -> tuple[pa.Table, pa.Array]:
+def _trained_model(
+    sample: DataFrame, buckets: np.ndarray, pace: np.ndarray, training: Training
+) -> SubwordModel:
+    """Train on an executor and fetch nothing but the weights, one dimension to a row.
+
+    Each step needs the weights of the step before, so the bounded sample goes to a single task.
+    """
+    shared = sample.sparkSession.sparkContext.broadcast((buckets, pace))
+
+    def weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, paces = shared.value
+        bags, words = _word_bags(batches)
+        embeddings, *layer = _train(bags, _spellings(words, seen), paces, training)
+        for part in (*embeddings.T, *layer):
+            yield pa.record_batch([[part.tobytes()]], ["weights"])
+
+    in_order = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"))
+    fetched = in_order.mapInArrow(weights, "weights binary").collect()
+    shared.unpersist()
+    *dimensions, output, bias = (row["weights"] for row in fetched)
+    return SubwordModel(
+        buckets,
+        np.stack([np.frombuffer(dimension, np.float32) for dimension in dimensions]).T,
+        np.frombuffer(output, np.float32).reshape(-1, 2),
+        np.frombuffer(bias),
+    )
+
+
+def _word_bags(examples: Iterable[pa.RecordBatch]) -> tuple[pa.RecordBatch, pa.Array]:
     """Each text's `label`, the numbers of its `words` and their `counts`, and the words by number.
 
     With `_spellings` this holds every n-gram of every text, in far less room than a list of them.
     """
     numbers: dict[str, int] = {}
-    labels, words, counts = [], [], []
-    for row in examples.orderBy(F.xxhash64("text")).toLocalIterator(prefetchPartitions=True):
+    labels, words, counts, offsets = [], array("i"), array("i"), array("i", [0])
+    for row in (row for batch in examples for row in batch.to_pylist()):
         bag = Counter(_WORD.findall(row["text"].lower()))
         labels.append(row["label"])
-        words.append(np.array([numbers.setdefault(word, len(numbers)) for word in bag], np.int32))
-        counts.append(np.fromiter(bag.values(), np.int32))
-    lists = [pa.array(column, pa.list_(pa.int32())) for column in (words, counts)]
-    bags = pa.table([pa.array(labels, pa.int32()), *lists], ["label", "words", "counts"])
+        words.extend([numbers.setdefault(word, len(numbers)) for word in bag])
+        counts.extend(bag.values())
+        offsets.append(len(words))
+    columns = [pa.array(labels, pa.int32()), _lists(offsets, words), _lists(offsets, counts)]
+    bags = pa.record_batch(columns, ["label", "words", "counts"])
     return bags, pa.array(list(numbers), pa.large_string())
 
 
 def _spellings(words: pa.Array, buckets: np.ndarray) -> pa.Array:
     """For each word, the places of all its n-grams among `buckets`."""
     row_of = _by_bucket(buckets, np.arange(len(buckets), dtype=np.int32))
-    lists = []
+    places, offsets = array("i"), array("i", [0])
     for part in text_slices(words):
         owners, held = subwords(part)
-        order = owners.argsort(stable=True)
-        offsets = owners[order].searchsorted(np.arange(len(part) + 1))
-        lists.append(pa.ListArray.from_arrays(offsets, row_of[held[order]]))
-    return pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks()
+        offsets.extend((len(places) + np.bincount(owners, minlength=len(part)).cumsum()).tolist())
+        places.frombytes(row_of[held[owners.argsort(stable=True)]].tobytes())
+    return _lists(offsets, places)
+
+
+def _lists(offsets: array, entries: array) -> pa.Array:
+    """The entries as lists that begin at the offsets, without a copy of either."""
+    return pa.ListArray.from_arrays(*(np.frombuffer(part, np.int32) for part in (offsets, entries)))
 
 
 def _joined(lists: pa.Array, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -236,7 +269,7 @@ def _evidence(examples: DataFrame, clean: int, toxic: int) -> DataFrame:
 
 
 def _train(
-    bags: pa.Table, spellings: pa.Array, pace: np.ndarray, training: Training
+    bags: pa.RecordBatch, spellings: pa.Array, pace: np.ndarray, training: Training
 ) -> list[np.ndarray]:
     """Embeddings, output layer and bias, from the cross-entropy of random batches.
 
@@ -249,7 +282,7 @@ def _train(
     output = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2))
     output, bias = output.astype(np.float32), np.zeros(2)
     state = [(weights, 0 * weights, 0 * weights) for weights in (output, bias)]
-    labels, words_of, counts_of = (column.combine_chunks() for column in bags.columns)
+    labels, words_of, counts_of = bags.columns
     lengths, signs = pc.list_value_length(spellings).to_numpy(), np.array([-1, 1])
     row_margins, word_margins = np.zeros(len(pace), np.float32), np.zeros(len(spellings))
 
