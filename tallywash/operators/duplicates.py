@@ -1,7 +1,8 @@
 """Repeated and empty rows.
 
-Copies are counted in a hash aggregate, so they collapse inside each input task and a row that is
-repeated very often sends only one row per task through the shuffle.
+Copies are found by their hashes, and only rows that may have one are shuffled and compared in full.
+Both steps are hash aggregates, so copies collapse inside each input task and a row that is repeated
+very often sends only one row per task through a shuffle.
 """
 
 from collections.abc import Mapping
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywash.functions.columns import all_null
+from tallywash.operators.bloom import filter_of_repeats, sift
 from tallywash.operators.joins import attach
 
 COPIES_PER_TASK = 100_000
@@ -21,8 +23,19 @@ def drop_empty(rows: DataFrame) -> DataFrame:
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
-    """One row per distinct row, with `copies`: how often it occurs."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    """One row per distinct row, with `copies`: how often it occurs. Reads `rows` three times."""
+    hashed = F.xxhash64(*rows.columns)
+    alike, single = sift(rows, hashed, filter_of_repeats(rows, hashed))
+    # Grouping turns -0.0 into 0.0, and so does adding zero.
+    floats = {name: kind for name, kind in rows.dtypes if kind in ("float", "double")}
+    plain_zeros = {name: F.col(name) + F.lit(0).cast(kind) for name, kind in floats.items()}
+    counted = alike.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return counted.union(single.withColumns(plain_zeros).select("*", F.lit(1)))
+
+
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """`distinct` for a large table that is cheap to read and in which most rows occur once."""
+    return count_copies(rows).select(*rows.columns)
 
 
 def merge_spellings(rows: DataFrame, normal_forms: Mapping[str, Column]) -> DataFrame:

@@ -69,7 +69,7 @@ def clean_orders(
     """Deduplicate, tidy, fill missing prices with the product's usual one, and validate.
 
     Most orders are valid as they are. Only the others are joined with the usual prices, so the
-    table as a whole is shuffled just once, to remove copies.
+    table as a whole is never shuffled.
     """
     has_product = F.col("product").isNotNull()
     rules = {"missing_product": has_product, **booking_rules(), **requirement(require)}
