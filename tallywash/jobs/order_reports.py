@@ -9,6 +9,7 @@ from tallywash.models.anomalies import SURPRISE_LIMIT, score_orders
 from tallywash.models.demand import SEGMENTS, price_elasticity, product_segments
 from tallywash.models.forecast import forecast_orders
 from tallywash.operators.dependencies import dependencies
+from tallywash.operators.duplicates import drop_copies
 from tallywash.operators.profile import column_profile, date_layouts, partition_profile
 from tallywash.operators.sampling import stratified_sample
 from tallywash.plans.dashboard.widgets import filter_cube
@@ -28,7 +29,7 @@ def audit(
     tables = {
         "columns": column_profile(orders),
         "date_layouts": date_layouts(orders, "order_date"),
-        "dependencies": dependencies(orders.distinct()),
+        "dependencies": dependencies(drop_copies(orders)),
         "partitions": partition_profile(orders),
         "cleaning_impact": cleaning.cleaning_impact(orders),
         "missing_prices": cleaning.fill_last_price(sales),

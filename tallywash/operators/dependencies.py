@@ -1,14 +1,26 @@
 """Which columns of a table determine which others, and how nearly."""
 
-from itertools import combinations, permutations
+from collections.abc import Iterator, Sequence
+from itertools import permutations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywash.functions.numbers import or_zero
+from tallywash.operators.bloom import filter_of_repeats, with_passes
+from tallywash.operators.partitions import tasks_for
+from tallywash.sources.scratch import written_table
+
+# The combinations of about this many rows are counted at once, before and after the shuffle.
+ROWS_AT_ONCE = 400_000
 
 _HASH_BYTES = 16
 
+# Stands for every value that is known to occur just once. No compact value is as long.
+_LONE = bytes(_HASH_BYTES + 1)
+
 
 def dependencies(rows: DataFrame) -> DataFrame:
     """One row for each `determinant` and `dependent` column, over the `used_rows` that have both.
@@ -17,24 +29,37 @@ def dependencies(rows: DataFrame) -> DataFrame:
     `violating_rows` are the fewest to remove so that none does. `strength` is the share that stays.
 
     Value combinations are counted once for both directions of a pair. Those of columns with few
-    values collapse inside each task, and a long value travels as its 128-bit hash.
+    values collapse inside each task, and a long value travels as its 128-bit hash. A value that
+    occurs once cannot conflict or form a combination twice, so in a column that is nearly a key all
+    such values are counted together and collapse as well. Combinations are placed by their value in
+    the more varied column, so that its figures are complete before the second shuffle. The
+    estimates of variety only steer the work; all counts are exact.
     """
     names = rows.columns
-    pairs = (
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(a).alias("a"), F.col(b).alias("b"))
-        for (i, a), (j, b) in combinations(enumerate(names), 2)
-    )
+    stored = written_table(rows.select(*map(_compact, names)))
+    count, filled, distinct = stored.agg(
+        F.count("*"), F.array(*map(F.count, names)), F.array(*map(F.approx_count_distinct, names))
+    ).first()
+    near_keys = [name for i, name in enumerate(names) if 2 * distinct[i] > filled[i]]
+    widest_first = sorted(range(len(names)), key=lambda i: -distinct[i])
     together = (
-        rows.select(*map(_compact, names))
-        .select(F.inline(F.array(*pairs)))
-        .dropna()
-        .groupBy("i", "j", "a", "b")
-        .count()
+        _combinations(_lone_values_merged(stored, near_keys), widest_first)
+        .withColumn("home", F.when(F.col("a") == _LONE, F.col("b")).otherwise(F.col("a")))
+        .repartition(tasks_for(rows.sparkSession, count, ROWS_AT_ONCE), "home")
+        .groupBy("home", "i", "j", "a", "b")
+        .agg(F.sum("count").alias("count"))
     )
+    has_lone = (F.col("a") == _LONE) | (F.col("b") == _LONE)
+    is_lone, used = F.col("value") == _LONE, F.sum("count")
     by_value = (
-        together.selectExpr("stack(2, i, j, a, j, i, b) AS (i, j, value)", "count")
+        together.withColumn("agreeing", F.when(has_lone, 1).otherwise(F.col("count")))
+        .selectExpr("stack(2, i, j, a, j, i, b) AS (i, j, value)", "count", "agreeing")
         .groupBy("i", "j", "value")
-        .agg(F.sum("count").alias("used"), (F.sum("count") - F.max("count")).alias("violating"))
+        .agg(
+            used.alias("used"),
+            F.when(is_lone, used).otherwise(1).alias("values"),
+            F.when(is_lone, 0).otherwise(used - F.max("agreeing")).alias("violating"),
+        )
     )
     # A row without figures for every pair, so that pairs without used rows appear too.
     every_pair = rows.sparkSession.range(1).select(
@@ -47,7 +72,7 @@ def dependencies(rows: DataFrame) -> DataFrame:
         .groupBy(determinant.alias("determinant"), dependent.alias("dependent"))
         .agg(
             or_zero(F.sum("used")).alias("used_rows"),
-            F.count("value").alias("determinant_values"),
+            or_zero(F.sum("values")).alias("determinant_values"),
             F.count_if(F.col("violating") > 0).alias("conflicting_values"),
             or_zero(F.sum("violating")).alias("violating_rows"),
         )
@@ -55,6 +80,52 @@ def dependencies(rows: DataFrame) -> DataFrame:
     )
 
 
+def _combinations(rows: DataFrame, order: Sequence[int]) -> DataFrame:
+    """For runs of rows: the `count` of value `a` in column `i` with `b` in `j`, later in `order`.
+
+    They come sorted by `a`, which makes them compress well.
+    """
+
+    def tally(run: pa.Table) -> Iterator[pa.RecordBatch]:
+        encoded = [column.combine_chunks().dictionary_encode() for column in run.columns]
+        codes = [column.indices.fill_null(-1).to_numpy().astype(np.int64) for column in encoded]
+        for place, i in enumerate(order[:-1]):
+            tables, firsts = [], []
+            for j in order[place + 1 :]:
+                both = (codes[i] << 32 | codes[j])[(codes[i] >= 0) & (codes[j] >= 0)]
+                found, counts = np.unique(both, return_counts=True)
+                a, b = np.divmod(found, 1 << 32)
+                numbers = (np.full(len(found), number, np.int32) for number in (i, j))
+                values = encoded[i].dictionary.take(a), encoded[j].dictionary.take(b)
+                tables.append(pa.table([*numbers, *values, counts], ["i", "j", "a", "b", "count"]))
+                firsts.append(a)
+            by_first = np.concatenate(firsts).argsort(stable=True)
+            yield from pa.concat_tables(tables).take(by_first).to_batches(10_000)
+
+    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run = []
+        for batch in batches:
+            run.append(batch)
+            if sum(map(len, run)) >= ROWS_AT_ONCE:
+                yield from tally(pa.Table.from_batches(run))
+                run = []
+        if run:
+            yield from tally(pa.Table.from_batches(run))
+
+    return rows.mapInArrow(tallies, "i int, j int, a binary, b binary, count bigint")
+
+
+def _lone_values_merged(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows with `_LONE` for the values of these columns that are known to occur once."""
+    merged = rows
+    for name in columns:
+        repeats = filter_of_repeats(rows, F.xxhash64(name))
+        value = F.when(F.col("_repeated") | F.isnull(name), F.col(name)).otherwise(F.lit(_LONE))
+        marked = with_passes(merged, F.xxhash64(name), repeats, "_repeated")
+        merged = marked.withColumn(name, value).drop("_repeated")
+    return merged
+
+
 def _compact(name: str) -> Column:
     text = F.col(name).cast("string").cast("binary")
     return F.when(F.length(text) < _HASH_BYTES, text).otherwise(F.unhex(F.md5(text))).alias(name)

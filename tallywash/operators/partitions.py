@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def tasks_for(spark: SparkSession, count: int, per_task: int) -> int:
+    """How many tasks give each about `per_task` of `count` rows at most, and leave no core idle."""
+    return max(spark.sparkContext.defaultParallelism, -(-count // per_task))
+
+
 def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring together the rows of each output folder, so that it gets few and well-sized files.
 

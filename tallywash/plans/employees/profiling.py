@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywash.operators.dependencies import dependencies
+from tallywash.operators.duplicates import drop_copies
 from tallywash.operators.profile import column_profile, date_layouts, null_counts
 from tallywash.plans.employees.cleaning import distinct_rows
 from tallywash.sources.tables import EMPLOYEES, SALES_ORDERS
@@ -42,7 +43,7 @@ def clean_dependency_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns determine which others in the distinct raw rows, to choose keys and fills."""
     tables = {
         EMPLOYEES.name: distinct_rows(EMPLOYEES.load(spark, data_dir)),
-        SALES_ORDERS.name: SALES_ORDERS.load(spark, data_dir).distinct(),
+        SALES_ORDERS.name: drop_copies(SALES_ORDERS.load(spark, data_dir)),
     }
     found = (
         dependencies(rows).select(F.lit(name).alias("table_name"), "*")
