@@ -7,6 +7,7 @@ from tallywash.functions.dates import quarter_number, quarter_of_month
 from tallywash.functions.numbers import or_zero, percent
 from tallywash.operators.joins import join_on
 from tallywash.operators.ordering import first_per_key
+from tallywash.operators.partitions import tasks_for
 from tallywash.plans.sales.orders import (
     average_order_value,
     by_revenue,
@@ -15,12 +16,15 @@ from tallywash.plans.sales.orders import (
     revenue_by,
     totals,
 )
-from tallywash.sources.scratch import checkpoint
+from tallywash.sources.scratch import checkpoint, written_observed
 
 TABLE_PRODUCTS = 6
 FILTERS = ("year", "category", "region", "channel")
 BREAKDOWNS = ("category", "region", "channel")
 
+# A task of the cube takes about this many totals, and holds up to sixteen groups for each.
+CUBE_TOTALS_PER_TASK = 50_000
+
 
 def key_figures(sales: DataFrame) -> DataFrame:
     """Per year: revenue, rows, average order value and the number of regions."""
@@ -120,14 +124,19 @@ def filter_cube(sales: DataFrame) -> DataFrame:
 
     A distinct count under `cube` would shuffle every product once per level. Here each product's
     totals are brought together first, so the sixteen levels are formed where they already lie.
+    The totals are counted beforehand, so that more of them make more tasks and not larger ones.
     """
     bits = {name: 1 << place for place, name in enumerate(reversed(FILTERS))}
     kept = {
         name: F.when(F.col("level").bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()
     }
+    finest, found = written_observed(
+        totals(sales.select(*FILTERS, "product", "rows", "revenue"), *FILTERS, "product"),
+        F.count("*").alias("size"),
+    )
+    tasks = tasks_for(sales.sparkSession, found["size"], CUBE_TOTALS_PER_TASK)
     levels = (
-        totals(sales, *FILTERS, "product")
-        .repartition("product")
+        finest.repartition(tasks, "product")
         .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
         .withColumns(kept)
     )
