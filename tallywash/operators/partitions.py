@@ -1,10 +1,18 @@
 """How rows are laid out over tasks and files."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# So many rows of a few hundred bytes can be sorted without spilling them.
+SORTED_PER_TASK = 500_000
+
+SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
+_scan_setting_lock = RLock()
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a scan that would leave most cores idle, ahead of costly work on each row.
@@ -29,12 +37,31 @@ def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
-def in_key_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def in_key_order(rows: DataFrame, keys: Sequence[str], expected_rows: int = 0) -> DataFrame:
     """Give each output file a narrow range of the keys, so that a scan for a few skips the rest.
 
-    The hash of the whole row lets a key with very many rows span several tasks.
+    The hash of the whole row lets a key with very many rows span several tasks. Where many rows are
+    expected, the number of tasks follows them instead of the session's setting.
     """
-    return rows.repartitionByRange(*keys, F.xxhash64(*rows.columns)).sortWithinPartitions(*keys)
+    is_large = expected_rows > SORTED_PER_TASK
+    tasks = [tasks_for(rows.sparkSession, expected_rows, SORTED_PER_TASK)] if is_large else []
+    ranges = rows.repartitionByRange(*tasks, *keys, F.xxhash64(*rows.columns))
+    return ranges.sortWithinPartitions(*keys)
+
+
+@contextmanager
+def sortable_scans(spark: SparkSession, expected_rows: int) -> Iterator[None]:
+    """For the length of a block, split a scan of so many rows into parts that sort in memory."""
+    with _scan_setting_lock:
+        before = spark.conf.get(SCAN_TASKS_SETTING, None)
+        spark.conf.set(SCAN_TASKS_SETTING, tasks_for(spark, expected_rows, SORTED_PER_TASK))
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(SCAN_TASKS_SETTING)
+            else:
+                spark.conf.set(SCAN_TASKS_SETTING, before)
 
 
 def task_group(groups: int = 256) -> Column:

@@ -26,9 +26,11 @@ from pyspark.sql.types import StructType
 
 from tallywash.actions import side_by_side
 from tallywash.functions.columns import all_of
+from tallywash.operators.bloom import bloom_filter, sift
 from tallywash.operators.joins import join_on
-from tallywash.operators.partitions import in_key_order
+from tallywash.operators.partitions import in_key_order, sortable_scans
 from tallywash.sources import csv_files, files
+from tallywash.sources.scratch import checkpoint
 
 # The values of a table's partition columns, which are whole numbers or null.
 Partition = tuple[int | None, ...]
@@ -39,6 +41,8 @@ FILE_FORMATS = ("parquet", "csv", "json")
 REMOVED = "_removed"
 # Compaction writes a table's upserts into it once they are this share of its rows.
 REWRITE_SHARE = 0.05
+# It deals the rows of smaller files into new ranges. Those of the others are not shuffled.
+SMALL_FILE_BYTES = 1 << 20
 
 _VERSION = "_version"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -50,6 +54,7 @@ class Write:
 
     `check` is given the rows as read back from the new files; by raising it stops the commit.
     A table with a `key` can take an `Upsert`, and is laid out in ranges of the key when replaced.
+    A rough number of `expected_rows` keeps these ranges small enough to be sorted in memory.
     """
 
     rows: DataFrame
@@ -57,6 +62,7 @@ class Write:
     file_format: str = "parquet"
     check: Callable[[DataFrame], None] | None = None
     key: Sequence[str] = ()
+    expected_rows: int = field(default=0, kw_only=True)
 
     def __post_init__(self) -> None:
         if self.file_format not in FILE_FORMATS:
@@ -96,8 +102,14 @@ class _CompactUpserts(Upsert):
     """The latest upsert of each key, to take the place of all upserts."""
 
 
+@dataclass(frozen=True, kw_only=True)
 class _Rewrite(Replace):
-    """The partitions that upserts have touched, to take the place of these and of the upserts."""
+    """The partitions that upserts have touched, to take the place of these and of the upserts.
+
+    Besides `rows` they hold the `settled` ones, which come from files in key ranges already.
+    """
+
+    settled: DataFrame
 
 
 @dataclass(frozen=True)
@@ -176,7 +188,7 @@ class Store:
         rows = self._load(table, entry, folders)
         if not entry.upserts:
             return rows
-        fresh = self._latest_upserts(table).where(~F.col(REMOVED)).drop(REMOVED)
+        fresh = self._fresh(table)
         if only is not None:
             wanted = (
                 all_of(F.col(name).eqNullSafe(at) for name, at in zip(entry.partition_by, values))
@@ -217,18 +229,27 @@ class Store:
         time this costs a fixed multiple of the rows that changed.
         """
         writes: dict[str, Write] = {}
+        most_rows = 0
         for table, entry in self._entries.items():
             layout = {name: getattr(entry, name) for name in ("partition_by", "file_format", "key")}
-            if entry.upserts and self._upserts(table).count() >= rewrite_share * entry.rows:
-                touched = self._touched(table)
-                writes[table] = _Rewrite(self.read(table, touched), only=touched, **layout)
+            changed = self._upserts(table).count() if entry.upserts else 0
+            if entry.upserts and changed >= rewrite_share * entry.rows:
+                leaving, touched = self._changes(table)
+                folders = self._current(table, touched)
+                most_rows = max(most_rows, self._load(table, entry, folders).count())
+                settled, moving, count = self._staying(table, folders, leaving)
+                rows = moving.union(self._fresh(table))
+                writes[table] = _Rewrite(
+                    rows, only=touched, settled=settled, expected_rows=count + changed, **layout
+                )
             elif len(entry.upserts) >= min_folders:
                 writes[table] = _CompactUpserts(self._latest_upserts(table), **layout)
             elif len(entry.appended) >= min_folders:
                 rows = self._load(table, entry, entry.appended)
                 writes[table] = _Compact(rows.hint("rebalance", *entry.partition_by), **layout)
         if writes:
-            self.commit(writes)
+            with sortable_scans(self.spark, most_rows):
+                self.commit(writes)
 
     def superseded(self) -> list[str]:
         """Folders left by earlier commits and stopped runs. Ask only while no job is writing."""
@@ -294,16 +315,45 @@ class Store:
         by_key = self._upserts(table).groupBy(*self._entries[table].key)
         return by_key.agg(latest).select("latest.*").drop(_VERSION)
 
-    def _touched(self, table: str) -> list[Partition] | None:
-        """The partitions that lose or gain a row by the upserts."""
+    def _fresh(self, table: str) -> DataFrame:
+        """The rows that the upserts bring."""
+        return self._latest_upserts(table).where(~F.col(REMOVED)).drop(REMOVED)
+
+    def _changes(self, table: str) -> tuple[DataFrame, list[Partition] | None]:
+        """The stored keys that upserts replace, and the partitions that lose or gain a row."""
         entry, upserts = self._entries[table], self._upserts(table)
-        if not entry.partition_by:
-            return None
-        if not set(entry.partition_by) <= set(entry.key):
-            stored = self._load(table, entry, entry.folders)
-            leaving = join_on(stored, upserts, entry.key, "left_semi")
-            upserts = upserts.where(~F.col(REMOVED)).select(stored.columns).union(leaving)
-        return [tuple(row) for row in upserts.select(entry.partition_by).distinct().collect()]
+        places = list(dict.fromkeys([*entry.partition_by, *entry.key]))
+
+        def leaving_from(folders: list[str]) -> DataFrame:
+            stored = self._load(table, entry, folders).select(places)
+            return checkpoint(join_on(stored, upserts, entry.key, "left_semi"))
+
+        def partitions(rows: DataFrame) -> list[Partition]:
+            return [tuple(row) for row in rows.select(entry.partition_by).distinct().collect()]
+
+        if entry.partition_by and set(entry.partition_by) <= set(entry.key):
+            touched = partitions(upserts)
+            return leaving_from(entry.folders_of(touched)), touched
+        leaving = leaving_from(entry.folders)
+        arriving = upserts.where(~F.col(REMOVED)).select(places)
+        return leaving, partitions(arriving.union(leaving)) if entry.partition_by else None
+
+    def _staying(
+        self, table: str, folders: list[str], leaving: DataFrame
+    ) -> tuple[DataFrame, DataFrame, int]:
+        """The rows that stay: those that need no shuffle, the others, and about how many these are.
+
+        Only rows that may be leaving are joined.
+        """
+        entry = self._entries[table]
+        stored, hashed = self._load(table, entry, folders), F.xxhash64(*entry.key)
+        if not folders:
+            return stored, stored, 0
+        is_scattered = F.col("_metadata.file_size") < SMALL_FILE_BYTES
+        scattered, in_ranges = stored.where(is_scattered), stored.where(~is_scattered)
+        doubtful, settled = sift(in_ranges, hashed, bloom_filter(leaving, hashed))
+        moving = join_on(doubtful.union(scattered), leaving, entry.key, "left_anti")
+        return settled, moving, scattered.count()
 
     def _write(self, table: str, write: Write, release: str) -> _Entry:
         """Write one table's rows into a new folder and return its next entry."""
@@ -316,7 +366,10 @@ class Store:
 
         if not isinstance(write, Adopt):
             if kept.key and not isinstance(write, Append):
-                rows = in_key_order(rows, [*kept.partition_by, *kept.key])
+                order = [*kept.partition_by, *kept.key]
+                rows = in_key_order(rows, order, write.expected_rows)
+                if isinstance(write, _Rewrite):
+                    rows = write.settled.union(rows).sortWithinPartitions(*order)
             options = csv_files.write_options() if kept.file_format == "csv" else {}
             writer = rows.write.partitionBy(*kept.partition_by).options(**options)
             writer.save(f"{home}/{release}", kept.file_format)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywash.operators.changes import ChangeLog
+from tallywash.operators.duplicates import drop_copies
 from tallywash.sources.store import REMOVED, Append, Replace, Store, Upsert, Write
 
 
@@ -28,10 +29,12 @@ class MergedTable:
     def create(self, store: Store, records: DataFrame) -> None:
         """Write the distinct records that have a key as the starting table, unless there is one."""
         if self.name not in store:
-            keyed = records.dropna(subset=[self.log.key]).distinct()
+            keyed = drop_copies(records.dropna(subset=[self.log.key]))
             untouched = {self.log.sequence: F.lit(None).cast("bigint"), REMOVED: F.lit(False)}
             rows = self.shape(keyed.withColumns(untouched)).drop(REMOVED)
-            store.commit({self.name: Replace(rows, self.partition_by, key=[self.log.key])})
+            key, count = [self.log.key], records.count()
+            table = Replace(rows, self.partition_by, key=key, expected_rows=count)
+            store.commit({self.name: table})
 
     def merge(self, store: Store, batch: DataFrame) -> dict[str, Write]:
         """The writes that take in one batch. Changes without key or time go to `set_aside`."""
