@@ -160,6 +160,10 @@ def _trained_model(
     in_order = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"))
     fetched = in_order.mapInArrow(weights, "weights binary").collect()
     shared.unpersist()
+    if not fetched:
+        # Spark does not call the function for an empty sample, which keeps the starting weights.
+        bags, words = _word_bags([])
+        return SubwordModel(buckets, *_train(bags, _spellings(words, buckets), pace, training))
     *dimensions, output, bias = (row["weights"] for row in fetched)
     return SubwordModel(
         buckets,
