@@ -21,10 +21,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallywash.llm.examples import one_per_group
 from tallywash.llm.spans import GOLDEN
-from tallywash.llm.workers import PerWorker, for_python, map_texts, text_slices
+from tallywash.llm.workers import PerWorker, for_python, map_texts, return_freed_memory, text_slices
+from tallywash.sources.scratch import written_table
 
 LONGEST_NGRAM = 6
 BUCKET_BITS = 22
@@ -35,6 +37,17 @@ _WORD = re.compile(f"[^{re.escape(_SEPARATORS)}]+")
 # For each ASCII code, and last for all higher ones: whether the character belongs to a word.
 _IN_WORD = ~np.isin(np.arange(129), list(_SEPARATORS.encode()))
 
+# Training gives a row for each bucket, and one without a bucket for the layer.
+_WEIGHTS = pa.schema(
+    {
+        "bucket": pa.int32(),
+        "embedding": pa.list_(pa.float32()),
+        "margin": pa.float32(),
+        "layer": pa.list_(pa.float64()),
+    }
+)
+_ROWS_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class Training:
@@ -56,16 +69,28 @@ class Training:
 
 @dataclass(frozen=True)
 class SubwordModel:
-    """The `embeddings` of all `buckets` in the examples, and the layer on top of their average.
+    """The `vectors` of all buckets in the examples, and the layer on top of their average.
 
-    The vector of any other bucket is still zero, and is not stored.
+    `vectors` is a table in the session's shared folder, of each `bucket`, its `embedding` and its
+    `margin`: by how much the layer favours the toxic label for that vector. The vector of any other
+    bucket is still zero, and is not stored.
     """
 
-    buckets: np.ndarray
-    embeddings: np.ndarray
+    vectors: DataFrame
     output: np.ndarray
     bias: np.ndarray
 
+    @property
+    def buckets(self) -> np.ndarray:
+        """Fetch the buckets that have a vector, in ascending order."""
+        return np.sort(self.vectors.select("bucket").toArrow()["bucket"].to_numpy())
+
+    @property
+    def embeddings(self) -> np.ndarray:
+        """Fetch the vectors of `buckets` into this process, which scoring has no need to do."""
+        fetched = self.vectors.toArrow().sort_by("bucket")["embedding"]
+        return pc.list_flatten(fetched).to_numpy().reshape(-1, len(self.output))
+
 
 def fit(examples: DataFrame, training: Training = Training()) -> SubwordModel:
     """Learn from rows of `text` and `label`, where 1 is toxic and 0 is not.
@@ -76,10 +101,7 @@ def fit(examples: DataFrame, training: Training = Training()) -> SubwordModel:
     """
     sample = one_per_group(examples, training.max_examples // 2)
     clean, toxic = sample.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
-    seen = _evidence(sample, clean, toxic).toArrow().sort_by("bucket")
-    buckets, evidence = seen["bucket"].to_numpy(), seen["evidence"].to_numpy()
-    pace = training.text_ngrams * evidence / evidence.max(initial=1e-9)
-    return _trained_model(sample, buckets, pace, training)
+    return _trained_model(sample, _evidence(sample, clean, toxic), training)
 
 
 def score(docs: DataFrame, model: SubwordModel, text: str = "text") -> DataFrame:
@@ -122,8 +144,8 @@ def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _toxicity(docs: DataFrame, model: SubwordModel, text: str) -> Column:
     # The layer is linear, so it can be applied before averaging. That leaves one number per bucket.
-    margins = model.embeddings @ (model.output[:, 1] - model.output[:, 0])
-    margin_of = PerWorker(docs.sparkSession, _by_bucket, model.buckets, margins)
+    known = model.vectors.select("bucket", "margin").toArrow()
+    margin_of = PerWorker(docs.sparkSession, _by_bucket, *map(np.asarray, known.columns))
     bias = model.bias[1] - model.bias[0]
 
     def chances(texts: pa.Array) -> pa.Array:
@@ -141,36 +163,58 @@ def _by_bucket(buckets: np.ndarray, values: np.ndarray) -> np.ndarray:
     return table
 
 
-def _trained_model(
-    sample: DataFrame, buckets: np.ndarray, pace: np.ndarray, training: Training
-) -> SubwordModel:
-    """Train on an executor and fetch nothing but the weights, one dimension to a row.
+def _trained_model(sample: DataFrame, evidence: DataFrame, training: Training) -> SubwordModel:
+    """Train on an executor, which writes the vectors to a table, and fetch nothing but the layer.
 
     Each step needs the weights of the step before, so the bounded sample goes to a single task.
     """
-    shared = sample.sparkSession.sparkContext.broadcast((buckets, pace))
-
-    def weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, paces = shared.value
-        bags, words = _word_bags(batches)
-        embeddings, *layer = _train(bags, _spellings(words, seen), paces, training)
-        for part in (*embeddings.T, *layer):
-            yield pa.record_batch([[part.tobytes()]], ["weights"])
-
-    in_order = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"))
-    fetched = in_order.mapInArrow(weights, "weights binary").collect()
-    shared.unpersist()
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _weight_rows(*_fitted(batches, training))
+        return_freed_memory()
+
+    both = sample.unionByName(evidence, allowMissingColumns=True)
+    in_order = both.repartition(1).sortWithinPartitions("bucket", F.xxhash64("text"))
+    weights = written_table(in_order.mapInArrow(train, from_arrow_schema(_WEIGHTS)))
+    vectors = weights.where(F.col("bucket").isNotNull()).drop("layer")
+    fetched = weights.where(F.col("bucket").isNull()).select("layer").collect()
     if not fetched:
         # Spark does not call the function for an empty sample, which keeps the starting weights.
-        bags, words = _word_bags([])
-        return SubwordModel(buckets, *_train(bags, _spellings(words, buckets), pace, training))
-    *dimensions, output, bias = (row["weights"] for row in fetched)
-    return SubwordModel(
-        buckets,
-        np.stack([np.frombuffer(dimension, np.float32) for dimension in dimensions]).T,
-        np.frombuffer(output, np.float32).reshape(-1, 2),
-        np.frombuffer(bias),
-    )
+        *_, output, bias = _fitted([], training)
+        return SubwordModel(vectors, output, bias)
+    layer = np.reshape(fetched[0]["layer"], (-1, 2))
+    return SubwordModel(vectors, layer[:-1].astype(np.float32), layer[-1])
+
+
+def _fitted(batches: Iterable[pa.RecordBatch], training: Training) -> list[np.ndarray]:
+    """Buckets, embeddings, output layer and bias, from examples followed by evidence by bucket."""
+    seen, strengths = array("q"), array("d")
+
+    def examples() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["bucket"].null_count
+            seen.extend(batch["bucket"][texts:].to_pylist())
+            strengths.extend(batch["evidence"][texts:].to_pylist())
+            yield batch[:texts]
+
+    bags, words = _word_bags(examples())
+    buckets, evidence = np.asarray(seen), np.asarray(strengths)
+    pace = training.text_ngrams * evidence / evidence.max(initial=1e-9)
+    return [buckets, *_train(bags, _spellings(words, buckets), pace, training)]
+
+
+def _weight_rows(
+    buckets: np.ndarray, embeddings: np.ndarray, output: np.ndarray, bias: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The weights as rows of `_WEIGHTS`, in batches of bounded size."""
+    margins = embeddings @ (output[:, 1] - output[:, 0])
+    for start in range(0, len(buckets), _ROWS_PER_BATCH):
+        rows = slice(start, start + _ROWS_PER_BATCH)
+        part = embeddings[rows]
+        lists = pa.ListArray.from_arrays(len(output) * np.arange(len(part) + 1), part.ravel())
+        columns = [buckets[rows], lists, margins[rows], [None] * len(part)]
+        yield pa.record_batch(columns, schema=_WEIGHTS)
+    yield pa.RecordBatch.from_pylist([{"layer": np.append(output, bias)}], _WEIGHTS)
 
 
 def _word_bags(examples: Iterable[pa.RecordBatch]) -> tuple[pa.RecordBatch, pa.Array]:

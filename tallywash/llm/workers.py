@@ -1,5 +1,7 @@
 """How Python tasks get their input and keep their state, both in bounded memory."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import Any
@@ -62,6 +64,13 @@ def map_texts(function: Callable[[pa.Array], pa.Array], text: ColumnOrName, retu
     return F.arrow_udf(over_slices, returns)(plain_text(text))
 
 
+def return_freed_memory() -> None:
+    """Give back to the system what a large task has freed, since its worker outlives it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 class PerWorker:
     """An object that each Python worker builds once and keeps from task to task.
 

@@ -1,11 +1,16 @@
-"""Fitting a classifier costs the calling process its weights, however long the examples are."""
+"""A classifier costs the calling process little, however large its examples and vectors are."""
 
 import random
 import tracemalloc
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from tallywash.llm import toxicity
 from tallywash.llm.examples import labelled
-from tests.llm.building import table
+from tests.building import values
+from tests.llm.building import documents, table
 from tests.measuring import shuffled_bytes
 
 
@@ -24,6 +29,27 @@ def test_the_words_of_the_examples_stay_on_the_executors(spark):
     assert peak < 15_000_000
 
 
+def test_texts_are_scored_without_fetching_the_vectors(spark):
+    draw = random.Random(0)
+    texts = [" ".join(draw.randbytes(6).hex() for _ in range(100)) for _ in range(40)]
+    rows = [(text, n % 2) for n, text in enumerate(texts)]
+    examples, docs = table(spark, rows, "text string, label int"), documents(spark, texts[:1])
+    training = toxicity.Training(dimensions=64, steps=2, learning_rate=1e-5)
+    tracemalloc.start()
+    try:
+        model = toxicity.fit(examples, training)
+        scores = values(toxicity.score(docs, model), "toxicity")
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    embeddings = model.embeddings
+    assert peak < embeddings.nbytes / 2
+
+    ngrams = np.searchsorted(model.buckets, toxicity.subwords(pa.array(texts[:1]))[1])
+    odds = np.exp(embeddings[ngrams].mean(axis=0, dtype=float) @ model.output + model.bias)
+    assert scores == [pytest.approx(odds[1] / odds.sum(), rel=1e-5)] and 0.001 < scores[0] < 0.5
+
+
 def test_documents_are_not_shuffled_to_meet_few_labels(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     docs = spark.range(20_000).selectExpr("id AS doc_id", "sha2(string(id), 512) AS text")
